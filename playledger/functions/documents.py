@@ -42,15 +42,6 @@ def parse(text: Column | str, shape: str) -> Column:
     return F.from_json(text, shape, _STANDARD_JSON)
 
 
-def once(value: Column) -> Column:
-    """Evaluate a costly value one time per row, however many filters use it afterwards.
-
-    The optimizer copies a projected expression into every filter on it, but it cannot move a
-    filter below the generator that yields the column.
-    """
-    return F.explode(F.array(value))
-
-
 def is_filled(text: Column) -> Column:
     """True for text that is neither null nor empty; never null itself."""
     return text.isNotNull() & (text != "")

@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from playledger.functions.evaluation import once
 from playledger.operators.skew import is_small, rows_per_task
 from playledger.sources.scratch import materialize, materialize_measured
 
@@ -151,8 +152,8 @@ class OrderedGroups:
         if not found["cuts"]:
             return self
         cuts = chosen.agg(F.sort_array(F.collect_list("cut"))).scalar()
-        position = _count_below(cuts, found["cuts"], self._sort_key)
-        return replace(self, sliced=self.sliced.withColumn(_SLICE, position), cuts=cuts)
+        sliced = _with_slice(self.sliced, self._sort_key, cuts, found["cuts"])
+        return replace(self, sliced=sliced, cuts=cuts)
 
     @property
     def _group(self) -> Column:
@@ -173,11 +174,12 @@ def _tuple_of(values: Sequence[Column | str]) -> Column:
     return F.struct(*[column.alias(f"_{at}") for at, column in enumerate(columns)])
 
 
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are less than ``value``, found by bisection."""
-    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(length.bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, passed + step - 1) < value, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+def _with_slice(rows: DataFrame, sort_key: Column, cuts: Column, length: int) -> DataFrame:
+    """Add the number of cuts below each row's sort key, found by bisection in generated code."""
+    below = F.col(_SLICE)
+    rows = rows.withColumns({"_key": sort_key, _SLICE: F.lit(0)})
+    for bit in reversed(range(length.bit_length())):
+        further = below + (1 << bit)
+        passed = F.get(cuts, further - 1) < F.col("_key")
+        rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(below))
+    return rows.withColumn(_SLICE, once(below)).drop("_key")

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.documents import is_filled, once
+from playledger.functions.documents import is_filled
+from playledger.functions.evaluation import once
 from playledger.sources.catalog import read_table
 from playledger.sources.page_files import read_page_files, write_page_files
 from playledger.sources.pages import (

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.documents import is_filled, once
+from playledger.functions.documents import is_filled
+from playledger.functions.evaluation import once
 from playledger.operators.skew import lookup_join
 from playledger.sources.catalog import open_store, read_table, read_tables
 from playledger.sources.pages import (

@@ -105,7 +105,8 @@ def approx_heavy_tracks(spark: SparkSession, source: str) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(track_id, {_TRACKED_TRACKS})").alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no plays; combining no sketches would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.sum("plays").alias("plays"),
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_TRACKS})").alias("sketch"),
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions import documents
 from playledger.functions.calendar import micros, utc_date
-from playledger.functions.documents import once, parse
+from playledger.functions.documents import parse
+from playledger.functions.evaluation import once
 from playledger.operators.skew import lookup_join, reusable
 from playledger.operators.windows import OrderedGroups, top_per_group
 from playledger.reports.counts import FOUR_WEEKS

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import documents
-from playledger.functions.documents import is_filled, is_json_object, once, parse
+from playledger.functions.documents import is_filled, is_json_object, parse
+from playledger.functions.evaluation import once
 from playledger.tables import (
     STG_TOP_ARTISTS,
     STG_TOP_TRACKS,

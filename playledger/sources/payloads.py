@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions import documents
-from playledger.functions.documents import instant, is_named, once, parse, unwrapped
+from playledger.functions.documents import instant, is_named, parse, unwrapped
+from playledger.functions.evaluation import once
 
 
 def decoded(staging: DataFrame, shape: str = documents.PLAY_ITEM, name: str = "item") -> DataFrame:
