@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from playledger.tables import WAREHOUSE
+
 T = TypeVar("T")
 
 # These only affect speed. Every job gives the same result in a session without them.
@@ -30,6 +32,7 @@ def build_session(
     options = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.globalTempDatabase": WAREHOUSE,
         **RECOMMENDED_SETTINGS,
         **(settings or {}),
     }
