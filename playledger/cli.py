@@ -37,6 +37,7 @@ _ARGUMENTS = {
     "limit": {"type": int, "help": "length of each list (%(default)s)"},
     "last_day": {"type": date.fromisoformat, "help": "last day of the period, yyyy-mm-dd"},
     "days": {"type": int, "help": "length of the period (%(default)s)"},
+    "ahead": {"action": "store_true", "help": "predict the coming days instead of a backtest"},
     "held_out_days": {"type": int, "help": "last days to keep from the model (%(default)s)"},
     "segments": {"type": int, "help": "number of segments (%(default)s)"},
     "files_per_batch": {"type": int, "help": "most files in one micro-batch"},

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from calendar import monthrange
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
+HOURS_PER_WEEK = 7 * 24
 EPOCH = date(1970, 1, 1)
 
 
@@ -28,6 +28,12 @@ def utc_hour(instant: Column | str) -> Column:
     return F.floor(F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY) / SECONDS_PER_HOUR).cast("int")
 
 
+def hour_of_week(instant: Column | str) -> Column:
+    """The whole hours since the last Monday, 00:00 UTC."""
+    hours = F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
+    return F.pmod(hours + EPOCH.weekday() * 24, HOURS_PER_WEEK)
+
+
 def utc_week(instant: Column | str) -> Column:
     """The Monday on which the instant's week starts."""
     return F.trunc(utc_date(instant), "week")
@@ -47,14 +53,12 @@ def midnight(day: date) -> Column:
     return F.timestamp_micros(F.lit(micros(day - EPOCH)))
 
 
-def on_days(instant: str, day_numbers: Collection[int]) -> Column:
-    """Whether an instant lies on one of the numbered days, with bounds that reach the scan."""
-    if not day_numbers:
+def on_days(instant: str, first: int | None, last: int | None) -> Column:
+    """Whether an instant lies in a range of numbered days, with bounds that reach the scan."""
+    if first is None or last is None:
         return F.lit(False)
-    start = F.timestamp_seconds(F.lit(min(day_numbers) * SECONDS_PER_DAY))
-    end = F.timestamp_seconds(F.lit((max(day_numbers) + 1) * SECONDS_PER_DAY))
-    listed = day_number(instant).isin(*day_numbers)
-    return (F.col(instant) >= start) & (F.col(instant) < end) & listed
+    start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (first, last + 1))
+    return (F.col(instant) >= start) & (F.col(instant) < end)
 
 
 @dataclass(frozen=True)
@@ -78,6 +82,9 @@ class Period:
     def preceding(self, days: int) -> Period:
         return Period.of_days(days, self.first - timedelta(days=1))
 
+    def following(self, days: int) -> Period:
+        return Period.of_days(days, self.last + timedelta(days=days))
+
     @property
     def start(self) -> Column:
         return midnight(self.first)

@@ -5,7 +5,17 @@ also takes ``store_dir``; without it the job is a trial run whose tables end wit
 """
 
 from playledger.models import affinity, forecast, hype, recommendations, returning, segments
-from playledger.plans import bootstrap, ingest, landing, layouts, load, recovery, refresh
+from playledger.plans import (
+    backfill,
+    bootstrap,
+    ingest,
+    landing,
+    layouts,
+    load,
+    maintenance,
+    recovery,
+    refresh,
+)
 from playledger.quality import constraints, feeds, gate, lateness, staging
 from playledger.reports import (
     activity,
@@ -13,6 +23,7 @@ from playledger.reports import (
     charts,
     credits,
     estimates,
+    listed_artists,
     payloads,
     rankings,
     regions,
@@ -44,12 +55,16 @@ BATCH_JOBS = (
     load.append_fact_plays,
     recovery.daily_refresh_restart,
     refresh.daily_refresh,
+    backfill.backfill_catalog,
+    maintenance.expire_staged_plays,
+    maintenance.compact_tables,
 )
 
 CHECKS = (
     constraints.primary_key_audit,
     constraints.not_null_audit,
     constraints.foreign_key_audit,
+    feeds.feed_health,
     feeds.follow_page_chains,
     feeds.play_batch_metrics,
     feeds.rejected_play_items,
@@ -86,6 +101,9 @@ REPORTS = (
     estimates.approx_artist_reach,
     estimates.approx_rolling_reach,
     estimates.approx_heavy_tracks,
+    listed_artists.latest_top_artists,
+    listed_artists.artist_profiles,
+    listed_artists.monthly_genre_plays,
     payloads.flatten_staged_payloads,
     payloads.track_change_history,
     rankings.preference_base,
@@ -122,6 +140,7 @@ STREAMS = (
     stream_ingest.stream_ingest_plays,
     stream_ingest.stream_ingest_top_tracks,
     stream_load.stream_load_warehouse,
+    stream_load.stream_refresh,
     stream_sessions.stream_listening_sessions,
     stream_totals.stream_plays_per_day,
     stream_totals.stream_preference_base,

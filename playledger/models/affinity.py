@@ -24,12 +24,12 @@ PRIOR_SIGHTINGS = 1.0
 
 
 def artist_region_affinity(spark: SparkSession, source: str) -> DataFrame:
-    """For each listener's favourites, the chance that a neighbour plays them in the next four weeks.
+    """For each listener's favourites, the chance that a neighbour plays them within four weeks.
 
     A sighting is one listener playing an artist in one week. Sightings are taken as a Poisson
     process per active listener and week. Its rate in a state has a gamma prior around the rate in
-    all states, which keeps small states from getting extreme answers. The listener's own plays
-    are left out of the evidence, and so are listeners without a state.
+    all states, which keeps small states from getting extreme answers. The listener's own plays are
+    left out of the evidence, and so are listeners without a state.
     """
     plays, links, listeners = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, LISTENERS)
     span = play_span(plays)
@@ -55,9 +55,9 @@ def artist_region_affinity(spark: SparkSession, source: str) -> DataFrame:
     )
     tastes = materialize(tastes.join(people, "listener_id"))
     favourites = tastes.where(F.col("listener_plays") >= FAN_PLAYS)
-    evidence = lookup_join(
-        favourites, reusable(_sightings(tastes)), ["state_code", "artist_id"], "inner", ["listener_id"]
-    ).join(reusable(_exposure(people)), "state_code")
+    local = reusable(_sightings(tastes))
+    seen = lookup_join(favourites, local, ["state_code", "artist_id"], "inner", ["listener_id"])
+    evidence = seen.join(reusable(_exposure(people)), "state_code")
 
     sightings = F.col("state_sightings") - F.col("own_sightings")
     exposure = F.col("state_weeks") - F.col("own_weeks")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.calendar import Period
 from playledger.reports.activity import listener_days
-from playledger.reports.counts import last_days, residents
+from playledger.reports.counts import days_to_predict, residents
 from playledger.sources.catalog import read_tables
 from playledger.sources.scratch import materialize
 from playledger.tables import FACT_PLAY, LISTENERS
@@ -24,10 +24,16 @@ TREND_HALF_LIFE = 42
 SHARE_HALF_LIFE = 21
 
 
-def forecast_daily_plays(spark: SparkSession, source: str, days: int = 14) -> DataFrame:
-    """Forecast the held-out last days for each state, beside the plays that really came."""
+def forecast_daily_plays(
+    spark: SparkSession, source: str, days: int = 14, ahead: bool = False
+) -> DataFrame:
+    """Forecast the held-out last days for each state, beside the plays that really came.
+
+    Only earlier plays inform the forecast, so the two columns show how good it is. With ``ahead``
+    the forecast is for the days after the history, whose actual plays are still 0.
+    """
     plays, listeners = read_tables(spark, source, FACT_PLAY, LISTENERS)
-    held_out = last_days(plays, days)
+    held_out = days_to_predict(plays, days, ahead)
     counts = materialize(
         listener_days(plays)
         .join(residents(listeners), "listener_id")
@@ -44,12 +50,13 @@ def forecast_daily_plays(spark: SparkSession, source: str, days: int = 14) -> Da
 
 
 def forecast_states(history: DataFrame, period: Period) -> DataFrame:
-    """``forecast_plays`` for each state and day of a period, from earlier daily ``actual_plays``."""
+    """``forecast_plays`` for each state and day of a period, from earlier ``actual_plays``."""
     # One number per calendar day is all that leaves the cluster.
     totals = dict(history.groupBy("play_date").agg(F.sum("actual_plays")).collect())
     expected = F.posexplode(F.lit(_project(totals, period))).alias("ahead", "total")
 
-    weight = F.pow(0.5, F.datediff(F.lit(max(totals, default=period.first)), "play_date") / SHARE_HALF_LIFE)
+    age = F.datediff(F.lit(max(totals, default=period.first)), "play_date")
+    weight = F.pow(0.5, age / SHARE_HALF_LIFE)
     shares = (
         history.groupBy("state_code")
         .agg(F.sum(weight * F.col("actual_plays")).alias("recent"))

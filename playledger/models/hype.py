@@ -91,7 +91,7 @@ def _regional_scores(located: DataFrame) -> DataFrame:
         .groupBy("state_code", "track_id")
         .agg(F.sum("week_plays").alias("week"), F.sum("month_plays").alias("month"))
     )
-    leaders = tracks.groupBy("state_code").agg(F.max("month").alias("leader"))
+    leaders = reusable(tracks.groupBy("state_code").agg(F.max("month").alias("leader")))
     usual_week = (F.col("month") - F.col("week")) / 3
     momentum = (F.col("week") + 1) / (F.col("week") + usual_week + 2)
     score = F.log1p("month") / F.log1p("leader") * momentum

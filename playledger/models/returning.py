@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 
 from playledger.functions.calendar import Period
 from playledger.reports.activity import listener_days
-from playledger.reports.counts import FOUR_WEEKS, last_days
+from playledger.reports.counts import FOUR_WEEKS, days_to_predict
 from playledger.sources.catalog import read_table
 from playledger.sources.scratch import materialize_measured
 from playledger.tables import FACT_PLAY
 
 
-def predict_listener_return(spark: SparkSession, source: str, days: int = FOUR_WEEKS) -> DataFrame:
+def predict_listener_return(
+    spark: SparkSession, source: str, days: int = FOUR_WEEKS, ahead: bool = False
+) -> DataFrame:
     """The probability that each listener plays in the held-out last days, and whether they did.
 
-    The model learns one period earlier: from habits before that period and who played in it. It
-    is then applied to the habits before the held-out days, which inform nothing but ``returned``.
+    A logistic regression learns one period earlier: from habits before that period and who played
+    in it. It is then applied to the habits before the held-out days, which inform nothing but
+    ``returned``. With ``ahead`` the period is the one after the history.
     """
     plays = read_table(spark, source, FACT_PLAY)
-    held_out = last_days(plays, days)
+    held_out = days_to_predict(plays, days, ahead)
     rehearsal = held_out.preceding(days)
     trains = F.col("then.plays") > 0
     listeners, found = materialize_measured(

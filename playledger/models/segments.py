@@ -17,7 +17,11 @@ SHARES = {f"share_{start:02d}": start for start in range(0, 24, QUARTER_HOURS)}
 
 
 def listener_segments(spark: SparkSession, source: str, segments: int = 5) -> DataFrame:
-    """Cluster listeners with k-means on their share of plays in each quarter of the UTC day."""
+    """Cluster listeners with k-means on their share of plays in each quarter of the UTC day.
+
+    Every listener weighs the same, however much they play. The shares are returned with the
+    segment, whose number means nothing by itself.
+    """
     hour = utc_hour("played_at")
     shares = [
         (F.count_if(hour.between(start, start + QUARTER_HOURS - 1)) / F.count("*")).alias(name)
@@ -31,7 +35,7 @@ def listener_segments(spark: SparkSession, source: str, segments: int = 5) -> Da
 
 
 def _centres(profiles: DataFrame, segments: int) -> list[list[float]]:
-    """The learned centres. K-means can leave one empty; it then moves to the worst served profile."""
+    """The learned centres. One that k-means leaves empty moves to the worst served profile."""
     points = profiles.select(array_to_vector(F.array(*SHARES)).alias("features"))
     model = KMeans(k=segments, maxIter=100, tol=1e-3, seed=1).fit(points)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())

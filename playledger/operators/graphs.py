@@ -6,14 +6,13 @@ table, so plans stay short and a lost executor costs at most that pass.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.merge import union_all
-from playledger.operators.skew import lookup_join, rows_per_task
-from playledger.sources.scratch import materialize, materialize_measured
-
-_STEPS_PER_PASS = 6
+from playledger.operators.skew import lookup_join, reusable
+from playledger.sources.scratch import materialize, materialize_measured, scratch_path
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -31,20 +30,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     merges = []
     while True:
         proper = remaining.where(F.col("node") != F.col("target")).distinct()
-        remaining, found = materialize_measured(proper, edges=F.count("*"))
+        proper, found = materialize_measured(proper, edges=F.count("*"))
         if not found["edges"]:
             break
-        merges.append(_merge_targets(remaining, seed=len(merges)))
-        for end in ("node", "target"):
-            remaining = _renamed(remaining, end, merges[-1], spread_by=["node", "target"])
+        merges.append(reusable(_merge_targets(proper, seed=len(merges))))
+        remaining = _renamed(proper, ["node", "target"], merges[-1])
 
     # The later merges are the smaller tables, so they are composed from the last to the first.
     labels = nodes.withColumn("into", F.col("node"))
     if merges:
         final = merges.pop()
         for earlier in reversed(merges):
-            final = _renamed(earlier, "into", final, spread_by=["node"])
-        labels = materialize(_renamed(labels, "into", final, spread_by=["node"]))
+            final = _renamed(earlier, ["into"], final)
+        labels = materialize(_renamed(labels, ["into"], final))
     components = labels.groupBy("into").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
@@ -60,10 +58,14 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("node").agg(F.min(F.least(own, other))["node"].alias("into"))
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame, spread_by: list[str]) -> DataFrame:
-    names = merges.select(F.col("node").alias(column), F.col("into").alias("_name"))
-    joined = lookup_join(rows, names, [column], "left", spread_by)
-    return joined.withColumn(column, F.coalesce("_name", column)).drop("_name")
+def _renamed(rows: DataFrame, columns: list[str], merges: DataFrame) -> DataFrame:
+    """Replace the nodes in some columns by the nodes that they merge into."""
+    renamed = rows
+    for column in columns:
+        names = merges.select(F.col("node").alias(column), F.col("into").alias("_name"))
+        joined = lookup_join(renamed, names, [column], "left", rows.columns, skewed_like=rows)
+        renamed = joined.withColumn(column, F.coalesce("_name", column)).drop("_name")
+    return renamed
 
 
 def hops_through_groups(members: DataFrame, start: DataFrame) -> DataFrame:
@@ -72,95 +74,22 @@ def hops_through_groups(members: DataFrame, start: DataFrame) -> DataFrame:
     Returns each reached ``node`` with its ``hops`` and ``via``, its smallest neighbour that is one
     hop nearer. The search steps from nodes to groups to nodes and so never pairs a group's nodes.
     """
-    members = materialize(members)
+    spark, members = members.sparkSession, materialize(members)
+    levels = scratch_path(spark, "levels")
     no_node = F.lit(None).cast(start.schema["node"].dataType)
-    levels = [materialize(start.select("node", F.lit(0).alias("hops"), no_node.alias("via")))]
-    while True:
-        entered = members.join(levels[-1], "node").groupBy("group", "hops")
-        reached = (
-            members.join(entered.agg(F.min("node").alias("via")), "group")
-            .groupBy("node", (F.col("hops") + 1).alias("hops"))
-            .agg(F.min("via").alias("via"))
-        )
-        # Neighbours are at most one hop apart, so no older level can come up again.
-        fresh = reached.join(union_all(levels[-2:]), "node", "left_anti")
-        level, found = materialize_measured(fresh, nodes=F.count("*"))
+    level = start.select("node", F.lit(0).alias("hops"), no_node.alias("via"))
+    before = level.limit(0)
+    for hops in count():
+        level, found = materialize_measured(level, f"{levels}/{hops}", nodes=F.count("*"))
         if not found["nodes"]:
-            return union_all(levels)
-        levels.append(level)
-
-
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01
-) -> DataFrame:
-    """Each ``node`` with its PageRank ``score``, within ``tolerance`` of the limit, relatively.
-
-    ``edges`` lead from ``node`` to ``target`` with a ``weight``. From a node without edges the
-    walker jumps anywhere. Up to scale, the scores solve ``score = jump + inflow`` with the same
-    ``jump`` everywhere. Once a step moves no score by more than ``e * jump``, each is within a
-    factor ``1 ± e`` of that solution, so the stopping rule is a guarantee and not a guess.
-    """
-    flows, ranks, totals = _flow_graph(nodes, materialize(edges), damping)
-    if not totals["nodes"]:
-        return ranks.select("node", "score")
-    settled = tolerance / (2 + tolerance)
-    count = totals["nodes"]
-    flows = flows.repartition("node", "shard").sortWithinPartitions("node", "shard").persist()
-    try:
-        while True:
-            # Giving back exactly what leaves the walk keeps the total steady, which converges fast.
-            jump = (totals["score"] - damping * totals["passed_on"]) / count
-            ranks = ranks.withColumn("score", F.col("score") / jump)
-            for _ in range(_STEPS_PER_PASS):
-                ranks = _flow_step(ranks, flows)
-            moved = F.max(F.abs(F.col("score") - F.col("previous")))
-            ranks, totals = materialize_measured(ranks, moved=moved, **_score_totals())
-            if totals["moved"] <= settled:
-                return ranks.select("node", (F.col("score") / totals["score"]).alias("score"))
-    finally:
-        flows.unpersist()
-
-
-def _flow_graph(
-    nodes: DataFrame, edges: DataFrame, damping: float
-) -> tuple[DataFrame, DataFrame, dict]:
-    """The share of a node's score that each edge carries, the starting scores and their totals.
-
-    The edges of a hub are split into ``shards``. Each node also gets an edge to itself that
-    carries no score, only its number of shards, so a step needs no second join to the nodes.
-    """
-    outgoing = edges.groupBy("node").agg(
-        F.sum("weight").alias("outflow"),
-        F.ceil(F.count("*") / rows_per_task(edges.sparkSession)).alias("shards"),
-    )
-    start = nodes.join(outgoing, "node", "left").fillna(0, ["shards"]).withColumn("score", F.lit(1.0))
-    ranks, totals = materialize_measured(start, nodes=F.count("*"), **_score_totals())
-    carrying = lookup_join(edges, ranks, ["node"], "inner", spread_by=["target"]).select(
-        "node",
-        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-        "target",
-        (damping * F.col("weight") / F.col("outflow")).alias("share"),
-    )
-    staying = ranks.select(
-        "node",
-        F.lit(0).alias("shard"),
-        F.col("node").alias("target"),
-        F.lit(0.0).alias("share"),
-        F.col("shards").alias("own_shards"),
-    )
-    return materialize(carrying.unionByName(staying, allowMissingColumns=True)), ranks, totals
-
-
-def _flow_step(ranks: DataFrame, flows: DataFrame) -> DataFrame:
-    shards = F.sequence(F.lit(0).cast("bigint"), F.greatest(F.col("shards") - 1, F.lit(0)))
-    sent = flows.join(ranks.select("node", "score", F.explode(shards).alias("shard")), ["node", "shard"])
-    return sent.groupBy(F.col("target").alias("node")).agg(
-        (1 + F.sum(F.col("score") * F.col("share"))).alias("score"),
-        F.max(F.when(F.col("own_shards").isNotNull(), F.col("score"))).alias("previous"),
-        F.max("own_shards").alias("shards"),
-    )
-
-
-def _score_totals() -> dict:
-    passed_on = F.when(F.col("shards") > 0, F.col("score")).otherwise(0.0)
-    return {"score": F.sum("score"), "passed_on": F.sum(passed_on)}
+            break
+        entered = members.join(level, "node").groupBy("group").agg(F.min("node").alias("via"))
+        # Neighbours are at most one hop apart, so no older level can come up again.
+        seen, before = level.union(before), level
+        level = (
+            members.join(reusable(entered), "group")
+            .groupBy("node")
+            .agg(F.lit(hops + 1).alias("hops"), F.min("via").alias("via"))
+            .join(seen, "node", "left_anti")
+        )
+    return spark.read.schema(level.schema).parquet(levels, recursiveFileLookup=True)

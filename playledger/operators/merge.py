@@ -47,7 +47,7 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
         incoming.select(*key, F.struct(*values).alias("_new")), list(key), "full_outer"
     )
     merged = [
-        F.when(new.isNotNull(), new[name]).otherwise(old[name] if name in kept else None).alias(name)
+        F.when(new.isNull(), old[name] if name in kept else None).otherwise(new[name]).alias(name)
         for name in values
     ]
     outcome = F.when(new.isNull(), KEPT).when(old.isNull(), INSERTED).otherwise(UPDATED)

@@ -1,0 +1,43 @@
+"""Cut a large table down to what a much smaller one can match, before anything is shuffled."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playledger.operators.skew import is_small
+
+# The filter has at most this many rows of two numbers, which bounds its broadcast. It lets one
+# row in a hundred through by mistake at 10 million keys, and gradually more beyond that.
+_WORDS = 1 << 21
+
+# Where in a key's hash the positions of its bits are taken from.
+_BIT_OFFSETS = (40, 46, 52)
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every row whose key is among ``keys``, and some others; an exact join has to follow.
+
+    The keys are folded into a Bloom filter of fixed size. Spark adds such a filter by itself only
+    when the smaller side is a selective scan of a few megabytes.
+    """
+    if is_small(rows):
+        return rows
+    digest = F.xxhash64(*keys.columns)
+    word, bits = F.pmod("_digest", F.lit(_WORDS)), _bits(F.col("_digest"))
+    words = (
+        keys.select(digest.alias("_digest"))
+        .groupBy(word.alias("_word"))
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.withColumn("_digest", digest).join(F.broadcast(words), passes).select(rows.columns)
+
+
+def _bits(digest: Column) -> Column:
+    places = [F.shiftright(digest, offset).bitwiseAND(63).cast("int") for offset in _BIT_OFFSETS]
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, place) for place in places]
+    return reduce(lambda a, b: a.bitwiseOR(b), bits)

@@ -1,4 +1,8 @@
-"""Joins that stay parallel when one key holds a large share of the rows."""
+"""Joins that stay parallel when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an
+aggregate on the join key does not. These joins salt their hot keys whatever the plan around them.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.sources.files import Location
+from playledger.sources.files import reads_at_most
 from playledger.sources.scratch import materialize, materialize_measured
 
 ROWS_PER_TASK_SETTING = "spark.playledger.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 1_000_000
+DEFAULT_ROWS_PER_TASK = 250_000
+
+# A task's share of a hot key is cut into this many pieces, so that hashing spreads them evenly.
+PIECES_PER_TASK = 4
 
 # About what one play takes in Parquet; it turns file sizes into a cautious estimate of rows.
 _BYTES_PER_ROW = 8
 
+# Up to this many tasks' worth of rows, looking for hot keys costs more than they do.
+_SMALL_TASKS = 4
+
 # The broadcast list of hot keys has at most this many rows. A key that does not make the list
 # holds less than one part in this many of the table.
 _MAX_HOT_KEYS = 10_000
@@ -38,19 +48,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def reads_at_most(rows: DataFrame, budget: int) -> bool:
-    """Whether ``rows`` come from files that are known to take at most ``budget`` bytes."""
-    files = rows.inputFiles()
-    for path in files:
-        budget -= Location.of_uri(rows.sparkSession, path).size()
-        if budget < 0:
-            return False
-    return bool(files)
-
-
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are too small for any key to overload a task."""
-    return reads_at_most(rows, rows_per_task(rows.sparkSession) * _BYTES_PER_ROW)
+    return reads_at_most(rows, _SMALL_TASKS * rows_per_task(rows.sparkSession) * _BYTES_PER_ROW)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def lookup_join(
     spread_by: Sequence[str],
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, splitting the hot keys over many tasks.
+    """Join ``rows`` to a table with few rows per key, splitting the hot keys over many tasks.
 
     ``how`` is an inner join or one of the left joins. ``spread_by`` names columns that vary
     among the rows of one key. A sample only decides which keys are salted; every row is joined.
@@ -94,13 +94,14 @@ def lookup_join(
 
 
 def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
-    """The keys that are too much for one task, each with the number of tasks it needs."""
+    """The keys that are too much for one task, each with its number of salts."""
     limit = rows_per_task(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_TASK / limit)
-    needed = F.ceil(F.count("*") / (fraction * limit)).alias(_SALTS)
-    counted = rows.select(*key).sample(fraction, seed=0).groupBy(*key).agg(needed)
-    hottest = counted.where(F.col(_SALTS) > 1).orderBy(F.desc(_SALTS)).limit(_MAX_HOT_KEYS)
-    hot, found = materialize_measured(hottest, keys=F.count("*"))
+    tasks = F.col("count") / (fraction * limit)
+    salts = F.least(F.ceil(tasks), F.lit(shuffle_partitions(rows.sparkSession))) * PIECES_PER_TASK
+    counted = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
+    hottest = counted.where(tasks > 1).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
+    hot, found = materialize_measured(hottest.select(*key, salts.alias(_SALTS)), keys=F.count("*"))
     return hot if found["keys"] else None
 
 
@@ -115,5 +116,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> D
     tiled = left.join(tiles, key).withColumn(_SALT, _salt([spread_by], F.col(_SALTS)))
     copied = right.join(tiles, key).withColumn(_SALT, _every_salt(F.col(_SALTS)))
     partitions = shuffle_partitions(left.sparkSession)
-    tiled, copied = (side.drop(_SALTS).repartition(partitions, key, _SALT) for side in (tiled, copied))
+    tiled = tiled.drop(_SALTS).repartition(partitions, key, _SALT)
+    copied = copied.drop(_SALTS).repartition(partitions, key, _SALT)
     return tiled.join(copied, [key, _SALT]).drop(_SALT)

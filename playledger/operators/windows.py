@@ -17,15 +17,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playledger.functions.evaluation import once
-from playledger.operators.skew import is_small, rows_per_task
-from playledger.sources.scratch import materialize, materialize_measured
+from playledger.operators.skew import PIECES_PER_TASK, is_small, rows_per_task
+from playledger.sources.scratch import materialize_measured
 
 # Bounds the list of cuts that every task receives, and the carries that are broadcast.
 MAX_CUTS = 16_383
 
-# Cuts per task's share of rows. A group with fewer is left whole.
-_CUTS_PER_TASK = 4
-
 _SLICE, _BORROWED = "_slice", "_borrowed"
 
 
@@ -82,8 +79,10 @@ class OrderedGroups:
         """Prepare ``rows``; unless they are ``stored`` already, large inputs are written first."""
         if is_small(rows):
             return cls(rows, within, order)
-        whole = cls(rows if stored else materialize(rows), within, order)
-        return whole._cut()
+        if stored:
+            return cls(rows, within, order)._cut(rows.count())
+        rows, found = materialize_measured(rows, total=F.count("*"))
+        return cls(rows, within, order)._cut(found["total"])
 
     @property
     def rows(self) -> DataFrame:
@@ -136,8 +135,12 @@ class OrderedGroups:
             "_group", (F.col(_SLICE) + 1).alias(_SLICE), F.struct(*carry).alias("_carry")
         )
 
-    def _cut(self) -> OrderedGroups:
-        stride = max(1, rows_per_task(self.sliced.sparkSession) // _CUTS_PER_TASK)
+    def _cut(self, total: int) -> OrderedGroups:
+        """Cut at every sampled row of the groups that hold more than one task's share."""
+        limit = rows_per_task(self.sliced.sparkSession)
+        if total <= limit:
+            return self
+        stride = max(1, limit // PIECES_PER_TASK, total // MAX_CUTS)
         sample = (
             self.sliced.select(self._sort_key.alias("cut"))
             .where(F.pmod(F.xxhash64("cut"), stride) == 0)
@@ -147,12 +150,14 @@ class OrderedGroups:
             .withColumn("in_group", F.count("*").over(Window.partitionBy("cut.group")))
         )
         chosen, found = materialize_measured(
-            sample.where(F.col("in_group") >= _CUTS_PER_TASK), cuts=F.count("*")
+            sample.where(F.col("in_group") >= PIECES_PER_TASK), cuts=F.count("*")
         )
         if not found["cuts"]:
             return self
         cuts = chosen.agg(F.sort_array(F.collect_list("cut"))).scalar()
-        sliced = _with_slice(self.sliced, self._sort_key, cuts, found["cuts"])
+        # The key takes the type of the stored cuts here, or it would be cast at each comparison.
+        sort_key = self._sort_key.cast(chosen.schema["cut"].dataType)
+        sliced = _with_slice(self.sliced, sort_key, cuts, found["cuts"])
         return replace(self, sliced=sliced, cuts=cuts)
 
     @property

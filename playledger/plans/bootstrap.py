@@ -3,33 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playledger.operators.merge import union_all
+from playledger.quality.volumes import per_table, row_counts
 from playledger.sources.catalog import seeded_store
 from playledger.sources.store import Store
 from playledger.tables import DECLARED_TABLES, Table
 
 
 def bootstrap_tables(spark: SparkSession, source: str, store_dir: str | None = None) -> DataFrame:
-    """Create the declared tables that neither the store nor ``source`` has, and list all eight."""
+    """Create the declared tables that neither the store nor ``source`` has, and list all eight.
+
+    New tables are empty but readable, and tables that exist keep their rows, so this is safe before
+    every run. A second pass confirms that nothing is left to create. Each row has a table's area,
+    its columns, its number of rows and whether it was created.
+    """
     store = seeded_store(spark, source, store_dir, DECLARED_TABLES)
     created = create_missing_tables(store)
     if create_missing_tables(store):
         raise RuntimeError(f"{store.root} does not show the tables that were just published")
     published = store.snapshot()
-
-    def description(table: Table) -> DataFrame:
-        rows = published.read(table)
-        return rows.select(
-            F.lit(table.name).alias("table_name"),
-            F.lit(table.area).alias("area"),
-            F.lit(",".join(rows.columns)).alias("column_names"),
-            F.count("*").alias("row_count"),
-            F.lit(table in created).alias("created"),
-        )
-
-    return union_all(description(table) for table in DECLARED_TABLES)
+    columns = {table: ",".join(published.read(table).columns) for table in DECLARED_TABLES}
+    return row_counts(spark, DECLARED_TABLES, row_count=published).select(
+        "table_name",
+        per_table({table: table.area for table in DECLARED_TABLES}).alias("area"),
+        per_table(columns).alias("column_names"),
+        "row_count",
+        per_table({table: table in created for table in DECLARED_TABLES}).alias("created"),
+    )
 
 
 def create_missing_tables(store: Store) -> list[Table]:

@@ -11,21 +11,19 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.skew import lookup_join, reusable
 from playledger.sources.catalog import read_table, seeded_store
 from playledger.sources.pages import (
     FETCH_ORDER,
     TOP_ARTISTS_FEED,
     TOP_TRACKS_FEED,
     TopListFeed,
-    distinct_pages,
-    failed_batches,
     fetched_plays,
+    pages_of_sound_batches,
     ranked_entries,
 )
 from playledger.sources.scratch import measured
 from playledger.sources.store import Store
-from playledger.tables import CONTEXT, PLAY_KEY, PLAY_PAGES, STG_RECENTLY_PLAYED, TIME_RANGES, Table
+from playledger.tables import CONTEXT, PLAY_KEY, PLAY_PAGES, STG_RECENTLY_PLAYED, TIME_RANGES
 
 log = logging.getLogger(__name__)
 
@@ -36,19 +34,33 @@ CONTENT = (*CONTEXT, "payload_json")
 def ingest_recently_played(
     spark: SparkSession, source: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the landed play-history pages into staging and return staging."""
+    """Upsert the landed play-history pages into staging and return staging.
+
+    Runs overlap, so one play is fetched many times. It is identified by listener, instant and
+    track; items that lack a valid time or a track id are dropped. A play keeps the batch and time
+    of the run that first brought it, and takes its context and whole raw item from its last fetch.
+    The number of items processed is logged.
+    """
     store = seeded_store(spark, source, store_dir, [STG_RECENTLY_PLAYED])
     stage_plays(store, read_table(spark, source, PLAY_PAGES))
     return store.read(STG_RECENTLY_PLAYED)
 
 
 def ingest_top_tracks(spark: SparkSession, source: str, store_dir: str | None = None) -> DataFrame:
-    """Append the landed top-track lists to staging as ranked snapshots and return staging."""
+    """Append the landed top-track lists to staging as ranked snapshots and return staging.
+
+    The rank is an element's place in the list as the service sent it, so dropping one without an id
+    leaves a gap. Every run is a snapshot of its own and nothing is merged, but a batch that is
+    staged already is not appended again. Rows per time range are logged.
+    """
     return _ingest_top_lists(spark, source, store_dir, TOP_TRACKS_FEED)
 
 
 def ingest_top_artists(spark: SparkSession, source: str, store_dir: str | None = None) -> DataFrame:
-    """Append the landed top-artist lists to staging as ranked snapshots and return staging."""
+    """Append the landed top-artist lists to staging as ranked snapshots and return staging.
+
+    The rules are those of the top tracks. The table is created by the first run.
+    """
     return _ingest_top_lists(spark, source, store_dir, TOP_ARTISTS_FEED)
 
 
@@ -66,8 +78,7 @@ def stage_plays(store: Store, pages: DataFrame) -> int:
     A play keeps the batch and time of the run that first brought it. Its context and payload are
     those of its last fetch.
     """
-    sound = _without_batches(pages, PLAY_PAGES, failed_batches(pages))
-    fetched = fetches_per_play(fetched_plays(sound))
+    fetched = fetches_per_play(fetched_plays(pages_of_sound_batches(pages, PLAY_PAGES)))
     with store.transaction() as changes:
         origins = changes.read(STG_RECENTLY_PLAYED).select(*PLAY_KEY, "batch_id", "ingested_at")
         merged = fetched.join(origins, list(PLAY_KEY), "left").select(
@@ -98,18 +109,12 @@ def fetches_per_play(plays: DataFrame) -> DataFrame:
 def stage_top_lists(store: Store, pages: DataFrame, feed: TopListFeed) -> dict[str, int]:
     """Append the batches that are not staged yet; return the rows per time range and in total."""
     with store.transaction() as changes:
-        staged = changes.read(feed.staging).select("batch_id")
-        skipped = failed_batches(pages).union(staged).distinct()
+        fresh = pages_of_sound_batches(pages, feed.pages, done=changes.read(feed.staging))
         entries, counts = measured(
-            ranked_entries(_without_batches(pages, feed.pages, skipped), feed),
+            ranked_entries(fresh, feed),
             **{name: F.count_if(F.col("time_range") == name) for name in TIME_RANGES},
             total=F.count("*"),
         )
         changes.append(feed.staging, entries)
     log.info("%s: rows appended: %s", feed.staging.name, counts.get)
     return counts.get
-
-
-def _without_batches(pages: DataFrame, table: Table, batches: DataFrame) -> DataFrame:
-    others = lookup_join(pages, reusable(batches), ["batch_id"], "left_anti", spread_by=table.key)
-    return distinct_pages(others, table)

@@ -28,7 +28,11 @@ log = logging.getLogger(__name__)
 def scan_play_page_files(
     spark: SparkSession, source: str, landing_dir: str | None = None
 ) -> DataFrame:
-    """Land the play-history pages as JSON files and read them back, one row per fetched play."""
+    """Land the play-history pages as JSON files and read them back, one row per fetched play.
+
+    Each row says where in which page the play stood. Nothing is merged, so this shows what the feed
+    sent before an ingest reduces it. Malformed pages give no rows; their number is logged.
+    """
     pages = _landed(spark, source, landing_dir, PLAY_PAGES)
     log.info("%d malformed pages give no rows", pages.where(is_malformed()).count())
     return plays_in_pages(pages)
@@ -37,7 +41,11 @@ def scan_play_page_files(
 def scan_top_track_folders(
     spark: SparkSession, source: str, landing_dir: str | None = None
 ) -> DataFrame:
-    """Land the top-track pages in one folder per time range and report what each page yields."""
+    """Land the top-track pages in one folder per time range and report what each page yields.
+
+    One row per run and range, with the list's length, the elements that have an id and the rank of
+    the last of them. The range is read from the folder's name.
+    """
     return top_list_yield(_landed(spark, source, landing_dir, TOP_TRACK_PAGES))
 
 

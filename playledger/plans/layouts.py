@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.calendar import Period, utc_date
+from playledger.functions.calendar import Period, utc_date, utc_month
 from playledger.operators.skew import lookup_join, reusable
 from playledger.reports.counts import last_days
 from playledger.session import side_by_side
 from playledger.sources.catalog import open_store, read_table, read_tables
-from playledger.sources.store import Store
+from playledger.sources.store import Store, Transaction
 from playledger.tables import (
     BRIDGE_TRACK_ARTIST,
     DIM_ARTIST,
@@ -51,7 +51,9 @@ DASHBOARD_PLAYS = Table(
     },
     key=PLAY_KEY,
     optional=("context_type", "track_name", "duration_ms", "album_name", "release_date"),
-    partition_by="play_date",
+    bookkeeping={"play_month": "date"},
+    partition_by="play_month",
+    sort_by=("play_date",),
 )
 
 # A lookup opens one of these folders and then skips row groups by the sorted id.
@@ -79,7 +81,8 @@ def partition_facts_by_day(
 ) -> DataFrame:
     """Store the plays in one folder per UTC day and summarise each stored day.
 
-    The last day is still filling while a long copy runs, so it is read and written again at the end.
+    A question about a period then reads only its days; late plays go to the day they were played.
+    The last day is still filling while a long copy runs, so it is read and replaced at the end.
     """
     store = open_store(spark, store_dir)
     write_days(store, read_table(spark, source, FACT_PLAY))
@@ -102,16 +105,25 @@ def write_days(store: Store, plays: DataFrame) -> None:
     """Replace the stored days on which ``plays`` fall; the other days are not touched."""
     with store.transaction() as changes:
         dated = plays.withColumn("play_date", utc_date("played_at"))
-        changes.replace_partitions(PLAYS_BY_DAY, dated)
+        # Rebalancing gives a small day one file and splits a large one over many tasks.
+        changes.replace_partitions(PLAYS_BY_DAY, dated.hint("rebalance", "play_date"))
 
 
 def read_period(store: Store, table: Table, period: Period) -> DataFrame:
-    """The rows of a table in day folders that fall in a period; other days are not scanned."""
-    return store.read(table).where(F.col("play_date").between(period.first, period.last))
+    """The rows of a dated table that fall in a period; only that period's folders are scanned."""
+    folders = F.col(table.partition_by).between(period.first.replace(day=1), period.last)
+    days = F.col("play_date").between(period.first, period.last)
+    rows = store.snapshot().read(table, bookkeeping=True)
+    return rows.where(folders & days).select(*table.columns)
 
 
 def dashboard_extract(spark: SparkSession, source: str, store_dir: str | None = None) -> DataFrame:
-    """Replace the dashboard's extract: one wide row per play, with names, in day folders."""
+    """Replace the dashboard's extract: one wide row per play, with track, album and artist names.
+
+    No play is lost to a missing dimension row or multiplied by its artists, who come as one list in
+    credit order. The table has one folder per month and is sorted by day within its files. That
+    serves reads of a period without shuffling the wide rows a second time.
+    """
     albums, tracks, artists, links, plays = read_tables(spark, source, *STAR_TABLES)
     credit = F.struct(
         F.col("artist_order").isNull().alias("unplaced"), "artist_order", "artist_id", "artist_name"
@@ -122,14 +134,16 @@ def dashboard_extract(spark: SparkSession, source: str, store_dir: str | None =
         .agg(F.sort_array(F.collect_list(credit))["artist_name"].alias("artist_names"))
     )
     # The catalog is joined up first, so that the plays go through a single join.
-    described = (
-        tracks.join(albums, "album_id", "left")
-        .join(credits, "track_id", "full_outer")
-        .select("track_id", "track_name", "duration_ms", "album_name", "release_date", "artist_names")
+    described = tracks.join(albums, "album_id", "left").join(credits, "track_id", "full_outer")
+    shown = described.select(
+        "track_id", "track_name", "duration_ms", "album_name", "release_date", "artist_names"
     )
-    wide = lookup_join(plays, reusable(described), ["track_id"], "left", spread_by=PLAY_KEY)
-    extract = wide.withColumns(
-        {"play_date": utc_date("played_at"), "artist_names": F.coalesce("artist_names", F.array())}
+    extract = lookup_join(plays, reusable(shown), ["track_id"], "left", PLAY_KEY).withColumns(
+        {
+            "play_date": utc_date("played_at"),
+            "play_month": utc_month("played_at"),
+            "artist_names": F.coalesce("artist_names", F.array()),
+        }
     )
     store = open_store(spark, store_dir)
     with store.transaction() as changes:
@@ -138,7 +152,12 @@ def dashboard_extract(spark: SparkSession, source: str, store_dir: str | None =
 
 
 def artist_catalog(spark: SparkSession, source: str, store_dir: str | None = None) -> DataFrame:
-    """Store the credits for lookup by artist and by track, and list each artist's tracks."""
+    """Store the credits for lookup by artist and by track, and list each artist's tracks.
+
+    One row per artist of the dimension, with the sorted ids of their known tracks and how many of
+    these they lead, on how many albums. For an artist whose list is too long for one row,
+    ``tracks_of_artist`` returns the links as rows.
+    """
     links, artists, tracks = read_tables(spark, source, BRIDGE_TRACK_ARTIST, DIM_ARTIST, DIM_TRACK)
     store = open_store(spark, store_dir)
     write_link_lookups(store, links)
@@ -163,11 +182,13 @@ def artist_catalog(spark: SparkSession, source: str, store_dir: str | None = Non
 
 def write_link_lookups(store: Store, links: DataFrame) -> None:
     """Publish the links twice, bucketed and sorted by artist and by track."""
+
+    def write(changes: Transaction, table: Table) -> None:
+        bucketed = links.withColumn("bucket", _bucket(*table.sort_by))
+        changes.replace(table, bucketed.hint("rebalance", "bucket"))
+
     with store.transaction() as changes:
-        writes = [
-            partial(changes.replace, table, links.withColumn("bucket", _bucket(*table.sort_by)))
-            for table in (LINKS_BY_ARTIST, LINKS_BY_TRACK)
-        ]
+        writes = [partial(write, changes, table) for table in (LINKS_BY_ARTIST, LINKS_BY_TRACK)]
         side_by_side(store.spark, writes)
 
 

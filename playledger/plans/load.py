@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import day_number, on_days
-from playledger.operators.merge import INSERTED, OUTCOME, UPDATED, union_all, upsert
+from playledger.operators.merge import INSERTED, OUTCOME, UPDATED, upsert
+from playledger.operators.pruning import possible_matches
 from playledger.operators.skew import lookup_join, reusable
 from playledger.plans import star
-from playledger.quality.constraints import require_constraints, row_count
+from playledger.quality.constraints import require_constraints
 from playledger.quality.staging import require_strict_payloads
+from playledger.quality.volumes import per_table, row_counts
 from playledger.session import side_by_side
 from playledger.sources.catalog import seeded_store
 from playledger.sources.payloads import sightings
@@ -64,20 +66,23 @@ class DecodedStaging:
     usable: DataFrame
     unusable: DataFrame
     unusable_count: int
-    play_days: list[int]
+    first_day: int | None
+    last_day: int | None
 
     @classmethod
     def of(cls, staging: DataFrame) -> DecodedStaging:
         usable = F.col("usable")
+        day = F.when(usable, day_number("played_at"))
         rows, found = materialize_measured(
             sightings(staging),
-            unusable=F.count_if(~usable),
-            days=F.collect_set(F.when(usable, day_number("played_at"))),
+            unusable_count=F.count_if(~usable),
+            first_day=F.min(day),
+            last_day=F.max(day),
         )
         unusable = rows.where(~usable).select(
             "sighting.*", F.col("unusable_payload").alias("payload_json")
         )
-        return cls(rows.where(usable), unusable, found["unusable"], found["days"])
+        return cls(rows.where(usable), unusable, **found)
 
 
 @dataclass(frozen=True)
@@ -103,19 +108,24 @@ def load_warehouse(
     run_time: datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Load all of staging into the five warehouse tables and report each table's change."""
+    """Load all of staging into the five warehouse tables and report each table's change.
+
+    A payload is loaded if it has a valid time, a track id and a track name; the others go to the
+    quarantine table ``unusable_payloads``. Keys, required columns and references of the written
+    rows are checked, and then all five tables are published together. Of the keys that staging
+    yields, ``rows_inserted`` were new and ``rows_matched`` were stored already.
+    """
     store = seeded_store(spark, source, store_dir, [STG_RECENTLY_PLAYED, *STAR_TABLES])
     before = store.snapshot()
     loads = load(store, resolve_run_time(run_time, store_dir), strict)
-    after = store.snapshot()
-    return union_all(
-        before.read(table).select(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("rows_before"),
-            F.lit(done.inserted).cast("bigint").alias("rows_inserted"),
-            F.lit(done.matched).cast("bigint").alias("rows_matched"),
-        ).withColumn("rows_after", row_count(after.read(table)))
-        for table, done in loads.items()
+    inserted = per_table({table: done.inserted for table, done in loads.items()})
+    matched = per_table({table: done.matched for table, done in loads.items()})
+    return row_counts(spark, STAR_TABLES, rows_before=before, rows_after=store.snapshot()).select(
+        "table_name",
+        "rows_before",
+        inserted.cast("bigint").alias("rows_inserted"),
+        matched.cast("bigint").alias("rows_matched"),
+        "rows_after",
     )
 
 
@@ -124,7 +134,9 @@ def rebuild_warehouse(
 ) -> DataFrame:
     """Build a new star schema from staging alone and read the plays back through it.
 
-    The store must not hold a warehouse yet: staging may reach back less far than its facts.
+    This is how raw payloads are reprocessed after a change of rules. The store must not hold a
+    warehouse yet, since staging may reach back less far than its facts. Returns one row per play,
+    with its track, its album and the number of artists credited.
     """
     store = seeded_store(spark, source, store_dir, [STG_RECENTLY_PLAYED])
     empty = store.snapshot()
@@ -154,35 +166,55 @@ def rebuild_warehouse(
 def merge_dim_album(
     spark: SparkSession, source: str, store_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Upsert the albums of staged payloads; release dates are kept only at day precision."""
+    """Upsert the albums of staged payloads; release dates are kept only at day precision.
+
+    An album needs an id and a name. Its most recently played payload sets every column, and
+    ``last_seen_at`` becomes the run time. Returns the whole dimension.
+    """
     return _merge_alone(spark, source, store_dir, run_time, DIM_ALBUM)
 
 
 def merge_dim_track(
     spark: SparkSession, source: str, store_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Upsert the tracks of staged payloads; the latest payload overwrites all, also with null."""
+    """Upsert the tracks of staged payloads; the latest payload overwrites all, also with null.
+
+    Values are never mixed from several payloads. A track refers to its album only if that album can
+    be stored too. Returns the whole dimension.
+    """
     return _merge_alone(spark, source, store_dir, run_time, DIM_TRACK)
 
 
 def merge_dim_artist(
     spark: SparkSession, source: str, store_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Upsert every artist that a staged payload credits."""
+    """Upsert every artist that a staged payload credits.
+
+    An artist needs an id and a name, and takes the name from the most recently played payload.
+    Returns the whole dimension.
+    """
     return _merge_alone(spark, source, store_dir, run_time, DIM_ARTIST)
 
 
 def merge_track_artists(
     spark: SparkSession, source: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Upsert track-artist links with their position in the credits; old links stay."""
+    """Upsert track-artist links with their position in the credits; old links stay.
+
+    Positions count from 0 over all elements of the credits, the skipped ones included. An artist
+    who is listed twice gets the later position. Returns the whole bridge.
+    """
     return _merge_alone(spark, source, store_dir, None, BRIDGE_TRACK_ARTIST)
 
 
 def append_fact_plays(
     spark: SparkSession, source: str, store_dir: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Insert the staged plays that the fact table lacks and return the fact table."""
+    """Insert the staged plays that the fact table lacks and return the fact table.
+
+    A stored play is never changed, even if it has since been fetched with another context. A play
+    is accepted however late it comes.
+    """
     store = seeded_store(spark, source, store_dir, [STG_RECENTLY_PLAYED, FACT_PLAY])
     with store.transaction() as changes:
         staging = DecodedStaging.of(changes.read(STG_RECENTLY_PLAYED))
@@ -239,11 +271,16 @@ def merge_catalog(
 
 
 def insert_facts(changes: Transaction, staging: DecodedStaging, run_time: datetime) -> TableLoad:
-    """Append the plays that are absent. Only the stored keys of the days concerned are read."""
-    known = changes.read(FACT_PLAY).where(on_days("played_at", staging.play_days))
-    plays = star.fact_rows(staging.usable, run_time).join(
-        known.select(*PLAY_KEY, F.lit(True).alias("known")), list(PLAY_KEY), "left"
-    )
+    """Append the plays that are absent.
+
+    The fact table dwarfs staging. Only its keys are read, only for the days that staging spans,
+    and only those that could match a staged play are shuffled.
+    """
+    plays = star.fact_rows(staging.usable, run_time)
+    in_span = on_days("played_at", staging.first_day, staging.last_day)
+    stored = changes.read(FACT_PLAY).where(in_span).select(*PLAY_KEY)
+    known = possible_matches(stored, star.play_mentions(staging.usable).select(*PLAY_KEY))
+    plays = plays.join(known.withColumn("known", F.lit(True)), list(PLAY_KEY), "left")
     absent = F.col("known").isNull()
     plays, counts = measured(plays, inserted=F.count_if(absent), matched=F.count_if(~absent))
     written = changes.append(FACT_PLAY, plays.where(absent))

@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.merge import union_all
 from playledger.plans.load import TRIAL_RUN_TIME
 from playledger.plans.refresh import REFRESHED_TABLES, refresh
+from playledger.quality.volumes import row_counts
 from playledger.sources.catalog import seeded_store
 from playledger.sources.store import Store, Transaction
 from playledger.tables import FACT_PLAY, Table
@@ -35,24 +35,20 @@ class StoreThatDiesAtFacts(Store):
 
 
 def daily_refresh_restart(spark: SparkSession, source: str) -> DataFrame:
-    """Kill a daily refresh inside its load, restart it, repeat it; count the visible rows each time.
+    """Kill a daily refresh inside its load, restart it, repeat it, and count what readers see.
 
-    The drill runs on a trial store. The later attempts share nothing with the first but its folder.
+    After the first attempt staging must be complete and the warehouse untouched; after the second
+    and the third, every table must be as one undisturbed run leaves it. The drill runs on a trial
+    store, and the later attempts share nothing with the first but its folder.
     """
     root = seeded_store(spark, source, None, REFRESHED_TABLES).root
-    seen = []
+    seen = {}
     for attempt, kind in enumerate((StoreThatDiesAtFacts, Store, Store), start=1):
         try:
             refresh(kind(spark, root), source, TRIAL_RUN_TIME)
         except RunKilled:
             log.info("attempt %d was killed between the dimensions and the facts", attempt)
-        seen.append((attempt, Store(spark, root).snapshot()))
-    return union_all(
-        visible.read(table).select(
-            F.lit(attempt).alias("attempt"),
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-        )
-        for attempt, visible in seen
-        for table in REFRESHED_TABLES
-    )
+        seen[str(attempt)] = Store(spark, root).snapshot()
+    counts = row_counts(spark, REFRESHED_TABLES, **seen)
+    by_attempt = counts.unpivot("table_name", list(seen), "attempt", "row_count")
+    return by_attempt.select(F.col("attempt").cast("int"), "table_name", "row_count")

@@ -13,13 +13,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playledger.operators.merge import union_all
 from playledger.plans.ingest import stage_plays, stage_top_lists
 from playledger.plans.load import load, resolve_run_time
-from playledger.quality.constraints import DataQualityError, row_count
+from playledger.quality.constraints import DataQualityError
 from playledger.quality.gate import require_filled_warehouse
+from playledger.quality.volumes import row_counts
 from playledger.session import side_by_side
 from playledger.sources.catalog import read_tables, seeded_store
 from playledger.sources.pages import TOP_TRACKS_FEED
@@ -49,17 +48,16 @@ def daily_refresh(
     strict: bool = False,
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> DataFrame:
-    """Run the whole daily refresh and report each table's rows before and after it."""
+    """Run the whole daily refresh and report each table's rows before and after it.
+
+    Both feeds are ingested side by side. When both have succeeded, staging is loaded, so plays that
+    landed today are facts today. The run fails if it leaves no facts or no tracks. A step that
+    fails for any reason but bad data is tried up to twice more.
+    """
     store = seeded_store(spark, source, store_dir, [*REFRESHED_TABLES, LISTENERS])
     before = store.snapshot()
     refresh(store, source, resolve_run_time(run_time, store_dir), strict, retry_delay)
-    after = store.snapshot()
-    return union_all(
-        before.read(table)
-        .select(F.lit(table.name).alias("table_name"), F.count("*").alias("rows_before"))
-        .withColumn("rows_after", row_count(after.read(table)))
-        for table in REFRESHED_TABLES
-    )
+    return row_counts(spark, REFRESHED_TABLES, rows_before=before, rows_after=store.snapshot())
 
 
 def refresh(

@@ -28,7 +28,13 @@ def catalog_rows(table: Table, usable: DataFrame, run_time: datetime) -> DataFra
 
 def fact_rows(usable: DataFrame, run_time: datetime) -> DataFrame:
     """One fact per play. Facts never change, so of several payloads the earliest counts."""
-    plays = usable.select(
+    earliest = first_per_key(play_mentions(usable), FACT_PLAY.key, ["sighting"])
+    return earliest.withColumn("ingested_at", F.lit(run_time)).select(*FACT_PLAY.columns)
+
+
+def play_mentions(usable: DataFrame) -> DataFrame:
+    """The play that each payload describes, which need not be the one that it is staged under."""
+    return usable.select(
         "sighting",
         "sighting.listener_id",
         "played_at",
@@ -36,8 +42,6 @@ def fact_rows(usable: DataFrame, run_time: datetime) -> DataFrame:
         F.col("context.type").alias("context_type"),
         F.col("context.uri").alias("context_uri"),
     )
-    earliest = first_per_key(plays, FACT_PLAY.key, ["sighting"])
-    return earliest.withColumn("ingested_at", F.lit(run_time)).select(*FACT_PLAY.columns)
 
 
 def _albums(usable: DataFrame) -> DataFrame:

@@ -33,13 +33,12 @@ class DataQualityError(RuntimeError):
     """The data failed a check that a run depends on."""
 
 
-def row_count(rows: DataFrame) -> Column:
-    """The number of rows, as a value that another query can select."""
-    return rows.agg(F.count("*")).scalar()
-
-
 def primary_key_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Count the repeated keys in the landed, staging and warehouse tables."""
+    """Count the repeated keys in the landed, staging and warehouse tables.
+
+    One row per table. Identical rows count as repeats, so the landed tables fail whenever a page
+    has landed twice; in any other table a failure means that counts are inflated.
+    """
 
     def audit(table: Table, rows: DataFrame) -> DataFrame:
         per_key = rows.groupBy(*AUDITED_KEYS[table]).count()
@@ -55,7 +54,11 @@ def primary_key_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def not_null_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Count nulls and empty texts in every warehouse column, in one pass over each table."""
+    """Count nulls and empty texts in every warehouse column, in one pass over each table.
+
+    One row per column. It fails only if the column is declared as required and has a null; empty
+    text is reported but allowed.
+    """
 
     def figures(table: Table, name: str) -> Column:
         is_empty = F.col(name) == "" if table.columns[name] == "string" else F.lit(False)
@@ -76,7 +79,11 @@ def not_null_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def foreign_key_audit(spark: SparkSession, source: str) -> DataFrame:
-    """List every value that refers to a missing album, track or artist, with its number of rows."""
+    """List every value that refers to a missing album, track or artist, with its number of rows.
+
+    Such rows silently drop out of every report that joins them. A null reference is allowed, and a
+    sound warehouse gives no rows.
+    """
     tables = dict(zip(STAR_TABLES, read_tables(spark, source, *STAR_TABLES)))
     return union_all(
         tables[reference.child]

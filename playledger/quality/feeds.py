@@ -1,25 +1,35 @@
-"""How the runs of the play-history feed went, judged from their landed pages."""
+"""How the runs of the feeds went, judged from their landed pages."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.calendar import utc_date
 from playledger.functions.documents import is_filled
 from playledger.functions.evaluation import once
+from playledger.operators.merge import union_all
 from playledger.operators.skew import lookup_join
 from playledger.sources.catalog import open_store, read_table, read_tables
 from playledger.sources.pages import (
     PAGE_SIZE,
-    fetched_plays,
+    distinct_pages,
     has_play_key,
     is_failed,
+    is_malformed,
+    is_ok,
     page_document,
     play_items,
-    readable_pages,
 )
 from playledger.sources.scratch import materialize
-from playledger.tables import PLAY_KEY, PLAY_PAGES, QUARANTINE, STG_RECENTLY_PLAYED, Table
+from playledger.tables import (
+    LANDED_TABLES,
+    PLAY_KEY,
+    PLAY_PAGES,
+    QUARANTINE,
+    STG_RECENTLY_PLAYED,
+    Table,
+)
 
 REJECTED_PLAY_ITEMS = Table(
     name="rejected_play_items",
@@ -38,15 +48,55 @@ REJECTED_PLAY_ITEMS = Table(
 )
 
 
+def feed_health(spark: SparkSession, source: str) -> DataFrame:
+    """Show for each feed and day how many runs an ingest has to skip, and why.
+
+    A failed run is skipped without an error, so this is where an outage becomes visible. Refused
+    pages have an error status; malformed ones were answered with a body that is no JSON object.
+    Pages count once, and their further copies are the ``surplus_copies``.
+    """
+
+    def verdicts(table: Table, pages: DataFrame) -> DataFrame:
+        copies = pages.groupBy(
+            *table.key,
+            utc_date("fetched_at").alias("fetch_date"),
+            (~is_ok()).alias("refused"),
+            (is_ok() & is_malformed()).alias("malformed"),
+        ).count()
+        feed = F.lit(table.name).alias("feed")
+        return copies.select(feed, "fetch_date", "batch_id", "refused", "malformed", "count")
+
+    pages = union_all(map(verdicts, LANDED_TABLES, read_tables(spark, source, *LANDED_TABLES)))
+    figures = {
+        "pages": F.count("*"),
+        "refused_pages": F.count_if("refused"),
+        "malformed_pages": F.count_if("malformed"),
+        "surplus_copies": F.sum(F.col("count") - 1),
+    }
+    runs = pages.groupBy("feed", "fetch_date", "batch_id").agg(
+        *[figure.alias(name) for name, figure in figures.items()]
+    )
+    return runs.groupBy("feed", "fetch_date").agg(
+        F.count("*").alias("runs"),
+        F.count_if(F.col("refused_pages") + F.col("malformed_pages") > 0).alias("failed_runs"),
+        *[F.sum(name).alias(name) for name in figures],
+    )
+
+
 def follow_page_chains(spark: SparkSession, source: str) -> DataFrame:
     """Replay the cursor paging of each run to see how far it got and why it stopped.
 
-    Whether a walk ends at a page depends only on that page and the one before it. So all pages
-    are judged at once, and the lowest number with a reason to stop is where the walk ends.
+    A run that ends at an empty page, a short page or a page without a cursor reached the end of the
+    history. One that ends at a missing page, a wrong cursor or a failed page may have lost plays.
+
+    Whether a walk ends at a page depends only on that page and the one before it. So all pages are
+    judged at once, and the lowest number with a reason to stop is where the walk ends.
     """
     pages = materialize(page_summaries(read_table(spark, source, PLAY_PAGES)))
     following = pages.where(F.col("page_no") >= 0).select(
-        "batch_id", (F.col("page_no") + 1).alias("page_no"), F.col("next_cursor").alias("due_cursor")
+        "batch_id",
+        (F.col("page_no") + 1).alias("page_no"),
+        F.col("next_cursor").alias("due_cursor"),
     )
     opening = pages.select("batch_id", F.lit(0).alias("page_no")).distinct()
     steps = opening.unionByName(following, allowMissingColumns=True).join(
@@ -96,37 +146,45 @@ def page_summaries(pages: DataFrame) -> DataFrame:
 
 
 def play_batch_metrics(spark: SparkSession, source: str) -> DataFrame:
-    """Report how many play items each run fetched, how many were usable and how many are new."""
+    """Report how many play items each run fetched, how many were usable and how many are new.
+
+    Each run is judged alone against staging as it stands, so run this before the ingest. A run with
+    a failed page processes nothing, though the items on its other pages count as fetched.
+    """
     pages, staging = read_tables(spark, source, PLAY_PAGES, STG_RECENTLY_PLAYED)
-    runs = (
-        page_summaries(pages)
-        .groupBy("batch_id")
-        .agg(F.bool_or("failed").alias("failed"), F.sum("items").alias("items_fetched"))
+    judged = (
+        distinct_pages(pages, PLAY_PAGES)
+        .withColumn("failed", is_failed())
+        .withColumn("body", F.when(~F.col("failed"), F.col("body")))
     )
-    yields = (
-        fetched_plays(readable_pages(pages, PLAY_PAGES))
+    plays = (
+        play_items(judged, keep_empty=True)
         .groupBy("batch_id", *PLAY_KEY)
-        .count()
+        .agg(F.bool_or("failed").alias("failed"), F.count("item_pos").alias("items"))
         .join(staging.select(*PLAY_KEY, F.lit(True).alias("staged")), list(PLAY_KEY), "left")
-        .groupBy("batch_id")
-        .agg(
-            F.sum("count").alias("rows_processed"),
-            F.count("*").alias("distinct_plays"),
-            F.count_if(F.col("staged").isNull()).alias("new_plays"),
-        )
     )
-    counts = {
-        name: F.coalesce(F.when(~F.col("failed"), F.col(name)), F.lit(0))
-        for name in ("rows_processed", "distinct_plays", "new_plays")
+    failed, usable = F.bool_or("failed"), has_play_key()
+    written = {
+        "rows_processed": F.sum(F.when(usable, F.col("items")).otherwise(0)),
+        "distinct_plays": F.count_if(usable),
+        "new_plays": F.count_if(usable & F.col("staged").isNull()),
     }
-    return runs.join(yields, "batch_id", "left").withColumns(counts)
+    return plays.groupBy("batch_id").agg(
+        failed.alias("failed"),
+        F.sum("items").alias("items_fetched"),
+        *[F.when(failed, 0).otherwise(count).alias(name) for name, count in written.items()],
+    )
 
 
 def rejected_play_items(
     spark: SparkSession, source: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine the fetched items that cannot be staged, and list them with the reason."""
-    items = play_items(readable_pages(read_table(spark, source, PLAY_PAGES), PLAY_PAGES))
+    """Quarantine the fetched items that cannot be staged, and list them with the reason.
+
+    An ingest drops these items silently. Here each is kept with its raw JSON and the first thing
+    that is wrong with it. Local files, which have no track id, are the usual case.
+    """
+    items = play_items(read_table(spark, source, PLAY_PAGES).where(~is_failed()))
     reason = (
         F.when(F.col("payload_json").isNull(), "null_item")
         .when(~is_filled(F.col("item.played_at")), "no_played_at")
@@ -143,5 +201,6 @@ def rejected_play_items(
     )
     store = open_store(spark, store_dir)
     with store.transaction() as changes:
-        changes.patch(REJECTED_PLAY_ITEMS, rejected)
+        # Repeated pages are merged only here, so that nothing but rejects is shuffled.
+        changes.patch(REJECTED_PLAY_ITEMS, rejected.dropDuplicates(list(REJECTED_PLAY_ITEMS.key)))
     return store.read(REJECTED_PLAY_ITEMS).drop("payload_json")

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.quality.constraints import DataQualityError, row_count
+from playledger.quality.constraints import DataQualityError
 from playledger.sources.catalog import Tables, open_tables
 from playledger.tables import DIM_TRACK, FACT_PLAY
 
@@ -15,7 +15,11 @@ log = logging.getLogger(__name__)
 
 
 def validate_warehouse(spark: SparkSession, source: str) -> DataFrame:
-    """Count the facts and the tracks, and name the first of the two tables that is empty."""
+    """Count the facts and the tracks, and name the first of the two tables that is empty.
+
+    Returns one row whether or not the gate is passed. As a step of the daily refresh, and from the
+    command line, a gate that is not passed fails the run.
+    """
     return _verdict(open_tables(spark, source))
 
 
@@ -32,7 +36,7 @@ def enforce(verdict: Row) -> None:
 
 def _verdict(tables: Tables) -> DataFrame:
     facts = tables.read(FACT_PLAY).agg(F.count("*").alias("fact_play_count"))
-    counts = facts.withColumn("dim_track_count", row_count(tables.read(DIM_TRACK)))
+    counts = facts.withColumn("dim_track_count", tables.read(DIM_TRACK).agg(F.count("*")).scalar())
     empty = F.when(F.col("fact_play_count") == 0, FACT_PLAY.name).when(
         F.col("dim_track_count") == 0, DIM_TRACK.name
     )

@@ -19,7 +19,11 @@ _PERCENTILE_ACCURACY = 1000
 
 
 def late_play_arrivals(spark: SparkSession, source: str) -> DataFrame:
-    """For each load day, how many plays came late and how many past days they changed."""
+    """For each load day, how many plays came late and how many past days they changed.
+
+    A play is late if it was loaded two or more UTC days after it was played. ``days_restated`` is
+    the number of daily totals that the load changed after the fact.
+    """
     delay = day_number("ingested_at") - day_number("played_at")
     late = F.col("delay") >= LATE_FROM_DAYS
     # Only late plays keep their listener, so the punctual ones collapse before the shuffle.
@@ -39,7 +43,11 @@ def late_play_arrivals(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_ingest_delay(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the median and the tail of the seconds from play to warehouse, per month."""
+    """Estimate the median and the tail of the seconds from play to warehouse, per month.
+
+    Three rows for each UTC month of play, at 50, 90 and 99 percent. Each value's rank is within a
+    thousandth of the month's plays of the exact one.
+    """
     delay = F.floor((F.unix_micros("ingested_at") - F.unix_micros("played_at")) / 1_000_000)
     shares = [percent / 100 for percent in DELAY_PERCENTS]
     months = (

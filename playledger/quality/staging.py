@@ -12,7 +12,8 @@ from playledger.functions.calendar import day_number, on_days, utc_date
 from playledger.functions.digests import set_digest
 from playledger.functions.documents import credited_ids, is_filled, null_members
 from playledger.operators.merge import last_per_key
-from playledger.operators.skew import reusable
+from playledger.operators.pruning import possible_matches
+from playledger.operators.skew import lookup_join, reusable
 from playledger.quality.constraints import DataQualityError
 from playledger.sources.catalog import open_store, read_table, read_tables
 from playledger.sources.payloads import decoded, sightings
@@ -48,7 +49,11 @@ LOAD_VIOLATIONS = Table(
 
 
 def load_violations(spark: SparkSession, source: str, store_dir: str | None = None) -> DataFrame:
-    """Quarantine each staged payload that a load would skip or trim, once per rule it breaks."""
+    """Quarantine each staged payload that a load would skip or trim, once per rule it breaks.
+
+    Logs whether a strict load may go ahead, which it may if payloads without a key are all that is
+    wrong. The quarantine table also holds the payloads.
+    """
     violations, counts = measured(
         payload_violations(read_table(spark, source, STG_RECENTLY_PLAYED)),
         blocking=F.count_if(F.col("rule") != NO_KEY),
@@ -82,7 +87,8 @@ def payload_violations(staging: DataFrame) -> DataFrame:
 def _rules() -> dict[str, Column]:
     track = F.col("item.track")
     album, artists = track["album"], track["artists"]
-    dated_to_the_day = album["release_date"].isNotNull() & (album["release_date_precision"] == "day")
+    released = album["release_date"]
+    dated_to_the_day = released.isNotNull() & (album["release_date_precision"] == "day")
     impossible_date = dated_to_the_day & documents.release_date(album).isNull()
     null_part = F.arrays_overlap(null_members(F.col("members.track")), F.lit(["album", "artists"]))
 
@@ -94,14 +100,18 @@ def _rules() -> dict[str, Column]:
         "no_track_name": is_nameless(track),
         "empty_album_id": album["id"] == "",
         "no_album_name": is_nameless(album),
-        "bad_release_date": is_filled(album["id"]) & ((album["release_date"] == "") | impossible_date),
+        "bad_release_date": is_filled(album["id"]) & ((released == "") | impossible_date),
         "no_artist_name": F.exists(artists, is_nameless),
         "null_member": null_part | F.exists(artists, lambda artist: artist.isNull()),
     }
 
 
 def payload_member_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Count, for each ingest day, the track payloads that have, null or lack each member."""
+    """Count, for each ingest day, the track payloads that have, null or lack each member.
+
+    All members directly under ``track`` count, also those that no table uses, so a change in the
+    feed shows on the day it starts.
+    """
     payloads = decoded(read_table(spark, source, STG_RECENTLY_PLAYED), documents.TRACK_MEMBERS)
     track = F.col("item.track")
     # Payloads come in few shapes, so they are counted by shape before members become rows.
@@ -131,13 +141,16 @@ def payload_member_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def reconcile_staging_with_facts(spark: SparkSession, source: str) -> DataFrame:
-    """List the staged plays that await a load, were missed by one, or differ from their fact."""
+    """List the staged plays that await a load, were missed by one, or differ from their fact.
+
+    A play without a fact is 'pending' if it arrived after the last load and 'missed' otherwise.
+    Facts are never updated, so a play that was fetched again can be 'context_differs'.
+    """
     staging, facts = read_tables(spark, source, STG_RECENTLY_PLAYED, FACT_PLAY)
-    days = staging.agg(F.collect_set(day_number("played_at"))).first()[0]
+    span = staging.agg(day_number(F.min("played_at")), day_number(F.max("played_at"))).first()
     last_load = facts.agg(F.max("ingested_at")).scalar()
-    stored = facts.where(on_days("played_at", days)).select(
-        *PLAY_KEY, F.struct(*CONTEXT).alias("fact")
-    )
+    nearby = possible_matches(facts.where(on_days("played_at", *span)), staging.select(*PLAY_KEY))
+    stored = nearby.select(*PLAY_KEY, F.struct(*CONTEXT).alias("fact"))
     fact = F.col("fact")
     status = (
         F.when(fact.isNotNull(), "context_differs")
@@ -159,12 +172,17 @@ def reconcile_staging_with_facts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stale_artist_links(spark: SparkSession, source: str) -> DataFrame:
-    """Find stored credits that a track's newest payload no longer lists, with the plays they claim."""
+    """Find stored credits that a track's newest payload no longer lists.
+
+    The load never deletes a link, so such an artist goes on collecting the track's plays;
+    ``credited_plays`` says how many. A payload without any artist id proves nothing and is ignored.
+    """
     staging, links, facts = read_tables(
         spark, source, STG_RECENTLY_PLAYED, BRIDGE_TRACK_ARTIST, FACT_PLAY
     )
-    credits = sightings(staging).where("usable").select(
-        "sighting", F.col("track.id").alias("track_id"), credited_ids(F.col("track")).alias("listed")
+    usable, track = sightings(staging).where("usable"), F.col("track")
+    credits = usable.select(
+        "sighting", track["id"].alias("track_id"), credited_ids(track).alias("listed")
     )
     newest = last_per_key(credits.where(F.size("listed") > 0), ["track_id"], ["sighting"])
     return (
@@ -176,8 +194,12 @@ def stale_artist_links(spark: SparkSession, source: str) -> DataFrame:
 
 
 def repeated_top_snapshots(spark: SparkSession, source: str) -> DataFrame:
-    """Find top-track snapshots that repeat an earlier one of the same day, as retried runs do."""
-    snapshots = (
+    """Find top-track snapshots that repeat an earlier one of the same day, as retried runs do.
+
+    Snapshots are alike if listener, range and UTC day agree and they have the same tracks at the
+    same ranks. One row for each but the first, which it names. Nothing is deleted.
+    """
+    snapshots = reusable(
         read_table(spark, source, STG_TOP_TRACKS)
         .groupBy("listener_id", "time_range", "ingested_at", "batch_id")
         .agg(F.count("*").alias("row_count"), set_digest("rank", "track_id").alias("content"))
@@ -187,7 +209,7 @@ def repeated_top_snapshots(spark: SparkSession, source: str) -> DataFrame:
     taken = F.struct("ingested_at", "batch_id")
     originals = snapshots.groupBy(alike).agg(F.min(taken).alias("original"))
     return (
-        snapshots.join(originals, alike)
+        lookup_join(snapshots, originals, alike, "inner", spread_by=["batch_id"])
         .where(taken != F.col("original"))
         .select(
             "listener_id",

@@ -9,17 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.calendar import utc_date, utc_hour, utc_month, utc_week
+from playledger.functions.calendar import (
+    HOURS_PER_WEEK,
+    hour_of_week,
+    utc_date,
+    utc_month,
+    utc_week,
+)
 from playledger.functions.zones import is_iana_zone, wall_clock
 from playledger.operators.skew import lookup_join
 from playledger.sources.catalog import read_table, read_tables
 from playledger.tables import BRIDGE_TRACK_ARTIST, FACT_PLAY, LISTENERS
 
-HOURS_PER_WEEK = 7 * 24
-
 
 def plays_per_day(spark: SparkSession, source: str) -> DataFrame:
-    """The number of plays on each UTC day that has any, newest day first."""
+    """The number of plays on each UTC day that has any, newest day first.
+
+    A late play counts on the day it was played. Every fact counts, known track or not.
+    """
     days = read_table(spark, source, FACT_PLAY).groupBy(utc_date("played_at").alias("play_date"))
     return days.agg(F.count("*").alias("total_plays")).orderBy(F.desc("play_date"))
 
@@ -38,17 +45,24 @@ def with_local_time(plays: DataFrame, listeners: DataFrame) -> DataFrame:
 
 
 def listener_plays_per_day(spark: SparkSession, source: str) -> DataFrame:
-    """Each listener's plays per local calendar day, with the day's rank among their days."""
+    """Each listener's plays per local calendar day, with the day's rank among their days.
+
+    Days follow the listener's time zone, or UTC if it is unknown. The busiest day has rank 1, and
+    of equally busy days the later comes first.
+    """
     plays = with_local_time(*read_tables(spark, source, FACT_PLAY, LISTENERS))
     busiest = Window.partitionBy("listener_id").orderBy(F.desc("total_plays"), F.desc("play_date"))
     return listener_days(plays, "local_time").withColumn("day_rank", F.row_number().over(busiest))
 
 
 def plays_by_weekday_hour(spark: SparkSession, source: str) -> DataFrame:
-    """Plays and listeners for each of the 168 hours of the week, in the listeners' local time."""
+    """Plays and listeners for each of the 168 hours of the week, in the listeners' local time.
+
+    Monday is weekday 1. Hours without plays are present with zeros, and a listener whose time zone
+    is unknown counts as UTC.
+    """
     plays = with_local_time(*read_tables(spark, source, FACT_PLAY, LISTENERS))
-    hour_of_week = F.weekday(utc_date("local_time")) * 24 + utc_hour("local_time")
-    counted = plays.groupBy(hour_of_week.alias("id")).agg(
+    counted = plays.groupBy(hour_of_week("local_time").alias("id")).agg(
         F.count("*").alias("total_plays"), F.count_distinct("listener_id").alias("listeners")
     )
     week = spark.range(HOURS_PER_WEEK, numPartitions=1).join(counted, "id", "left")
@@ -61,13 +75,17 @@ def plays_by_weekday_hour(spark: SparkSession, source: str) -> DataFrame:
 
 
 def daily_plays_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Each listener's plays per day without gaps, with a weekly average and a running total."""
+    """Each listener's plays per day without gaps, with a weekly average and a running total.
+
+    A series runs over the UTC days from the listener's first play to their last. In its first six
+    days the average is over the days so far.
+    """
     in_time = Window.partitionBy("listener_id").orderBy("play_date")
     until_next = F.coalesce(F.date_sub(F.lead("play_date").over(in_time), 1), "play_date")
     series = (
         listener_days(read_table(spark, source, FACT_PLAY))
         .withColumn("until", until_next)
-        .select("*", F.explode(F.sequence(F.lit(0), F.datediff("until", "play_date"))).alias("idle"))
+        .withColumn("idle", F.explode(F.sequence(F.lit(0), F.datediff("until", "play_date"))))
         .select(
             "listener_id",
             F.date_add("play_date", "idle").alias("play_date"),
@@ -84,7 +102,11 @@ def daily_plays_trend(spark: SparkSession, source: str) -> DataFrame:
 
 
 def listening_streaks(spark: SparkSession, source: str) -> DataFrame:
-    """Each listener's longest and current run of consecutive listening days."""
+    """Each listener's longest and current run of consecutive listening days.
+
+    Days are UTC. A streak is current if it reaches the last day on which anyone played; of equally
+    long streaks the earliest is the longest.
+    """
     plays = read_table(spark, source, FACT_PLAY)
     today = plays.agg(utc_date(F.max("played_at"))).scalar()
     # Within a streak the date and its position rise together, so their difference names it.
@@ -110,7 +132,11 @@ def listening_streaks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def artist_discovery(spark: SparkSession, source: str) -> DataFrame:
-    """How many artists each listener hears, and hears for the first time, month by month."""
+    """How many artists each listener hears, and hears for the first time, month by month.
+
+    Every artist on a played track counts as heard. ``known_artists`` is the number heard up to and
+    including the UTC month.
+    """
     plays, links = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST)
     heard = (
         plays.select("listener_id", "track_id", utc_month("played_at").alias("month_start"))
@@ -129,7 +155,11 @@ def artist_discovery(spark: SparkSession, source: str) -> DataFrame:
 
 
 def listener_retention(spark: SparkSession, source: str) -> DataFrame:
-    """The share of each starting week's listeners who play in each week after it."""
+    """The share of each starting week's listeners who play in each week after it.
+
+    Weeks start on Monday, UTC. Each cohort has a row for every week up to the end of the history,
+    also where nobody played, and listeners who come back count again.
+    """
     weeks = F.collect_set(utc_week("played_at")).alias("weeks")
     active = (
         read_table(spark, source, FACT_PLAY)

@@ -26,7 +26,7 @@ def plays_by_context(spark: SparkSession, source: str) -> DataFrame:
     )
     order = [-F.col("total_plays"), F.col("context_uri").isNull(), "context_uri"]
     ranked = numbered(contexts, "type_rank", order, within=["context_type"])
-    types = plays.groupBy(F.col("context_type").alias("type")).count()
+    types = reusable(plays.groupBy(F.col("context_type").alias("type")).count())
     return ranked.join(types, F.col("context_type").eqNullSafe(F.col("type"))).select(
         *contexts.columns,
         (F.col("total_plays") / F.col("count")).alias("type_share"),
@@ -35,7 +35,11 @@ def plays_by_context(spark: SparkSession, source: str) -> DataFrame:
 
 
 def listening_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Plays, listeners and track time by month, release decade and explicit flag, with subtotals."""
+    """Plays, listeners and track time by month, release decade and explicit flag, with subtotals.
+
+    In a subtotal the labels that are summed over read 'all'. What the catalog does not say is
+    'unknown', so every play counts. Listeners are distinct at each level and do not add up.
+    """
     plays, tracks, albums = read_tables(spark, source, FACT_PLAY, DIM_TRACK, DIM_ALBUM)
     traits = tracks.join(albums, "album_id", "left").select(
         "track_id",

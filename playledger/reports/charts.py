@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import Period, utc_week
-from playledger.operators.skew import reusable
+from playledger.operators.skew import lookup_join, reusable
 from playledger.operators.windows import numbered, top_overall
 from playledger.reports.counts import (
     FOUR_WEEKS,
@@ -23,11 +23,21 @@ from playledger.reports.counts import (
     track_plays,
 )
 from playledger.sources.catalog import read_tables
-from playledger.tables import BRIDGE_TRACK_ARTIST, DIM_ALBUM, DIM_ARTIST, DIM_TRACK, FACT_PLAY
+from playledger.tables import (
+    BRIDGE_TRACK_ARTIST,
+    DIM_ALBUM,
+    DIM_ARTIST,
+    DIM_TRACK,
+    FACT_PLAY,
+    PLAY_KEY,
+)
 
 
 def top_tracks(spark: SparkSession, source: str, limit: int = 20) -> DataFrame:
-    """The most played track names; releases that share a name count together."""
+    """The most played track names; releases that share a name count together.
+
+    Plays of tracks that the dimension lacks have no name and do not count.
+    """
     plays, tracks = read_tables(spark, source, FACT_PLAY, DIM_TRACK)
     return most_played_tracks(plays, tracks, limit)
 
@@ -39,7 +49,11 @@ def top_tracks_in_period(
     days: int = FOUR_WEEKS,
     limit: int = 10,
 ) -> DataFrame:
-    """The most played track names of a period, by default the last four weeks of the history."""
+    """The most played track names of a period, by default the last four weeks of the history.
+
+    The period is the ``days`` UTC days that end on ``last_day``. Its bounds reach the scan, so
+    files that hold only other days are skipped.
+    """
     plays, tracks = read_tables(spark, source, FACT_PLAY, DIM_TRACK)
     period = Period.of_days(days, last_day or last_play_day(plays))
     return most_played_tracks(plays.where(period.holds("played_at")), tracks, limit)
@@ -51,14 +65,22 @@ def most_played_tracks(plays: DataFrame, tracks: DataFrame, limit: int) -> DataF
 
 
 def top_artists(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
-    """The most played artist names; a play counts for every artist credited on its track."""
+    """The most played artist names; a play counts for every artist credited on its track.
+
+    Artists who share a name count together. The track need not be in the dimension, but the artist
+    must.
+    """
     plays, links, artists = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, DIM_ARTIST)
     names = artist_name_plays(plays, links, artists)
     return names.orderBy(F.desc("total_plays"), "artist_name").limit(limit)
 
 
 def top_albums(spark: SparkSession, source: str, limit: int = 20) -> DataFrame:
-    """The most played albums with their reach. Listeners are counted for the winners only."""
+    """The most played albums, with their release date, listeners and number of tracks played.
+
+    A play belongs to its track's album, wherever it was started. Distinct listeners are the costly
+    figure, so they are counted for the winners only.
+    """
     plays, tracks, albums = read_tables(spark, source, FACT_PLAY, DIM_TRACK, DIM_ALBUM)
     tracks = tracks.select("track_id", "album_id")
     totals = (
@@ -71,23 +93,21 @@ def top_albums(spark: SparkSession, source: str, limit: int = 20) -> DataFrame:
     chart = reusable(top_overall(totals, "album_rank", [F.desc("total_plays"), "album_id"], limit))
     charted_tracks = reusable(tracks.join(chart, "album_id", "left_semi"))
     reach = (
-        plays.join(charted_tracks, "track_id")
+        lookup_join(plays, charted_tracks, ["track_id"], "inner", spread_by=PLAY_KEY)
         .groupBy("album_id")
         .agg(F.count_distinct("listener_id").alias("listeners"))
     )
-    return chart.join(reach, "album_id").select(
-        "album_id",
-        "album_name",
-        "release_date",
-        "total_plays",
-        "listeners",
-        "tracks_played",
-        "album_rank",
-    ).orderBy("album_rank").limit(limit)
+    figures = ["total_plays", "listeners", "tracks_played", "album_rank"]
+    reached = chart.join(reach, "album_id").orderBy("album_rank").limit(limit)
+    return reached.select("album_id", "album_name", "release_date", *figures)
 
 
 def weekly_artist_chart(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
-    """The top artists of every week, with last week's position and their weeks on the chart."""
+    """The top artists of every week, with last week's position and their weeks on the chart.
+
+    Weeks start on Monday, UTC. Last week's position is among all artists, however far down, and
+    null if the artist had no play then. Weeks on the chart need not be consecutive.
+    """
     plays, links, artists = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, DIM_ARTIST)
     weekly = artist_plays(
         plays.withColumn("week_start", utc_week("played_at")),
@@ -120,7 +140,11 @@ def weekly_artist_chart(spark: SparkSession, source: str, limit: int = 10) -> Da
 
 
 def trending_tracks(spark: SparkSession, source: str, limit: int = 50) -> DataFrame:
-    """The tracks whose last week most exceeds their weekly average of the four weeks before."""
+    """The tracks whose last week most exceeds their weekly average of the four weeks before.
+
+    The week ends on the last UTC day with a play. Growth is in plays and not in percent, so a track
+    cannot lead by going from one play to five.
+    """
     plays, tracks = read_tables(spark, source, FACT_PLAY, DIM_TRACK)
     recent = last_days(plays, 7)
     earlier = recent.preceding(FOUR_WEEKS)

@@ -33,6 +33,12 @@ def last_days(plays: DataFrame, days: int) -> Period:
     return Period.of_days(days, last_play_day(plays))
 
 
+def days_to_predict(plays: DataFrame, days: int, ahead: bool) -> Period:
+    """The days ``ahead`` of the history, or else its last days, to be held out for a backtest."""
+    last = last_days(plays, days)
+    return last.following(days) if ahead else last
+
+
 def track_plays(plays: DataFrame, *by: Column | str) -> DataFrame:
     """``total_plays`` and ``last_played_at`` of each track, within the groups ``by``."""
     return plays.groupBy(*by, "track_id").agg(
@@ -46,7 +52,9 @@ def artist_plays(plays: DataFrame, links: DataFrame, *by: str) -> DataFrame:
     return credited.groupBy(*by, "artist_id").agg(F.sum("total_plays").alias("total_plays"))
 
 
-def artist_name_plays(plays: DataFrame, links: DataFrame, artists: DataFrame, *by: str) -> DataFrame:
+def artist_name_plays(
+    plays: DataFrame, links: DataFrame, artists: DataFrame, *by: str
+) -> DataFrame:
     """``total_plays`` of each artist name; namesakes merge and unknown artists do not count."""
     credited = track_plays(plays, *by).join(links.join(artists, "artist_id"), "track_id")
     return credited.groupBy(*by, "artist_name").agg(F.sum("total_plays").alias("total_plays"))

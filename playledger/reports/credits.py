@@ -13,7 +13,11 @@ from playledger.tables import BRIDGE_TRACK_ARTIST, DIM_ARTIST, FACT_PLAY
 
 
 def artist_role_plays(spark: SparkSession, source: str) -> DataFrame:
-    """Each artist's plays as lead and as guest, and their share when a play is split evenly."""
+    """Each artist's plays as lead and as guest, and their share when a play is split evenly.
+
+    The lead is whoever has position 0 in the credits. Unlike the charts, ``shared_plays`` adds up:
+    over all artists it is the number of plays that have a known artist.
+    """
     plays, links, artists = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, DIM_ARTIST)
     known = links.join(artists, "artist_id", "left_semi")
     per_track = track_plays(plays).join(known.groupBy("track_id").count(), "track_id")
@@ -43,7 +47,8 @@ def joint_credits(links: DataFrame) -> DataFrame:
 def artist_collaborations(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of artists credited together, with their shared tracks and those tracks' plays.
 
-    The pairs are the result, so all of them are made; a long list of credits is shared out.
+    Each pair appears once, with the smaller id first, and unplayed tracks count too. The pairs are
+    the result, so none can be left out; a long list of credits is paired by many tasks.
     """
     links, plays = read_tables(spark, source, BRIDGE_TRACK_ARTIST, FACT_PLAY)
     joint = reusable(joint_credits(links).drop("first_artist"))
@@ -64,7 +69,11 @@ def artist_collaborations(spark: SparkSession, source: str) -> DataFrame:
 
 
 def collaboration_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Group the artists whom chains of shared credits connect; the smallest id names a group."""
+    """Group the artists whom chains of shared credits connect; the smallest id names a group.
+
+    One row per credited artist, with the size of the group. An artist who always works alone is a
+    group of one.
+    """
     links = read_table(spark, source, BRIDGE_TRACK_ARTIST)
     artists = links.select(F.col("artist_id").alias("node")).distinct()
     # Tying a track's artists to one of them connects them just as all their pairs would.
@@ -73,7 +82,11 @@ def collaboration_groups(spark: SparkSession, source: str) -> DataFrame:
 
 
 def collaboration_distance(spark: SparkSession, source: str) -> DataFrame:
-    """How many collaborations separate each artist from the most played one, and through whom."""
+    """How many collaborations separate each artist from the most played one, and through whom.
+
+    One row per credited artist. ``hops`` is null if no chain of shared tracks reaches them, and
+    ``via_artist_id`` is their smallest neighbour that is one step nearer.
+    """
     links, plays = read_tables(spark, source, BRIDGE_TRACK_ARTIST, FACT_PLAY)
     most_played = artist_plays(plays, links).orderBy(F.desc("total_plays"), "artist_id").limit(1)
     reached = hops_through_groups(

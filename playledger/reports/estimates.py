@@ -35,7 +35,11 @@ DAILY_REACH = Table(
 
 
 def approx_artist_reach(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate each artist's distinct listeners by merging one sketch per track."""
+    """Estimate each artist's distinct listeners by merging one sketch per track.
+
+    A listener of several of the artist's tracks counts once. The standard error is under 1%, and
+    ``total_plays`` is exact.
+    """
     plays, links = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST)
     tracks = plays.groupBy("track_id").agg(
         F.count("*").alias("total_plays"), _sketch("listener_id").alias("listener_sketch")
@@ -53,7 +57,12 @@ def approx_artist_reach(spark: SparkSession, source: str) -> DataFrame:
 def approx_rolling_reach(
     spark: SparkSession, source: str, store_dir: str | None = None, days: int = FOUR_WEEKS
 ) -> DataFrame:
-    """Store a small summary of each day, and estimate every trailing period from those alone."""
+    """Store a small summary of each day, and estimate every trailing period from those alone.
+
+    One row per UTC day of the history, for the ``days`` days that end on it. Plays are exact;
+    distinct listeners and tracks have a standard error under 1%. ``reach_in_period`` answers for
+    any other period from the same summaries.
+    """
     store = open_store(spark, store_dir)
     summarise_days(store, read_table(spark, source, FACT_PLAY))
 

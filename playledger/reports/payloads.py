@@ -13,7 +13,11 @@ from playledger.tables import STG_RECENTLY_PLAYED
 
 
 def flatten_staged_payloads(spark: SparkSession, source: str) -> DataFrame:
-    """One flat, typed row for each staged payload that has a valid time and a track id."""
+    """One flat, typed row for each staged payload that has a valid time and a track id.
+
+    Everything but the listener comes from the payload and nothing is merged, so this shows what a
+    load gets to see. A release date is given only at day precision.
+    """
     track, album = F.col("item.track"), F.col("item.track.album")
     flat = decoded(read_table(spark, source, STG_RECENTLY_PLAYED)).select(
         "listener_id",
@@ -34,7 +38,11 @@ def flatten_staged_payloads(spark: SparkSession, source: str) -> DataFrame:
 
 
 def track_change_history(spark: SparkSession, source: str) -> DataFrame:
-    """Recover the successive versions of each track, which the dimension overwrites."""
+    """Recover the successive versions of each track, which the dimension overwrites.
+
+    A version is a run of consecutive staged plays that agree on name, duration, explicit flag and
+    album. It is valid until the next one starts; values that return make a new version.
+    """
     track = F.col("item.track")
     values = F.struct(
         track["name"].alias("track_name"),

@@ -40,39 +40,61 @@ def preferences(plays: DataFrame, tracks: DataFrame, *by: str) -> DataFrame:
 
 
 def preference_base(spark: SparkSession, source: str) -> DataFrame:
-    """Play count and last play of every played track, the most played first."""
+    """Play count and last play of every played track, the most played first.
+
+    This is what the rankings are built on. All listeners count together, tracks that share a name
+    stay apart, and tracks that the dimension lacks are left out.
+    """
     played = preferences(*read_tables(spark, source, FACT_PLAY, DIM_TRACK))
     return played.orderBy(F.desc("total_plays"), F.desc("last_played_at"))
 
 
 def personal_rank(spark: SparkSession, source: str) -> DataFrame:
-    """Rank every played track by play count, then by how recently it was played."""
+    """Rank every played track by play count, then by how recently it was played.
+
+    All listeners count together, as for a warehouse with a single account. Ranks run from 1 without
+    gaps or ties, and a large ranking is numbered in parallel slices.
+    """
     played = preferences(*read_tables(spark, source, FACT_PLAY, DIM_TRACK))
     return numbered(played, "personal_rank", preference_order())
 
 
 def personal_rank_by_name(spark: SparkSession, source: str) -> DataFrame:
-    """Rank every played track name, merging the releases that share it."""
+    """Rank every played track name, merging the releases that share it.
+
+    More plays come first, then the name that was played more recently.
+    """
     names = track_name_plays(*read_tables(spark, source, FACT_PLAY, DIM_TRACK))
     return numbered(names, "personal_rank", preference_order("track_name")).drop("last_played_at")
 
 
 def artist_rank(spark: SparkSession, source: str) -> DataFrame:
-    """Rank every played artist name by play count."""
+    """Rank every played artist name by play count.
+
+    A play counts for every artist on its track, and namesakes count together. Ties go to the
+    smaller name, so ranks run from 1 without gaps or repeats.
+    """
     plays, links, artists = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, DIM_ARTIST)
     names = artist_name_plays(plays, links, artists)
     return numbered(names, "artist_rank", [-F.col("total_plays"), "artist_name"])
 
 
 def listener_track_rank(spark: SparkSession, source: str) -> DataFrame:
-    """Give every listener their own full ranking of tracks."""
+    """Give every listener their own full ranking of tracks.
+
+    One row per listener and known track that they played, by play count and then recency.
+    """
     played = preferences(*read_tables(spark, source, FACT_PLAY, DIM_TRACK), "listener_id")
     ranked = numbered(played, "personal_rank", preference_order(), within=["listener_id"])
     return ranked.withColumn("personal_rank", F.col("personal_rank").cast("int"))
 
 
 def listener_top_artists(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
-    """Each listener's leading artist names, with their share of all the listener's plays."""
+    """Each listener's leading artist names, with their share of all the listener's plays.
+
+    A play counts for every artist on its track, so shares can sum to more than 1. Plays without a
+    known artist still count in the whole.
+    """
     plays, links, artists = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, DIM_ARTIST)
     names = artist_name_plays(plays, links, artists, "listener_id")
     order = [F.desc("total_plays"), "artist_name"]
@@ -85,7 +107,11 @@ def listener_top_artists(spark: SparkSession, source: str, limit: int = 10) -> D
 
 
 def time_range_rankings(spark: SparkSession, source: str, limit: int = 50) -> DataFrame:
-    """Each listener's top tracks of the last four weeks, six months and all time."""
+    """Each listener's top tracks of the last four weeks, six months and all time.
+
+    These are the service's three ranges, computed from the recorded plays and so available for
+    every listener. All end on the last UTC day with a play.
+    """
     plays = read_table(spark, source, FACT_PLAY)
     today = last_play_day(plays)
     covers = {

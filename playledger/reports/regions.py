@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.operators.skew import reusable
+from playledger.operators.skew import lookup_join, reusable
 from playledger.operators.windows import top_per_group
 from playledger.reports.counts import FOUR_WEEKS, artist_plays, last_days, residents, track_plays
 from playledger.reports.rankings import preference_order
@@ -14,7 +14,11 @@ from playledger.tables import BRIDGE_TRACK_ARTIST, FACT_PLAY, LISTENERS
 
 
 def artist_heatmap_by_state(spark: SparkSession, source: str) -> DataFrame:
-    """How much each state plays each artist; a lift above 1 is more than all states together."""
+    """How much each state plays each artist; a lift above 1 is more than all states together.
+
+    One row per state and artist with a play. ``state_share`` is the artist's part of all that the
+    state plays, and ``lift`` is that share over the artist's share everywhere.
+    """
     plays, links, listeners = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, LISTENERS)
     cells = reusable(
         artist_plays(plays, links, "listener_id")
@@ -23,7 +27,7 @@ def artist_heatmap_by_state(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.sum("total_plays").alias("total_plays"), F.count("*").alias("listeners"))
     )
     # Both windows hold one row per state.
-    states = (
+    states = reusable(
         cells.groupBy("state_code")
         .agg(F.sum("total_plays").alias("state_plays"))
         .withColumn("all_plays", F.sum("state_plays").over(Window.partitionBy()))
@@ -36,33 +40,41 @@ def artist_heatmap_by_state(spark: SparkSession, source: str) -> DataFrame:
 
 
 def regional_trend_comparison(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
-    """Each listener's top tracks of the last four weeks, and where they stand in their state."""
+    """Each listener's top tracks of the last four weeks, and where they stand in their state.
+
+    A low personal rank beside a high state rank marks a private favourite. The state's plays
+    include the listener's own, and tracks with equal plays share a state rank.
+    """
     plays, listeners = read_tables(spark, source, FACT_PLAY, LISTENERS)
     recent = plays.where(last_days(plays, FOUR_WEEKS).holds("played_at"))
-    personal = reusable(track_plays(recent, "listener_id").join(residents(listeners), "listener_id"))
-    regional = personal.groupBy("state_code", "track_id").agg(
-        F.sum("total_plays").alias("state_plays")
+    personal = reusable(
+        track_plays(recent, "listener_id").join(residents(listeners), "listener_id")
     )
-    # Tracks are ranked through their play counts. N plays have fewer than sqrt(2N) distinct
-    # counts, so this window stays small even for a state with most of the listeners.
-    higher = (
-        Window.partitionBy("state_code")
-        .orderBy(F.desc("state_plays"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    leading = top_per_group(personal, "personal_rank", preference_order(), ["listener_id"], limit)
+    regional = ["state_code", "track_id"]
+    standings = _state_standings(personal)
+    return lookup_join(leading, standings, regional, "inner", ["listener_id"], personal).select(
+        "listener_id",
+        "track_id",
+        "state_code",
+        F.col("total_plays").alias("listener_plays"),
+        "personal_rank",
+        "state_plays",
+        "state_rank",
     )
-    state_rank = (F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1).cast("int")
-    ranks = regional.groupBy("state_code", "state_plays").count().withColumn("state_rank", state_rank)
-    return (
-        top_per_group(personal, "personal_rank", preference_order(), ["listener_id"], limit)
-        .join(regional, ["state_code", "track_id"])
-        .join(ranks, ["state_code", "state_plays"])
-        .select(
-            "listener_id",
-            "track_id",
-            "state_code",
-            F.col("total_plays").alias("listener_plays"),
-            "personal_rank",
-            "state_plays",
-            "state_rank",
-        )
+
+
+def _state_standings(personal: DataFrame) -> DataFrame:
+    """The ``state_plays`` and ``state_rank`` of each track in each state; ties share a rank.
+
+    Tracks are ranked through their play counts. N plays have fewer than sqrt(2N) distinct counts,
+    so the window stays small even for a state with most of the listeners.
+    """
+    tracks = reusable(
+        personal.groupBy("state_code", "track_id").agg(F.sum("total_plays").alias("state_plays"))
     )
+    level = ["state_code", "state_plays"]
+    downwards = Window.partitionBy("state_code").orderBy(F.desc("state_plays"))
+    rank = (F.sum("count").over(downwards) - F.col("count") + 1).cast("int")
+    ranks = tracks.groupBy(level).count().select(*level, rank.alias("state_rank"))
+    return lookup_join(tracks, reusable(ranks), level, "inner", spread_by=["track_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import micros
-from playledger.operators.graphs import page_rank
+from playledger.operators.page_rank import page_rank
 from playledger.operators.skew import lookup_join, reusable
 from playledger.operators.windows import OrderedGroups, newest_first, top_per_group
 from playledger.sources.catalog import read_table, read_tables
@@ -35,22 +35,37 @@ def _histories(plays: DataFrame) -> OrderedGroups:
 
 
 def listening_sessions(spark: SparkSession, source: str) -> DataFrame:
-    """Cut each listener's history into sessions at pauses of more than 30 minutes."""
+    """Cut each listener's history into sessions at pauses of more than 30 minutes.
+
+    One row per session, numbered in time order within the listener. A pause is measured between the
+    starts of two plays, and a session may be of any length and pass midnight.
+    """
     opens = ~follows_closely("previous_at", "played_at")
     plays = _histories(read_table(spark, source, FACT_PLAY))
     in_sessions = plays.running(sums={"session_no": opens.cast("int")}).rows
-    sessions = in_sessions.groupBy("listener_id", "session_no").agg(
+    heard = in_sessions.groupBy("listener_id", "session_no", "track_id").agg(
         F.min("played_at").alias("started_at"),
         F.max("played_at").alias("ended_at"),
         F.count("*").alias("total_plays"),
-        F.count_distinct("track_id").alias("tracks"),
-        F.max(F.when(opens, F.col("track_id"))).alias("first_track_id"),
+        F.bool_or(opens).alias("opened"),
+    )
+    sessions = heard.groupBy("listener_id", "session_no").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("total_plays").alias("total_plays"),
+        F.count("*").alias("tracks"),
+        F.max(F.when(F.col("opened"), F.col("track_id"))).alias("first_track_id"),
     )
     return sessions.withColumn("session_no", F.col("session_no").cast("int"))
 
 
 def track_skip_rates(spark: SparkSession, source: str) -> DataFrame:
-    """How often each track is left before half of it has played, judged by the next play's start."""
+    """How often each track is left before half of it has played.
+
+    The feed does not say how long a track ran, so the start of the listener's next later play
+    stands in. A play is judged only if that start is in the same session and the track's length is
+    known.
+    """
     plays, tracks = read_tables(spark, source, FACT_PLAY, DIM_TRACK)
     backwards = OrderedGroups.of(
         plays.select(*PLAY_KEY), ["listener_id"], [newest_first("played_at")], stored=True
@@ -72,25 +87,25 @@ def track_skip_rates(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def track_changes(plays: DataFrame) -> DataFrame:
-    """Every time that a listener went from one track to another within a session."""
-    moved_on = F.col("previous_track") != F.col("track_id")
-    changes = _histories(plays).rows.where(moved_on & follows_closely("previous_at", "played_at"))
-    return changes.select(
-        "listener_id",
-        F.col("previous_track").alias("track_id"),
-        F.col("track_id").alias("next_track_id"),
-    )
+def _arrivals(plays: DataFrame) -> DataFrame:
+    """How often listeners came to ``next_track_id`` from ``track_id`` within a session.
 
-
-def transition_counts(plays: DataFrame) -> DataFrame:
-    pairs = track_changes(plays).groupBy("track_id", "next_track_id")
-    return pairs.agg(F.count("*").alias("transitions"))
+    ``track_id`` is null for the plays that open a session or repeat the track before them.
+    """
+    moved_on = F.col("previous_track") != F.col("track_id")
+    origin = F.when(moved_on & follows_closely("previous_at", "played_at"), F.col("previous_track"))
+    pairs = _histories(plays).rows.groupBy(origin, "track_id").count()
+    return pairs.toDF("track_id", "next_track_id", "transitions")
 
 
 def next_track_transitions(spark: SparkSession, source: str, limit: int = 5) -> DataFrame:
-    """For each track, the tracks that are most often played right after it."""
-    pairs = reusable(transition_counts(read_table(spark, source, FACT_PLAY)))
+    """For each track, the tracks that are most often played right after it.
+
+    Only moves within a session count, and a repeat is no move. ``next_share`` is of all moves away
+    from the track, also those to tracks that are not listed.
+    """
+    arrivals = _arrivals(read_table(spark, source, FACT_PLAY))
+    pairs = reusable(arrivals.where(F.col("track_id").isNotNull()))
     leaving = pairs.groupBy("track_id").agg(F.sum("transitions").alias("leaving"))
     order = [F.desc("transitions"), "next_track_id"]
     leading = top_per_group(pairs, "next_rank", order, ["track_id"], limit)
@@ -104,8 +119,10 @@ def next_track_transitions(spark: SparkSession, source: str, limit: int = 5) ->
 
 
 def track_flow_rank(spark: SparkSession, source: str) -> DataFrame:
-    """Score each played track by its PageRank in the graph of track-to-track transitions."""
-    plays = read_table(spark, source, FACT_PLAY)
-    nodes = plays.select(F.col("track_id").alias("node")).distinct()
-    edges = transition_counts(plays).toDF("node", "target", "weight")
-    return page_rank(nodes, edges).withColumnRenamed("node", "track_id")
+    """Score each played track by its PageRank in the graph of track-to-track transitions.
+
+    A track scores high if listeners move on to it from tracks that score high. Scores sum to 1, and
+    each is within 1% of its exact value.
+    """
+    edges = _arrivals(read_table(spark, source, FACT_PLAY)).toDF("node", "target", "weight")
+    return page_rank(edges).withColumnRenamed("node", "track_id")

@@ -18,7 +18,11 @@ SIMILAR_TASTE = Fraction(1, 2)
 
 
 def similar_artists(spark: SparkSession, source: str, limit: int = 5) -> DataFrame:
-    """For each artist, the artists whose fans overlap most with theirs."""
+    """For each artist, the artists whose fans overlap most with theirs.
+
+    A fan has played the artist at least three times. Similarity is the fans of both over the fans
+    of either, and needs two shared fans. The result is exact, whatever the size of a library.
+    """
     fans = favourites(*read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST))
     members = fans.select("artist_id", "listener_id").toDF("owner", "member")
     return nearest_sets(members, limit, MIN_SHARED_FANS).toDF(
@@ -29,7 +33,9 @@ def similar_artists(spark: SparkSession, source: str, limit: int = 5) -> DataFra
 def approx_similar_listeners(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of listeners who share at least half of their favourite artists.
 
-    Users of this list can live with missed pairs, but the filter that finds them loses none.
+    A favourite has three plays or more, and listeners need five favourites to take part. Similarity
+    is the favourites of both over those of either. Users of this list can live with missed pairs,
+    but the filter that finds the candidates loses none.
     """
     liked = favourites(*read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST))
     members = liked.select("listener_id", "artist_id").toDF("owner", "member")

@@ -11,6 +11,7 @@ from playledger.functions import documents
 from playledger.functions.calendar import micros, utc_date
 from playledger.functions.documents import parse
 from playledger.functions.evaluation import once
+from playledger.operators.pruning import possible_matches
 from playledger.operators.skew import lookup_join, reusable
 from playledger.operators.windows import OrderedGroups, top_per_group
 from playledger.reports.counts import FOUR_WEEKS
@@ -34,7 +35,11 @@ def current_entries(entries: DataFrame) -> DataFrame:
 
 
 def latest_top_tracks(spark: SparkSession, source: str) -> DataFrame:
-    """Each listener's current top tracks per time range, with track and lead artist names."""
+    """Each listener's current top tracks per time range, with track and lead artist names.
+
+    A listener's ranges may come from different runs. Names are read from the payloads, since a
+    listed track need not be in the dimension.
+    """
     entries = current_entries(read_table(spark, source, STG_TOP_TRACKS))
     track = parse("payload_json", f"name string, artists {documents.CREDITS}")
     return entries.withColumn("track", once(track)).select(
@@ -48,7 +53,11 @@ def latest_top_tracks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def top_track_rank_moves(spark: SparkSession, source: str) -> DataFrame:
-    """Which tracks entered, left, rose or fell in each list since its previous snapshot day."""
+    """Which tracks entered, left, rose or fell in each list since its previous snapshot day.
+
+    The newest snapshot is compared with the newest of an earlier UTC day, so a retry minutes later
+    hides nothing. A track that is listed twice counts at its better rank.
+    """
     entries = read_table(spark, source, STG_TOP_TRACKS)
     daily = latest_snapshots(entries, utc_date("ingested_at"))
     compared = (
@@ -76,9 +85,15 @@ def top_track_rank_moves(spark: SparkSession, source: str) -> DataFrame:
 
 
 def rising_top_tracks(spark: SparkSession, source: str) -> DataFrame:
-    """For each track, the listeners who have it in their short-term list, long-term list or both."""
+    """For each track, how many listeners are taking it up, dropping it or keeping it.
+
+    It is rising for those who have it in their newest short-term list only, fading for those who
+    have it in the long-term list only, and steady if in both. Listeners who lack one of the two
+    lists are left out.
+    """
     time_range = F.col("time_range")
-    entries = read_table(spark, source, STG_TOP_TRACKS).where(time_range.isin(SHORT_TERM, LONG_TERM))
+    is_compared = time_range.isin(SHORT_TERM, LONG_TERM)
+    entries = read_table(spark, source, STG_TOP_TRACKS).where(is_compared)
     compared = (
         latest_snapshots(entries)
         .withColumn("ranges", F.count("*").over(Window.partitionBy("listener_id")))
@@ -108,14 +123,18 @@ def _best_rank(among: Column) -> Column:
 def top_tracks_versus_plays(spark: SparkSession, source: str) -> DataFrame:
     """Set each short-term list entry beside the plays recorded in the four weeks before it.
 
-    Joining entries to plays would multiply the two. Instead each entry puts a mark at both ends
-    of its four weeks into the timeline of plays and reads the running count there.
+    A top track with few recorded plays points to gaps in the play history. ``last_played_at`` is
+    the last play before the snapshot, however old.
+
+    Joining entries to plays would multiply the two. Instead each entry puts a mark at both ends of
+    its four weeks into the timeline of plays and reads the running count there.
     """
     entries, plays = read_tables(spark, source, STG_TOP_TRACKS, FACT_PLAY)
     entries = entries.where(F.col("time_range") == SHORT_TERM)
     pair = ["listener_id", "track_id"]
     listed = reusable(entries.select(pair).distinct())
-    heard = lookup_join(plays, listed, pair, "left_semi", spread_by=["played_at"]).select(
+    likely = possible_matches(plays, listed)
+    heard = lookup_join(likely, listed, pair, "left_semi", ["played_at"], skewed_like=plays).select(
         *pair, "played_at", F.unix_micros("played_at").alias("at")
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,12 +14,14 @@ from playledger.tables import WAREHOUSE
 
 T = TypeVar("T")
 
+# The default encoding, INT96, has no statistics, so filters on time could not skip files.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # These only affect speed. Every job gives the same result in a session without them.
 RECOMMENDED_SETTINGS = {
+    **PARQUET_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The default encoding, INT96, has no statistics, so filters on time could not skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -41,16 +43,25 @@ def build_session(
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of the block, and leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Apply, for the length of a block, those settings that the session has not chosen itself."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return changed_settings(spark, unset)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

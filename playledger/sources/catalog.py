@@ -13,6 +13,9 @@ from playledger.sources.scratch import scratch_path
 from playledger.sources.store import Parts, Snapshot, Store
 from playledger.tables import LANDING, Table
 
+# A backlog is worked off in micro-batches of this size, so a crash costs one step and not all.
+_BYTES_PER_BATCH = 256 * 1024**3
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -48,6 +51,8 @@ class TableFolder:
         reader = self.spark.readStream.schema(table.schema).options(**READ_OPTIONS)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
         # A file stream takes folders and patterns only, so a single file is given as a pattern.
         pattern = f"{path[:-1]}[{path[-1]}]" if self.location(table).is_file() else path
         return reader.load(pattern, path.rpartition(".")[2]).select(*table.columns)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -20,11 +20,6 @@ class Location:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def of_uri(cls, spark: SparkSession, uri: str) -> Location:
-        """The location of a percent-encoded URI, the form in which Spark names its input files."""
-        return cls(spark, unquote(uri))
-
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -58,7 +53,11 @@ class Location:
             stream.close()
 
     def create(self, text: str) -> bool:
-        """Make this file appear with all of its text at once; false if it exists already."""
+        """Make this file appear with all of its text at once; false if it exists already.
+
+        Between applications, only a file system whose rename refuses to overwrite, such as HDFS,
+        decides a race reliably.
+        """
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
         stream = self._files.create(draft._hadoop_path, False)
         try:
@@ -76,3 +75,14 @@ class Location:
 
     def _matches(self, pattern: str):
         return self._files.globStatus((self / pattern)._hadoop_path) or ()
+
+
+def reads_at_most(rows: DataFrame, budget: int) -> bool:
+    """Whether ``rows`` come from files that are known to take at most ``budget`` bytes."""
+    # The JVM's list is walked only as far as needed; PySpark would copy a million names first.
+    uris = rows._jdf.inputFiles()
+    for uri in uris:
+        budget -= Location(rows.sparkSession, unquote(uri)).size()
+        if budget < 0:
+            return False
+    return len(uris) > 0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playledger.functions import documents
 from playledger.functions.documents import is_filled, is_json_object, parse
 from playledger.functions.evaluation import once
+from playledger.operators.skew import lookup_join, reusable
 from playledger.tables import (
     STG_TOP_ARTISTS,
     STG_TOP_TRACKS,
@@ -61,31 +62,36 @@ def page_document() -> Column:
     return parse("body", f"items array<{documents.RAW}>, cursors struct<before: string>")
 
 
-def readable_pages(pages: DataFrame, table: Table) -> DataFrame:
-    """One copy of each page that did not fail."""
-    return distinct_pages(pages.where(~is_failed()), table)
-
-
 def distinct_pages(pages: DataFrame, table: Table) -> DataFrame:
     """One copy of each page; pages with the same key are the same response."""
     return pages.dropDuplicates(list(table.key))
 
 
-def failed_batches(pages: DataFrame) -> DataFrame:
-    return pages.where(is_failed()).select("batch_id").distinct()
+def pages_of_sound_batches(
+    pages: DataFrame, table: Table, done: DataFrame | None = None
+) -> DataFrame:
+    """One copy of each page whose batch has no failed page and no row in ``done``."""
+    failed = pages.where(is_failed()).select("batch_id")
+    skipped = failed if done is None else failed.union(done.select("batch_id"))
+    others = lookup_join(pages, reusable(skipped.distinct()), ["batch_id"], "left_anti", table.key)
+    return distinct_pages(others, table)
 
 
-def page_items(pages: DataFrame) -> DataFrame:
-    """One row per list element, null ones too, as ``item_pos`` and ``payload_json``."""
-    elements = F.posexplode(page_document()["items"]).alias("item_pos", "payload_json")
+def page_items(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per list element, null ones too, as ``item_pos`` and ``payload_json``.
+
+    With ``keep_empty``, a page without elements gives one row in which both are null.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    elements = explode(page_document()["items"]).alias("item_pos", "payload_json")
     return pages.select("*", elements).drop("body")
 
 
-def play_items(pages: DataFrame) -> DataFrame:
+def play_items(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Every element of play-history pages, with its key and context where it has them."""
     item = F.col("item")
     return (
-        page_items(pages)
+        page_items(pages, keep_empty)
         .withColumn("item", once(parse("payload_json", documents.PLAY_ITEM_HEAD)))
         .withColumns(
             {

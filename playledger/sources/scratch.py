@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from playledger.session import PARQUET_SETTINGS, default_settings
 from playledger.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if spark.sparkContext.master.startswith("local"):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
@@ -36,21 +37,24 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back from a scratch table.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back from a new scratch table.
 
     This cuts lineage, and the planner learns the true size, so it broadcasts only what is small.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    path = path or scratch_path(spark, "rows")
+    with default_settings(spark, PARQUET_SETTINGS):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, path: str | None = None, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, with aggregates over the rows taken in the same pass."""
     observed, observation = measured(rows, **measures)
-    return materialize(observed), observation.get
+    return materialize(observed, path), observation.get
 
 
 def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:

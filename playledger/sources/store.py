@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators.merge import last_per_key
+from playledger.session import PARQUET_SETTINGS, default_settings
 from playledger.sources.files import Location
 from playledger.tables import Table, schema_of
 
@@ -108,6 +109,7 @@ class Transaction(Snapshot):
         self.tables[table.name] = parts
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
         self.tables[table.name] = Parts(self._write(table, rows))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
@@ -140,8 +142,13 @@ class Transaction(Snapshot):
             self.compact(table)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table, unchanged, as one folder without patches."""
-        self.replace(table, self.read(table, bookkeeping=True))
+        """Rewrite a table, unchanged, as one folder without patches.
+
+        A sorted table is sorted across its files too, so that a range of it lies in few of them.
+        """
+        rows = self.read(table, bookkeeping=True)
+        ranges = dict.fromkeys([*table.sort_by, *table.key])
+        self.replace(table, rows.repartitionByRange(*ranges) if table.sort_by else rows)
 
     def _write(self, table: Table, rows: DataFrame, extra: Iterable[str] = ()) -> list[str]:
         folder = f"{self.root}/{table.area}/{table.name}/write=w{uuid4().hex}"
@@ -151,13 +158,8 @@ class Transaction(Snapshot):
             ordered = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
             ordered.write.parquet(folder)
             return [folder]
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        (
-            rows.hint("rebalance", table.partition_by)
-            .sortWithinPartitions(table.partition_by, *table.sort_by)
-            .write.partitionBy(table.partition_by)
-            .parquet(folder)
-        )
+        ordered = rows.sortWithinPartitions(table.partition_by, *table.sort_by)
+        ordered.write.parquet(folder, partitionBy=table.partition_by)
         partitions = Location(self.spark, folder).names(f"{table.partition_by}=*")
         return [f"{folder}/{name}" for name in partitions]
 
@@ -188,7 +190,8 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Publish every change made in the block, or none of them if the block raises."""
         changes = self.transaction_type(self.root, self.snapshot())
-        yield changes
+        with default_settings(self.spark, PARQUET_SETTINGS):
+            yield changes
         self._publish(changes)
 
     def _publish(self, changes: Transaction) -> None:

@@ -10,17 +10,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.operators.pruning import possible_matches
 from playledger.plans.ingest import CONTENT, fetches_per_play
 from playledger.sources.catalog import seeded_store
 from playledger.sources.pages import (
     TOP_TRACKS_FEED,
     TopListFeed,
+    distinct_pages,
     fetched_plays,
+    is_failed,
     ranked_entries,
-    readable_pages,
 )
 from playledger.sources.scratch import materialize
-from playledger.sources.store import Transaction
+from playledger.sources.store import Snapshot, Transaction
 from playledger.streaming.runner import Pace, arrivals, run_stream
 from playledger.tables import PLAY_KEY, PLAY_PAGES, STG_RECENTLY_PLAYED
 
@@ -28,7 +30,11 @@ from playledger.tables import PLAY_KEY, PLAY_PAGES, STG_RECENTLY_PLAYED
 def stream_ingest_plays(
     spark: SparkSession, source: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Upsert plays into staging as their pages land; return staging without the payloads."""
+    """Upsert plays into staging as their pages land; return staging without the payloads.
+
+    The rules for a play are those of the batch ingest. Repeated pages, their order of arrival and
+    restarts make no difference to the result.
+    """
     store = seeded_store(spark, source, store_dir, [STG_RECENTLY_PLAYED])
     run_stream(arrivals(spark, source, PLAY_PAGES, pace), store, "ingest_plays", upsert_plays, pace)
     return store.read(STG_RECENTLY_PLAYED).drop("payload_json")
@@ -37,7 +43,10 @@ def stream_ingest_plays(
 def stream_ingest_top_tracks(
     spark: SparkSession, source: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Append each top-track page once as it lands; return staging without the payloads."""
+    """Append each top-track page once as it lands; return staging without the payloads.
+
+    A page is known by its run and time range. It adds nothing if it comes again, however late.
+    """
     feed = TOP_TRACKS_FEED
     store = seeded_store(spark, source, store_dir, [feed.staging])
     pages = arrivals(spark, source, feed.pages, pace)
@@ -46,14 +55,18 @@ def stream_ingest_top_tracks(
 
 
 def upsert_plays(changes: Transaction, pages: DataFrame) -> None:
-    """Merge pages into staging so that the order in which they arrive makes no difference.
+    changes.patch(STG_RECENTLY_PLAYED, restaged_plays(changes, pages))
+
+
+def restaged_plays(stored: Snapshot, pages: DataFrame) -> DataFrame:
+    """The staging rows that pages add or renew, the same in whatever order the pages arrive.
 
     Each row remembers the fetches that gave it its origin and its content, and yields only to an
     earlier or a later one. A row that was staged otherwise remembers none and keeps its origin.
     """
     key = list(PLAY_KEY)
-    fetched = materialize(fetches_per_play(fetched_plays(readable_pages(pages, PLAY_PAGES))))
-    staged = changes.read(STG_RECENTLY_PLAYED, bookkeeping=True, among=fetched.select(key))
+    fetched = materialize(fetches_per_play(fetched_plays(pages.where(~is_failed()))))
+    staged = stored.read(STG_RECENTLY_PLAYED, bookkeeping=True, among=fetched.select(key))
     both = fetched.join(staged.select(*key, F.struct("*").alias("old")), key, "left")
 
     brings_origin = F.col("old").isNull() | (F.col("first_fetch") < F.col("old.first_fetch"))
@@ -71,12 +84,13 @@ def upsert_plays(changes: Transaction, pages: DataFrame) -> None:
         F.when(brings_origin, new_origin).otherwise(old_origin).alias("origin"),
         F.when(is_outdated, old_content).otherwise(new_content).alias("content"),
     )
-    changes.patch(STG_RECENTLY_PLAYED, merged.select(*key, "origin.*", "content.*"))
+    return merged.select(*key, "origin.*", "content.*")
 
 
 def append_new_lists(feed: TopListFeed, changes: Transaction, pages: DataFrame) -> None:
     """Append the entries of those pages that are not staged yet."""
     page = list(feed.pages.key)
-    staged = changes.read(feed.staging).select(page).distinct()
-    fresh = readable_pages(pages, feed.pages).join(staged, page, "left_anti")
+    staged = possible_matches(changes.read(feed.staging).select(page), pages.select(page))
+    readable = distinct_pages(pages.where(~is_failed()), feed.pages)
+    fresh = readable.join(staged.distinct(), page, "left_anti")
     changes.append(feed.staging, ranked_entries(fresh, feed))

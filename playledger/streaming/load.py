@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from playledger.plans import star
 from playledger.plans.load import UNUSABLE_PAYLOADS, DecodedStaging, insert_facts, resolve_run_time
+from playledger.quality.volumes import row_counts
 from playledger.session import side_by_side
 from playledger.sources.catalog import seeded_store
+from playledger.sources.scratch import materialize
 from playledger.sources.store import Transaction
+from playledger.streaming.ingest import restaged_plays
 from playledger.streaming.runner import Pace, arrivals, run_stream
 from playledger.tables import (
     CATALOG_TABLES,
     DIM_TRACK,
     FACT_PLAY,
+    LISTENERS,
+    PLAY_PAGES,
     STAR_TABLES,
     STG_RECENTLY_PLAYED,
     Table,
@@ -27,7 +32,11 @@ from playledger.tables import (
 def stream_load_warehouse(
     spark: SparkSession, source: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Load staged plays as they arrive, and return every track with its number of plays."""
+    """Load staged plays as they arrive, and return every track with its number of plays.
+
+    Each catalog row remembers the play that it was taken from, so the most recently played payload
+    wins whenever it arrives. Facts and their tracks are published together.
+    """
     store = seeded_store(spark, source, store_dir, STAR_TABLES)
 
     def apply(changes: Transaction, staged: DataFrame) -> None:
@@ -47,6 +56,29 @@ def stream_load_warehouse(
     )
 
 
+def stream_refresh(
+    spark: SparkSession, source: str, store_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Carry landed play-history pages through staging into the star schema as they arrive.
+
+    This is the daily refresh for those who cannot wait a day. Each micro-batch publishes staging
+    and the five warehouse tables together. It loads only the plays that it touched, so plays that
+    were staged before the stream still need one ``load_warehouse``. Returns each table's rows
+    before and after the stream.
+    """
+    tables = [STG_RECENTLY_PLAYED, *STAR_TABLES]
+    store = seeded_store(spark, source, store_dir, [*tables, LISTENERS])
+    before = store.snapshot()
+
+    def apply(changes: Transaction, pages: DataFrame) -> None:
+        staged = materialize(restaged_plays(changes, pages))
+        changes.patch(STG_RECENTLY_PLAYED, staged)
+        load_arrivals(changes, staged, resolve_run_time(None, store_dir))
+
+    run_stream(arrivals(spark, source, PLAY_PAGES, pace), store, "refresh", apply, pace)
+    return row_counts(spark, tables, rows_before=before, rows_after=store.snapshot())
+
+
 def load_arrivals(changes: Transaction, staged: DataFrame, run_time: datetime) -> None:
     """Load some staged rows. One transaction holds it all, so no fact shows before its track."""
     staging = DecodedStaging.of(staged)
@@ -59,10 +91,13 @@ def load_arrivals(changes: Transaction, staged: DataFrame, run_time: datetime) -
     side_by_side(changes.spark, writes)
 
 
-def _patch_catalog(changes: Transaction, table: Table, usable: DataFrame, run_time: datetime) -> None:
+def _patch_catalog(
+    changes: Transaction, table: Table, usable: DataFrame, run_time: datetime
+) -> None:
     """Write the arriving rows, except where a more recently played payload has arrived before."""
-    stored = changes.read(table, bookkeeping=True).where(F.col("sighting").isNotNull())
-    both = star.catalog_rows(table, usable, run_time).join(
-        stored.select(*table.key, F.col("sighting").alias("stored")), list(table.key), "left"
-    )
-    changes.patch(table, both.where(F.col("stored").isNull() | (F.col("stored") <= F.col("sighting"))))
+    key = list(table.key)
+    arriving = star.catalog_rows(table, usable, run_time)
+    stored = changes.read(table, bookkeeping=True).select(*key, F.col("sighting").alias("stored"))
+    both = arriving.join(stored.where(F.col("stored").isNotNull()), key, "left")
+    is_newest = F.col("stored").isNull() | (F.col("stored") <= F.col("sighting"))
+    changes.patch(table, both.where(is_newest))

@@ -13,8 +13,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.session import default_settings
+from playledger.session import PARQUET_SETTINGS, default_settings
 from playledger.sources.catalog import TableFolder
+from playledger.sources.files import Location
 from playledger.sources.store import Store, Transaction
 from playledger.tables import Table
 
@@ -34,7 +35,7 @@ class Pace:
     """How a stream runs. By default it processes what has landed and then stops.
 
     Attributes:
-        files_per_batch: Most files in one micro-batch, to work off a backlog in steps.
+        files_per_batch: Most files in one micro-batch; by default its bytes are limited instead.
         interval: A time such as ``"5 minutes"``; the stream then keeps running and looks for new
             files that often.
     """
@@ -56,15 +57,18 @@ def run_stream(
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
-    """Apply each micro-batch to ``store``, resuming from the progress saved there under ``name``."""
+    """Apply each micro-batch to ``store``, resuming from the progress saved there as ``name``."""
+    checkpoint = Location(store.spark, f"{store.root}/checkpoints/{name}")
+    if name in store.snapshot().progress and not checkpoint.exists():
+        raise RuntimeError(f"{checkpoint.path} is gone, so new files cannot be told from old ones")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint.path)
         .foreachBatch(partial(publish_batch, store, name, apply))
         .trigger(**trigger)
     )
-    with default_settings(store.spark, _STATE_SETTINGS):
+    with default_settings(store.spark, _STATE_SETTINGS | PARQUET_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -72,7 +76,10 @@ def run_stream(
         query.stop()
 
 
-def publish_batch(store: Store, name: str, apply: ApplyBatch, batch: DataFrame, number: int) -> None:
+def publish_batch(
+    store: Store, name: str, apply: ApplyBatch, batch: DataFrame, number: int
+) -> None:
+    """Apply one micro-batch, unless the store shows that it has been applied."""
     with store.transaction() as changes:
         if number > changes.progress.get(name, -1):
             apply(changes, batch)

@@ -32,7 +32,11 @@ SESSIONS = Table(
 def stream_listening_sessions(
     spark: SparkSession, source: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the stored listening sessions current as plays arrive, in whatever order."""
+    """Keep the stored listening sessions current as plays arrive, in whatever order.
+
+    A late play can open a session, extend one or join two, and the sessions that it replaces are
+    removed. Returns all stored sessions, open ones included.
+    """
     store = open_store(spark, store_dir)
     run_stream(arrivals(spark, source, FACT_PLAY, pace), store, SESSIONS.name, merge_plays, pace)
     return store.read(SESSIONS)
@@ -72,5 +76,6 @@ def merge_plays(changes: Transaction, plays: DataFrame) -> None:
         )
         .where("new")
     )
-    keys = changed.withColumn("started_at", F.explode(F.array_union(F.array("start"), "old_starts")))
+    starts = F.array_union(F.array("start"), "old_starts")
+    keys = changed.withColumn("started_at", F.explode(starts))
     changes.patch(SESSIONS, keys.withColumn(REMOVED, F.col("started_at") != F.col("start")))

@@ -65,7 +65,11 @@ PREFERENCES = Table(
 def stream_plays_per_day(
     spark: SparkSession, source: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Count plays per day straight from landed pages, each once however often it is fetched."""
+    """Count plays per day straight from landed pages, each once however often it is fetched.
+
+    The stream's state holds the key of every play seen, since a repeat can come at any time. A late
+    play is added to the UTC day on which it was played.
+    """
     pages = arrivals(spark, source, PLAY_PAGES, pace).where(~is_failed())
     days = (
         fetched_plays(pages)
@@ -86,7 +90,11 @@ def stream_plays_per_day(
 def stream_preference_base(
     spark: SparkSession, source: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep each listener's play count and first and last play of every track current."""
+    """Keep each listener's play count and first and last play of every track current.
+
+    Each micro-batch writes only the pairs that it changed. No pair expires, and a late play never
+    moves the last play backwards.
+    """
     pairs = (
         arrivals(spark, source, FACT_PLAY, pace)
         .groupBy(*PREFERENCES.key)
@@ -108,7 +116,10 @@ def stream_preference_base(
 def stream_top_artists(
     spark: SparkSession, source: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the chart of the ten most played artist names current."""
+    """Keep the chart of the ten most played artist names current.
+
+    Plays count as in ``top_artists``, with the credits as they are when the stream starts.
+    """
     links, artists = read_tables(spark, source, BRIDGE_TRACK_ARTIST, DIM_ARTIST)
     store = open_store(spark, store_dir)
     plays = arrivals(spark, source, FACT_PLAY, pace)

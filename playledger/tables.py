@@ -227,6 +227,7 @@ LISTENERS = Table(
     optional=("state_code", "time_zone"),
 )
 
+LANDED_TABLES = (PLAY_PAGES, TOP_TRACK_PAGES, TOP_ARTIST_PAGES)
 STAGING_TABLES = (STG_RECENTLY_PLAYED, STG_TOP_TRACKS, STG_TOP_ARTISTS)
 CATALOG_TABLES = (DIM_ALBUM, DIM_TRACK, DIM_ARTIST, BRIDGE_TRACK_ARTIST)
 STAR_TABLES = (*CATALOG_TABLES, FACT_PLAY)

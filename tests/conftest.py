@@ -1,12 +1,13 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from playledger.operators.skew import ROWS_PER_TASK_SETTING
-from playledger.session import build_session
+from playledger.session import build_session, changed_settings
 from tests.support.awkward import awkward_tables
-from tests.support.settings import settings
+from tests.support.sessions import AT_SCALE, session_with
 from tests.support.tables import write_tables
 
 
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.sql.maxMetadataStringLength": "2000",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -49,6 +52,11 @@ def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def other_awkward(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -56,7 +64,30 @@ def empty(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small tables take the paths of huge ones: no broadcasts, salted keys, sliced groups."""
-    limits = {ROWS_PER_TASK_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, limits):
+    """Run the test on the plans for large data."""
+    with changed_settings(spark, AT_SCALE):
         yield
+
+
+@pytest.fixture
+def store_dir(tmp_path):
+    return str(tmp_path / "store")
+
+
+@pytest.fixture
+def given(tmp_path):
+    """Write input tables from rows and return their folder; a further call lands more files."""
+    return partial(write_tables, tmp_path / "tables")
+
+
+@pytest.fixture
+def hot_rows(spark):
+    """Rows of which a third share one key, in a session that neither merges nor splits tasks."""
+    settings = {
+        **AT_SCALE,
+        ROWS_PER_TASK_SETTING: "500",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    rows = session_with(spark, settings).range(30_000)
+    return rows.selectExpr("id", "IF(id % 3 = 0, -1, id % 1000) AS key")

@@ -76,7 +76,8 @@ class _Dice(Random):
         return at(self.choice(DAYS)) + timedelta(minutes=self.choice([0, 30, 400, 1410, 1440]))
 
     def context(self):
-        return self.choice(["album", "playlist", "", None]), self.choice(["u1", "u2", "U1", "", None])
+        kind = self.choice(["album", "playlist", "", None])
+        return kind, self.choice(["u1", "u2", "U1", "", None])
 
     def plays(self):
         rows = []
@@ -188,7 +189,8 @@ class _Dice(Random):
                     for rank in self.sample(range(1, 9), self.randint(1, 6))
                 ]
                 for retry, minutes in enumerate([0, 0, 5, 45][: self.mostly(1, 2, 4)]):
-                    run = {"batch_id": f"s{batch}-{retry}", "ingested_at": taken + timedelta(minutes=minutes)}
+                    retried = taken + timedelta(minutes=minutes)
+                    run = {"batch_id": f"s{batch}-{retry}", "ingested_at": retried}
                     rows += [entry | run for entry in entries]
         return rows
 
@@ -209,7 +211,8 @@ class _Dice(Random):
                 length = self.choice([50, 50, 50, 49, 2])
                 items = [self.mostly(self.item(self.choice(own)), None) for _ in range(length)]
                 before, cursor = cursor, self.mostly(f"c{page_no}", "", None)
-                body = json.dumps({"items": items, "cursors": {"before": cursor}}, indent=self.mostly(None, 1))
+                document = {"items": items, "cursors": {"before": cursor}}
+                body = json.dumps(document, indent=self.mostly(None, 1))
                 sent = self.mostly(before, None, "other") if page_no else None
                 columns = {"page_no": page_no, "before_cursor": sent, "body": body}
                 pages += self.landed(page([], f"b{batch}", **run, **columns))

@@ -21,10 +21,6 @@ def values(frame, *columns):
     return sorted((tuple(row.values()) for row in rows), key=_sort_key)
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def run_sql(folder, statement):
     """Run a DuckDB statement over the tables in a folder and return an Arrow table."""
     with duckdb.connect() as database:
@@ -46,7 +42,11 @@ def assert_matches_sql(frame, folder, statement):
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_rows(actual), _rows(expected)):
-        assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
+        assert got == tuple(map(_roughly, wanted))
+
+
+def _roughly(value):
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
 
 
 def _columns(table):

@@ -23,7 +23,7 @@ INPUTS = {
     )
 }
 
-_ARROW_TYPES = {
+_ARROW = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -43,10 +43,10 @@ LONG_AGO = at("2025-01-01T00:00")
 
 def land(folder, name, rows):
     """Add one file to a table's folder. Columns that a row leaves out are null."""
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in INPUTS[name].columns.items()})
-    table_folder = Path(folder) / f"{name}.parquet"
-    table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), table_folder / f"{uuid4().hex}.parquet")
+    schema = pa.schema({column: _ARROW[kind] for column, kind in INPUTS[name].columns.items()})
+    path = Path(folder) / f"{name}.parquet" / f"{uuid4().hex}.parquet"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
 def write_tables(folder, **rows):
