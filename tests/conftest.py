@@ -18,7 +18,11 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
+            # The tests are over before the optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.maxMetadataStringLength": "2000",

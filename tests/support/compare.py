@@ -42,11 +42,12 @@ def assert_matches_sql(frame, folder, statement):
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_rows(actual), _rows(expected)):
-        assert got == tuple(map(_roughly, wanted))
+        assert got == roughly(wanted)
 
 
-def _roughly(value):
-    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+def roughly(row, rel=1e-9):
+    """A row that equals those whose floats differ from its own by rounding only."""
+    return tuple(pytest.approx(v, rel=rel) if isinstance(v, float) else v for v in row)
 
 
 def _columns(table):

@@ -30,7 +30,8 @@ def test_the_package_runs_as_a_program_and_lists_its_jobs():
 
 def test_refresh_then_ask_in_sql(spark, given, store_dir, tmp_path):
     source, answer = given(play_pages=[page([item()])]), str(tmp_path / "answer")
-    assert main(["daily_refresh", source, "--store-dir", store_dir, "--run-time", "2030-01-02"]) == 0
+    options = ["--store-dir", store_dir, "--run-time", "2030-01-02"]
+    assert main(["daily_refresh", source, *options]) == 0
     facts = Store(spark, store_dir).read(FACT_PLAY)
     assert values(facts, "ingested_at") == [(at("2030-01-02T00:00"),)]
 

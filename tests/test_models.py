@@ -14,7 +14,7 @@ from playledger.models.hype import PART_POINTS, hype_score
 from playledger.models.recommendations import recommend_artists
 from playledger.models.returning import predict_listener_return
 from playledger.models.segments import SHARES, listener_segments
-from tests.support.compare import records, run_sql, sql_rows, values
+from tests.support.compare import records, roughly, run_sql, sql_rows, values
 from tests.support.sessions import AT_SCALE, session_with
 from tests.support.tables import LONG_AGO, at, link, page, play, track, write_tables
 
@@ -83,7 +83,7 @@ def test_lists_are_filled_for_listeners_who_know_all_popular_artists(spark, give
         for repeat in range(listener % 4 or 1)
     ]
     source = given(
-        fact_play=[*plays, play("2025-01-01T00:00", "unlinked", 5), play("2025-06-01T00:00", "t30")],
+        fact_play=[*plays, play(LONG_AGO, "unlinked", 5), play("2025-06-01T00:00", "t30")],
         bridge_track_artist=[link(f"t{n}", f"a{n}", None) for n in range(31)],
     )
     lists = recommended(session_with(spark, AT_SCALE), source)
@@ -102,7 +102,7 @@ def test_held_out_days_inform_no_prediction(spark, sample, tmp_path, model, argu
     last_play = "played_at = (SELECT max(played_at) FROM fact_play)"
     emptied = variant(sample, tmp_path, f"FROM fact_play WHERE {HISTORY} OR {last_play}")
     full, blind = (values(model(spark, f, **arguments).drop(outcome)) for f in (sample, emptied))
-    assert full == [pytest.approx(row, rel=1e-4) for row in blind]
+    assert full == [roughly(row, rel=1e-4) for row in blind]
 
 
 def test_returning_listeners_get_higher_and_well_scaled_probabilities(spark, large_sample):
@@ -168,7 +168,8 @@ def test_a_weekly_rhythm_is_continued_into_the_future(spark, given):
     source = given(fact_play=plays, listeners=[{"listener_id": 1, "state_code": "S1"}])
     coming = forecast_daily_plays(spark, source, days=7, ahead=True)
     assert values(coming, "play_date", "forecast_plays") == [
-        (date(2025, 2, 3 + day), pytest.approx(60 if day == 5 else 20, rel=0.05)) for day in range(7)
+        (date(2025, 2, 3 + day), pytest.approx(60 if day == 5 else 20, rel=0.05))
+        for day in range(7)
     ]
 
 
@@ -229,10 +230,10 @@ def test_hype_parts_worked_out_by_hand(spark, given):
         listeners=[{"listener_id": 1, "state_code": "S1"}],
     )
     assert values(hype_score(spark, source), "listener_id", "track_id", *PART_POINTS) == [
-        pytest.approx((1, "faded", 0.5, 0.25, 0, 0)),
-        pytest.approx((1, "hit", 1, 1, 0.5, 0.8)),
-        pytest.approx((1, "unplayed", 0, 0, 0.25, 0)),
-        pytest.approx((2, "hit", 1, 1, 0, 0)),
+        roughly((1, "faded", 0.5, 0.25, 0, 0)),
+        roughly((1, "hit", 1, 1, 0.5, 0.8)),
+        roughly((1, "unplayed", 0, 0, 0.25, 0)),
+        roughly((2, "hit", 1, 1, 0, 0)),
     ]
 
 

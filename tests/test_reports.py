@@ -136,6 +136,7 @@ def test_a_period_reaches_the_scan(spark, sample, name):
 
 @pytest.mark.parametrize("name", ["personal_rank", "personal_rank_by_name", "artist_rank"])
 def test_a_large_ranking_never_meets_in_one_task(spark, sample, at_scale, name):
-    windows = [line for line in plan_of(JOBS[name](spark, sample)).splitlines() if "Window " in line]
+    plan = plan_of(JOBS[name](spark, sample))
+    windows = [line for line in plan.splitlines() if "Window " in line]
     assert windows
     assert all("_slice" in window for window in windows)
