@@ -33,9 +33,10 @@ TRACK_MEMBERS = "struct<track: map<string, string>>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# An ISO-8601 instant with Z or an offset, and a date at day precision.
-_INSTANT_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)\z"
-_DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2}\z"
+# An ISO-8601 instant with Z or an offset, and a date at day precision. Year 0 is a placeholder.
+_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
+_INSTANT_PATTERN = _DAY + r"T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)\z"
+_DATE_PATTERN = _DAY + r"\z"
 
 
 def parse(text: Column | str, shape: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -34,24 +34,29 @@ def _one_per_key(
     return picked.select(*key, "_row.*")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], insert_only: Collection[str] = ()
+) -> DataFrame:
     """``stored`` with each row of ``incoming`` inserted, or put in place of the row with its key.
 
-    Both sides have one row per key. A column that only ``incoming`` has is null in kept rows.
-    The added ``OUTCOME`` column says what happened to each row.
+    Both sides have one row per key. A stored row keeps its ``insert_only`` columns, and all others
+    are overwritten, also with null. A column that only ``incoming`` has is null in kept rows. The
+    added ``OUTCOME`` column says what happened to each row.
     """
     values = [name for name in incoming.columns if name not in key]
-    kept = [name for name in values if name in stored.columns]
-    old, new = F.col("_old"), F.col("_new")
-    both = stored.select(*key, F.struct(*kept).alias("_old")).join(
+    shared = [name for name in values if name in stored.columns]
+    both = stored.select(*key, F.struct(*shared).alias("_old")).join(
         incoming.select(*key, F.struct(*values).alias("_new")), list(key), "full_outer"
     )
-    merged = [
-        F.when(new.isNull(), old[name] if name in kept else None).otherwise(new[name]).alias(name)
-        for name in values
-    ]
-    outcome = F.when(new.isNull(), KEPT).when(old.isNull(), INSERTED).otherwise(UPDATED)
-    return both.select(*key, *merged, outcome.alias(OUTCOME))
+    old, new = F.col("_old"), F.col("_new")
+    is_kept, is_inserted = new.isNull(), old.isNull()
+
+    def merged(name: str) -> Column:
+        stays = ~is_inserted if name in insert_only else is_kept
+        return F.when(stays, old[name] if name in shared else None).otherwise(new[name]).alias(name)
+
+    outcome = F.when(is_kept, KEPT).when(is_inserted, INSERTED).otherwise(UPDATED)
+    return both.select(*key, *map(merged, values), outcome.alias(OUTCOME))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

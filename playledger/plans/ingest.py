@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.operators.merge import upsert
 from playledger.sources.catalog import read_table, seeded_store
 from playledger.sources.pages import (
     FETCH_ORDER,
@@ -27,7 +28,8 @@ from playledger.tables import CONTEXT, PLAY_KEY, PLAY_PAGES, STG_RECENTLY_PLAYED
 
 log = logging.getLogger(__name__)
 
-# The columns of a staged play that follow its last fetch.
+# The columns of a staged play that its first fetch sets, and those that follow its last.
+ORIGIN = ("batch_id", "ingested_at")
 CONTENT = (*CONTEXT, "payload_json")
 
 
@@ -79,17 +81,21 @@ def stage_plays(store: Store, pages: DataFrame) -> int:
     those of its last fetch.
     """
     fetched = fetches_per_play(fetched_plays(pages_of_sound_batches(pages, PLAY_PAGES)))
+    incoming = fetched.select(
+        *PLAY_KEY,
+        "first_fetch.batch_id",
+        F.col("first_fetch.fetched_at").alias("ingested_at"),
+        "content.*",
+        "last_fetch",
+        "fetches",
+    )
     with store.transaction() as changes:
-        origins = changes.read(STG_RECENTLY_PLAYED).select(*PLAY_KEY, "batch_id", "ingested_at")
-        merged = fetched.join(origins, list(PLAY_KEY), "left").select(
-            *PLAY_KEY,
-            F.coalesce("batch_id", "first_fetch.batch_id").alias("batch_id"),
-            F.coalesce("ingested_at", "first_fetch.fetched_at").alias("ingested_at"),
-            "content.*",
-            "fetches",
+        staged = changes.read(STG_RECENTLY_PLAYED, bookkeeping=True)
+        merged, counts = measured(
+            upsert(staged, incoming, PLAY_KEY, insert_only=ORIGIN), processed=F.sum("fetches")
         )
-        merged, counts = measured(merged, processed=F.sum("fetches"))
-        changes.patch(STG_RECENTLY_PLAYED, merged)
+        # The load that follows reads all of staging, so it is rewritten rather than patched.
+        changes.replace(STG_RECENTLY_PLAYED, merged)
     processed = counts.get["processed"] or 0
     log.info("%s: %d rows processed", STG_RECENTLY_PLAYED.name, processed)
     return processed

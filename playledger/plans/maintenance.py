@@ -16,7 +16,7 @@ from playledger.quality.volumes import row_counts
 from playledger.session import side_by_side
 from playledger.sources.catalog import seeded_store
 from playledger.sources.store import Parts
-from playledger.tables import DECLARED_TABLES, FACT_PLAY, PLAY_KEY, STG_RECENTLY_PLAYED
+from playledger.tables import DECLARED_TABLES, FACT_PLAY, LISTENERS, PLAY_KEY, STG_RECENTLY_PLAYED
 
 
 def expire_staged_plays(
@@ -47,10 +47,11 @@ def compact_tables(spark: SparkSession, source: str, store_dir: str | None = Non
     skips the others, and tables that were only referred to are copied into the store. Returns
     each table's rows before and after, which must be equal.
     """
-    store = seeded_store(spark, source, store_dir, DECLARED_TABLES)
+    tables = [*DECLARED_TABLES, LISTENERS]
+    store = seeded_store(spark, source, store_dir, tables)
     before = store.snapshot()
     with store.transaction() as changes:
-        due = [t for t in DECLARED_TABLES if _is_scattered(changes.parts(t), store.root)]
+        due = [table for table in tables if _is_scattered(changes.parts(table), store.root)]
         side_by_side(spark, [partial(changes.compact, table) for table in due])
     return row_counts(spark, DECLARED_TABLES, rows_before=before, rows_after=store.snapshot())
 

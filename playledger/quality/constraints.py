@@ -110,37 +110,50 @@ def require_constraints(written: Mapping[Table, DataFrame], tables: Snapshot) ->
 def constraint_breaches(written: Mapping[Table, DataFrame], tables: Snapshot) -> DataFrame:
     """One row for each table with keys written twice, required values missing or keys unknown.
 
-    Written keys, references to keys and stored keys meet in one aggregation for all tables.
+    Every row makes claims about keys: that its own was written, that one it refers to is needed,
+    or that it is stored. All claims about one key then meet in a single aggregation.
     """
+    claims = [rows.select(F.inline(_claims_of_written(table))) for table, rows in written.items()]
+    parents = dict.fromkeys(key.parent for key in FOREIGN_KEYS if key.child in written)
+    claims += [tables.read(parent).select(_claim(parent, F.lit("stored"))) for parent in parents]
+
+    def times(*kinds: str) -> Column:
+        return F.count_if(F.col("kind").isin(*kinds))
+
+    per_key = (
+        union_all(claims)
+        .where(F.col("kind").isNotNull())
+        .groupBy("table_name", "key")
+        .agg(
+            (times("written", "incomplete") > 1).alias("repeated"),
+            times("incomplete").alias("incomplete"),
+            ((times("needed") > 0) & (times("stored") == 0)).alias("unknown"),
+        )
+    )
+    return (
+        per_key.where("repeated OR incomplete > 0 OR unknown")
+        .groupBy("table_name")
+        .agg(
+            F.count_if("repeated").alias("repeated_keys"),
+            F.sum("incomplete").alias("incomplete_rows"),
+            F.count_if("unknown").alias("unknown_keys"),
+        )
+    )
 
-    def evidence(table: Table, rows: DataFrame, **flags: Column) -> DataFrame:
-        named = [flag.alias(name) for name, flag in flags.items()]
-        return rows.select(F.lit(table.name).alias("table_name"), *table.key, *named)
 
-    yes, no = F.lit(True), F.lit(False)
-    references = [reference for reference in FOREIGN_KEYS if reference.child in written]
-    parts = [
-        evidence(table, rows, written=yes, lacking=_lacks_values(table), wanted=no, stored=no)
-        for table, rows in written.items()
+def _claims_of_written(table: Table) -> Column:
+    lacks_values = reduce(or_, [F.col(name).isNull() for name in table.required])
+    own = _claim(table, F.when(lacks_values, "incomplete").otherwise("written"))
+    needs = [
+        _claim(reference.parent, F.when(F.col(reference.column).isNotNull(), "needed"))
+        for reference in FOREIGN_KEYS
+        if reference.child is table
     ]
-    for reference in references:
-        children = written[reference.child].where(F.col(reference.column).isNotNull())
-        parts.append(evidence(reference.parent, children, wanted=yes))
-    for parent in dict.fromkeys(reference.parent for reference in references):
-        parts.append(evidence(parent, tables.read(parent), stored=yes))
-
-    flags = ("written", "lacking", "wanted", "stored")
-    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    per_key = combined.groupBy([name for name in combined.columns if name not in flags]).agg(
-        *[F.count_if(flag).alias(flag) for flag in flags]
-    )
-    per_table = per_key.groupBy("table_name").agg(
-        F.count_if(F.col("written") > 1).alias("repeated_keys"),
-        F.sum("lacking").alias("incomplete_rows"),
-        F.count_if((F.col("wanted") > 0) & (F.col("stored") == 0)).alias("unknown_keys"),
-    )
-    return per_table.where("repeated_keys + incomplete_rows + unknown_keys > 0")
+    return F.array([F.struct(claim) for claim in (own, *needs)])
 
 
-def _lacks_values(table: Table) -> Column:
-    return reduce(or_, [F.col(name).isNull() for name in table.required])
+def _claim(table: Table, kind: Column) -> list[Column]:
+    """A claim about the key of ``table`` that a row holds, in a form that fits every table."""
+    parts = [F.unix_micros(c) if table.columns[c] == "timestamp" else F.col(c) for c in table.key]
+    key = F.array([part.cast("string") for part in parts])
+    return [F.lit(table.name).alias("table_name"), key.alias("key"), kind.alias("kind")]

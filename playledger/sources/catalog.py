@@ -11,7 +11,7 @@ from playledger.sources.files import Location
 from playledger.sources.page_files import READ_OPTIONS, read_page_files
 from playledger.sources.scratch import scratch_path
 from playledger.sources.store import Parts, Snapshot, Store
-from playledger.tables import LANDING, Table
+from playledger.tables import LANDING, LISTENERS, Table
 
 # A backlog is worked off in micro-batches of this size, so a crash costs one step and not all.
 _BYTES_PER_BATCH = 256 * 1024**3
@@ -90,11 +90,12 @@ def seeded_store(
 ) -> Store:
     """Open a store and start each of ``seeds`` that it lacks as the table in ``source``.
 
-    The files of ``source`` are referred to, not copied, and are never changed.
+    The files of ``source`` are referred to, not copied, and are never changed. No job maintains
+    the listeners, so those of ``source`` always take the place of the store's.
     """
     store, given = open_store(spark, store_dir), open_tables(spark, source)
     with store.transaction() as changes:
         for table in seeds:
-            if not changes.has(table) and given.has(table):
+            if given.has(table) and (table is LISTENERS or not changes.has(table)):
                 changes.adopt(table, given.parts(table))
     return store

@@ -1,10 +1,13 @@
 """Small metadata operations on any file system that Spark can reach.
 
 PySpark has no file API of its own, so this module alone talks to Hadoop's through the JVM.
+It can remove only the folders that it has just made.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -34,7 +37,8 @@ class Location:
         return self._files.isFile(self._hadoop_path)
 
     def size(self) -> int:
-        return self._files.getFileStatus(self._hadoop_path).getLen()
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
 
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, ascending."""
@@ -66,13 +70,23 @@ class Location:
             stream.close()
         return not self.exists() and self._files.rename(draft._hadoop_path, self._hadoop_path)
 
-    def new_temporary_folder(self, prefix: str) -> Location:
+    def application_folder(self, prefix: str) -> Location:
         """Make a uniquely named folder in this one, which goes when the application ends."""
         folder = self / f"{prefix}-{uuid4().hex}"
         self._files.mkdirs(folder._hadoop_path)
         self._files.deleteOnExit(folder._hadoop_path)
         return folder
 
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator[Location]:
+        """Make a uniquely named folder in this one, which goes when the block ends."""
+        folder = self / f"{prefix}-{uuid4().hex}"
+        self._files.mkdirs(folder._hadoop_path)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._hadoop_path, True)
+
     def _matches(self, pattern: str):
         return self._files.globStatus((self / pattern)._hadoop_path) or ()
 

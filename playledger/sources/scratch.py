@@ -6,6 +6,9 @@ Rows written there survive the loss of any executor, which cached blocks do not.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -16,6 +19,8 @@ from playledger.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach; only a local session may go without one."""
@@ -28,13 +33,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession, parent: str) -> str:
-    return Location(spark, parent).new_temporary_folder("playledger").path
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    return Location(spark, parent).application_folder("playledger").path
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _SCOPE.get() or _application_folder(spark, shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet and that lasts as long as the application."""
-    return f"{_session_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    """A path that nothing uses yet. It lasts as long as its scope, or else the application."""
+    return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a block at its end, so that a stream does not pile them up."""
+    with Location(spark, _current_folder(spark)).working_folder("scope") as folder:
+        token = _SCOPE.set(folder.path)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:

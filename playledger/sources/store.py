@@ -20,13 +20,17 @@ from pyspark.sql import functions as F
 from playledger.operators.merge import last_per_key
 from playledger.session import PARQUET_SETTINGS, default_settings
 from playledger.sources.files import Location
+from playledger.sources.scratch import scratch_scope
 from playledger.tables import Table, schema_of
 
 REMOVED = "_removed"
 _PATCH_NO = "_patch_no"
+_PATCH_COLUMNS = {_PATCH_NO: "int", REMOVED: "boolean"}
 
-# A table is rewritten as a whole once it has this many patches, which keeps reads cheap.
+# This many patches are merged into one, which keeps reads cheap. The table itself is rewritten
+# only once they have grown to a share of it, so that writing stays in proportion to the changes.
 MAX_PATCHES = 8
+MAX_PATCH_SHARE = 0.1
 
 _PUBLISHING = threading.Lock()
 
@@ -80,7 +84,7 @@ class Snapshot:
         base = layer(parts.folders, columns)
         if not parts.patches:
             return base
-        changes = layer(parts.patches, columns | {_PATCH_NO: "int", REMOVED: "boolean"})
+        changes = layer(parts.patches, columns | _PATCH_COLUMNS)
         untouched = base.join(changes, list(table.key), "left_anti")
         if len(parts.patches) > 1:
             changes = last_per_key(changes, table.key, [_PATCH_NO])
@@ -136,10 +140,10 @@ class Transaction(Snapshot):
             self.replace(table, rows.where(~F.col(REMOVED)))
             return
         numbered = rows.withColumn(_PATCH_NO, F.lit(len(parts.patches)))
-        patches = parts.patches + self._write(table, numbered, extra=(_PATCH_NO, REMOVED))
+        patches = parts.patches + self._write(table, numbered, extra=_PATCH_COLUMNS)
         self.tables[table.name] = Parts(parts.folders, patches)
         if len(patches) >= MAX_PATCHES:
-            self.compact(table)
+            self._merge_patches(table)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table, unchanged, as one folder without patches.
@@ -150,6 +154,19 @@ class Transaction(Snapshot):
         ranges = dict.fromkeys([*table.sort_by, *table.key])
         self.replace(table, rows.repartitionByRange(*ranges) if table.sort_by else rows)
 
+    def _merge_patches(self, table: Table) -> None:
+        parts = self.parts(table)
+        if self._size(parts.patches) >= MAX_PATCH_SHARE * self._size(parts.folders):
+            self.compact(table)
+            return
+        columns = {**table.columns, **table.bookkeeping, **_PATCH_COLUMNS}
+        latest = last_per_key(self._scan(table, parts.patches, columns), table.key, [_PATCH_NO])
+        merged = self._write(table, latest.withColumn(_PATCH_NO, F.lit(0)), extra=_PATCH_COLUMNS)
+        self.tables[table.name] = Parts(parts.folders, merged)
+
+    def _size(self, folders: list[str]) -> int:
+        return sum(Location(self.spark, folder).size() for folder in folders)
+
     def _write(self, table: Table, rows: DataFrame, extra: Iterable[str] = ()) -> list[str]:
         folder = f"{self.root}/{table.area}/{table.name}/write=w{uuid4().hex}"
         bookkeeping = [name for name in table.bookkeeping if name in rows.columns]
@@ -188,9 +205,12 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish every change made in the block, or none of them if the block raises."""
+        """Publish every change made in the block, or none of them if the block raises.
+
+        Scratch tables that are written in the block end with it.
+        """
         changes = self.transaction_type(self.root, self.snapshot())
-        with default_settings(self.spark, PARQUET_SETTINGS):
+        with scratch_scope(self.spark), default_settings(self.spark, PARQUET_SETTINGS):
             yield changes
         self._publish(changes)
 

@@ -46,7 +46,10 @@ class Pace:
 
 def arrivals(spark: SparkSession, source: str, table: Table, pace: Pace) -> DataFrame:
     """The rows of a table in a plain folder, as a stream of the files that land there."""
-    return TableFolder(spark, source).stream(table, pace.files_per_batch)
+    folder = TableFolder(spark, source)
+    if not folder.has(table):
+        raise FileNotFoundError(f"{source} is no plain folder with a table {table.name}")
+    return folder.stream(table, pace.files_per_batch)
 
 
 def run_stream(

@@ -79,6 +79,7 @@ def test_a_release_date_is_kept_only_if_it_is_known_to_the_day(spark):
         return documents.release_date(documents.parse(text, documents.ALBUM))
 
     vague = [("1999", "year"), ("1999", "day"), ("1999-02-30", "day"), ("1999-02-28", None)]
+    vague += [("0000-01-01", "day"), ("", "day")]
     expected = {album("1999-02-28", "day"): date(1999, 2, 28)} | {album(*v): None for v in vague}
     assert_maps(spark, released, expected)
 

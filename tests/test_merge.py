@@ -28,6 +28,17 @@ def test_upsert_equals_sequential_upserts(spark, stored, incoming):
     assert values(merged) == [(key, *expected[key]) for key in sorted(expected)]
 
 
+def test_insert_only_columns_keep_their_first_value_even_if_null(spark):
+    stored = frame(spark, [("a", (None, "old")), ("b", (1, "old"))])
+    incoming = frame(spark, [("a", (2, None)), ("c", (3, "new"))])
+    merged = upsert(stored, incoming, ["key"], insert_only=["number"])
+    assert values(merged, "key", "number", "text") == [
+        ("a", None, None),
+        ("b", 1, "old"),
+        ("c", 3, "new"),
+    ]
+
+
 @few_examples
 @given(incoming=writes)
 def test_first_per_key_equals_sequential_inserts_that_skip_known_keys(spark, incoming):

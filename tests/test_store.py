@@ -2,19 +2,20 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.session import PARQUET_SETTINGS
+from playledger.session import PARQUET_SETTINGS, side_by_side
 from playledger.sources import store as store_module
 from playledger.sources.catalog import read_table, seeded_store
 from playledger.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
 from playledger.sources.store import REMOVED, ConcurrentWriteError, Store
-from playledger.tables import FACT_PLAY, MART, Table
+from playledger.tables import FACT_PLAY, LISTENERS, MART, Table
 from tests.support.compare import values
-from tests.support.tables import play
+from tests.support.tables import play, write_tables
 
 SCORES = Table("scores", MART, {"name": "string", "score": "int"}, key=("name",))
 OTHER = Table("other", MART, SCORES.columns, SCORES.key)
@@ -57,15 +58,19 @@ def test_a_snapshot_stays_as_it_was(store, scores):
     assert values(earlier.read(SCORES)) == [("a", 1)]
 
 
-def test_patches_supersede_remove_and_restore_rows_and_get_compacted(store, scores, monkeypatch):
+@pytest.mark.parametrize("share", [0, 1000], ids=["table rewritten", "patches merged"])
+def test_patches_supersede_remove_and_restore_rows(store, scores, monkeypatch, share):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
-    expected = {}
+    monkeypatch.setattr(store_module, "MAX_PATCH_SHARE", share)
+    expected, bases = {}, set()
     for patch in [{"a": 1, "b": 1}, {"a": 2}, {"b": -1, "c": 3}, {"b": 4}, {"a": -1}, {"d": -1}]:
         with store.transaction() as changes:
             changes.patch(SCORES, scores(**patch).withColumn(REMOVED, F.col("score") < 0))
         expected = {name: score for name, score in (expected | patch).items() if score > 0}
         assert values(store.read(SCORES)) == sorted(expected.items())
         assert len(store.snapshot().parts(SCORES).patches) < 3
+        bases.update(store.snapshot().parts(SCORES).folders)
+    assert len(bases) == (1 if share else 2)
 
 
 def test_of_two_jobs_that_change_one_table_the_slower_fails(store, scores):
@@ -94,6 +99,13 @@ def test_a_store_starts_from_given_tables_and_never_changes_them(spark, given, t
     assert {path: path.read_bytes() for path in Path(source).glob("*/*")} == files
 
 
+def test_newly_supplied_listeners_replace_those_of_the_store(spark, tmp_path, store_dir):
+    for listener_id in (1, 2):
+        source = write_tables(tmp_path / str(listener_id), listeners=[{"listener_id": listener_id}])
+        store = seeded_store(spark, source, store_dir, [LISTENERS])
+        assert values(store.read(LISTENERS), "listener_id") == [(listener_id,)]
+
+
 def test_times_are_written_with_statistics_in_a_session_that_did_not_ask(spark, sample, store_dir):
     session, (setting,) = spark.newSession(), PARQUET_SETTINGS
     session.conf.unset(setting)
@@ -115,6 +127,18 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in files)
 
 
+def test_scratch_tables_end_with_their_transaction(spark, store):
+    def write():
+        return Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    lasting = write()
+    with store.transaction():
+        passing = [write(), *side_by_side(spark, [write])]
+        assert all(path.exists() for path in passing)
+    assert lasting.exists()
+    assert not any(path.exists() for path in passing)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
