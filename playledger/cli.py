@@ -15,6 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.jobs import JOBS
+from playledger.plans.maintenance import unused_folders
 from playledger.quality.constraints import DataQualityError
 from playledger.quality.gate import enforce, validate_warehouse
 from playledger.session import build_session
@@ -23,7 +24,7 @@ from playledger.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
-COMMANDS = {**JOBS, "sql": run_sql}
+COMMANDS = {**JOBS, "sql": run_sql, "unused_folders": unused_folders}
 
 # How each argument of a job is read from the command line.
 _ARGUMENTS = {

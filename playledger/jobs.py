@@ -13,10 +13,11 @@ from playledger.plans import (
     layouts,
     load,
     maintenance,
+    preview,
     recovery,
     refresh,
 )
-from playledger.quality import constraints, feeds, gate, lateness, staging
+from playledger.quality import constraints, feeds, gate, lateness, plausibility, staging
 from playledger.reports import (
     activity,
     breakdowns,
@@ -55,6 +56,7 @@ BATCH_JOBS = (
     load.append_fact_plays,
     recovery.daily_refresh_restart,
     refresh.daily_refresh,
+    preview.preview_dimension_changes,
     backfill.backfill_catalog,
     maintenance.expire_staged_plays,
     maintenance.compact_tables,
@@ -71,6 +73,10 @@ CHECKS = (
     gate.validate_warehouse,
     lateness.late_play_arrivals,
     lateness.approx_ingest_delay,
+    plausibility.play_history_gaps,
+    plausibility.daily_volume_check,
+    plausibility.implausible_listening,
+    plausibility.duplicate_releases,
     staging.load_violations,
     staging.payload_member_profile,
     staging.reconcile_staging_with_facts,
@@ -118,6 +124,7 @@ REPORTS = (
     sessions.listening_sessions,
     sessions.track_skip_rates,
     sessions.next_track_transitions,
+    sessions.albums_played_in_order,
     sessions.track_flow_rank,
     taste.similar_artists,
     taste.approx_similar_listeners,

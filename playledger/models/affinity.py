@@ -56,7 +56,7 @@ def artist_region_affinity(spark: SparkSession, source: str) -> DataFrame:
     tastes = materialize(tastes.join(people, "listener_id"))
     favourites = tastes.where(F.col("listener_plays") >= FAN_PLAYS)
     local = reusable(_sightings(tastes))
-    seen = lookup_join(favourites, local, ["state_code", "artist_id"], "inner", ["listener_id"])
+    seen = lookup_join(favourites, local, ["state_code", "artist_id"], spread_by=["listener_id"])
     evidence = seen.join(reusable(_exposure(people)), "state_code")
 
     sightings = F.col("state_sightings") - F.col("own_sightings")

@@ -57,9 +57,10 @@ def hype_score(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.max("total_plays").alias("most_plays"))
         .join(residents(listeners), "listener_id", "left")
     )
-    located = lookup_join(pairs, reusable(profiles), ["listener_id"], "inner", ["track_id"])
+    located = lookup_join(pairs, reusable(profiles), "listener_id", spread_by=["track_id"])
     trends = reusable(_regional_scores(located))
-    joined = lookup_join(located, trends, ["state_code", "track_id"], "left", ["listener_id"])
+    regional = ["state_code", "track_id"]
+    joined = lookup_join(located, trends, regional, "left", spread_by=["listener_id"])
 
     idle_days = F.datediff(F.lit(today), utc_date("last_played_at"))
     parts = joined.withColumns(

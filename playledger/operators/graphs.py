@@ -46,7 +46,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     components = labels.groupBy("into").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup_join(labels, components, ["into"], "inner", spread_by=["node"]).drop("into")
+    return lookup_join(labels, components, "into", spread_by=["node"]).drop("into")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -63,7 +63,9 @@ def _renamed(rows: DataFrame, columns: list[str], merges: DataFrame) -> DataFram
     renamed = rows
     for column in columns:
         names = merges.select(F.col("node").alias(column), F.col("into").alias("_name"))
-        joined = lookup_join(renamed, names, [column], "left", rows.columns, skewed_like=rows)
+        joined = lookup_join(
+            renamed, names, column, "left", spread_by=rows.columns, skewed_like=rows
+        )
         renamed = joined.withColumn(column, F.coalesce("_name", column)).drop("_name")
     return renamed
 

@@ -82,8 +82,8 @@ def _flows(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     step needs no second join to the nodes.
     """
     targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("into"))
-    leaving = lookup_join(edges, nodes, ["node"], "inner", spread_by=["target"])
-    carrying = lookup_join(leaving, targets, ["target"], "inner", ["id"], skewed_like=edges).select(
+    leaving = lookup_join(edges, nodes, "node", spread_by=["target"])
+    carrying = lookup_join(leaving, targets, "target", spread_by=["id"], skewed_like=edges).select(
         "id",
         F.pmod(F.xxhash64("into"), "shards").alias("shard"),
         "into",

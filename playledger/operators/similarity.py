@@ -176,8 +176,8 @@ def _with_counts(members: DataFrame, min_size: int) -> DataFrame:
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
     spread = members.groupBy("member").agg(F.count("*").alias("sets"))
     large = sizes.where(F.col("size") >= min_size)
-    sized = lookup_join(members, large, ["owner"], "inner", ["member"])
-    return lookup_join(sized, spread, ["member"], "inner", ["owner"], skewed_like=members)
+    sized = lookup_join(members, large, "owner", spread_by=["member"])
+    return lookup_join(sized, spread, "member", spread_by=["owner"], skewed_like=members)
 
 
 def _count_shared(

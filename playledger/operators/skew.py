@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.sources.files import reads_at_most
 from playledger.sources.scratch import materialize, materialize_measured
+from playledger.sources.sizes import is_broadcastable, reads_at_most
 
 ROWS_PER_TASK_SETTING = "spark.playledger.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
@@ -71,8 +71,9 @@ def _every_salt(salts: Column) -> Column:
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: Sequence[str],
-    how: str,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
     spread_by: Sequence[str],
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
@@ -82,9 +83,9 @@ def lookup_join(
     among the rows of one key. A sample only decides which keys are salted; every row is joined.
     If ``rows`` are costly to compute, the sample can be taken from ``skewed_like`` instead.
     """
-    key = list(key)
+    key = [on] if isinstance(on, str) else list(on)
     sampled = rows if skewed_like is None else skewed_like
-    hot = None if is_small(lookup) or is_small(rows) else _hot_keys(sampled, key)
+    hot = None if is_small(rows) or is_broadcastable(lookup) else _hot_keys(sampled, key)
     if hot is None:
         return rows.join(lookup, key, how)
     salts = F.coalesce(_SALTS, F.lit(1))
@@ -114,8 +115,10 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> D
     """
     tiles = left.groupBy(key).agg(F.ceil(F.count("*") / _TILE_ROWS).alias(_SALTS))
     tiled = left.join(tiles, key).withColumn(_SALT, _salt([spread_by], F.col(_SALTS)))
-    copied = right.join(tiles, key).withColumn(_SALT, _every_salt(F.col(_SALTS)))
     partitions = shuffle_partitions(left.sparkSession)
+    # Making the copies is work too, so a key's right rows are scattered first.
+    scattered = right.join(tiles, key).repartition(partitions, *right.columns)
+    copied = scattered.withColumn(_SALT, _every_salt(F.col(_SALTS)))
     tiled = tiled.drop(_SALTS).repartition(partitions, key, _SALT)
     copied = copied.drop(_SALTS).repartition(partitions, key, _SALT)
     return tiled.join(copied, [key, _SALT]).drop(_SALT)

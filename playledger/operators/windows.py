@@ -88,12 +88,12 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.sliced.drop(_SLICE)
 
-    def look_back(self, **columns: Callable[[WindowSpec], Column]) -> OrderedGroups:
-        """Add window expressions that reach back no further than the previous sort key."""
-        values = {name: build(self._window) for name, build in columns.items()}
+    def lag(self, **columns: str) -> OrderedGroups:
+        """Add, under each keyword, the value that a column has in the group's previous row."""
+        values = {name: F.lag(column).over(self._window) for name, column in columns.items()}
         if self.cuts is None:
             return replace(self, sliced=self.sliced.withColumns(values))
-        # The rows at a cut are lent to the next slice, where they are only looked at.
+        # The row at a cut is lent to the next slice, where it is only looked at.
         at_cut = self._sort_key == F.get(self.cuts, F.col(_SLICE))
         copies = F.when(at_cut, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
         lent = self.sliced.withColumn(_BORROWED, F.explode(copies)).withColumn(
@@ -103,11 +103,12 @@ class OrderedGroups:
         return replace(self, sliced=own)
 
     def running(
-        self, sums: Mapping[str, Column], maxima: Mapping[str, Column] | None = None
+        self, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
     ) -> OrderedGroups:
         """Add running sums of non-null numbers, and running maxima, up to the current row."""
+        sums, maxima = sums or {}, maxima or {}
         totals = {name: (F.sum, value) for name, value in sums.items()}
-        totals |= {name: (F.max, value) for name, value in (maxima or {}).items()}
+        totals |= {name: (F.max, value) for name, value in maxima.items()}
         so_far = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = self.sliced.withColumns(
             {name: total(value).over(so_far) for name, (total, value) in totals.items()}
@@ -117,7 +118,7 @@ class OrderedGroups:
 
         carry = F.col("_carry")
         continued = {name: F.col(name) + F.coalesce(carry[name], F.lit(0)) for name in sums}
-        continued |= {name: F.greatest(F.col(name), carry[name]) for name in maxima or {}}
+        continued |= {name: F.greatest(F.col(name), carry[name]) for name in maxima}
         joined = local.withColumn("_group", self._group).join(
             F.broadcast(self._carries(totals)), ["_group", _SLICE], "left"
         )

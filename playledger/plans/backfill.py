@@ -45,7 +45,8 @@ def _unknown_listed_tracks(tables: Snapshot) -> DataFrame:
     entries = tables.read(STG_TOP_TRACKS)
     listed_ids = entries.select("track_id").distinct()
     unknown = reusable(listed_ids.join(tables.read(DIM_TRACK), "track_id", "left_anti"))
-    decoded = lookup_join(entries, unknown, ["track_id"], "left_semi", STG_TOP_TRACKS.key).select(
+    wanted = lookup_join(entries, unknown, "track_id", "left_semi", spread_by=STG_TOP_TRACKS.key)
+    decoded = wanted.select(
         F.struct("ingested_at", *STG_TOP_TRACKS.key).alias("sighting"),
         once(parse("payload_json", TRACK)).alias("track"),
     )

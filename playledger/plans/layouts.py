@@ -138,7 +138,8 @@ def dashboard_extract(spark: SparkSession, source: str, store_dir: str | None =
     shown = described.select(
         "track_id", "track_name", "duration_ms", "album_name", "release_date", "artist_names"
     )
-    extract = lookup_join(plays, reusable(shown), ["track_id"], "left", PLAY_KEY).withColumns(
+    wide = lookup_join(plays, reusable(shown), "track_id", "left", spread_by=PLAY_KEY)
+    extract = wide.withColumns(
         {
             "play_date": utc_date("played_at"),
             "play_month": utc_month("played_at"),

@@ -159,7 +159,7 @@ def rebuild_warehouse(
         )
     )
     plays = built.read(FACT_PLAY).select(*PLAY_KEY)
-    described = lookup_join(plays, reusable(tracks), ["track_id"], "inner", spread_by=PLAY_KEY)
+    described = lookup_join(plays, reusable(tracks), "track_id", spread_by=PLAY_KEY)
     return described.select(*PLAY_KEY, "track_name", "album_id", "album_name", "artist_count")
 
 

@@ -1,6 +1,6 @@
 """Housekeeping that keeps the daily run from getting slower as the history grows.
 
-Neither job deletes a file. Both publish a new version and leave the old folders to their readers.
+Nothing here deletes a file. A new version is published, and the old folders stay for their readers.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from playledger.operators.pruning import possible_matches
 from playledger.quality.volumes import row_counts
 from playledger.session import side_by_side
 from playledger.sources.catalog import seeded_store
-from playledger.sources.store import Parts
+from playledger.sources.store import Parts, Store
 from playledger.tables import DECLARED_TABLES, FACT_PLAY, LISTENERS, PLAY_KEY, STG_RECENTLY_PLAYED
 
 
@@ -56,6 +56,16 @@ def compact_tables(spark: SparkSession, source: str, store_dir: str | None = Non
     return row_counts(spark, DECLARED_TABLES, rows_before=before, rows_after=store.snapshot())
 
 
+def unused_folders(spark: SparkSession, source: str) -> DataFrame:
+    """List the folders of a store that its newest version does not use.
+
+    They hold replaced tables and the writes of failed runs. Remove them with your file system's
+    tools while no job is running, since a job may be reading an older version or writing the next.
+    """
+    folders = Store(spark, source).unused_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def _is_scattered(parts: Parts, root: str) -> bool:
-    folders = parts.folders + parts.patches
+    folders = parts.all_folders
     return len(folders) > 1 or any(not folder.startswith(f"{root}/") for folder in folders)

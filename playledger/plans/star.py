@@ -22,10 +22,15 @@ from playledger.tables import (
 
 def catalog_rows(table: Table, usable: DataFrame, run_time: datetime) -> DataFrame:
     """Rows for a dimension or the bridge, each with the ``sighting`` that it was taken from."""
-    latest = _LATEST[table](usable).withColumn("last_seen_at", F.lit(run_time))
+    latest = latest_mentions(table, usable).withColumn("last_seen_at", F.lit(run_time))
     return latest.select(*table.columns, "sighting")
 
 
+def latest_mentions(table: Table, usable: DataFrame) -> DataFrame:
+    """What the most recently played payload says about each key of a dimension or the bridge."""
+    return _LATEST[table](usable)
+
+
 def fact_rows(usable: DataFrame, run_time: datetime) -> DataFrame:
     """One fact per play. Facts never change, so of several payloads the earliest counts."""
     earliest = first_per_key(play_mentions(usable), FACT_PLAY.key, ["sighting"])

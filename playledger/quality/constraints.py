@@ -86,17 +86,17 @@ def foreign_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = dict(zip(STAR_TABLES, read_tables(spark, source, *STAR_TABLES)))
     return union_all(
-        tables[reference.child]
-        .where(F.col(reference.column).isNotNull())
-        .groupBy(reference.column)
+        tables[relation.child]
+        .where(F.col(relation.column).isNotNull())
+        .groupBy(relation.column)
         .count()
-        .join(tables[reference.parent], reference.column, "left_anti")
+        .join(tables[relation.parent], relation.column, "left_anti")
         .select(
-            F.lit(reference.name).alias("relation"),
-            F.col(reference.column).alias("missing_id"),
+            F.lit(relation.name).alias("relation"),
+            F.col(relation.column).alias("missing_id"),
             F.col("count").alias("child_rows"),
         )
-        for reference in FOREIGN_KEYS
+        for relation in FOREIGN_KEYS
     )
 
 
@@ -114,7 +114,7 @@ def constraint_breaches(written: Mapping[Table, DataFrame], tables: Snapshot) ->
     or that it is stored. All claims about one key then meet in a single aggregation.
     """
     claims = [rows.select(F.inline(_claims_of_written(table))) for table, rows in written.items()]
-    parents = dict.fromkeys(key.parent for key in FOREIGN_KEYS if key.child in written)
+    parents = dict.fromkeys(fk.parent for fk in FOREIGN_KEYS if fk.child in written)
     claims += [tables.read(parent).select(_claim(parent, F.lit("stored"))) for parent in parents]
 
     def times(*kinds: str) -> Column:
@@ -145,9 +145,9 @@ def _claims_of_written(table: Table) -> Column:
     lacks_values = reduce(or_, [F.col(name).isNull() for name in table.required])
     own = _claim(table, F.when(lacks_values, "incomplete").otherwise("written"))
     needs = [
-        _claim(reference.parent, F.when(F.col(reference.column).isNotNull(), "needed"))
-        for reference in FOREIGN_KEYS
-        if reference.child is table
+        _claim(relation.parent, F.when(F.col(relation.column).isNotNull(), "needed"))
+        for relation in FOREIGN_KEYS
+        if relation.child is table
     ]
     return F.array([F.struct(claim) for claim in (own, *needs)])
 

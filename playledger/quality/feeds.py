@@ -120,7 +120,7 @@ def follow_page_chains(spark: SparkSession, source: str) -> DataFrame:
     last_read = F.when(reads_last_page, F.col("stop_page")).otherwise(F.col("stop_page") - 1)
     items_read = F.when(F.col("page_no").between(0, last_read), F.col("items")).otherwise(0)
     return (
-        lookup_join(pages, stops, ["batch_id"], "inner", spread_by=["page_no"])
+        lookup_join(pages, stops, "batch_id", spread_by=["page_no"])
         .groupBy("batch_id", "stop_page", "stop_reason")
         .agg(F.count("*").alias("pages_landed"), F.sum(items_read).alias("items_read"))
         .select("batch_id", "pages_landed", "stop_page", "stop_reason", "items_read")

@@ -209,7 +209,7 @@ def repeated_top_snapshots(spark: SparkSession, source: str) -> DataFrame:
     taken = F.struct("ingested_at", "batch_id")
     originals = snapshots.groupBy(alike).agg(F.min(taken).alias("original"))
     return (
-        lookup_join(snapshots, originals, alike, "inner", spread_by=["batch_id"])
+        lookup_join(snapshots, originals, alike, spread_by=["batch_id"])
         .where(taken != F.col("original"))
         .select(
             "listener_id",

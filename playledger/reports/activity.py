@@ -18,6 +18,7 @@ from playledger.functions.calendar import (
 )
 from playledger.functions.zones import is_iana_zone, wall_clock
 from playledger.operators.skew import lookup_join
+from playledger.reports.counts import plays_to_join
 from playledger.sources.catalog import read_table, read_tables
 from playledger.tables import BRIDGE_TRACK_ARTIST, FACT_PLAY, LISTENERS
 
@@ -37,10 +38,24 @@ def listener_days(plays: DataFrame, clock: str = "played_at") -> DataFrame:
     return days.agg(F.count("*").alias("total_plays"))
 
 
+def with_idle_days(days: DataFrame, *by: str) -> DataFrame:
+    """Daily ``total_plays`` with a 0 for each day that is missing inside a series."""
+    next_day = F.lead("play_date").over(Window.partitionBy(*by).orderBy("play_date"))
+    return (
+        days.withColumn("pause", F.coalesce(F.datediff(next_day, "play_date") - 1, F.lit(0)))
+        .withColumn("idle", F.explode(F.sequence(F.lit(0), "pause")))
+        .select(
+            *by,
+            F.date_add("play_date", "idle").alias("play_date"),
+            F.when(F.col("idle") == 0, F.col("total_plays")).otherwise(0).alias("total_plays"),
+        )
+    )
+
+
 def with_local_time(plays: DataFrame, listeners: DataFrame) -> DataFrame:
     """Add ``local_time``, the listener's wall clock; without a valid time zone it is UTC."""
     zones = listeners.where(is_iana_zone("time_zone")).select("listener_id", "time_zone")
-    zoned = lookup_join(plays, zones, ["listener_id"], "left", spread_by=["played_at"])
+    zoned = lookup_join(plays, zones, "listener_id", "left", spread_by=["played_at"])
     return zoned.withColumn("local_time", wall_clock("played_at", "time_zone"))
 
 
@@ -81,17 +96,7 @@ def daily_plays_trend(spark: SparkSession, source: str) -> DataFrame:
     days the average is over the days so far.
     """
     in_time = Window.partitionBy("listener_id").orderBy("play_date")
-    until_next = F.coalesce(F.date_sub(F.lead("play_date").over(in_time), 1), "play_date")
-    series = (
-        listener_days(read_table(spark, source, FACT_PLAY))
-        .withColumn("until", until_next)
-        .withColumn("idle", F.explode(F.sequence(F.lit(0), F.datediff("until", "play_date"))))
-        .select(
-            "listener_id",
-            F.date_add("play_date", "idle").alias("play_date"),
-            F.when(F.col("idle") == 0, F.col("total_plays")).otherwise(0).alias("total_plays"),
-        )
-    )
+    series = with_idle_days(listener_days(read_table(spark, source, FACT_PLAY)), "listener_id")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return series.withColumns(
         {
@@ -139,8 +144,7 @@ def artist_discovery(spark: SparkSession, source: str) -> DataFrame:
     """
     plays, links = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST)
     heard = (
-        plays.select("listener_id", "track_id", utc_month("played_at").alias("month_start"))
-        .distinct()
+        plays_to_join(plays, links, "listener_id", utc_month("played_at").alias("month_start"))
         .join(links, "track_id")
         .groupBy("listener_id", "artist_id")
         .agg(F.sort_array(F.collect_set("month_start")).alias("months"))

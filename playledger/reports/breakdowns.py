@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from playledger.functions.calendar import utc_month
 from playledger.operators.skew import reusable
 from playledger.operators.windows import numbered
-from playledger.reports.counts import track_plays
+from playledger.reports.counts import plays_to_join
 from playledger.sources.catalog import read_table, read_tables
+from playledger.sources.scratch import materialize
 from playledger.tables import CONTEXT, DIM_ALBUM, DIM_TRACK, FACT_PLAY
 
 
@@ -41,15 +42,12 @@ def listening_rollup(spark: SparkSession, source: str) -> DataFrame:
     'unknown', so every play counts. Listeners are distinct at each level and do not add up.
     """
     plays, tracks, albums = read_tables(spark, source, FACT_PLAY, DIM_TRACK, DIM_ALBUM)
-    traits = tracks.join(albums, "album_id", "left").select(
-        "track_id",
-        "duration_ms",
-        "explicit",
-        (F.floor(F.year("release_date") / 10) * 10).alias("decade"),
-    )
+    decade = (F.floor(F.year("release_date") / 10) * 10).alias("decade")
+    dated = tracks.join(albums, "album_id", "left")
+    traits = materialize(dated.select("track_id", "duration_ms", "explicit", decade))
     # The cube multiplies its input by eight, so it gets one row per listener and combination.
     per_listener = (
-        track_plays(plays, "listener_id", utc_month("played_at").alias("month"))
+        plays_to_join(plays, traits, "listener_id", utc_month("played_at").alias("month"))
         .join(traits, "track_id", "left")
         .groupBy("listener_id", "month", "decade", "explicit")
         .agg(

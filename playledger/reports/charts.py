@@ -19,6 +19,7 @@ from playledger.reports.counts import (
     artist_plays,
     last_days,
     last_play_day,
+    named_credits,
     track_name_plays,
     track_plays,
 )
@@ -71,7 +72,7 @@ def top_artists(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
     must.
     """
     plays, links, artists = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, DIM_ARTIST)
-    names = artist_name_plays(plays, links, artists)
+    names = artist_name_plays(plays, named_credits(links, artists))
     return names.orderBy(F.desc("total_plays"), "artist_name").limit(limit)
 
 
@@ -93,7 +94,7 @@ def top_albums(spark: SparkSession, source: str, limit: int = 20) -> DataFrame:
     chart = reusable(top_overall(totals, "album_rank", [F.desc("total_plays"), "album_id"], limit))
     charted_tracks = reusable(tracks.join(chart, "album_id", "left_semi"))
     reach = (
-        lookup_join(plays, charted_tracks, ["track_id"], "inner", spread_by=PLAY_KEY)
+        lookup_join(plays, charted_tracks, "track_id", spread_by=PLAY_KEY)
         .groupBy("album_id")
         .agg(F.count_distinct("listener_id").alias("listeners"))
     )
@@ -109,11 +110,8 @@ def weekly_artist_chart(spark: SparkSession, source: str, limit: int = 10) -> Da
     null if the artist had no play then. Weeks on the chart need not be consecutive.
     """
     plays, links, artists = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, DIM_ARTIST)
-    weekly = artist_plays(
-        plays.withColumn("week_start", utc_week("played_at")),
-        links.join(artists, "artist_id", "left_semi"),
-        "week_start",
-    )
+    dated = plays.withColumn("week_start", utc_week("played_at"))
+    weekly = artist_plays(dated, links, "week_start").join(artists, "artist_id", "left_semi")
     ranked = numbered(weekly, "position", [-F.col("total_plays"), "artist_id"], ["week_start"])
 
     # An artist has one row per week, so this window is bounded by the calendar.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import EPOCH, Period, utc_date
+from playledger.sources.sizes import is_broadcastable
 
 FOUR_WEEKS = 28
 
@@ -46,17 +47,37 @@ def track_plays(plays: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
+def plays_to_join(plays: DataFrame, dimension: DataFrame, *by: Column | str) -> DataFrame:
+    """Rows of ``by``, ``track_id`` and ``total_plays``, to be joined to a dimension and summed.
+
+    Within fine groups, counting first removes few rows. So it is left out where the dimension will
+    be broadcast, which neither shuffles the plays nor minds a hot track.
+    """
+    if by and is_broadcastable(dimension):
+        return plays.select(*by, "track_id", F.lit(1).cast("bigint").alias("total_plays"))
+    return track_plays(plays, *by).drop("last_played_at")
+
+
 def artist_plays(plays: DataFrame, links: DataFrame, *by: str) -> DataFrame:
     """``total_plays`` of each artist id; a play counts for every artist on its track."""
-    credited = track_plays(plays, *by).join(links, "track_id")
+    credited = plays_to_join(plays, links, *by).join(links, "track_id")
     return credited.groupBy(*by, "artist_id").agg(F.sum("total_plays").alias("total_plays"))
 
 
-def artist_name_plays(
-    plays: DataFrame, links: DataFrame, artists: DataFrame, *by: str
-) -> DataFrame:
-    """``total_plays`` of each artist name; namesakes merge and unknown artists do not count."""
-    credited = track_plays(plays, *by).join(links.join(artists, "artist_id"), "track_id")
+def named_credits(links: DataFrame, artists: DataFrame) -> DataFrame:
+    """The ``artist_name`` of each link to a known artist; two namesakes make two rows."""
+    return links.join(artists, "artist_id").select("track_id", "artist_name")
+
+
+def lead_artists(links: DataFrame) -> DataFrame:
+    """The ``lead_artist_id`` of each track: whoever comes first in its credits."""
+    billing = F.struct(F.col("artist_order").isNull(), "artist_order", "artist_id")
+    return links.groupBy("track_id").agg(F.min_by("artist_id", billing).alias("lead_artist_id"))
+
+
+def artist_name_plays(plays: DataFrame, credits: DataFrame, *by: str) -> DataFrame:
+    """``total_plays`` of each name in :func:`named_credits`."""
+    credited = plays_to_join(plays, credits, *by).join(credits, "track_id")
     return credited.groupBy(*by, "artist_name").agg(F.sum("total_plays").alias("total_plays"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators.graphs import connected_components, hops_through_groups
-from playledger.operators.skew import reusable, tiled_join
+from playledger.operators.skew import lookup_join, reusable, tiled_join
 from playledger.reports.counts import artist_plays, track_plays
 from playledger.sources.catalog import read_table, read_tables
 from playledger.tables import BRIDGE_TRACK_ARTIST, DIM_ARTIST, FACT_PLAY
@@ -23,7 +23,7 @@ def artist_role_plays(spark: SparkSession, source: str) -> DataFrame:
     per_track = track_plays(plays).join(known.groupBy("track_id").count(), "track_id")
     leads, total = F.col("artist_order").eqNullSafe(0), F.col("total_plays")
     roles = (
-        known.join(per_track, "track_id")
+        lookup_join(known, per_track, "track_id", spread_by=["artist_id"], skewed_like=links)
         .groupBy("artist_id")
         .agg(
             F.sum(F.when(leads, total).otherwise(0)).alias("lead_plays"),
@@ -41,7 +41,8 @@ def joint_credits(links: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("artists"), F.min("artist_id").alias("first_artist"))
         .where(F.col("artists") > 1)
     )
-    return links.join(joint, "track_id").select("track_id", "artist_id", "first_artist")
+    shared = lookup_join(links, joint, "track_id", spread_by=["artist_id"])
+    return shared.select("track_id", "artist_id", "first_artist")
 
 
 def artist_collaborations(spark: SparkSession, source: str) -> DataFrame:

@@ -71,7 +71,7 @@ def monthly_genre_plays(spark: SparkSession, source: str) -> DataFrame:
     """
     plays, links = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST)
     styles = artist_profiles(spark, source).select("artist_id", F.explode("genres").alias("genre"))
-    credited = lookup_join(links, reusable(styles), ["artist_id"], "inner", spread_by=["track_id"])
+    credited = lookup_join(links, reusable(styles), "artist_id", spread_by=["track_id"])
     month = utc_month("played_at").alias("month_start")
     return (
         track_plays(plays, month)

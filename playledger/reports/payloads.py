@@ -58,7 +58,7 @@ def track_change_history(spark: SparkSession, source: str) -> DataFrame:
     changed = ~F.col("values").eqNullSafe(F.col("previous"))
     versioned = (
         OrderedGroups.of(seen, ["track_id"], ["played_at", "listener_id"])
-        .look_back(previous=F.lag("values").over)
+        .lag(previous="values")
         .running(sums={"version": changed.cast("int")})
         .rows
     )

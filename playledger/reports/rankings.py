@@ -14,6 +14,7 @@ from playledger.reports.counts import (
     FOUR_WEEKS,
     artist_name_plays,
     last_play_day,
+    named_credits,
     track_name_plays,
     track_plays,
 )
@@ -75,7 +76,7 @@ def artist_rank(spark: SparkSession, source: str) -> DataFrame:
     smaller name, so ranks run from 1 without gaps or repeats.
     """
     plays, links, artists = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, DIM_ARTIST)
-    names = artist_name_plays(plays, links, artists)
+    names = artist_name_plays(plays, named_credits(links, artists))
     return numbered(names, "artist_rank", [-F.col("total_plays"), "artist_name"])
 
 
@@ -96,7 +97,7 @@ def listener_top_artists(spark: SparkSession, source: str, limit: int = 10) -> D
     known artist still count in the whole.
     """
     plays, links, artists = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, DIM_ARTIST)
-    names = artist_name_plays(plays, links, artists, "listener_id")
+    names = artist_name_plays(plays, named_credits(links, artists), "listener_id")
     order = [F.desc("total_plays"), "artist_name"]
     return (
         top_per_group(names, "artist_rank", order, ["listener_id"], limit)

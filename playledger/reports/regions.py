@@ -53,7 +53,10 @@ def regional_trend_comparison(spark: SparkSession, source: str, limit: int = 10)
     leading = top_per_group(personal, "personal_rank", preference_order(), ["listener_id"], limit)
     regional = ["state_code", "track_id"]
     standings = _state_standings(personal)
-    return lookup_join(leading, standings, regional, "inner", ["listener_id"], personal).select(
+    compared = lookup_join(
+        leading, standings, regional, spread_by=["listener_id"], skewed_like=personal
+    )
+    return compared.select(
         "listener_id",
         "track_id",
         "state_code",
@@ -77,4 +80,4 @@ def _state_standings(personal: DataFrame) -> DataFrame:
     downwards = Window.partitionBy("state_code").orderBy(F.desc("state_plays"))
     rank = (F.sum("count").over(downwards) - F.col("count") + 1).cast("int")
     ranks = tracks.groupBy(level).count().select(*level, rank.alias("state_rank"))
-    return lookup_join(tracks, reusable(ranks), level, "inner", spread_by=["track_id"])
+    return lookup_join(tracks, reusable(ranks), level, spread_by=["track_id"])

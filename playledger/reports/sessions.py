@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import micros
@@ -29,9 +29,7 @@ def _histories(plays: DataFrame) -> OrderedGroups:
     ordered = OrderedGroups.of(
         plays.select(*PLAY_KEY), ["listener_id"], ["played_at", "track_id"], stored=True
     )
-    return ordered.look_back(
-        previous_at=F.lag("played_at").over, previous_track=F.lag("track_id").over
-    )
+    return ordered.lag(previous_at="played_at", previous_track="track_id")
 
 
 def listening_sessions(spark: SparkSession, source: str) -> DataFrame:
@@ -41,22 +39,23 @@ def listening_sessions(spark: SparkSession, source: str) -> DataFrame:
     starts of two plays, and a session may be of any length and pass midnight.
     """
     opens = ~follows_closely("previous_at", "played_at")
-    plays = _histories(read_table(spark, source, FACT_PLAY))
-    in_sessions = plays.running(sums={"session_no": opens.cast("int")}).rows
-    heard = in_sessions.groupBy("listener_id", "session_no", "track_id").agg(
-        F.min("played_at").alias("started_at"),
-        F.max("played_at").alias("ended_at"),
-        F.count("*").alias("total_plays"),
-        F.bool_or(opens).alias("opened"),
+    opener = F.when(opens, F.struct("played_at", "track_id"))
+    in_sessions = _histories(read_table(spark, source, FACT_PLAY)).running(
+        sums={"session_no": opens.cast("int")}, maxima={"opener": opener}
     )
-    sessions = heard.groupBy("listener_id", "session_no").agg(
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("total_plays").alias("total_plays"),
-        F.count("*").alias("tracks"),
-        F.max(F.when(F.col("opened"), F.col("track_id"))).alias("first_track_id"),
+    # As a grouping key the first track leaves only numbers to aggregate, which needs no sort.
+    first_track = F.col("opener.track_id").alias("first_track_id")
+    figures = {
+        "started_at": F.min("played_at"),
+        "ended_at": F.max("played_at"),
+        "total_plays": F.count("*"),
+        "tracks": F.count_distinct("track_id"),
+    }
+    return (
+        in_sessions.rows.groupBy("listener_id", "session_no", first_track)
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .select("listener_id", F.col("session_no").cast("int"), *figures, "first_track_id")
     )
-    return sessions.withColumn("session_no", F.col("session_no").cast("int"))
 
 
 def track_skip_rates(spark: SparkSession, source: str) -> DataFrame:
@@ -67,17 +66,9 @@ def track_skip_rates(spark: SparkSession, source: str) -> DataFrame:
     known.
     """
     plays, tracks = read_tables(spark, source, FACT_PLAY, DIM_TRACK)
-    backwards = OrderedGroups.of(
-        plays.select(*PLAY_KEY), ["listener_id"], [newest_first("played_at")], stored=True
-    )
-    followed = backwards.look_back(
-        next_at=lambda later: F.min("played_at").over(
-            later.rangeBetween(Window.unboundedPreceding, -1)
-        )
-    ).rows.where(follows_closely("played_at", "next_at"))
-
+    followed = _with_next_start(plays).where(follows_closely("played_at", "next_at"))
     lengths = tracks.where(F.col("duration_ms") > 0).select("track_id", "duration_ms")
-    judged = lookup_join(followed, lengths, ["track_id"], "inner", PLAY_KEY, skewed_like=plays)
+    judged = lookup_join(followed, lengths, "track_id", spread_by=PLAY_KEY, skewed_like=plays)
     heard_micros = F.unix_micros("next_at") - F.unix_micros("played_at")
     skipped = heard_micros * 2 < F.col("duration_ms").cast("bigint") * 1000
     return (
@@ -87,6 +78,21 @@ def track_skip_rates(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _with_next_start(plays: DataFrame) -> DataFrame:
+    """Add ``next_at``, the listener's next later instant; plays at one instant all get the same.
+
+    Going back in time, that is the last instant which has been left behind.
+    """
+    order = [newest_first("played_at"), "track_id"]
+    left_behind = F.when(F.col("later") > F.col("played_at"), newest_first("later"))
+    return (
+        OrderedGroups.of(plays.select(*PLAY_KEY), ["listener_id"], order, stored=True)
+        .lag(later="played_at")
+        .running(maxima={"left_behind": left_behind})
+        .rows.withColumn("next_at", F.timestamp_micros(-F.col("left_behind")))
+    )
+
+
 def _arrivals(plays: DataFrame) -> DataFrame:
     """How often listeners came to ``next_track_id`` from ``track_id`` within a session.
 
@@ -118,6 +124,40 @@ def next_track_transitions(spark: SparkSession, source: str, limit: int = 5) ->
     )
 
 
+def albums_played_in_order(spark: SparkSession, source: str) -> DataFrame:
+    """Which albums are heard as albums: how often one of their tracks is followed by the next.
+
+    ``moves`` counts the times that a listener went on from one of the album's tracks to another
+    track within a session. A move is in order if it leads to the next number on the disc or to the
+    start of the next disc. A track without a disc number is on the first.
+    """
+    plays, tracks = read_tables(spark, source, FACT_PLAY, DIM_TRACK)
+    disc = F.coalesce("disc_number", F.lit(1)).cast("bigint").alias("disc")
+    place = F.struct("album_id", disc, F.col("track_number").cast("bigint").alias("number"))
+    places = tracks.where(F.col("album_id").isNotNull()).select("track_id", place)
+    origins, targets = places.toDF("track_id", "origin"), places.toDF("next_track_id", "target")
+
+    pairs = reusable(_arrivals(plays))
+    leaving = lookup_join(pairs, origins, "track_id", spread_by=["next_track_id"])
+    moves = lookup_join(
+        leaving, targets, "next_track_id", "left", spread_by=["track_id"], skewed_like=pairs
+    )
+    origin, target = F.col("origin"), F.col("target")
+    within = origin["album_id"] == target["album_id"]
+    next_number = (target["disc"] == origin["disc"]) & (target["number"] == origin["number"] + 1)
+    next_disc = (target["disc"] == origin["disc"] + 1) & (target["number"] == 1)
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("transitions")).otherwise(0))
+
+    albums = moves.groupBy("origin.album_id").agg(
+        F.sum("transitions").alias("moves"),
+        total(within).alias("moves_within"),
+        total(within & (next_number | next_disc)).alias("moves_in_order"),
+    )
+    return albums.withColumn("in_order_share", F.col("moves_in_order") / F.col("moves"))
+
+
 def track_flow_rank(spark: SparkSession, source: str) -> DataFrame:
     """Score each played track by its PageRank in the graph of track-to-track transitions.
 

@@ -134,9 +134,10 @@ def top_tracks_versus_plays(spark: SparkSession, source: str) -> DataFrame:
     pair = ["listener_id", "track_id"]
     listed = reusable(entries.select(pair).distinct())
     likely = possible_matches(plays, listed)
-    heard = lookup_join(likely, listed, pair, "left_semi", ["played_at"], skewed_like=plays).select(
-        *pair, "played_at", F.unix_micros("played_at").alias("at")
+    of_listed = lookup_join(
+        likely, listed, pair, "left_semi", spread_by=["played_at"], skewed_like=plays
     )
+    heard = of_listed.select(*pair, "played_at", F.unix_micros("played_at").alias("at"))
 
     def mark(days_before: int, sign: int) -> Column:
         at = F.unix_micros("ingested_at") - micros(timedelta(days=days_before))
@@ -148,7 +149,7 @@ def top_tracks_versus_plays(spark: SparkSession, source: str) -> DataFrame:
     # A mark sorts before a play at the same instant, so it counts strictly earlier plays.
     is_play = F.col("played_at").isNotNull()
     events = marks.unionByName(heard, allowMissingColumns=True)
-    timeline = OrderedGroups.of(events, pair, ["at", is_play]).running(
+    timeline = OrderedGroups.of(events, pair, ["at", is_play, "batch_id", "rank"]).running(
         sums={"plays_so_far": is_play.cast("int")}, maxima={"last_play": F.col("played_at")}
     )
     return (

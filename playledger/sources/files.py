@@ -1,6 +1,6 @@
 """Small metadata operations on any file system that Spark can reach.
 
-PySpark has no file API of its own, so this module alone talks to Hadoop's through the JVM.
+PySpark has no file API of its own, so this module talks to Hadoop's through the JVM.
 It can remove only the folders that it has just made.
 """
 
@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -40,9 +39,9 @@ class Location:
         """The bytes of this file, or of all files below this folder."""
         return self._files.getContentSummary(self._hadoop_path).getLength()
 
-    def names(self, pattern: str) -> list[str]:
-        """The names in this folder that match a glob pattern, ascending."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+    def paths(self, pattern: str) -> list[str]:
+        """The qualified paths below this folder that match a glob pattern, ascending."""
+        return [status.getPath().toString() for status in self._matches(pattern)]
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
@@ -89,14 +88,3 @@ class Location:
 
     def _matches(self, pattern: str):
         return self._files.globStatus((self / pattern)._hadoop_path) or ()
-
-
-def reads_at_most(rows: DataFrame, budget: int) -> bool:
-    """Whether ``rows`` come from files that are known to take at most ``budget`` bytes."""
-    # The JVM's list is walked only as far as needed; PySpark would copy a million names first.
-    uris = rows._jdf.inputFiles()
-    for uri in uris:
-        budget -= Location(rows.sparkSession, unquote(uri)).size()
-        if budget < 0:
-            return False
-    return len(uris) > 0

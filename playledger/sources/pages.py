@@ -72,8 +72,9 @@ def pages_of_sound_batches(
 ) -> DataFrame:
     """One copy of each page whose batch has no failed page and no row in ``done``."""
     failed = pages.where(is_failed()).select("batch_id")
-    skipped = failed if done is None else failed.union(done.select("batch_id"))
-    others = lookup_join(pages, reusable(skipped.distinct()), ["batch_id"], "left_anti", table.key)
+    unwanted = failed if done is None else failed.union(done.select("batch_id"))
+    skipped = reusable(unwanted.distinct())
+    others = lookup_join(pages, skipped, "batch_id", "left_anti", spread_by=table.key)
     return distinct_pages(others, table)
 
 

@@ -1,0 +1,26 @@
+"""What is known of a DataFrame's size before it is computed. PySpark has no API for this."""
+
+from __future__ import annotations
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
+from playledger.sources.files import Location
+
+
+def reads_at_most(rows: DataFrame, budget: int) -> bool:
+    """Whether ``rows`` come from files that are known to take at most ``budget`` bytes."""
+    # The JVM's list is walked only as far as needed; PySpark would copy a million names first.
+    uris = rows._jdf.inputFiles()
+    for uri in uris:
+        budget -= Location(rows.sparkSession, unquote(uri)).size()
+        if budget < 0:
+            return False
+    return len(uris) > 0
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether ``rows`` pass Spark's own size check, so that a join to them needs no shuffle."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

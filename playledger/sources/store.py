@@ -46,6 +46,10 @@ class Parts:
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
 
+    @property
+    def all_folders(self) -> list[str]:
+        return self.folders + self.patches
+
 
 @dataclass
 class Snapshot:
@@ -177,8 +181,7 @@ class Transaction(Snapshot):
             return [folder]
         ordered = rows.sortWithinPartitions(table.partition_by, *table.sort_by)
         ordered.write.parquet(folder, partitionBy=table.partition_by)
-        partitions = Location(self.spark, folder).names(f"{table.partition_by}=*")
-        return [f"{folder}/{name}" for name in partitions]
+        return Location(self.spark, folder).paths(f"{table.partition_by}=*")
 
 
 class Store:
@@ -203,6 +206,12 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The written folders of which the newest version uses nothing, not even a partition."""
+        used = {folder for parts in self.snapshot().tables.values() for folder in parts.all_folders}
+        used |= {folder.rpartition("/")[0] for folder in used}
+        return sorted(set(Location(self.spark, self.root).paths("*/*/write=*")) - used)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish every change made in the block, or none of them if the block raises.

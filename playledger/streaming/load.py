@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.operators.pruning import possible_matches
 from playledger.plans import star
 from playledger.plans.load import UNUSABLE_PAYLOADS, DecodedStaging, insert_facts, resolve_run_time
 from playledger.quality.volumes import row_counts
@@ -98,6 +99,7 @@ def _patch_catalog(
     key = list(table.key)
     arriving = star.catalog_rows(table, usable, run_time)
     stored = changes.read(table, bookkeeping=True).select(*key, F.col("sighting").alias("stored"))
-    both = arriving.join(stored.where(F.col("stored").isNotNull()), key, "left")
+    rivals = possible_matches(stored.where(F.col("stored").isNotNull()), arriving.select(key))
+    both = arriving.join(rivals, key, "left")
     is_newest = F.col("stored").isNull() | (F.col("stored") <= F.col("sighting"))
     changes.patch(table, both.where(is_newest))

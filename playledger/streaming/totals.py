@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import utc_date
+from playledger.operators.pruning import possible_matches
+from playledger.operators.skew import reusable
 from playledger.operators.windows import top_overall
-from playledger.reports.counts import artist_name_plays
+from playledger.reports.counts import artist_name_plays, named_credits
 from playledger.sources.catalog import open_store, read_tables
 from playledger.sources.pages import fetched_plays, is_failed
 from playledger.sources.scratch import materialize
@@ -120,21 +122,20 @@ def stream_top_artists(
 
     Plays count as in ``top_artists``, with the credits as they are when the stream starts.
     """
-    links, artists = read_tables(spark, source, BRIDGE_TRACK_ARTIST, DIM_ARTIST)
+    credits = reusable(named_credits(*read_tables(spark, source, BRIDGE_TRACK_ARTIST, DIM_ARTIST)))
     store = open_store(spark, store_dir)
     plays = arrivals(spark, source, FACT_PLAY, pace)
-    run_stream(plays, store, ARTIST_CHART.name, partial(update_artist_chart, links, artists), pace)
+    run_stream(plays, store, ARTIST_CHART.name, partial(update_artist_chart, credits), pace)
     return store.read(ARTIST_CHART).orderBy("artist_rank")
 
 
-def update_artist_chart(
-    links: DataFrame, artists: DataFrame, changes: Transaction, plays: DataFrame
-) -> None:
+def update_artist_chart(credits: DataFrame, changes: Transaction, plays: DataFrame) -> None:
     """Add plays to the stored totals and refresh the chart.
 
     Totals only grow, so the new chart comes from the old chart and the names that just gained.
     """
-    gained = materialize(artist_name_plays(plays, links, artists))
+    played_credits = possible_matches(credits, plays.select("track_id"))
+    gained = materialize(artist_name_plays(plays, played_credits))
     stored = changes.read(ARTIST_TOTALS, among=gained.select("artist_name"))
     raised = gained.unionByName(stored).groupBy("artist_name")
     totals = raised.agg(F.sum("total_plays").alias("total_plays"))

@@ -107,6 +107,8 @@ class _Dice(Random):
             album_id=self.choice([*ALBUMS, None, ""]),
             duration_ms=self.choice([180_000, 180_001, 0, None, 2_000_000_000]),
             explicit=self.choice([True, False, None]),
+            track_number=[1, 2, 1, 3, None][TRACKS.index(track_id) % 5],
+            disc_number=[1, None, 2][TRACKS.index(track_id) % 3],
         )
 
     def named(self, identifier, **members):

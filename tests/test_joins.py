@@ -7,6 +7,7 @@ from playledger.operators import pruning
 from playledger.operators.pruning import possible_matches
 from playledger.operators.skew import is_small, lookup_join, tiled_join
 from playledger.sources.catalog import read_table
+from playledger.sources.sizes import is_broadcastable
 from playledger.tables import FACT_PLAY
 from tests.support.compare import values
 from tests.support.plans import largest_share
@@ -20,13 +21,14 @@ def test_salting_changes_no_row(spark, at_scale, how):
     known = [("hot", 1), ("hot", 2), ("rare", 3), ("unused", 4), (None, 5)]
     lookup = spark.createDataFrame(known, "key string, value int")
     plain = rows.join(lookup, "key", how)
-    assert values(lookup_join(rows, lookup, ["key"], how, ["id"]), *plain.columns) == values(plain)
+    salted = lookup_join(rows, lookup, "key", how, spread_by=["id"])
+    assert values(salted, *plain.columns) == values(plain)
 
 
 def test_a_hot_key_is_joined_by_many_tasks(hot_rows):
     sizes = hot_rows.groupBy("key").count()
     assert largest_share(hot_rows.join(sizes, "key")) > 1 / 3
-    assert largest_share(lookup_join(hot_rows, sizes, ["key"], "inner", ["id"])) < 0.15
+    assert largest_share(lookup_join(hot_rows, sizes, "key", spread_by=["id"])) < 0.15
 
 
 def test_the_matches_of_one_large_key_are_made_by_many_tasks(spark):
@@ -51,6 +53,12 @@ def test_an_overfull_filter_lets_rows_through_but_never_doubles_them(spark, monk
     assert values(possible_matches(rows, spark.range(1000))) == values(rows)
 
 
+def test_the_broadcast_check_follows_the_sessions_threshold(spark, sample):
+    assert is_broadcastable(read_table(spark, sample, FACT_PLAY))
+    assert not is_broadcastable(read_table(session_with(spark, AT_SCALE), sample, FACT_PLAY))
+    assert not is_broadcastable(spark.range(10**18).join(spark.range(10**18), "id"))
+
+
 def test_only_what_is_known_to_be_small_counts_as_small(spark, sample):
     assert is_small(read_table(spark, sample, FACT_PLAY))
     assert not is_small(read_table(session_with(spark, AT_SCALE), sample, FACT_PLAY))

@@ -15,6 +15,7 @@ from playledger.plans.layouts import (
     tracks_of_artist,
     write_days,
 )
+from playledger.plans.maintenance import unused_folders
 from playledger.sources.catalog import read_table
 from playledger.sources.store import Store
 from playledger.tables import BRIDGE_TRACK_ARTIST, FACT_PLAY
@@ -49,6 +50,17 @@ def test_writing_a_day_again_replaces_it_and_touches_no_other(spark, given, stor
     assert values(store.read(PLAYS_BY_DAY), "track_id") == [("kept",), *[("t1",)] * 3]
 
 
+def test_a_folder_is_unused_only_once_all_its_days_are_replaced(spark, given, tmp_path):
+    plays = read_table(spark, given(fact_play=[play(day) for day in DAYS]), FACT_PLAY)
+    store = Store(spark, str(tmp_path / "my störe"))
+    write_days(store, plays)
+    first_write = store.snapshot().parts(PLAYS_BY_DAY).folders[0].rpartition("/")[0]
+    write_days(store, plays.where(TWO_DAYS.holds("played_at")))
+    assert values(unused_folders(spark, store.root)) == []
+    write_days(store, plays.where(~TWO_DAYS.holds("played_at")))
+    assert values(unused_folders(spark, store.root)) == [(first_write,)]
+
+
 def test_the_extract_is_replaced_whole_and_read_by_period(spark, awkward, given, store_dir):
     dashboard_extract(spark, awkward, store_dir)
     extract = dashboard_extract(spark, given(fact_play=[play(day) for day in DAYS]), store_dir)

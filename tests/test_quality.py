@@ -14,10 +14,16 @@ from playledger.quality.feeds import (
     rejected_play_items,
 )
 from playledger.quality.gate import validate_warehouse
+from playledger.quality.plausibility import (
+    daily_volume_check,
+    duplicate_releases,
+    implausible_listening,
+    play_history_gaps,
+)
 from playledger.quality.staging import LOAD_VIOLATIONS, load_violations
 from playledger.sources.store import Store
 from tests.support.compare import values
-from tests.support.tables import dim_track, item, link, page, play, staged, track
+from tests.support.tables import at, dim_track, item, link, page, play, staged, track
 
 
 def test_audits_measure_the_rows_instead_of_trusting_the_declarations(spark, given):
@@ -107,3 +113,47 @@ def test_violations_are_quarantined_and_judged(
     stored = Store(spark, store_dir).read(LOAD_VIOLATIONS)
     assert values(stored, "rule", "payload_json") == [(rule, json.dumps(payload)) for rule in rules]
     assert verdict in caplog.text
+
+
+def test_a_gap_needs_known_plays_that_the_fetched_ones_do_not_reach(spark, given):
+    source = given(
+        play_pages=[page([item()], f"run {n}", listener_id=n) for n in (1, 2, 3)],
+        fact_play=[play("2025-03-01T08:30", listener_id=n) for n in (1, 2)],
+        stg_recently_played=[staged(item(), listener_id=2)],
+    )
+    assert values(play_history_gaps(spark, source)) == [
+        (1, at("2025-03-01T08:30"), at("2025-03-01T10:00"), 1.5)
+    ]
+
+
+def test_a_day_without_plays_is_low_and_a_doubled_one_high(spark, given):
+    counts = dict.fromkeys(range(1, 12), 2) | {9: 0, 10: 4, 11: 3}
+    plays = [play(f"2025-03-{day:02d}T1{n}:00") for day in counts for n in range(counts[day])]
+    days = values(daily_volume_check(spark, given(fact_play=plays)), "play_date", "status")
+    assert [status for _, status in days] == ["unknown"] * 7 + ["normal", "low", "high", "normal"]
+
+
+def test_each_sign_of_implausible_listening_starts_at_its_limit(spark, given):
+    plays = [
+        *(play(f"2025-03-01T{hour:02d}:00", f"t{hour}", 1) for hour in range(20)),
+        *(play(f"2025-03-01T10:{minute:02d}", "loop", 2) for minute in range(20)),
+        *(play("2025-03-01T10:00", name, 3) for name in "ab"),
+        *(play(f"2025-03-01T{hour:02d}:00", "almost", 4) for hour in range(19)),
+    ]
+    found = implausible_listening(spark, given(fact_play=plays)).drop("play_date")
+    assert values(found) == [(1, "sleepless", 20), (2, "looping", 20), (3, "simultaneous", 2)]
+
+
+def test_releases_are_one_song_whatever_their_case_spaces_or_unicode_form(spark, given, at_scale):
+    spellings = ["Caf\u00e9", "CAFE\u0301", " caf\u00e9 "] * 10
+    tracks = [dim_track(f"t{n:02d}", name) for n, name in enumerate(spellings)]
+    others = [dim_track("no accent", "Cafe"), dim_track("blank", ""), dim_track("space", " ")]
+    source = given(
+        dim_track=[*tracks, *others, dim_track("cover", spellings[0])],
+        bridge_track_artist=[link("cover", "a2")]
+        + [link(row["track_id"], "a1") for row in tracks + others],
+        fact_play=[play("2025-03-01T10:00", "t07")],
+    )
+    assert values(duplicate_releases(spark, source), "track_id", "main_track_id", "releases") == [
+        (row["track_id"], "t07", 30) for row in tracks
+    ]

@@ -119,7 +119,7 @@ def test_compaction_changes_no_row_and_leaves_one_folder_per_table(spark, awkwar
     compact_tables(spark, store_dir, store_dir)
     after = Store(spark, store_dir).snapshot()
     for table in filter(before.has, DECLARED_TABLES):
-        (folder,) = after.parts(table).folders + after.parts(table).patches
+        (folder,) = after.parts(table).all_folders
         assert store_dir in folder
         assert values(after.read(table)) == values(before.read(table))
     compact_tables(spark, store_dir, store_dir)

@@ -66,6 +66,15 @@ def test_a_track_heard_to_exactly_its_half_is_not_skipped(spark, given):
     assert values(track_skip_rates(spark, source)) == [("t1", 2, 1, 0.5)]
 
 
+def test_plays_at_one_instant_all_wait_for_the_next_later_play(spark, given, at_scale):
+    names = [f"t{n:02d}" for n in range(60)]
+    source = given(
+        fact_play=[*(play("2025-03-01T10:00", name) for name in names), play("2025-03-01T10:01")],
+        dim_track=[dim_track(name, duration_ms=100_000) for name in names],
+    )
+    assert values(track_skip_rates(spark, source)) == [(name, 1, 0, 0.0) for name in names]
+
+
 def test_local_time_follows_daylight_saving(spark, given):
     source = given(
         fact_play=[play("2025-03-09T04:30"), play("2025-03-10T04:30")],

@@ -40,7 +40,7 @@ def test_lags_sums_and_maxima_carry_across_slices(rows, at_scale):
     )
     sliced = (
         OrderedGroups.of(rows, ["group"], ["score", "id"])
-        .look_back(before=F.lag("amount").over)
+        .lag(before="amount")
         .running(sums={"rises": rose}, maxima={"peak": rare})
     )
     assert values(sliced.rows, *plain.columns) == values(plain)
