@@ -32,6 +32,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     merely adds its target to the graph. From a node without edges the walker jumps anywhere.
 
     Up to scale, the scores solve ``score = 1 + inflow``, and that equation is what is iterated.
+    The session's planning settings are changed while the iteration runs.
     """
     spark, edges = edges.sparkSession, materialize(edges)
     nodes, totals = materialize_measured(

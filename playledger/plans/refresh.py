@@ -19,12 +19,11 @@ from playledger.plans.load import load, resolve_run_time
 from playledger.quality.constraints import DataQualityError
 from playledger.quality.gate import require_filled_warehouse
 from playledger.quality.volumes import row_counts
-from playledger.session import side_by_side
+from playledger.session import PARQUET_SETTINGS, default_settings, side_by_side
 from playledger.sources.catalog import read_tables, seeded_store
 from playledger.sources.pages import TOP_TRACKS_FEED
 from playledger.sources.store import Store
 from playledger.tables import (
-    LISTENERS,
     PLAY_PAGES,
     STAR_TABLES,
     STG_RECENTLY_PLAYED,
@@ -54,7 +53,7 @@ def daily_refresh(
     landed today are facts today. The run fails if it leaves no facts or no tracks. A step that
     fails for any reason but bad data is tried up to twice more.
     """
-    store = seeded_store(spark, source, store_dir, [*REFRESHED_TABLES, LISTENERS])
+    store = seeded_store(spark, source, store_dir, REFRESHED_TABLES)
     before = store.snapshot()
     refresh(store, source, resolve_run_time(run_time, store_dir), strict, retry_delay)
     return row_counts(spark, REFRESHED_TABLES, rows_before=before, rows_after=store.snapshot())
@@ -74,7 +73,8 @@ def refresh(
         partial(step, stage_plays, store, play_pages),
         partial(step, stage_top_lists, store, list_pages, TOP_TRACKS_FEED),
     ]
-    side_by_side(store.spark, ingests)
+    with default_settings(store.spark, PARQUET_SETTINGS):
+        side_by_side(store.spark, ingests)
     step(load, store, run_time, strict)
     step(require_filled_warehouse, store.snapshot())
 

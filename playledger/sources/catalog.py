@@ -91,11 +91,11 @@ def seeded_store(
     """Open a store and start each of ``seeds`` that it lacks as the table in ``source``.
 
     The files of ``source`` are referred to, not copied, and are never changed. No job maintains
-    the listeners, so those of ``source`` always take the place of the store's.
+    the listeners, so those of ``source`` always come along and replace the store's.
     """
     store, given = open_store(spark, store_dir), open_tables(spark, source)
     with store.transaction() as changes:
-        for table in seeds:
-            if given.has(table) and (table is LISTENERS or not changes.has(table)):
-                changes.adopt(table, given.parts(table))
+        lacking = [table for table in seeds if not changes.has(table)]
+        for table in filter(given.has, [*lacking, LISTENERS]):
+            changes.adopt(table, given.parts(table))
     return store

@@ -7,7 +7,7 @@ import pytest
 from playledger.operators.skew import ROWS_PER_TASK_SETTING
 from playledger.session import build_session, changed_settings
 from tests.support.awkward import awkward_tables
-from tests.support.sessions import AT_SCALE, session_with
+from tests.support.sessions import AT_SCALE, QUICK_ON_TINY_TABLES, session_with
 from tests.support.tables import write_tables
 
 
@@ -17,15 +17,12 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **QUICK_ON_TINY_TABLES,
             "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
-            # The tests are over before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.maxMetadataStringLength": "2000",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
         },

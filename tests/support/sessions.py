@@ -3,6 +3,14 @@ from playledger.operators.skew import ROWS_PER_TASK_SETTING
 # These make small tables take the paths of huge ones: no broadcasts, salted keys, sliced groups.
 AT_SCALE = {ROWS_PER_TASK_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# These change no plan. The tests are over before the optimizing compiler would pay off.
+QUICK_ON_TINY_TABLES = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.default.parallelism": "2",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def session_with(spark, settings):
     """A session of its own, for a job that runs beside others."""
