@@ -33,9 +33,9 @@ SIMULTANEOUS_PLAYS = 2
 def play_history_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Find listeners whose landed pages do not reach back to the plays that are known already.
 
-    The feed keeps only a listener's most recent plays. If even the oldest one fetched is later
-    than the newest one staged or loaded, whatever was played in between is lost for good. Run this
-    before the ingest; failed runs do not count, and new listeners have no gap.
+    The feed keeps only a listener's most recent plays. If even the oldest one fetched is later than
+    the newest one staged or loaded, any plays in between are out of reach. Run this before the
+    ingest; failed runs do not count, and new listeners have no gap.
     """
     pages, staging, facts = read_tables(spark, source, PLAY_PAGES, STG_RECENTLY_PLAYED, FACT_PLAY)
     fetched = (

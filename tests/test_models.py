@@ -62,7 +62,7 @@ def pairs_in_order(outcomes, scores):
     return np.mean(below) / len(negatives)
 
 
-def test_recommendations_hit_twice_as_often_as_the_most_popular_artists(spark, large_sample):
+def test_recommendations_hit_three_times_as_often_as_the_most_popular_artists(spark, large_sample):
     past, later = (heard_artists(large_sample, when) for when in (HISTORY, f"NOT {HISTORY}"))
     audience = Counter(artist for artists in past.values() for artist in artists)
     chart = sorted(audience, key=lambda artist: (-audience[artist], artist))
@@ -71,7 +71,7 @@ def test_recommendations_hit_twice_as_often_as_the_most_popular_artists(spark, l
         popular = [artist for artist in chart if artist not in past[listener]][:10]
         hits += len(artists & later.get(listener, set()))
         baseline_hits += len(set(popular) & later.get(listener, set()))
-    assert hits >= 2 * baseline_hits > 0
+    assert hits >= 3 * baseline_hits > 0
 
 
 def test_lists_are_filled_for_listeners_who_know_all_popular_artists(spark, given):
@@ -90,6 +90,26 @@ def test_lists_are_filled_for_listeners_who_know_all_popular_artists(spark, give
     assert [len(lists[listener]) for listener in heard] == [5, 10, 10, 10]
 
 
+def test_listeners_get_what_their_own_kind_has_heard(spark, given, at_scale):
+    def scene(listener):
+        return "jazz" if listener < 20 else "rock"
+
+    plays = [
+        play(LONG_AGO, f"{scene(listener)}{n}", listener)
+        for listener in range(70)
+        for n in range(8)
+        if n != listener % 8
+    ]
+    source = given(
+        fact_play=plays,
+        bridge_track_artist=[link(name, name) for name in {row["track_id"] for row in plays}],
+    )
+    best = recommend_artists(spark, source, limit=1, held_out_days=0)
+    assert values(best, "listener_id", "artist_id") == [
+        (listener, f"{scene(listener)}{listener % 8}") for listener in range(70)
+    ]
+
+
 @pytest.mark.parametrize(
     ("model", "arguments", "outcome"),
     [
