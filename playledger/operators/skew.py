@@ -88,10 +88,17 @@ def lookup_join(
     hot = None if is_small(rows) or is_broadcastable(lookup) else _hot_keys(sampled, key)
     if hot is None:
         return rows.join(lookup, key, how)
+    # Null can be a hot key too: it matches nothing, but a left join has to carry its rows.
+    hot_key = [f"_hot_{name}" for name in key]
+    listed = F.broadcast(hot.toDF(*hot_key, _SALTS))
+    is_listed = [F.col(own).eqNullSafe(F.col(other)) for own, other in zip(key, hot_key)]
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(listed, is_listed, "left").withColumn(_SALT, salt).drop(*listed.columns)
+
     salts = F.coalesce(_SALTS, F.lit(1))
-    left = rows.join(F.broadcast(hot), key, "left").withColumn(_SALT, _salt(spread_by, salts))
-    right = lookup.join(F.broadcast(hot), key, "left").withColumn(_SALT, _every_salt(salts))
-    return left.drop(_SALTS).join(right.drop(_SALTS), [*key, _SALT], how).drop(_SALT)
+    left, right = salted(rows, _salt(spread_by, salts)), salted(lookup, _every_salt(salts))
+    return left.join(right, [*key, _SALT], how).drop(_SALT)
 
 
 def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
@@ -113,12 +120,14 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> D
     show. So each key's left rows are split into tiles by ``spread_by``, and the number of
     partitions is fixed to keep Spark from merging tiles that merely look small.
     """
-    tiles = left.groupBy(key).agg(F.ceil(F.count("*") / _TILE_ROWS).alias(_SALTS))
-    tiled = left.join(tiles, key).withColumn(_SALT, _salt([spread_by], F.col(_SALTS)))
     partitions = shuffle_partitions(left.sparkSession)
+    tiles = left.groupBy(key).agg(F.ceil(F.count("*") / _TILE_ROWS).alias(_SALTS))
+
+    def in_tiles(side: DataFrame, tile: Column) -> DataFrame:
+        return side.withColumn(_SALT, tile).drop(_SALTS).repartition(partitions, key, _SALT)
+
     # Making the copies is work too, so a key's right rows are scattered first.
     scattered = right.join(tiles, key).repartition(partitions, *right.columns)
-    copied = scattered.withColumn(_SALT, _every_salt(F.col(_SALTS)))
-    tiled = tiled.drop(_SALTS).repartition(partitions, key, _SALT)
-    copied = copied.drop(_SALTS).repartition(partitions, key, _SALT)
+    copied = in_tiles(scattered, _every_salt(F.col(_SALTS)))
+    tiled = in_tiles(left.join(tiles, key), _salt([spread_by], F.col(_SALTS)))
     return tiled.join(copied, [key, _SALT]).drop(_SALT)

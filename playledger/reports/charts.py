@@ -18,7 +18,6 @@ from playledger.reports.counts import (
     artist_name_plays,
     artist_plays,
     last_days,
-    last_play_day,
     named_credits,
     track_name_plays,
     track_plays,
@@ -56,7 +55,7 @@ def top_tracks_in_period(
     files that hold only other days are skipped.
     """
     plays, tracks = read_tables(spark, source, FACT_PLAY, DIM_TRACK)
-    period = Period.of_days(days, last_day or last_play_day(plays))
+    period = last_days(plays, days, last_day)
     return most_played_tracks(plays.where(period.holds("played_at")), tracks, limit)
 
 
@@ -137,14 +136,16 @@ def weekly_artist_chart(spark: SparkSession, source: str, limit: int = 10) -> Da
     )
 
 
-def trending_tracks(spark: SparkSession, source: str, limit: int = 50) -> DataFrame:
+def trending_tracks(
+    spark: SparkSession, source: str, last_day: date | None = None, limit: int = 50
+) -> DataFrame:
     """The tracks whose last week most exceeds their weekly average of the four weeks before.
 
-    The week ends on the last UTC day with a play. Growth is in plays and not in percent, so a track
-    cannot lead by going from one play to five.
+    The week ends on ``last_day``, by default the last UTC day with a play. Growth is in plays and
+    not in percent, so a track cannot lead by going from one play to five.
     """
     plays, tracks = read_tables(spark, source, FACT_PLAY, DIM_TRACK)
-    recent = last_days(plays, 7)
+    recent = last_days(plays, 7, last_day)
     earlier = recent.preceding(FOUR_WEEKS)
     growing = (
         plays.where(Period(earlier.first, recent.last).holds("played_at"))

@@ -30,8 +30,9 @@ def last_play_day(plays: DataFrame) -> date:
     return play_span(plays).last
 
 
-def last_days(plays: DataFrame, days: int) -> Period:
-    return Period.of_days(days, last_play_day(plays))
+def last_days(plays: DataFrame, days: int, last_day: date | None = None) -> Period:
+    """The days up to ``last_day``. Without it, the times of all plays are read to find the last."""
+    return Period.of_days(days, last_day or last_play_day(plays))
 
 
 def days_to_predict(plays: DataFrame, days: int, ahead: bool) -> Period:

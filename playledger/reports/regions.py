@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,14 +41,17 @@ def artist_heatmap_by_state(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def regional_trend_comparison(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
+def regional_trend_comparison(
+    spark: SparkSession, source: str, last_day: date | None = None, limit: int = 10
+) -> DataFrame:
     """Each listener's top tracks of the last four weeks, and where they stand in their state.
 
-    A low personal rank beside a high state rank marks a private favourite. The state's plays
-    include the listener's own, and tracks with equal plays share a state rank.
+    This tells a private favourite from a local hit. The weeks end on ``last_day``, by default the
+    last UTC day with a play. The state's plays include the listener's own, and tracks with equal
+    plays share a state rank.
     """
     plays, listeners = read_tables(spark, source, FACT_PLAY, LISTENERS)
-    recent = plays.where(last_days(plays, FOUR_WEEKS).holds("played_at"))
+    recent = plays.where(last_days(plays, FOUR_WEEKS, last_day).holds("played_at"))
     personal = reusable(
         track_plays(recent, "listener_id").join(residents(listeners), "listener_id")
     )

@@ -3,11 +3,12 @@ from playledger.operators.skew import ROWS_PER_TASK_SETTING
 # These make small tables take the paths of huge ones: no broadcasts, salted keys, sliced groups.
 AT_SCALE = {ROWS_PER_TASK_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-# These change no plan. The tests are over before the optimizing compiler would pay off.
+# These change no plan; they spare some fixed costs of thousands of tiny Spark jobs.
 QUICK_ON_TINY_TABLES = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
     "spark.default.parallelism": "2",
     "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "50",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

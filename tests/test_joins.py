@@ -31,6 +31,12 @@ def test_a_hot_key_is_joined_by_many_tasks(hot_rows):
     assert largest_share(lookup_join(hot_rows, sizes, "key", spread_by=["id"])) < 0.15
 
 
+def test_a_hot_null_key_passes_a_left_join_in_many_tasks(hot_rows):
+    rows = hot_rows.replace(-1, None, "key")
+    joined = lookup_join(rows, rows.groupBy("key").count(), "key", "left", spread_by=["id"])
+    assert largest_share(joined.where(F.col("count").isNull())) < 0.25
+
+
 def test_the_matches_of_one_large_key_are_made_by_many_tasks(spark):
     left = spark.range(5000).select(F.lit("key").alias("key"), "id")
     right = spark.range(3).select(F.lit("key").alias("key"), F.col("id").alias("other"))

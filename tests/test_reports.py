@@ -7,7 +7,7 @@ import pytest
 from playledger.jobs import JOBS
 from playledger.plans.ingest import ingest_top_artists
 from playledger.reports.activity import listener_plays_per_day, plays_by_weekday_hour
-from playledger.reports.charts import top_artists, top_tracks, top_tracks_in_period
+from playledger.reports.charts import top_artists, top_tracks, top_tracks_in_period, trending_tracks
 from playledger.reports.listed_artists import artist_profiles
 from playledger.reports.rankings import personal_rank
 from playledger.reports.sessions import listening_sessions, track_skip_rates
@@ -43,6 +43,14 @@ def test_a_chosen_period_includes_both_its_ends(spark, namesakes):
     assert in_order(chart) == [("Song", 1), ("Z", 1)]
 
 
+def test_trends_can_be_asked_for_any_day(spark, namesakes):
+    trending = trending_tracks(spark, namesakes, last_day=date(2025, 3, 10))
+    assert values(trending, "trend_rank", "track_id", "growth") == [
+        (1, "other", 1),
+        (2, "duet", 0.75),
+    ]
+
+
 def test_the_ranking_keeps_releases_apart_and_prefers_the_recent(spark, namesakes):
     ranking = values(personal_rank(spark, namesakes), "personal_rank", "track_id")
     assert ranking == [(1, "duet"), (2, "other"), (3, "album"), (4, "single")]
