@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.calendar import Period, utc_date
 from playledger.operators.skew import lookup_join, reusable
-from playledger.reports.counts import FAN_PLAYS, play_span, residents
+from playledger.reports.counts import FAN_PLAYS, join_counts, play_span, residents
 from playledger.sources.catalog import read_tables
 from playledger.sources.scratch import materialize
 from playledger.tables import BRIDGE_TRACK_ARTIST, FACT_PLAY, LISTENERS
@@ -46,14 +46,17 @@ def artist_region_affinity(spark: SparkSession, source: str) -> DataFrame:
         .agg(weeks.alias("own_weeks"))
         .join(residents(listeners), "listener_id")
     )
-    tastes = (
-        plays.groupBy("listener_id", "track_id")
-        .agg(F.count("*").alias("plays"), F.bit_or("weeks").alias("weeks"))
-        .join(links, "track_id")
+    tracks = plays.groupBy("listener_id", "track_id").agg(
+        F.count("*").alias("plays"), F.bit_or("weeks").alias("weeks")
+    )
+    artists = (
+        join_counts(tracks, links, plays)
         .groupBy("listener_id", "artist_id")
         .agg(F.sum("plays").alias("listener_plays"), weeks.alias("own_sightings"))
     )
-    tastes = materialize(tastes.join(people, "listener_id"))
+    tastes = materialize(
+        lookup_join(artists, people, "listener_id", spread_by=["artist_id"], skewed_like=plays)
+    )
     favourites = tastes.where(F.col("listener_plays") >= FAN_PLAYS)
     local = reusable(_sightings(tastes))
     seen = lookup_join(favourites, local, ["state_code", "artist_id"], spread_by=["listener_id"])

@@ -19,6 +19,8 @@ from playledger.sources.scratch import materialize, materialize_measured
 # A member of more sets than this is "common": it is never used to pair up all of its sets.
 COMMON_ABOVE = 1000
 
+_PAIR = ["owner_a", "size_a", "owner_b", "size_b"]
+
 
 def similar_set_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """All pairs of sets at least ``threshold`` similar: both owners, ``shared`` and ``similarity``.
@@ -32,6 +34,7 @@ def similar_set_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1
     top, bottom = threshold.numerator, threshold.denominator
 
     def overlap_needed(size_sum: Column) -> Column:
+        # This is shared / (size_sum - shared) >= threshold, solved for shared.
         return F.ceil(size_sum * top / (top + bottom))
 
     def matches_needed(overlap: Column) -> Column:
@@ -39,10 +42,12 @@ def similar_set_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1
         return F.ceil(overlap / 4)
 
     def in_front(side: str, overlap: Column) -> Column:
+        # Behind this place there is no room for more than the overlap less the matches needed.
         return F.col(f"place_{side}") <= F.col(f"size_{side}") - overlap + matches_needed(overlap)
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
     overlap = overlap_needed(size_a + size_b)
+    # Before the join the partner is unknown, so each side keeps its front for the least demanding.
     smaller = _side(placed, "a").where(in_front("a", overlap_needed(2 * size_a)))
     larger = _side(placed, "b").where(in_front("b", F.ceil(size_b * top / bottom)))
     candidates = (
@@ -55,7 +60,7 @@ def similar_set_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1
         .drop("count")
     )
     return (
-        _count_shared(candidates, placed, F.col("owner_a"), F.col("owner_b"), "shared")
+        _count_shared(candidates, placed, F.col("owner_a"), F.col("owner_b"))
         .where(F.col("shared") >= overlap)
         .select(
             F.least("owner_a", "owner_b").alias("owner_a"),
@@ -86,11 +91,11 @@ def nearest_sets(
     return best.select("owner_a", "owner_b", "shared", "similarity", "position")
 
 
-_PAIR = ["owner_a", "size_a", "owner_b", "size_b"]
-
-
 def _overlaps(rare: DataFrame) -> DataFrame:
-    """The number of rare members that two sets share, in both directions."""
+    """The number of rare members that two sets share, in both directions.
+
+    A rare member has a bounded number of holders, so their list and their pairs are bounded too.
+    """
     holders = F.sort_array(F.collect_list(F.struct("owner", "size"))).alias("holders")
     later = F.slice("holders", F.col("at") + 2, F.size("holders"))
     counted = (
@@ -108,7 +113,12 @@ def _overlaps(rare: DataFrame) -> DataFrame:
 
 
 def _with_common(overlaps: DataFrame, common: DataFrame, limit: int, min_shared: int) -> DataFrame:
-    """The full overlap of every pair that can be among the best, common members included."""
+    """The full overlap of every pair that can be among the best, common members included.
+
+    Common members can only raise a similarity. So the last place of a set's list by rare members
+    alone is a ``floor`` for its true list, and a pair is counted in full only if it would reach
+    that floor by sharing every common member that it could.
+    """
     floors = _best(overlaps, limit, min_shared).where(F.col("position") == limit)
     floors = materialize(floors.select("owner_a", F.col("similarity").alias("floor")))
     profiles = materialize(
@@ -134,7 +144,7 @@ def _with_common(overlaps: DataFrame, common: DataFrame, limit: int, min_shared:
     a, b = F.col("owner_a"), F.col("owner_b")
     a_has_fewer = F.col("commons_a") <= F.col("commons_b")
     fewer, more = F.when(a_has_fewer, a).otherwise(b), F.when(a_has_fewer, b).otherwise(a)
-    in_common = _count_shared(hopeful, common, fewer, more, "shared").select(*_PAIR, "shared")
+    in_common = _count_shared(hopeful, common, fewer, more).select(*_PAIR, "shared")
     in_rare = hopeful.select(*_PAIR, F.col("rare").alias("shared"))
     return in_rare.unionByName(in_common).groupBy(_PAIR).agg(F.sum("shared").alias("shared"))
 
@@ -180,9 +190,7 @@ def _with_counts(members: DataFrame, min_size: int) -> DataFrame:
     return lookup_join(sized, spread, "member", spread_by=["owner"], skewed_like=members)
 
 
-def _count_shared(
-    pairs: DataFrame, members: DataFrame, fewer: Column, more: Column, name: str
-) -> DataFrame:
+def _count_shared(pairs: DataFrame, members: DataFrame, fewer: Column, more: Column) -> DataFrame:
     """Count, for each pair, the members of the owner ``fewer`` that the owner ``more`` has too."""
     rows = members.select("owner", "member")
     return (
@@ -191,11 +199,12 @@ def _count_shared(
         .withColumn("owner", more)
         .join(rows, ["owner", "member"], "left_semi")
         .groupBy(pairs.columns)
-        .agg(F.count("*").alias(name))
+        .agg(F.count("*").alias("shared"))
     )
 
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
+    """The rows as one side of a pair: every column but ``member`` gets the side as a suffix."""
     return rows.toDF(*[name if name == "member" else f"{name}_{side}" for name in rows.columns])
 
 

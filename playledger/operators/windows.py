@@ -60,7 +60,10 @@ class OrderedGroups:
     """Rows in sorted groups, the large groups cut into slices. Chained steps share one shuffle.
 
     Slice ``n`` holds the rows after cut ``n - 1`` up to and including cut ``n``. ``cuts`` is
-    ``None`` when no group needs cutting.
+    ``None`` when no group needs cutting. For each listener's previous track and plays so far::
+
+        histories = OrderedGroups.of(plays, ["listener_id"], ["played_at", "track_id"])
+        histories.lag(previous="track_id").running(sums={"plays_so_far": F.lit(1)}).rows
     """
 
     sliced: DataFrame

@@ -75,11 +75,7 @@ def _ingest_top_lists(
 
 
 def stage_plays(store: Store, pages: DataFrame) -> int:
-    """Upsert plays by key and return the number of items processed, repeats included.
-
-    A play keeps the batch and time of the run that first brought it. Its context and payload are
-    those of its last fetch.
-    """
+    """Upsert plays by key and return the number of items processed, repeats included."""
     fetched = fetches_per_play(fetched_plays(pages_of_sound_batches(pages, PLAY_PAGES)))
     incoming = fetched.select(
         *PLAY_KEY,

@@ -18,7 +18,7 @@ from playledger.functions.calendar import (
 )
 from playledger.functions.zones import is_iana_zone, wall_clock
 from playledger.operators.skew import lookup_join
-from playledger.reports.counts import plays_to_join
+from playledger.reports.counts import join_plays
 from playledger.sources.catalog import read_table, read_tables
 from playledger.tables import BRIDGE_TRACK_ARTIST, FACT_PLAY, LISTENERS
 
@@ -144,8 +144,7 @@ def artist_discovery(spark: SparkSession, source: str) -> DataFrame:
     """
     plays, links = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST)
     heard = (
-        plays_to_join(plays, links, "listener_id", utc_month("played_at").alias("month_start"))
-        .join(links, "track_id")
+        join_plays(plays, links, "listener_id", utc_month("played_at").alias("month_start"))
         .groupBy("listener_id", "artist_id")
         .agg(F.sort_array(F.collect_set("month_start")).alias("months"))
         .select("listener_id", F.posexplode("months").alias("earlier_months", "month_start"))

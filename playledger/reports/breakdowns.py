@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playledger.functions.calendar import utc_month
 from playledger.operators.skew import reusable
 from playledger.operators.windows import numbered
-from playledger.reports.counts import plays_to_join
+from playledger.reports.counts import join_plays
 from playledger.sources.catalog import read_table, read_tables
 from playledger.sources.scratch import materialize
 from playledger.tables import CONTEXT, DIM_ALBUM, DIM_TRACK, FACT_PLAY
@@ -47,8 +47,7 @@ def listening_rollup(spark: SparkSession, source: str) -> DataFrame:
     traits = materialize(dated.select("track_id", "duration_ms", "explicit", decade))
     # The cube multiplies its input by eight, so it gets one row per listener and combination.
     per_listener = (
-        plays_to_join(plays, traits, "listener_id", utc_month("played_at").alias("month"))
-        .join(traits, "track_id", "left")
+        join_plays(plays, traits, "listener_id", utc_month("played_at").alias("month"), how="left")
         .groupBy("listener_id", "month", "decade", "explicit")
         .agg(
             F.sum("total_plays").alias("total_plays"),

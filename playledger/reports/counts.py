@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import EPOCH, Period, utc_date
+from playledger.operators.skew import lookup_join
 from playledger.sources.sizes import is_broadcastable
 
 FOUR_WEEKS = 28
@@ -48,20 +49,34 @@ def track_plays(plays: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
-def plays_to_join(plays: DataFrame, dimension: DataFrame, *by: Column | str) -> DataFrame:
-    """Rows of ``by``, ``track_id`` and ``total_plays``, to be joined to a dimension and summed.
+def join_plays(
+    plays: DataFrame, dimension: DataFrame, *by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Rows of ``by`` and ``total_plays``, joined to a table of tracks and ready to be summed.
 
-    Within fine groups, counting first removes few rows. So it is left out where the dimension will
-    be broadcast, which neither shuffles the plays nor minds a hot track.
+    Within fine groups, counting first removes few rows. So it is left out where the table will be
+    broadcast, which neither shuffles the plays nor minds a hot track.
     """
     if by and is_broadcastable(dimension):
-        return plays.select(*by, "track_id", F.lit(1).cast("bigint").alias("total_plays"))
-    return track_plays(plays, *by).drop("last_played_at")
+        single = plays.select(*by, "track_id", F.lit(1).cast("bigint").alias("total_plays"))
+        return single.join(dimension, "track_id", how)
+    return join_counts(track_plays(plays, *by), dimension, plays, how)
+
+
+def join_counts(
+    counts: DataFrame, dimension: DataFrame, plays: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join counts of ``plays`` to a table of tracks. Counted per listener, a hit is still hot."""
+    if "listener_id" not in counts.columns:
+        return counts.join(dimension, "track_id", how)
+    return lookup_join(
+        counts, dimension, "track_id", how, spread_by=["listener_id"], skewed_like=plays
+    )
 
 
 def artist_plays(plays: DataFrame, links: DataFrame, *by: str) -> DataFrame:
     """``total_plays`` of each artist id; a play counts for every artist on its track."""
-    credited = plays_to_join(plays, links, *by).join(links, "track_id")
+    credited = join_plays(plays, links, *by)
     return credited.groupBy(*by, "artist_id").agg(F.sum("total_plays").alias("total_plays"))
 
 
@@ -78,7 +93,7 @@ def lead_artists(links: DataFrame) -> DataFrame:
 
 def artist_name_plays(plays: DataFrame, credits: DataFrame, *by: str) -> DataFrame:
     """``total_plays`` of each name in :func:`named_credits`."""
-    credited = plays_to_join(plays, credits, *by).join(credits, "track_id")
+    credited = join_plays(plays, credits, *by)
     return credited.groupBy(*by, "artist_name").agg(F.sum("total_plays").alias("total_plays"))
 
 

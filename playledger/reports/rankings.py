@@ -13,6 +13,7 @@ from playledger.operators.windows import newest_first, numbered, top_per_group
 from playledger.reports.counts import (
     FOUR_WEEKS,
     artist_name_plays,
+    join_counts,
     last_play_day,
     named_credits,
     track_name_plays,
@@ -36,7 +37,7 @@ def preference_order(tie_breaker: str = "track_id") -> list[Column | str]:
 
 def preferences(plays: DataFrame, tracks: DataFrame, *by: str) -> DataFrame:
     """Play count and last play of each known track, with its name."""
-    named = track_plays(plays, *by).join(tracks, "track_id")
+    named = join_counts(track_plays(plays, *by), tracks.select("track_id", "track_name"), plays)
     return named.select(*by, "track_id", "track_name", "total_plays", "last_played_at")
 
 

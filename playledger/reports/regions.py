@@ -23,8 +23,7 @@ def artist_heatmap_by_state(spark: SparkSession, source: str) -> DataFrame:
     """
     plays, links, listeners = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, LISTENERS)
     cells = reusable(
-        artist_plays(plays, links, "listener_id")
-        .join(residents(listeners), "listener_id")
+        _with_state(artist_plays(plays, links, "listener_id"), "artist_id", listeners, plays)
         .groupBy("state_code", "artist_id")
         .agg(F.sum("total_plays").alias("total_plays"), F.count("*").alias("listeners"))
     )
@@ -53,7 +52,7 @@ def regional_trend_comparison(
     plays, listeners = read_tables(spark, source, FACT_PLAY, LISTENERS)
     recent = plays.where(last_days(plays, FOUR_WEEKS, last_day).holds("played_at"))
     personal = reusable(
-        track_plays(recent, "listener_id").join(residents(listeners), "listener_id")
+        _with_state(track_plays(recent, "listener_id"), "track_id", listeners, recent)
     )
     leading = top_per_group(personal, "personal_rank", preference_order(), ["listener_id"], limit)
     regional = ["state_code", "track_id"]
@@ -72,6 +71,12 @@ def regional_trend_comparison(
     )
 
 
+def _with_state(counts: DataFrame, item: str, listeners: DataFrame, plays: DataFrame) -> DataFrame:
+    """Add ``state_code`` to counts of ``plays`` per listener and ``item``."""
+    known = residents(listeners)
+    return lookup_join(counts, known, "listener_id", spread_by=[item], skewed_like=plays)
+
+
 def _state_standings(personal: DataFrame) -> DataFrame:
     """The ``state_plays`` and ``state_rank`` of each track in each state; ties share a rank.
 

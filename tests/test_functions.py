@@ -58,6 +58,12 @@ def test_the_last_of_two_members_with_one_name_counts(spark):
     assert_maps(spark, lambda text: documents.parse(text, documents.PLAY_ITEM).track.id, ids)
 
 
+def test_a_member_of_the_wrong_type_does_not_spoil_those_after_it(spark):
+    wrong = ['"explicit": "no"', '"duration_ms": 3e9', '"album": [1]', '"artists": [{}, 5, {}]']
+    ids = {'{"track": {' + member + ', "id": "a"}}': "a" for member in wrong}
+    assert_maps(spark, lambda text: documents.parse(text, documents.PLAY_ITEM).track.id, ids)
+
+
 def test_a_null_member_is_told_from_a_missing_one(spark):
     def nulls(text):
         return documents.null_members(documents.parse(text, documents.TRACK_MEMBERS).track)

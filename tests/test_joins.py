@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playledger.operators import pruning
 from playledger.operators.pruning import possible_matches
 from playledger.operators.skew import is_small, lookup_join, tiled_join
+from playledger.reports.counts import join_plays
 from playledger.sources.catalog import read_table
 from playledger.sources.sizes import is_broadcastable
 from playledger.tables import FACT_PLAY
@@ -37,6 +38,12 @@ def test_a_hot_null_key_passes_a_left_join_in_many_tasks(hot_rows):
     assert largest_share(joined.where(F.col("count").isNull())) < 0.25
 
 
+def test_a_track_that_most_listeners_play_meets_its_credits_in_many_tasks(hot_rows):
+    plays = hot_rows.toDF("listener_id", "track_id").withColumn("played_at", F.now())
+    links = hot_rows.selectExpr("key AS track_id", "'a1' AS artist_id").distinct()
+    assert largest_share(join_plays(plays, links, "listener_id")) < 0.15
+
+
 def test_the_matches_of_one_large_key_are_made_by_many_tasks(spark):
     left = spark.range(5000).select(F.lit("key").alias("key"), "id")
     right = spark.range(3).select(F.lit("key").alias("key"), F.col("id").alias("other"))
