@@ -1,7 +1,7 @@
 """The command line: one subcommand per job, and ``sql`` for questions of your own.
 
 A job's help text is its docstring and its options are its keyword arguments, so the command line
-and the library cannot drift apart. The exit status is 1 if the data fails a check.
+and the library cannot drift apart. The exit status is 1 if a table is missing or fails a check.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         _deliver(result, options)
         if job is validate_warehouse:
             enforce(result.first())
-    except DataQualityError as error:
+    except (DataQualityError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -31,7 +31,7 @@ def backfill_catalog(
     the charts. Stored rows are never changed, and a later play overwrites what is inserted here.
     Returns each catalog table's rows before and after.
     """
-    store = seeded_store(spark, source, store_dir, [STG_TOP_TRACKS, *CATALOG_TABLES])
+    store = seeded_store(spark, source, store_dir, CATALOG_TABLES, needs=STG_TOP_TRACKS)
     before, run_time = store.snapshot(), resolve_run_time(run_time, store_dir)
     with store.transaction() as changes:
         listed = materialize(_unknown_listed_tracks(changes))

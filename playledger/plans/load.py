@@ -115,7 +115,7 @@ def load_warehouse(
     rows are checked, and then all five tables are published together. Of the keys that staging
     yields, ``rows_inserted`` were new and ``rows_matched`` were stored already.
     """
-    store = seeded_store(spark, source, store_dir, [STG_RECENTLY_PLAYED, *STAR_TABLES])
+    store = seeded_store(spark, source, store_dir, STAR_TABLES, needs=STG_RECENTLY_PLAYED)
     before = store.snapshot()
     loads = load(store, resolve_run_time(run_time, store_dir), strict)
     inserted = per_table({table: done.inserted for table, done in loads.items()})
@@ -138,7 +138,7 @@ def rebuild_warehouse(
     warehouse yet, since staging may reach back less far than its facts. Returns one row per play,
     with its track, its album and the number of artists credited.
     """
-    store = seeded_store(spark, source, store_dir, [STG_RECENTLY_PLAYED])
+    store = seeded_store(spark, source, store_dir, [], needs=STG_RECENTLY_PLAYED)
     empty = store.snapshot()
     if any(empty.has(table) and not empty.read(table).isEmpty() for table in STAR_TABLES):
         raise ValueError(f"{store.root} holds a warehouse already; rebuild into a new store")
@@ -215,7 +215,7 @@ def append_fact_plays(
     A stored play is never changed, even if it has since been fetched with another context. A play
     is accepted however late it comes.
     """
-    store = seeded_store(spark, source, store_dir, [STG_RECENTLY_PLAYED, FACT_PLAY])
+    store = seeded_store(spark, source, store_dir, [FACT_PLAY], needs=STG_RECENTLY_PLAYED)
     with store.transaction() as changes:
         staging = DecodedStaging.of(changes.read(STG_RECENTLY_PLAYED))
         insert_facts(changes, staging, resolve_run_time(run_time, store_dir))
@@ -225,7 +225,7 @@ def append_fact_plays(
 def _merge_alone(
     spark: SparkSession, source: str, store_dir: str | None, run_time: datetime | None, table: Table
 ) -> DataFrame:
-    store = seeded_store(spark, source, store_dir, [STG_RECENTLY_PLAYED, table])
+    store = seeded_store(spark, source, store_dir, [table], needs=STG_RECENTLY_PLAYED)
     with store.transaction() as changes:
         usable = sightings(changes.read(STG_RECENTLY_PLAYED)).where("usable")
         merge_catalog(changes, table, usable, resolve_run_time(run_time, store_dir))

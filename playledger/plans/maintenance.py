@@ -28,7 +28,7 @@ def expire_staged_plays(
     fact, however old, since its payload is all there is of it. Returns what is left in staging,
     without the payloads.
     """
-    store = seeded_store(spark, source, store_dir, [STG_RECENTLY_PLAYED, FACT_PLAY])
+    store = seeded_store(spark, source, store_dir, [FACT_PLAY], needs=STG_RECENTLY_PLAYED)
     with store.transaction() as changes:
         staged = changes.read(STG_RECENTLY_PLAYED, bookkeeping=True)
         newest = staged.agg(utc_date(F.max("ingested_at"))).first()[0]

@@ -29,7 +29,8 @@ def row_counts(spark: SparkSession, tables: Sequence[Table], **versions: Snapsho
     )
     counts = [F.count_if(F.col("version_no") == no).alias(name) for no, name in enumerate(versions)]
     counted = union_all([every_table, *rows]).groupBy("table_no").agg(*counts)
-    return counted.select(F.get(names, "table_no").alias("table_name"), *versions)
+    in_order = counted.orderBy("table_no").limit(len(tables))
+    return in_order.select(F.get(names, "table_no").alias("table_name"), *versions)
 
 
 def per_table(values: Mapping[Table, object]) -> Column:

@@ -40,7 +40,16 @@ def build_session(
         **(settings or {}),
     }
     builder = SparkSession.builder.appName("playledger").config(map=options)
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Spark's default of 200 partitions would give a stream on one machine 200 state stores.
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

@@ -40,6 +40,8 @@ class TableFolder:
         return Parts([self.location(table).qualified()])
 
     def read(self, table: Table) -> DataFrame:
+        if not self.has(table):
+            raise FileNotFoundError(f"{self.root} has no table {table.name}")
         path = self.location(table).path
         if path.endswith(".json"):
             return read_page_files(self.spark, table, path)
@@ -86,16 +88,23 @@ def open_store(spark: SparkSession, store_dir: str | None = None) -> Store:
 
 
 def seeded_store(
-    spark: SparkSession, source: str, store_dir: str | None, seeds: Iterable[Table]
+    spark: SparkSession,
+    source: str,
+    store_dir: str | None,
+    seeds: Iterable[Table],
+    needs: Table | None = None,
 ) -> Store:
-    """Open a store and start each of ``seeds`` that it lacks as the table in ``source``.
+    """Open a store and start each of ``seeds`` that it lacks as the table in ``source``, if any.
 
-    The files of ``source`` are referred to, not copied, and are never changed. No job maintains
-    the listeners, so those of ``source`` always come along and replace the store's.
+    ``needs`` is a further seed, the job's input, which one of the two must have. The files of
+    ``source`` are referred to, not copied, and are never changed. No job maintains the listeners,
+    so those of ``source`` always come along and replace the store's.
     """
     store, given = open_store(spark, store_dir), open_tables(spark, source)
     with store.transaction() as changes:
-        lacking = [table for table in seeds if not changes.has(table)]
+        lacking = [table for table in (needs, *seeds) if table and not changes.has(table)]
         for table in filter(given.has, [*lacking, LISTENERS]):
             changes.adopt(table, given.parts(table))
+        if needs and not changes.has(needs):
+            raise FileNotFoundError(f"neither {source} nor the store has a table {needs.name}")
     return store

@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from playledger.session import PARQUET_SETTINGS, default_settings
+from playledger.session import PARQUET_SETTINGS, default_settings, is_local
 from playledger.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 

@@ -49,6 +49,12 @@ def test_a_failed_gate_prints_its_counts_and_fails_the_command(spark, empty, cap
     assert "fact_play is empty" in caplog.text
 
 
+@pytest.mark.parametrize("name", ["top_tracks", "validate_warehouse", "stream_preference_base"])
+def test_a_wrong_folder_fails_the_command_with_a_plain_message(spark, tmp_path, caplog, name):
+    assert main([name, str(tmp_path / "misspelled")]) == 1
+    assert "table fact_play" in caplog.text
+
+
 def test_the_pace_of_a_stream_is_an_option(spark, given, store_dir):
     for day in (1, 2):
         source = given(fact_play=[play(f"2025-03-0{day}T10:00")])

@@ -126,6 +126,12 @@ def test_a_load_that_breaks_a_constraint_publishes_no_table(
     assert all(Store(spark, store_dir).read(table).isEmpty() for table in STAR_TABLES)
 
 
+def test_a_load_without_a_staging_table_fails_and_publishes_nothing(spark, tmp_path, store_dir):
+    with pytest.raises(FileNotFoundError, match="stg_recently_played"):
+        load_warehouse(spark, str(tmp_path / "misspelled"), store_dir)
+    assert Store(spark, store_dir).snapshot().version == 0
+
+
 def test_a_rebuilt_warehouse_is_sound_and_is_not_rebuilt_over(spark, awkward, store_dir):
     rebuild_warehouse(spark, awkward, store_dir)
     assert foreign_key_audit(spark, store_dir).isEmpty()
