@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def once(value: Column) -> Column:
     filter below the generator that yields the column.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, even if a lambda in ``body`` refers to it."""
+    return F.transform(F.array(value), body)[0]

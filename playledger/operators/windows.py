@@ -82,10 +82,20 @@ class OrderedGroups:
         """Prepare ``rows``; unless they are ``stored`` already, large inputs are written first."""
         if is_small(rows):
             return cls(rows, within, order)
+        limit = rows_per_task(rows.sparkSession)
         if stored:
-            return cls(rows, within, order)._cut(rows.count())
+            return cls(rows, within, order)._cut(rows.count(), limit)
         rows, found = materialize_measured(rows, total=F.count("*"))
-        return cls(rows, within, order)._cut(found["total"])
+        return cls(rows, within, order)._cut(found["total"], limit)
+
+    @classmethod
+    def spread(
+        cls, stored: DataFrame, within: Sequence[str], order: Sequence[Column | str]
+    ) -> OrderedGroups:
+        """Prepare ``stored`` rows so that all tasks get a like share, as wide rows call for."""
+        spark, total = stored.sparkSession, stored.count()
+        share = min(rows_per_task(spark), total // shuffle_partitions(spark))
+        return cls(stored, within, order)._cut(total, share)
 
     @property
     def rows(self) -> DataFrame:
@@ -139,9 +149,8 @@ class OrderedGroups:
             "_group", (F.col(_SLICE) + 1).alias(_SLICE), F.struct(*carry).alias("_carry")
         )
 
-    def _cut(self, total: int) -> OrderedGroups:
-        """Cut at every sampled row of the groups that hold more than one task's share."""
-        limit = rows_per_task(self.sliced.sparkSession)
+    def _cut(self, total: int, limit: int) -> OrderedGroups:
+        """Cut at every sampled row of the groups that hold more than ``limit`` rows."""
         if total <= limit:
             return self
         stride = max(1, limit // PIECES_PER_TASK, total // MAX_CUTS)

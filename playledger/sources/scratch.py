@@ -6,7 +6,7 @@ Rows written there survive the loss of any executor, which cached blocks do not.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -19,6 +19,12 @@ from playledger.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once rows are in a table nothing reads the shuffles behind them, so their disk is freed at once.
+_WRITE_SETTINGS = {
+    **PARQUET_SETTINGS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -64,11 +70,18 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "rows")
-    with default_settings(spark, PARQUET_SETTINGS):
+    with default_settings(spark, _WRITE_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Keep the result of a computation, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        return materialize(compute(), path)
+
+
 def materialize_measured(
     rows: DataFrame, path: str | None = None, **measures: Column
 ) -> tuple[DataFrame, dict]:
