@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playledger.functions.evaluation import once
-from playledger.operators.skew import PIECES_PER_TASK, is_small, rows_per_task
+from playledger.operators.skew import PIECES_PER_TASK, is_small, rows_per_task, shuffle_partitions
 from playledger.sources.scratch import materialize_measured
 
 # Bounds the list of cuts that every task receives, and the carries that are broadcast.
