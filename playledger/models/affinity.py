@@ -1,7 +1,7 @@
 """How likely a listener's favourite artists are to turn up in their region.
 
-The tables know nothing of tours, so an artist "appears" in a state when someone else who lives
-there plays them. That is an event that the history can both predict and check.
+Here an artist "appears" in a state when someone else who lives there plays them, an event that the
+play history alone can both predict and check. For live appearances, see ``concert_chances``.
 """
 
 from __future__ import annotations
@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.calendar import Period, utc_date
+from playledger.functions.calendar import utc_date
 from playledger.operators.skew import lookup_join, reusable
-from playledger.reports.counts import FAN_PLAYS, join_counts, play_span, residents
+from playledger.reports.counts import FAN_PLAYS, join_plays, play_span, residents
 from playledger.sources.catalog import read_tables
 from playledger.sources.scratch import materialize
 from playledger.tables import BRIDGE_TRACK_ARTIST, FACT_PLAY, LISTENERS
 
-EVIDENCE_WEEKS = 12
+# The age in weeks at which a sighting counts half.
+HALF_LIFE_WEEKS = 8
 HORIZON_WEEKS = 4
 
 # An artist's rate in all states weighs as much as this many sightings in the listener's own.
@@ -28,31 +29,31 @@ def artist_region_affinity(spark: SparkSession, source: str) -> DataFrame:
 
     A sighting is one listener playing an artist in one week. Sightings are taken as a Poisson
     process per active listener and week. Its rate in a state has a gamma prior around the rate in
-    all states, which keeps small states from getting extreme answers. The listener's own plays are
-    left out of the evidence, and so are listeners without a state.
+    all states, which keeps small states from getting extreme answers. All weeks count, the older ones
+    less. The listener's own plays are no evidence, nor are those of listeners without a state.
     """
     plays, links, listeners = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, LISTENERS)
     span = play_span(plays)
-    weeks_seen = min(EVIDENCE_WEEKS, (span.last - span.first).days // 7 + 1)
-
-    # One bit per recent week, so that distinct weeks can be merged like a sum.
-    weeks_ago = F.floor(F.datediff(F.lit(span.last), utc_date("played_at")) / 7)
-    recent = Period.of_days(7 * EVIDENCE_WEEKS, span.last).holds("played_at")
-    plays = plays.withColumn("weeks", F.when(recent, F.pow(2, weeks_ago).cast("int")).otherwise(0))
-    weeks = F.bit_count(F.bit_or("weeks"))
-
+    ages = range((span.last - span.first).days // 7 + 1)
+    weeks_seen = sum(0.5 ** (age / HALF_LIFE_WEEKS) for age in ages)
+
+    # The calendar bounds these sets of weeks.
+    age = F.floor(F.datediff(F.lit(span.last), utc_date("played_at")) / 7).alias("age")
+    weeks = F.aggregate(
+        F.sort_array(F.collect_set("age")),
+        F.lit(0.0),
+        lambda total, age: total + F.pow(0.5, age / HALF_LIFE_WEEKS),
+    )
     people = materialize(
-        plays.groupBy("listener_id")
+        plays.select("listener_id", age)
+        .groupBy("listener_id")
         .agg(weeks.alias("own_weeks"))
         .join(residents(listeners), "listener_id")
     )
-    tracks = plays.groupBy("listener_id", "track_id").agg(
-        F.count("*").alias("plays"), F.bit_or("weeks").alias("weeks")
-    )
     artists = (
-        join_counts(tracks, links, plays)
+        join_plays(plays, links, "listener_id", age)
         .groupBy("listener_id", "artist_id")
-        .agg(F.sum("plays").alias("listener_plays"), weeks.alias("own_sightings"))
+        .agg(F.sum("total_plays").alias("listener_plays"), weeks.alias("own_sightings"))
     )
     tastes = materialize(
         lookup_join(artists, people, "listener_id", spread_by=["artist_id"], skewed_like=plays)

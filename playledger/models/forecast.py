@@ -23,6 +23,9 @@ from playledger.tables import FACT_PLAY, LISTENERS
 TREND_HALF_LIFE = 42
 SHARE_HALF_LIFE = 21
 
+# Pulls the slope towards 0: by half with two weeks of history, and hardly at all with two months.
+SLOPE_PENALTY = 200.0
+
 
 def forecast_daily_plays(
     spark: SparkSession, source: str, days: int = 14, ahead: bool = False
@@ -76,15 +79,13 @@ def _project(totals: dict[date, int], period: Period) -> list[float]:
         return [0.0] * len(ahead)
     past = np.arange((min(totals) - period.first).days, 0)
     plays = np.array([totals.get(period.first + timedelta(int(day)), 0) for day in past], float)
-    if len(past) < 14:
-        return [float(plays.mean())] * len(ahead)
-
     weights = 0.5 ** (-past / TREND_HALF_LIFE)
     rhythm = np.ones(7)
     for _ in range(3):
         design = np.column_stack([np.ones(len(past)), past]) * rhythm[past % 7, None]
-        root = np.sqrt(weights)
-        level, slope = np.linalg.lstsq(design * root[:, None], plays * root)[0]
+        weighted = design.T * weights
+        penalised = weighted @ design + np.diag([0, SLOPE_PENALTY])
+        level, slope = np.linalg.solve(penalised, weighted @ plays)
         line = np.maximum(level + slope * past, 0)
         rhythm = (np.bincount(past % 7, plays) + 1) / (np.bincount(past % 7, line) + 1)
     return (np.maximum(level + slope * ahead, 0) * rhythm[ahead % 7]).tolist()

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from playledger.models.affinity import artist_region_affinity
+from playledger.models.concerts import concert_chances
 from playledger.models.forecast import forecast_daily_plays
 from playledger.models.hype import PART_POINTS, hype_score
 from playledger.models.recommendations import recommend_artists
@@ -110,6 +111,25 @@ def test_listeners_get_what_their_own_kind_has_heard(spark, given, at_scale):
     ]
 
 
+def test_a_hundred_tastes_that_differ_only_in_little_known_artists(spark, given):
+    hits = [link(f"hit{n % 10}", f"star{n}") for n in range(1100)]
+    niches = [
+        play(LONG_AGO + timedelta(minutes=repeat), f"niche{listener // 4}-{n}", listener)
+        for listener in range(400)
+        for n in range(4)
+        for repeat in range(2)
+        if n != listener % 4
+    ]
+    source = given(
+        fact_play=[*niches, *(play(LONG_AGO, f"hit{n // 4 % 10}", n) for n in range(400))],
+        bridge_track_artist=hits + [link(name, name) for name in {p["track_id"] for p in niches}],
+    )
+    best = recommend_artists(spark, source, limit=1, held_out_days=0)
+    assert values(best, "listener_id", "artist_id") == [
+        (listener, f"niche{listener // 4}-{listener % 4}") for listener in range(400)
+    ]
+
+
 @pytest.mark.parametrize(
     ("model", "arguments", "outcome"),
     [
@@ -284,3 +304,47 @@ def test_affinity_covers_the_favourites_of_all_residents(spark, awkward, at_scal
     rows = values(artist_region_affinity(spark, awkward))
     assert [row[:4] for row in rows] == sql_rows(awkward, favourites)
     assert all(0 <= row[-1] <= 1 for row in rows)
+
+
+def test_sightings_of_long_ago_still_count_a_little(spark, given):
+    plays = [play(f"2025-07-01T1{n}:00", name) for name in ("old", "new", "none") for n in range(3)]
+    source = given(
+        fact_play=[*plays, play(LONG_AGO, "old", 2), play("2025-07-01T10:00", "new", 2)],
+        bridge_track_artist=[link(name, name) for name in ("old", "new", "none")],
+        listeners=[{"listener_id": n, "state_code": "S1"} for n in (1, 2)],
+    )
+    chance = dict(values(artist_region_affinity(spark, source), "artist_id", "probability"))
+    assert chance["none"] < chance["old"] < chance["new"]
+
+
+def test_a_single_day_of_history_is_forecast_to_go_on(spark, given):
+    plays = [play(f"2025-03-01T1{n}:00") for n in range(5)]
+    source = given(fact_play=plays, listeners=[{"listener_id": 1, "state_code": "S1"}])
+    coming = values(forecast_daily_plays(spark, source, days=3, ahead=True), "forecast_plays")
+    assert coming == [(pytest.approx(5),)] * 3
+
+
+def test_concert_chances_predict_the_next_three_months(spark, large_sample):
+    later = """
+        SELECT artist_id, state_code FROM concerts
+        WHERE concert_date BETWEEN '2025-05-01' AND '2025-07-29' AND cancelled IS NOT true
+    """
+    given_later = set(sql_rows(large_sample, later))
+    rows = records(concert_chances(spark, large_sample, last_day=date(2025, 4, 30)))
+    appeared = [(row["artist_id"], row["state_code"]) in given_later for row in rows]
+    probabilities = [row["probability"] for row in rows]
+    assert pairs_in_order(appeared, probabilities) >= 0.8
+    assert np.mean(probabilities) == pytest.approx(np.mean(appeared), abs=0.05)
+
+
+def test_cancelled_concerts_do_not_count_and_repeated_listings_count_once(spark, given):
+    listings = [(1, None), (1, False), (2, None), (2, True), (3, True)]
+    stop = {"artist_id": "a1", "state_code": "S1"}
+    source = given(
+        fact_play=[play(f"2025-03-01T1{n}:00") for n in range(3)],
+        bridge_track_artist=[link("t1", "a1"), link("t1", "a2")],
+        listeners=[{"listener_id": 1, "state_code": "S1"}],
+        concerts=[stop | {"concert_date": date(2025, n, 1), "cancelled": off} for n, off in listings],
+    )
+    (*_, toured, likely), (*_, never, unlikely) = values(concert_chances(spark, source))
+    assert (toured, never) == (1, 0) and 0 < unlikely < likely < 1
