@@ -1,4 +1,4 @@
-"""Exact Jaccard similarity between sets, without comparing every set with every other.
+"""Jaccard similarity between sets, without comparing every set with every other.
 
 A set is given as distinct rows of ``owner`` and ``member``. Sets stay rows throughout, so neither
 a huge set nor a member that most sets share has to fit in one task.
@@ -6,71 +6,96 @@ a huge set nor a member that most sets share has to fit in one task.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.digests import set_digest
-from playledger.operators.skew import lookup_join, tiled_join
+from playledger.operators.skew import lookup_join, reusable, tiled_join
 from playledger.operators.windows import numbered, top_per_group
 from playledger.sources.scratch import materialize, materialize_measured
 
 # A member of more sets than this is "common": it is never used to pair up all of its sets.
-COMMON_ABOVE = 1000
+COMMON_ABOVE = 200
+
+# The chance of missing a pair that is exactly at the threshold; more similar ones are safer.
+MISS_RATE = 0.001
 
 _PAIR = ["owner_a", "size_a", "owner_b", "size_b"]
 
 
 def similar_set_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
-    """All pairs of sets at least ``threshold`` similar: both owners, ``shared`` and ``similarity``.
+    """Pairs of sets at least ``threshold`` similar: both owners, ``shared`` and ``similarity``.
 
-    This is prefix filtering (Xiao, Wang, Lin and Yu, 2008). With every set sorted rarest member
-    first, two sets that share enough must already share a member near their fronts. Only those
-    fronts are joined, which leaves the popular members out, and the candidates are then counted.
+    Equal sets are handled as one and always found. Among the others, banded MinHash proposes
+    candidates, missing a pair at ``MISS_RATE`` at most, and their overlaps are counted exactly.
     """
-    sized = _with_counts(materialize(members), min_size)
-    placed = materialize(numbered(sized, "place", ["sets", "member"], ["owner"]).drop("sets"))
-    top, bottom = threshold.numerator, threshold.denominator
-
-    def overlap_needed(size_sum: Column) -> Column:
-        # This is shared / (size_sum - shared) >= threshold, solved for shared.
-        return F.ceil(size_sum * top / (top + bottom))
-
-    def matches_needed(overlap: Column) -> Column:
-        # Larger sets must match several times in a longer front, which rules out most candidates.
-        return F.ceil(overlap / 4)
-
-    def in_front(side: str, overlap: Column) -> Column:
-        # Behind this place there is no room for more than the overlap less the matches needed.
-        return F.col(f"place_{side}") <= F.col(f"size_{side}") - overlap + matches_needed(overlap)
-
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    overlap = overlap_needed(size_a + size_b)
-    # Before the join the partner is unknown, so each side keeps its front for the least demanding.
-    smaller = _side(placed, "a").where(in_front("a", overlap_needed(2 * size_a)))
-    larger = _side(placed, "b").where(in_front("b", F.ceil(size_b * top / bottom)))
-    candidates = (
-        tiled_join(larger, smaller, "member", spread_by="owner_b")
-        .where((size_a < size_b) | ((size_a == size_b) & (F.col("owner_a") < F.col("owner_b"))))
-        .where((overlap <= size_a) & in_front("a", overlap) & in_front("b", overlap))
-        .groupBy("owner_a", "owner_b", "size_a", "size_b")
-        .count()
-        .where(F.col("count") >= matches_needed(overlap))
-        .drop("count")
+    members = materialize(members)
+    described = materialize(
+        members.groupBy("owner")
+        .agg(F.count("*").alias("size"), set_digest("member").alias("digest"))
+        .where(F.col("size") >= min_size)
+    )
+    kinds, found = materialize_measured(
+        described.groupBy("size", "digest").agg(F.min("owner").alias("kind")), kinds=F.count("*")
     )
+    typical = kinds.select(F.col("kind").alias("owner"), "size")
+    distinct = materialize(lookup_join(members, typical, "owner", spread_by=["member"]))
+    candidates = materialize(_band_mates(distinct, found["kinds"], threshold))
+    shared, size_sum = F.col("shared"), F.col("size_a") + F.col("size_b")
+    similar = materialize(
+        _count_shared(candidates, distinct, F.col("owner_a"), F.col("owner_b"))
+        .where(shared * threshold.denominator >= (size_sum - shared) * threshold.numerator)
+        .select("owner_a", "owner_b", "shared", _jaccard(shared))
+        .union(kinds.select("kind", "kind", "size", F.lit(1.0)))
+        .toDF("kind_a", "kind_b", "shared", "similarity")
+    )
+
+    # The pairs of owners are the result, so only here are equal sets told apart again.
+    owners = lookup_join(described, kinds, ["size", "digest"], spread_by=["owner"])
+    owners = materialize(owners.select("kind", "owner"))
+    half = lookup_join(_side(owners, "a"), similar, "kind_a", spread_by=["owner_a"])
     return (
-        _count_shared(candidates, placed, F.col("owner_a"), F.col("owner_b"))
-        .where(F.col("shared") >= overlap)
+        tiled_join(reusable(half), _side(owners, "b"), "kind_b", spread_by="owner_a")
+        .where("kind_a != kind_b OR owner_a < owner_b")
         .select(
             F.least("owner_a", "owner_b").alias("owner_a"),
             F.greatest("owner_a", "owner_b").alias("owner_b"),
             "shared",
-            _jaccard(F.col("shared")).alias("similarity"),
+            "similarity",
         )
     )
 
 
+def _band_mates(sized: DataFrame, n_sets: int, threshold: Fraction) -> DataFrame:
+    """The pairs of sets that agree in all minimum hashes of some band.
+
+    A band gets one more hash for each tenfold of sets, which keeps chance meetings per set from
+    growing with their number. There are as many bands as the miss rate then takes.
+    """
+    hashes = max(3, math.ceil(math.log10(max(n_sets, 1))))
+    bands = math.ceil(-math.log(MISS_RATE) / threshold**hashes)
+    least = [F.min(F.xxhash64("band", F.lit(row), "member")) for row in range(hashes)]
+    buckets = materialize(
+        sized.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("owner", "size", "band")
+        .agg(F.xxhash64(*least).alias("member"))
+        .drop("band")
+    )
+    crowded = buckets.groupBy("member").count().where("count > 1")
+    met = materialize(lookup_join(buckets, crowded, "member", "left_semi", spread_by=["owner"]))
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    return (
+        tiled_join(_side(met, "a"), _side(met, "b"), "member", spread_by="owner_a")
+        .where(F.col("owner_a") < F.col("owner_b"))
+        .where(smaller * threshold.denominator >= larger * threshold.numerator)
+        .select(_PAIR)
+        .distinct()
+    )
+
+
 def nearest_sets(
     members: DataFrame, limit: int, min_shared: int = 1, common_above: int = COMMON_ABOVE
 ) -> DataFrame:
@@ -80,15 +105,25 @@ def nearest_sets(
     Overlaps in rare members are counted directly, at a bounded cost per row. Common members are
     added afterwards, only for the pairs whose place in the result they could decide.
     """
+    # Pairs far outnumber sets, so owners are replaced by numbers in the same order.
+    members = materialize(members.withColumnRenamed("owner", "name"))
+    sizes = members.groupBy("name").agg(F.count("*").alias("size"))
+    owners = materialize(numbered(sizes.where(F.col("size") >= min_shared), "owner", ["name"]))
+    coded = reusable(lookup_join(members, owners, "name", spread_by=["member"]).drop("name"))
+    holders = coded.groupBy("member").agg(F.count("*").alias("sets"))
     sized, found = materialize_measured(
-        _with_counts(materialize(members), min_shared), most_sets=F.max("sets")
+        lookup_join(coded, holders, "member", spread_by=["owner"]), most_sets=F.max("sets")
     )
     is_common = F.col("sets") > common_above
     overlaps = _overlaps(sized.where(~is_common))
     if (found["most_sets"] or 0) > common_above:
         overlaps = _with_common(materialize(overlaps), sized.where(is_common), limit, min_shared)
     best = _best(overlaps, limit, min_shared)
-    return best.select("owner_a", "owner_b", "shared", "similarity", "position")
+    named = materialize(best.join(_side(owners, "a").drop("size_a"), "owner_a"))
+    names = _side(owners, "b").drop("size_b")
+    return lookup_join(named, names, "owner_b", spread_by=["owner_a"]).selectExpr(
+        "name_a AS owner_a", "name_b AS owner_b", "shared", "similarity", "position"
+    )
 
 
 def _overlaps(rare: DataFrame) -> DataFrame:
@@ -127,17 +162,17 @@ def _with_common(overlaps: DataFrame, common: DataFrame, limit: int, min_shared:
         )
     )
     strangers = _met_through_common(common, profiles, floors, limit, min_shared)
-    pairs = (
+    pairs = reusable(
         overlaps.unionByName(strangers.withColumn("shared", F.lit(0)))
         .groupBy(_PAIR)
         .agg(F.max("shared").alias("rare"))
     )
     commons = profiles.select("owner", "commons")
     at_most = F.col("rare") + F.least("commons_a", "commons_b")
+    askers = _side(commons, "a").join(floors, "owner_a", "full_outer")
+    half = lookup_join(pairs, _side(commons, "b"), "owner_b", "left", spread_by=["owner_a"])
     hopeful = materialize(
-        pairs.join(_side(commons, "b"), "owner_b", "left")
-        .join(_side(commons, "a"), "owner_a", "left")
-        .join(floors, "owner_a", "left")
+        lookup_join(half, askers, "owner_a", "left", spread_by=["owner_b"], skewed_like=pairs)
         .fillna(0, ["commons_a", "commons_b", "floor"])
         .where((at_most >= min_shared) & (_jaccard(at_most) >= F.col("floor")))
     )
@@ -181,23 +216,13 @@ def _best(overlaps: DataFrame, limit: int, min_shared: int) -> DataFrame:
     return top_per_group(scored, "position", [F.desc("similarity"), "owner_b"], ["owner_a"], limit)
 
 
-def _with_counts(members: DataFrame, min_size: int) -> DataFrame:
-    """Add each owner's ``size`` and each member's number of ``sets``; drop the sets too small."""
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    spread = members.groupBy("member").agg(F.count("*").alias("sets"))
-    large = sizes.where(F.col("size") >= min_size)
-    sized = lookup_join(members, large, "owner", spread_by=["member"])
-    return lookup_join(sized, spread, "member", spread_by=["owner"], skewed_like=members)
-
-
 def _count_shared(pairs: DataFrame, members: DataFrame, fewer: Column, more: Column) -> DataFrame:
     """Count, for each pair, the members of the owner ``fewer`` that the owner ``more`` has too."""
     rows = members.select("owner", "member")
+    listed = lookup_join(pairs.withColumn("owner", fewer), rows, "owner", spread_by=_PAIR)
+    sought = reusable(listed.withColumn("owner", more))
     return (
-        pairs.withColumn("owner", fewer)
-        .join(rows, "owner")
-        .withColumn("owner", more)
-        .join(rows, ["owner", "member"], "left_semi")
+        lookup_join(sought, rows, ["owner", "member"], "left_semi", spread_by=_PAIR)
         .groupBy(pairs.columns)
         .agg(F.count("*").alias("shared"))
     )
