@@ -1,7 +1,8 @@
 """Iterative graph algorithms on DataFrames.
 
 Each runs until its answer is final, not for a set number of passes. Every pass ends in a scratch
-table, so plans stay short and a lost executor costs at most that pass.
+table, so plans stay short and a lost executor costs at most that pass. Only the result outlasts
+the algorithm.
 """
 
 from __future__ import annotations
@@ -12,7 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.skew import lookup_join, reusable
-from playledger.sources.scratch import materialize, materialize_measured, scratch_path
+from playledger.sources.scratch import (
+    materialize,
+    materialize_alone,
+    materialize_measured,
+    scratch_path,
+    scratch_scope,
+)
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -22,6 +29,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the smallest hash.
     The graph shrinks by a constant factor in each pass, however long its chains are.
     """
+    return materialize_alone(nodes.sparkSession, lambda: _contracted(nodes, edges))
+
+
+def _contracted(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     both_ways = F.array(
         F.struct("node", "target"),
         F.struct(F.col("target").alias("node"), F.col("node").alias("target")),
@@ -75,23 +86,31 @@ def hops_through_groups(members: DataFrame, start: DataFrame) -> DataFrame:
 
     Returns each reached ``node`` with its ``hops`` and ``via``, its smallest neighbour that is one
     hop nearer. The search steps from nodes to groups to nodes and so never pairs a group's nodes.
+    A group that it has entered is dropped, so each hop reads fewer members than the one before.
     """
-    spark, members = members.sparkSession, materialize(members)
+    spark = members.sparkSession
     levels = scratch_path(spark, "levels")
     no_node = F.lit(None).cast(start.schema["node"].dataType)
     level = start.select("node", F.lit(0).alias("hops"), no_node.alias("via"))
-    before = level.limit(0)
-    for hops in count():
-        level, found = materialize_measured(level, f"{levels}/{hops}", nodes=F.count("*"))
-        if not found["nodes"]:
-            break
-        entered = members.join(level, "node").groupBy("group").agg(F.min("node").alias("via"))
-        # Neighbours are at most one hop apart, so no older level can come up again.
-        seen, before = level.union(before), level
-        level = (
-            members.join(reusable(entered), "group")
-            .groupBy("node")
-            .agg(F.lit(hops + 1).alias("hops"), F.min("via").alias("via"))
-            .join(seen, "node", "left_anti")
-        )
+    with scratch_scope(spark):
+        for hops in count():
+            level, found = materialize_measured(level, f"{levels}/{hops}", nodes=F.count("*"))
+            if not found["nodes"]:
+                break
+            members, level = _hop(materialize(members), level, hops + 1)
     return spark.read.schema(level.schema).parquet(levels, recursiveFileLookup=True)
+
+
+def _hop(members: DataFrame, level: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
+    """The members of the groups that ``level`` is not in, and the new nodes of those that it is."""
+    reached = lookup_join(members, level.select("node"), "node", spread_by=["group"])
+    entered = reusable(reached.groupBy("group").agg(F.min("node").alias("via")))
+    marked = lookup_join(members, entered, "group", "left", spread_by=["node"])
+    # The nodes of earlier levels went with their groups, so only this level can come up again.
+    neighbours = (
+        marked.where(F.col("via").isNotNull())
+        .groupBy("node")
+        .agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
+        .join(level, "node", "left_anti")
+    )
+    return marked.where(F.col("via").isNull()).drop("via"), neighbours

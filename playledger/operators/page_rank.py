@@ -11,8 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.skew import lookup_join, rows_per_task, shuffle_partitions
-from playledger.session import changed_settings
-from playledger.sources.scratch import materialize, materialize_measured
+from playledger.session import session_like
+from playledger.sources.scratch import (
+    materialize,
+    materialize_alone,
+    materialize_measured,
+    scratch_path,
+)
 
 _STEPS_PER_PASS = 7
 
@@ -32,26 +37,31 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     merely adds its target to the graph. From a node without edges the walker jumps anywhere.
 
     Up to scale, the scores solve ``score = 1 + inflow``, and that equation is what is iterated.
-    The session's planning settings are changed while the iteration runs.
     """
+    return materialize_alone(edges.sparkSession, lambda: _scores(edges, damping, tolerance))
+
+
+def _scores(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     spark, edges = edges.sparkSession, materialize(edges)
+    paths = scratch_path(spark, "nodes"), scratch_path(spark, "flows")
     nodes, totals = materialize_measured(
-        _nodes(edges), widest=F.max("shards"), edges=F.sum("degree"), **_totals()
+        _nodes(edges), paths[0], widest=F.max("shards"), edges=F.sum("degree"), **_totals()
     )
     if not totals["nodes"]:
         return nodes.select("node", "score")
 
     # Without hubs, the scores leave one step partitioned just as the next one needs them.
     key = ["id", "shard"] if totals["widest"] > 1 else ["id"]
-    flows = materialize(_flows(edges, nodes, damping))
+    materialize(_flows(edges, nodes, damping), paths[1])
     needed = 1 + 8 * (totals["nodes"] + totals["edges"]) // rows_per_task(spark)
     partitions = {"spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark)))}
-    with changed_settings(spark, _LOOP_SETTINGS | partitions):
-        flows = flows.repartition(*key).sortWithinPartitions(*key).persist()
-        try:
-            scores = _settle(nodes, totals, flows, key, damping, tolerance)
-        finally:
-            flows.unpersist()
+    loop = session_like(spark, _LOOP_SETTINGS | partitions)
+    nodes, flows = map(loop.read.parquet, paths)
+    flows = flows.repartition(*key).sortWithinPartitions(*key).persist()
+    try:
+        scores = _settle(nodes, totals, flows, key, damping, tolerance)
+    finally:
+        flows.unpersist()
     return nodes.select("id", "node").join(scores, "id").drop("id")
 
 

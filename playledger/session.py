@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,6 +46,9 @@ def build_session(
     # Spark's default of 200 partitions would give a stream on one machine 200 state stores.
     if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    # On one machine, a Spark job that lists day folders takes longer than listing them directly.
+    if is_local(spark) and spark.conf.get(_LISTING_THRESHOLD, None) is None:
+        spark.conf.set(_LISTING_THRESHOLD, 10_000)
     return spark
 
 
@@ -52,20 +57,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-@contextmanager
-def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of the block, and leave the session as it was."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own with the settings of ``spark`` and some more, which no other job sees."""
+    own = spark.newSession()
+    fresh = own.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if fresh.get(name) != value:
+            own.conf.set(name, value)
+    return own
 
 
 @contextmanager

@@ -79,7 +79,8 @@ def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) ->
     """Keep the result of a computation, and remove the scratch tables that it made on the way."""
     path = scratch_path(spark, "rows")
     with scratch_scope(spark):
-        return materialize(compute(), path)
+        schema = materialize(compute(), path).schema
+    return spark.read.schema(schema).parquet(path)
 
 
 def materialize_measured(

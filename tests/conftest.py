@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 
 from playledger.operators.skew import ROWS_PER_TASK_SETTING
-from playledger.session import build_session, changed_settings
+from playledger.session import build_session
 from tests.support.awkward import awkward_tables
-from tests.support.sessions import AT_SCALE, QUICK_ON_TINY_TABLES, session_with
+from tests.support.sessions import AT_SCALE, QUICK_ON_TINY_TABLES, changed_settings, session_with
 from tests.support.tables import write_tables
 
 

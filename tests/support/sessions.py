@@ -1,3 +1,5 @@
+from contextlib import contextmanager
+
 from playledger.operators.skew import ROWS_PER_TASK_SETTING
 
 # These make small tables take the paths of huge ones: no broadcasts, salted keys, sliced groups.
@@ -19,3 +21,19 @@ def session_with(spark, settings):
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
+
+
+@contextmanager
+def changed_settings(spark, settings):
+    """Change settings for the length of the block, and leave the session as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,14 +1,18 @@
 """The graph algorithms against brute force, on chains, hubs, loops and lone nodes."""
 
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pytest
 
+from playledger.operators import graphs
+from playledger.operators import page_rank as page_rank_module
 from playledger.operators.graphs import connected_components, hops_through_groups
 from playledger.operators.page_rank import page_rank
 from playledger.reports.sessions import track_flow_rank
+from playledger.sources.scratch import scratch_path, scratch_scope
 from tests.support.compare import sql_rows, values
 from tests.support.sessions import AT_SCALE, session_with
 from tests.support.tables import play
@@ -39,6 +43,34 @@ def test_search_goes_both_ways_round_a_ring_and_names_the_smaller_neighbour(spar
     ]
 
 
+def test_each_hop_reads_fewer_members_than_the_one_before(spark, monkeypatch):
+    read, hop = [], graphs._hop
+
+    def counting(members, *arguments):
+        read.append(members.count())
+        return hop(members, *arguments)
+
+    monkeypatch.setattr(graphs, "_hop", counting)
+    chain = [(group + side, group) for group in range(3) for side in (0, 1)]
+    members = spark.createDataFrame(chain, "node long, group long")
+    hops_through_groups(members, spark.range(1).toDF("node"))
+    assert read == [6, 4, 2, 0]
+
+
+def test_page_rank_leaves_the_session_alone_and_only_its_result_behind(spark, monkeypatch):
+    settle, seen = page_rank_module._settle, []
+
+    def watching(*arguments):
+        seen.append(spark.conf.get("spark.sql.adaptive.enabled"))
+        return settle(*arguments)
+
+    monkeypatch.setattr(page_rank_module, "_settle", watching)
+    with scratch_scope(spark):
+        page_rank(spark.createDataFrame([(1, 2, 1)], "node int, target int, weight long"))
+        assert len(list(Path(scratch_path(spark, "any")).parent.iterdir())) == 1
+    assert seen == ["true"]
+
+
 def solved_page_rank(nodes, edges):
     """The limit itself, from the linear system of the walk."""
     place = {node: at for at, node in enumerate(nodes)}
