@@ -35,7 +35,7 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 # An ISO-8601 instant with Z or an offset, and a date at day precision. Year 0 is a placeholder.
 _DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
-_INSTANT_PATTERN = _DAY + r"T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)\z"
+_INSTANT_PATTERN = _DAY + r"T\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 _DATE_PATTERN = _DAY + r"\z"
 
 
@@ -52,11 +52,13 @@ def is_json_object(text: Column) -> Column:
     """Whether the whole text is one JSON object; never null.
 
     The parser stops after the first value and would overlook anything behind it. So the text is
-    read as the first of two list elements, and the second has to arrive intact.
+    read as the first of two list elements, and the second has to arrive intact. That one is made
+    of the text's hash, so no text can pass by ending in a copy of it.
     """
-    pair = parse(F.concat(F.lit("["), text, F.lit(',{"__end":1}]')), "array<struct<__end: int>>")
-    intact = F.expr("array(struct(int(NULL) AS __end), struct(1 AS __end))")
-    return pair.eqNullSafe(intact)
+    seal = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    after_first = F.slice(parse(listed, "array<struct<seal: string>>")["seal"], 2, 2)
+    return after_first.eqNullSafe(F.array(seal)) & text.rlike(r"\A\s*\{")
 
 
 def unwrapped(payload: Column) -> Column:
@@ -67,7 +69,10 @@ def unwrapped(payload: Column) -> Column:
 
 def instant(text: Column) -> Column:
     """The instant that ISO-8601 text names; null for other text and for impossible times."""
-    return F.when(text.rlike(_INSTANT_PATTERN), text.try_cast("timestamp"))
+    # Spark's cast takes neither a decimal comma nor a zone right behind the minutes.
+    respelled = F.regexp_replace(F.translate(text, ",", "."), r"(T\d\d:\d\d)(?!:)", "$1:00")
+    named = F.coalesce(text.try_cast("timestamp"), respelled.try_cast("timestamp"))
+    return F.when(text.rlike(_INSTANT_PATTERN), named)
 
 
 def release_date(album: Column) -> Column:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import SECONDS_PER_HOUR, utc_date, utc_hour
 from playledger.operators.merge import union_all
 from playledger.operators.skew import lookup_join, reusable
+from playledger.operators.windows import OrderedGroups
 from playledger.reports.activity import with_idle_days
 from playledger.reports.counts import lead_artists, track_plays
 from playledger.sources.catalog import read_table, read_tables
@@ -24,6 +27,8 @@ from playledger.tables import (
 USUAL_WEEKS = 4
 UNUSUAL_FACTOR = 1.5
 
+_DAY_TOTAL = "struct<play_date: date, total_plays: bigint>"
+
 # What one person does not do in one day.
 SLEEPLESS_HOURS = 20
 LOOPED_PLAYS = 20
@@ -31,38 +36,55 @@ SIMULTANEOUS_PLAYS = 2
 
 
 def play_history_gaps(spark: SparkSession, source: str) -> DataFrame:
-    """Find listeners whose landed pages do not reach back to the plays that are known already.
+    """Find the landed runs that do not reach back to the plays that are known before them.
 
-    The feed keeps only a listener's most recent plays. If even the oldest one fetched is later than
-    the newest one staged or loaded, any plays in between are out of reach. Run this before the
-    ingest; failed runs do not count, and new listeners have no gap.
+    The feed keeps only a listener's most recent plays. If the oldest play of a run is later than
+    all that are staged, loaded or fetched by a run that reaches further back, any plays in between
+    are lost. One row per such hole. Run this before the ingest; failed runs do not count, and a
+    new listener's first run leaves no hole.
     """
     pages, staging, facts = read_tables(spark, source, PLAY_PAGES, STG_RECENTLY_PLAYED, FACT_PLAY)
-    fetched = (
+    runs = (
         fetched_plays(pages_of_sound_batches(pages, PLAY_PAGES))
-        .groupBy("listener_id")
-        .agg(F.min("played_at").alias("fetched_from"))
+        .groupBy("listener_id", "batch_id")
+        .agg(F.min("played_at").alias("fetched_from"), F.max("played_at").alias("until"))
     )
-    known = (
+    stored = (
         union_all(plays.select("listener_id", "played_at") for plays in (staging, facts))
         .groupBy("listener_id")
-        .agg(F.max("played_at").alias("known_until"))
+        .agg(F.max("played_at").alias("until"))
     )
+    # What is stored has no beginning, so it sorts before every run.
+    spans = runs.unionByName(stored, allowMissingColumns=True)
+    in_order = OrderedGroups.of(spans, ["listener_id"], ["fetched_from", "batch_id"])
+    reached = in_order.running(maxima={"reached": F.col("until")}).lag(known_until="reached").rows
     gap_seconds = (F.unix_micros("fetched_from") - F.unix_micros("known_until")) / 1_000_000
-    gaps = known.join(fetched, "listener_id").where(gap_seconds > 0)
+    gaps = reached.where(gap_seconds > 0).select("listener_id", "known_until", "fetched_from")
     return gaps.withColumn("gap_hours", gap_seconds / SECONDS_PER_HOUR)
 
 
-def daily_volume_check(spark: SparkSession, source: str) -> DataFrame:
+def daily_volume_check(spark: SparkSession, source: str, last_day: date | None = None) -> DataFrame:
     """Set each day's plays beside what is usual for its weekday, to catch loads that fell short.
 
     The gate after a load only sees an empty table. Here every UTC day of the history has a row,
     also one without plays. ``usual_plays`` is the median of the four weeks before, and a day is
     'low' or 'high' if it is off by more than a factor of 1.5. The first week is 'unknown'.
+
+    The series goes on to ``last_day``, the last day that should have plays, so an outage that has
+    not ended shows too. By default that is the day before the last load that stored a fact.
     """
     plays = read_table(spark, source, FACT_PLAY)
-    counted = plays.groupBy(utc_date("played_at").alias("play_date")).count()
-    days = with_idle_days(counted.withColumnRenamed("count", "total_plays"))
+    counted = plays.groupBy(utc_date("played_at").alias("play_date")).agg(
+        F.count("*").alias("total_plays"), F.max("ingested_at").alias("loaded_at")
+    )
+    last_load = utc_date(F.max("loaded_at").over(Window.partitionBy()))
+    due = counted.withColumn("due", F.lit(last_day) if last_day else F.date_sub(last_load, 1))
+    expected = F.struct(F.greatest("due", "play_date"), F.lit(0)).cast(_DAY_TOTAL)
+    days = with_idle_days(
+        due.select(F.inline(F.array(F.struct("play_date", "total_plays"), expected)))
+        .groupBy("play_date")
+        .agg(F.sum("total_plays").alias("total_plays"))
+    )
     same_weekday = Window.partitionBy(F.weekday("play_date")).orderBy("play_date")
     weeks_before = same_weekday.rowsBetween(-USUAL_WEEKS, -1)
     total, usual = F.col("total_plays"), F.col("usual_plays")

@@ -1,8 +1,13 @@
 WITH $dated_plays,
-calendar AS (
-  SELECT unnest(generate_series(min(play_date), max(play_date), INTERVAL 1 DAY))::DATE AS play_date
+span AS (
+  SELECT min(play_date) AS first_day,
+    greatest(max(play_date), (SELECT timezone('UTC', max(ingested_at))::DATE - 1 FROM fact_play))
+      AS final_day
   FROM dated_plays
 ),
+calendar AS (
+  SELECT unnest(generate_series(first_day, final_day, INTERVAL 1 DAY))::DATE AS play_date FROM span
+),
 days AS (
   SELECT play_date, count(track_id) AS total_plays
   FROM calendar LEFT JOIN dated_plays USING (play_date) GROUP BY play_date

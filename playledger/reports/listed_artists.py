@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from playledger.sources.pages import TOP_ARTISTS_FEED, pages_of_sound_batches, r
 from playledger.sources.scratch import materialize
 from playledger.tables import BRIDGE_TRACK_ARTIST, FACT_PLAY, STG_TOP_ARTISTS, TOP_ARTIST_PAGES
 
+log = logging.getLogger(__name__)
+
 
 def latest_top_artists(spark: SparkSession, source: str) -> DataFrame:
     """Each listener's current top artists per time range, with name, popularity and followers.
@@ -85,10 +89,15 @@ def monthly_genre_plays(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _entries(spark: SparkSession, source: str) -> DataFrame:
-    """The staged lists or, where there is no such table, what an ingest would stage."""
+    """The staged lists or, where there are none, what an ingest would stage."""
     tables = open_tables(spark, source)
     if tables.has(STG_TOP_ARTISTS):
-        return tables.read(STG_TOP_ARTISTS)
+        staged = tables.read(STG_TOP_ARTISTS)
+        if not staged.isEmpty():
+            return staged
+        if not tables.has(TOP_ARTIST_PAGES):
+            log.warning("%s knows no listed artist: ingest_top_artists has not run", source)
+            return staged
     pages = pages_of_sound_batches(read_table(spark, source, TOP_ARTIST_PAGES), TOP_ARTIST_PAGES)
     return materialize(ranked_entries(pages, TOP_ARTISTS_FEED))
 

@@ -8,8 +8,7 @@ payloads AS (
 decoded AS (
   SELECT *,
     item ->> '$.played_at' AS played_at_text,
-    CASE WHEN regexp_full_match(played_at_text, $instant_pattern)
-      THEN try_cast(played_at_text AS TIMESTAMPTZ) END AS played_at,
+    $played_instant AS played_at,
     item ->> '$.track.id' AS track_id,
     item ->> '$.track.name' AS track_name,
     (item ->> '$.track.duration_ms')::INT AS duration_ms,

@@ -6,8 +6,7 @@ landed_pages AS (
 play_items AS (
   SELECT batch_id, page_no, listener_id, fetched_at, (n - 1)::INT AS item_pos, item,
     item ->> '$.played_at' AS played_at_text,
-    CASE WHEN regexp_full_match(played_at_text, $instant_pattern)
-      THEN try_cast(played_at_text AS TIMESTAMPTZ) END AS played_at,
+    $played_instant AS played_at,
     item ->> '$.track.id' AS track_id,
     item ->> '$.context.type' AS context_type,
     item ->> '$.context.uri' AS context_uri

@@ -26,6 +26,9 @@ def test_an_instant_needs_a_real_time_and_a_zone(spark):
         "2025-03-01T00:00:00.000Z": midnight,
         "2025-02-28T21:00:00-03:00": midnight,
         "2025-03-01T05:45:00+0545": midnight,
+        "2025-03-01T00:00Z": midnight,
+        "2025-03-01T01:00+01:00": midnight,
+        "2025-03-01T00:00:00,5Z": at("2025-03-01T00:00:00.5"),
         "2025-03-01T00:00:00.1234567Z": at("2025-03-01T00:00:00.123456"),
     }
     wrong = ["2025-02-30T00:00:00Z", "2025-03-01T25:00:00Z", "2025-03-01T00:00:00", "2025-03-01"]
@@ -35,7 +38,9 @@ def test_an_instant_needs_a_real_time_and_a_zone(spark):
 
 def test_only_one_whole_object_is_a_json_object(spark):
     objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"items": "no list"}']
-    others = ["[]", "[{}]", "null", '"{}"', "1", "{} x", "{}{}", "{},{}", '{"a": [1', "{'a': 1}"]
+    objects += ['{"__end": 1}', '{"seal": {"a": 1}}']
+    others = ['{},{"seal": "1"}]', "null,{}"]
+    others += ["[]", "[{}]", "null", '"{}"', "1", "{} x", "{}{}", "{},{}", '{"a": [1', "{'a': 1}"]
     others += ['{"a": NaN}', '{"a": 1,}', "<html>", " ", "", None]
     verdicts = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     assert_maps(spark, documents.is_json_object, verdicts)

@@ -133,6 +133,21 @@ def test_a_day_without_plays_is_low_and_a_doubled_one_high(spark, given):
     assert [status for _, status in days] == ["unknown"] * 7 + ["normal", "low", "high", "normal"]
 
 
+def test_a_hole_between_two_landed_runs_is_a_gap(spark, given):
+    march = page([item("2025-03-01T10:00:00Z"), item("2025-03-02T10:00:00Z")], "march")
+    june = [page([item("2025-06-02T10:00:00Z")], run) for run in ("june", "june again")]
+    source = given(play_pages=[march, *june], fact_play=[play("2025-03-01T10:00")])
+    assert values(play_history_gaps(spark, source)) == [
+        (1, at("2025-03-02T10:00"), at("2025-06-02T10:00"), 92 * 24)
+    ]
+
+
+def test_an_outage_that_has_not_ended_is_low(spark, given):
+    source = given(fact_play=[play(f"2025-03-0{day}T10:00") for day in range(1, 9)])
+    days = values(daily_volume_check(spark, source, at("2025-03-10").date()), "play_date", "status")
+    assert [status for _, status in days[7:]] == ["normal", "low", "low"]
+
+
 def test_each_sign_of_implausible_listening_starts_at_its_limit(spark, given):
     plays = [
         *(play(f"2025-03-01T{hour:02d}:00", f"t{hour}", 1) for hour in range(20)),
