@@ -20,11 +20,12 @@ from playledger.quality.constraints import DataQualityError
 from playledger.quality.gate import enforce, validate_warehouse
 from playledger.session import build_session
 from playledger.sources.views import run_sql
+from playledger.streaming.changes import follow_store
 from playledger.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
-COMMANDS = {**JOBS, "sql": run_sql, "unused_folders": unused_folders}
+COMMANDS = {**JOBS, "sql": run_sql, "follow_store": follow_store, "unused_folders": unused_folders}
 
 # How each argument of a job is read from the command line.
 _ARGUMENTS = {
@@ -41,6 +42,7 @@ _ARGUMENTS = {
     "ahead": {"action": "store_true", "help": "predict the coming days instead of a backtest"},
     "held_out_days": {"type": int, "help": "last days to keep from the model (%(default)s)"},
     "segments": {"type": int, "help": "number of segments (%(default)s)"},
+    "accounts": {"type": int, "nargs": "+", "help": "listeners to erase; by default the unlisted"},
     "files_per_batch": {"type": int, "help": "most files in one micro-batch"},
     "interval": {"help": "keep running and look for files this often, such as '5 minutes'"},
 }

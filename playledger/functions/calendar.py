@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -53,12 +54,14 @@ def midnight(day: date) -> Column:
     return F.timestamp_micros(F.lit(micros(day - EPOCH)))
 
 
-def on_days(instant: str, first: int | None, last: int | None) -> Column:
-    """Whether an instant lies in a range of numbered days, with bounds that reach the scan."""
-    if first is None or last is None:
+def on_days(instant: str, days: Collection[int]) -> Column:
+    """Whether an instant lies on one of some numbered days, with bounds that reach the scan."""
+    if not days:
         return F.lit(False)
-    start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (first, last + 1))
-    return (F.col(instant) >= start) & (F.col(instant) < end)
+    first, after = min(days), max(days) + 1
+    start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (first, after))
+    in_span = (F.col(instant) >= start) & (F.col(instant) < end)
+    return in_span if len(days) == after - first else in_span & day_number(instant).isin(*days)
 
 
 @dataclass(frozen=True)
@@ -85,6 +88,11 @@ class Period:
     def following(self, days: int) -> Period:
         return Period.of_days(days, self.last + timedelta(days=days))
 
+    @property
+    def days(self) -> range:
+        """The numbers of the days."""
+        return range((self.first - EPOCH).days, (self.last - EPOCH).days + 1)
+
     @property
     def start(self) -> Column:
         return midnight(self.first)

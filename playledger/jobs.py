@@ -4,10 +4,20 @@ A job takes a session and the folder of its tables, and returns a DataFrame. One
 also takes ``store_dir``; without it the job is a trial run whose tables end with the application.
 """
 
-from playledger.models import affinity, forecast, hype, recommendations, returning, segments
+from playledger.models import (
+    affinity,
+    concerts,
+    forecast,
+    hype,
+    recommendations,
+    returning,
+    segments,
+)
 from playledger.plans import (
     backfill,
     bootstrap,
+    daily_totals,
+    erasure,
     ingest,
     landing,
     layouts,
@@ -27,6 +37,7 @@ from playledger.reports import (
     listed_artists,
     payloads,
     rankings,
+    recap,
     regions,
     sessions,
     taste,
@@ -60,6 +71,8 @@ BATCH_JOBS = (
     backfill.backfill_catalog,
     maintenance.expire_staged_plays,
     maintenance.compact_tables,
+    daily_totals.refresh_daily_totals,
+    erasure.erase_closed_accounts,
 )
 
 CHECKS = (
@@ -119,6 +132,7 @@ REPORTS = (
     rankings.listener_track_rank,
     rankings.listener_top_artists,
     rankings.time_range_rankings,
+    recap.listener_year_recap,
     regions.artist_heatmap_by_state,
     regions.regional_trend_comparison,
     sessions.listening_sessions,
@@ -136,6 +150,7 @@ REPORTS = (
 
 MODELS = (
     affinity.artist_region_affinity,
+    concerts.concert_chances,
     forecast.forecast_daily_plays,
     hype.hype_score,
     recommendations.recommend_artists,

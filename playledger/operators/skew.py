@@ -7,12 +7,13 @@ aggregate on the join key does not. These joins salt their hot keys whatever the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.sources.files import Location
 from playledger.sources.scratch import materialize, materialize_measured
-from playledger.sources.sizes import is_broadcastable, reads_at_most
 
 ROWS_PER_TASK_SETTING = "spark.playledger.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
@@ -23,8 +24,8 @@ PIECES_PER_TASK = 4
 # About what one play takes in Parquet; it turns file sizes into a cautious estimate of rows.
 _BYTES_PER_ROW = 8
 
-# Up to this many tasks' worth of rows, looking for hot keys costs more than they do.
-_SMALL_TASKS = 4
+# Up to this many tasks' worth of rows, in so many files, counting keys costs more than hot ones do.
+_SMALL_TASKS, _SMALL_FILES = 4, 64
 
 # The broadcast list of hot keys has at most this many rows. A key that does not make the list
 # holds less than one part in this many of the table.
@@ -50,7 +51,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are too small for any key to overload a task."""
-    return reads_at_most(rows, _SMALL_TASKS * rows_per_task(rows.sparkSession) * _BYTES_PER_ROW)
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if not 0 < len(files) <= _SMALL_FILES:
+        return False
+    size = sum(Location(spark, unquote(file)).size() for file in files)
+    return size <= _SMALL_TASKS * rows_per_task(spark) * _BYTES_PER_ROW
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def lookup_join(
     """
     key = [on] if isinstance(on, str) else list(on)
     sampled = rows if skewed_like is None else skewed_like
-    hot = None if is_small(rows) or is_broadcastable(lookup) else _hot_keys(sampled, key)
+    hot = None if is_small(rows) else _hot_keys(sampled, key)
     if hot is None:
         return rows.join(lookup, key, how)
     # Null can be a hot key too: it matches nothing, but a left join has to carry its rows.

@@ -15,10 +15,14 @@ from string import Template
 def plain_sql(job: Callable) -> str | None:
     """The statement for a job, or ``None`` if its result is estimated or learned."""
     statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return _expanded(statement.read_text()) if statement.is_file() else None
+    return with_shared_parts(statement.read_text()) if statement.is_file() else None
 
 
-def _expanded(text: str) -> str:
+def with_shared_parts(text: str) -> str:
+    """A statement with each ``$name`` replaced by what it stands for."""
     template, shared = Template(text), files("playledger.sources") / "sql"
-    parts = {name: (shared / f"{name}.sql").read_text() for name in template.get_identifiers()}
-    return template.safe_substitute({name: _expanded(part).strip() for name, part in parts.items()})
+    parts = {
+        name: with_shared_parts((shared / f"{name}.sql").read_text()).strip()
+        for name in template.get_identifiers()
+    }
+    return template.safe_substitute(parts)

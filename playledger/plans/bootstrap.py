@@ -37,5 +37,5 @@ def create_missing_tables(store: Store) -> list[Table]:
     with store.transaction() as changes:
         missing = [table for table in DECLARED_TABLES if not changes.has(table)]
         for table in missing:
-            changes.replace(table, changes.read(table))
+            changes.replace(table, changes.read(table), by_day=False)
     return missing

@@ -90,8 +90,8 @@ def stage_plays(store: Store, pages: DataFrame) -> int:
         merged, counts = measured(
             upsert(staged, incoming, PLAY_KEY, insert_only=ORIGIN), processed=F.sum("fetches")
         )
-        # The load that follows reads all of staging, so it is rewritten rather than patched.
-        changes.replace(STG_RECENTLY_PLAYED, merged)
+        # The load that follows reads all of staging, so the payloads are not shuffled into days.
+        changes.replace(STG_RECENTLY_PLAYED, merged, by_day=False)
     processed = counts.get["processed"] or 0
     log.info("%s: %d rows processed", STG_RECENTLY_PLAYED.name, processed)
     return processed

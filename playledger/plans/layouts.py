@@ -1,4 +1,4 @@
-"""Copies of warehouse tables, laid out so that a period, an artist or a track is cheap to read."""
+"""Warehouse tables, laid out so that a period, an artist or a track is cheap to read."""
 
 from __future__ import annotations
 
@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import Period, utc_date, utc_month
-from playledger.operators.skew import lookup_join, reusable
-from playledger.reports.counts import last_days
+from playledger.operators.skew import lookup_join, reusable, rows_per_task
 from playledger.session import side_by_side
-from playledger.sources.catalog import open_store, read_table, read_tables
+from playledger.sources.catalog import open_store, read_tables, seeded_store
 from playledger.sources.store import Store, Transaction
 from playledger.tables import (
     BRIDGE_TRACK_ARTIST,
@@ -24,16 +23,6 @@ from playledger.tables import (
     Table,
 )
 
-PLAYS_BY_DAY = Table(
-    name="plays_by_day",
-    area=MART,
-    columns={**FACT_PLAY.columns, "play_date": "date"},
-    key=PLAY_KEY,
-    optional=FACT_PLAY.optional,
-    partition_by="play_date",
-    sort_by=("track_id",),
-)
-
 DASHBOARD_PLAYS = Table(
     name="dashboard_plays",
     area=MART,
@@ -56,8 +45,9 @@ DASHBOARD_PLAYS = Table(
     sort_by=("play_date",),
 )
 
-# A lookup opens one of these folders and then skips row groups by the sorted id.
-LINK_BUCKETS = 16
+# The entry in a store's progress that says over how many folders the links are hashed. A lookup
+# opens one of them and then skips row groups by the sorted id.
+LINK_BUCKETS = "link_buckets"
 
 
 def _links_by(name: str, id_column: str) -> Table:
@@ -79,18 +69,19 @@ LINKS_BY_TRACK = _links_by("links_by_track", "track_id")
 def partition_facts_by_day(
     spark: SparkSession, source: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Store the plays in one folder per UTC day and summarise each stored day.
+    """Keep the fact table in one folder per UTC day and summarise each stored day.
 
-    A question about a period then reads only its days; late plays go to the day they were played.
-    The last day is still filling while a long copy runs, so it is read and replaced at the end.
+    Loads write their facts so anyway; this brings over those that a store started with. A load or
+    a report on a period then reads only its days. The last day, to which the most loads have
+    added, is written again as one folder.
     """
-    store = open_store(spark, store_dir)
-    write_days(store, read_table(spark, source, FACT_PLAY))
-    plays = read_table(spark, source, FACT_PLAY)
-    write_days(store, plays.where(last_days(plays, 1).holds("played_at")))
+    store = seeded_store(spark, source, store_dir, [], needs=FACT_PLAY)
+    keep_facts_by_day(store)
+    with store.transaction() as changes:
+        changes.compact(FACT_PLAY, sorted(changes.days(FACT_PLAY))[-1:])
     return (
-        store.read(PLAYS_BY_DAY)
-        .groupBy("play_date")
+        store.read(FACT_PLAY)
+        .groupBy(utc_date("played_at").alias("play_date"))
         .agg(
             F.count("*").alias("total_plays"),
             F.count_distinct("listener_id").alias("listeners"),
@@ -101,12 +92,11 @@ def partition_facts_by_day(
     )
 
 
-def write_days(store: Store, plays: DataFrame) -> None:
-    """Replace the stored days on which ``plays`` fall; the other days are not touched."""
+def keep_facts_by_day(store: Store) -> None:
+    """Move the facts into day folders, unless all of them are."""
     with store.transaction() as changes:
-        dated = plays.withColumn("play_date", utc_date("played_at"))
-        # Rebalancing gives a small day one file and splits a large one over many tasks.
-        changes.replace_partitions(PLAYS_BY_DAY, dated.hint("rebalance", "play_date"))
+        if changes.days(FACT_PLAY) is None:
+            changes.compact(FACT_PLAY)
 
 
 def read_period(store: Store, table: Table, period: Period) -> DataFrame:
@@ -129,12 +119,13 @@ def dashboard_extract(spark: SparkSession, source: str, store_dir: str | None =
         F.col("artist_order").isNull().alias("unplaced"), "artist_order", "artist_id", "artist_name"
     )
     credits = (
-        links.join(artists, "artist_id")
+        lookup_join(links, artists, "artist_id", spread_by=["track_id"])
         .groupBy("track_id")
         .agg(F.sort_array(F.collect_list(credit))["artist_name"].alias("artist_names"))
     )
     # The catalog is joined up first, so that the plays go through a single join.
-    described = tracks.join(albums, "album_id", "left").join(credits, "track_id", "full_outer")
+    on_albums = lookup_join(tracks, albums, "album_id", "left", spread_by=["track_id"])
+    described = on_albums.join(credits, "track_id", "full_outer")
     shown = described.select(
         "track_id", "track_name", "duration_ms", "album_name", "release_date", "artist_names"
     )
@@ -163,14 +154,13 @@ def artist_catalog(spark: SparkSession, source: str, store_dir: str | None = Non
     store = open_store(spark, store_dir)
     write_link_lookups(store, links)
     listed = (
-        store.read(LINKS_BY_ARTIST)
-        .join(tracks, "track_id")
+        lookup_join(store.read(LINKS_BY_ARTIST), tracks, "track_id", spread_by=["artist_id"])
         .groupBy("artist_id")
         .agg(
             F.sort_array(F.collect_list("track_id")).alias("track_ids"),
             F.count("*").alias("track_count"),
             F.count_if(F.col("artist_order") == 0).alias("lead_count"),
-            F.size(F.collect_set("album_id")).cast("bigint").alias("album_count"),
+            F.count_distinct("album_id").alias("album_count"),
         )
     )
     return (
@@ -182,15 +172,17 @@ def artist_catalog(spark: SparkSession, source: str, store_dir: str | None = Non
 
 
 def write_link_lookups(store: Store, links: DataFrame) -> None:
-    """Publish the links twice, bucketed and sorted by artist and by track."""
+    """Publish the links twice, by artist and by track, in buckets of one task's worth of rows."""
+    buckets = 1 + links.count() // rows_per_task(store.spark)
 
     def write(changes: Transaction, table: Table) -> None:
-        bucketed = links.withColumn("bucket", _bucket(*table.sort_by))
+        bucketed = links.withColumn("bucket", _bucket(*table.sort_by, buckets))
         changes.replace(table, bucketed.hint("rebalance", "bucket"))
 
     with store.transaction() as changes:
         writes = [partial(write, changes, table) for table in (LINKS_BY_ARTIST, LINKS_BY_TRACK)]
         side_by_side(store.spark, writes)
+        changes.progress[LINK_BUCKETS] = buckets
 
 
 def tracks_of_artist(store: Store, artist_id: str) -> DataFrame:
@@ -202,9 +194,11 @@ def artists_of_track(store: Store, track_id: str) -> DataFrame:
 
 
 def _look_up(store: Store, table: Table, wanted: str) -> DataFrame:
-    in_bucket = store.read(table).where(F.col("bucket") == _bucket(F.lit(wanted)))
+    tables = store.snapshot()
+    bucket = _bucket(F.lit(wanted), tables.progress.get(LINK_BUCKETS, 1))
+    in_bucket = tables.read(table).where(F.col("bucket") == bucket)
     return in_bucket.where(F.col(*table.sort_by) == wanted).drop("bucket")
 
 
-def _bucket(identifier: Column | str) -> Column:
-    return F.pmod(F.xxhash64(identifier), LINK_BUCKETS).cast("int")
+def _bucket(identifier: Column | str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(identifier), buckets).cast("int")

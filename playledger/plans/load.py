@@ -14,9 +14,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.calendar import day_number, on_days
+from playledger.functions.calendar import day_number
 from playledger.operators.merge import INSERTED, OUTCOME, UPDATED, upsert
-from playledger.operators.pruning import possible_matches
 from playledger.operators.skew import lookup_join, reusable
 from playledger.plans import star
 from playledger.quality.constraints import require_constraints
@@ -56,33 +55,30 @@ UNUSABLE_PAYLOADS = Table(
         "payload_json": "string",
     },
     key=PLAY_KEY,
+    newest_by=("payload_json",),
 )
 
 
 @dataclass(frozen=True)
 class DecodedStaging:
-    """Staged payloads, parsed once for all five tables."""
+    """Staged payloads, parsed once for all five tables, and the days of their plays."""
 
     usable: DataFrame
     unusable: DataFrame
     unusable_count: int
-    first_day: int | None
-    last_day: int | None
+    days: list[int]
 
     @classmethod
     def of(cls, staging: DataFrame) -> DecodedStaging:
         usable = F.col("usable")
         day = F.when(usable, day_number("played_at"))
         rows, found = materialize_measured(
-            sightings(staging),
-            unusable_count=F.count_if(~usable),
-            first_day=F.min(day),
-            last_day=F.max(day),
+            sightings(staging), unusable=F.count_if(~usable), days=F.collect_set(day)
         )
         unusable = rows.where(~usable).select(
             "sighting.*", F.col("unusable_payload").alias("payload_json")
         )
-        return cls(rows.where(usable), unusable, **found)
+        return cls(rows.where(usable), unusable, found["unusable"], found["days"])
 
 
 @dataclass(frozen=True)
@@ -273,15 +269,16 @@ def merge_catalog(
 def insert_facts(changes: Transaction, staging: DecodedStaging, run_time: datetime) -> TableLoad:
     """Append the plays that are absent.
 
-    The fact table dwarfs staging. Only its keys are read, only for the days that staging spans,
-    and only those that could match a staged play are shuffled.
+    The fact table dwarfs staging. Only its keys are read, and only on the days of staged plays: one
+    that comes six months late costs one more day.
     """
     plays = star.fact_rows(staging.usable, run_time)
-    in_span = on_days("played_at", staging.first_day, staging.last_day)
-    stored = changes.read(FACT_PLAY).where(in_span).select(*PLAY_KEY)
-    known = possible_matches(stored, star.play_mentions(staging.usable).select(*PLAY_KEY))
-    plays = plays.join(known.withColumn("known", F.lit(True)), list(PLAY_KEY), "left")
+    known = changes.read(FACT_PLAY, days=staging.days).select(*PLAY_KEY)
+    marked = plays.join(known.withColumn("known", F.lit(True)), list(PLAY_KEY), "left")
     absent = F.col("known").isNull()
-    plays, counts = measured(plays, inserted=F.count_if(absent), matched=F.count_if(~absent))
-    written = changes.append(FACT_PLAY, plays.where(absent))
+    marked, counts = measured(marked, inserted=F.count_if(absent), matched=F.count_if(~absent))
+    written = changes.append(FACT_PLAY, marked.where(absent))
+    if not written.inputFiles():
+        # Spark drops a plan that turns out empty on its way into day folders, counters and all.
+        return TableLoad(inserted=0, matched=plays.count(), written=written)
     return TableLoad(written=written, **counts.get)

@@ -5,18 +5,29 @@ Nothing here deletes a file. A new version is published, and the old folders sta
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.calendar import EPOCH, Period, utc_date
-from playledger.operators.pruning import possible_matches
+from playledger.functions.calendar import EPOCH, Period, day_number, utc_date
+from playledger.operators.merge import KEPT, OUTCOME, union_all
+from playledger.plans.load import DecodedStaging
+from playledger.plans.star import latest_mentions
 from playledger.quality.volumes import row_counts
 from playledger.session import side_by_side
 from playledger.sources.catalog import seeded_store
-from playledger.sources.store import Parts, Store
-from playledger.tables import DECLARED_TABLES, FACT_PLAY, LISTENERS, PLAY_KEY, STG_RECENTLY_PLAYED
+from playledger.sources.store import Store, Transaction, day_of_folder
+from playledger.tables import (
+    CATALOG_TABLES,
+    DECLARED_TABLES,
+    FACT_PLAY,
+    PLAY_KEY,
+    STG_RECENTLY_PLAYED,
+    SUPPLIED_TABLES,
+    Table,
+)
 
 
 def expire_staged_plays(
@@ -25,34 +36,41 @@ def expire_staged_plays(
     """Take old plays out of staging once they are facts, because every load reads all of staging.
 
     Plays that arrived in the last ``days`` UTC days of staging stay. So does every play without a
-    fact, however old, since its payload is all there is of it. Returns what is left in staging,
-    without the payloads.
+    fact, however old, since its payload is all there is of it. And so does the most recently played
+    payload of each track, album, artist and credit, or the next load would go back to an older one.
+    Returns what is left in staging, without the payloads.
     """
     store = seeded_store(spark, source, store_dir, [FACT_PLAY], needs=STG_RECENTLY_PLAYED)
     with store.transaction() as changes:
-        staged = changes.read(STG_RECENTLY_PLAYED, bookkeeping=True)
-        newest = staged.agg(utc_date(F.max("ingested_at"))).first()[0]
-        is_recent = F.col("ingested_at") >= Period.of_days(days, newest or EPOCH).start
-        old = staged.where(~is_recent)
-        facts = possible_matches(changes.read(FACT_PLAY).select(*PLAY_KEY), old.select(*PLAY_KEY))
-        unloaded = old.join(facts, list(PLAY_KEY), "left_anti")
-        changes.replace(STG_RECENTLY_PLAYED, staged.where(is_recent).unionByName(unloaded))
+        staged, key = changes.read(STG_RECENTLY_PLAYED, bookkeeping=True), list(PLAY_KEY)
+        newest, played_days = staged.agg(
+            utc_date(F.max("ingested_at")), F.collect_set(day_number("played_at"))
+        ).first()
+        usable = DecodedStaging.of(staged).usable
+        current = [latest_mentions(table, usable).select("sighting.*") for table in CATALOG_TABLES]
+        expired = (
+            staged.where(F.col("ingested_at") < Period.of_days(days, newest or EPOCH).start)
+            .select(key)
+            .join(changes.read(FACT_PLAY, days=played_days), key, "left_semi")
+            .join(union_all(current), key, "left_anti")
+        )
+        left = staged.join(expired, key, "left_anti").withColumn(OUTCOME, F.lit(KEPT))
+        changes.replace(STG_RECENTLY_PLAYED, left, by_day=False)
     return store.read(STG_RECENTLY_PLAYED).drop("payload_json")
 
 
 def compact_tables(spark: SparkSession, source: str, store_dir: str | None = None) -> DataFrame:
-    """Rewrite the staging and warehouse tables that have piled up folders or patches.
+    """Rewrite the staging and warehouse tables, or their days, that have piled up folders.
 
-    No row changes. The facts end up sorted by time across their files, so a report on a period
-    skips the others, and tables that were only referred to are copied into the store. Returns
-    each table's rows before and after, which must be equal.
+    No row changes. Facts and staged plays end up in one folder per day, and tables that were only
+    referred to are copied into the store. Returns each table's rows before and after, which must
+    be equal.
     """
-    tables = [*DECLARED_TABLES, LISTENERS]
+    tables = [*DECLARED_TABLES, *SUPPLIED_TABLES]
     store = seeded_store(spark, source, store_dir, tables)
     before = store.snapshot()
     with store.transaction() as changes:
-        due = [table for table in tables if _is_scattered(changes.parts(table), store.root)]
-        side_by_side(spark, [partial(changes.compact, table) for table in due])
+        side_by_side(spark, [partial(_gather, changes, table) for table in tables])
     return row_counts(spark, DECLARED_TABLES, rows_before=before, rows_after=store.snapshot())
 
 
@@ -66,6 +84,11 @@ def unused_folders(spark: SparkSession, source: str) -> DataFrame:
     return spark.createDataFrame([(folder,) for folder in folders], "folder string")
 
 
-def _is_scattered(parts: Parts, root: str) -> bool:
-    folders = parts.all_folders
-    return len(folders) > 1 or any(not folder.startswith(f"{root}/") for folder in folders)
+def _gather(changes: Transaction, table: Table) -> None:
+    folders = changes.parts(table).all_folders
+    is_foreign = any(not folder.startswith(f"{changes.root}/") for folder in folders)
+    scattered = [day for day, count in Counter(map(day_of_folder, folders)).items() if count > 1]
+    if is_foreign or (table.day_of and changes.days(table) is None):
+        changes.compact(table)
+    elif scattered:
+        changes.compact(table, scattered if table.day_of else None)

@@ -36,6 +36,9 @@ log = logging.getLogger(__name__)
 RETRIES = 2
 RETRY_DELAY_SECONDS = 5.0
 
+# The counter in a store's progress that numbers the daily runs from 1.
+RUN_NO = "run_no"
+
 REFRESHED_TABLES = (STG_RECENTLY_PLAYED, STG_TOP_TRACKS, *STAR_TABLES)
 
 
@@ -67,7 +70,21 @@ def refresh(
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> None:
     """Bring ``store`` up to date with the pages landed in ``source``."""
-    play_pages, list_pages = read_tables(store.spark, source, PLAY_PAGES, TOP_TRACK_PAGES)
+    pages = read_tables(store.spark, source, PLAY_PAGES, TOP_TRACK_PAGES)
+    refresh_with_pages(store, *pages, run_time, strict, retry_delay)
+
+
+def refresh_with_pages(
+    store: Store,
+    play_pages: DataFrame,
+    list_pages: DataFrame,
+    run_time: datetime,
+    strict: bool = False,
+    retry_delay: float = RETRY_DELAY_SECONDS,
+) -> None:
+    """Make the store's next run out of some pages of both feeds."""
+    with store.transaction() as changes:
+        changes.progress[RUN_NO] = changes.progress.get(RUN_NO, 0) + 1
     step = partial(with_retries, retry_delay)
     ingests = [
         partial(step, stage_plays, store, play_pages),

@@ -34,7 +34,7 @@ def latest_mentions(table: Table, usable: DataFrame) -> DataFrame:
 def fact_rows(usable: DataFrame, run_time: datetime) -> DataFrame:
     """One fact per play. Facts never change, so of several payloads the earliest counts."""
     earliest = first_per_key(play_mentions(usable), FACT_PLAY.key, ["sighting"])
-    return earliest.withColumn("ingested_at", F.lit(run_time)).select(*FACT_PLAY.columns)
+    return earliest.withColumn("ingested_at", F.lit(run_time))
 
 
 def play_mentions(usable: DataFrame) -> DataFrame:

@@ -100,14 +100,17 @@ def foreign_key_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def require_constraints(written: Mapping[Table, DataFrame], tables: Snapshot) -> None:
-    """Raise unless the rows that a job wrote are sound. Older rows are left to the audits."""
+def require_constraints(written: Mapping[Table, DataFrame], tables: Snapshot | None = None) -> None:
+    """Raise unless the rows that a job wrote are sound. Older rows are left to the audits.
+
+    References must lead to rows of ``tables`` or, without those, to other written rows.
+    """
     breaches = constraint_breaches(written, tables).collect()
     if breaches:
         raise DataQualityError(f"constraints broken: {[row.asDict() for row in breaches]}")
 
 
-def constraint_breaches(written: Mapping[Table, DataFrame], tables: Snapshot) -> DataFrame:
+def constraint_breaches(written: Mapping[Table, DataFrame], tables: Snapshot | None) -> DataFrame:
     """One row for each table with keys written twice, required values missing or keys unknown.
 
     Every row makes claims about keys: that its own was written, that one it refers to is needed,
@@ -115,7 +118,8 @@ def constraint_breaches(written: Mapping[Table, DataFrame], tables: Snapshot) ->
     """
     claims = [rows.select(F.inline(_claims_of_written(table))) for table, rows in written.items()]
     parents = dict.fromkeys(fk.parent for fk in FOREIGN_KEYS if fk.child in written)
-    claims += [tables.read(parent).select(_claim(parent, F.lit("stored"))) for parent in parents]
+    read = tables.read if tables else written.get
+    claims += [read(parent).select(_claim(parent, F.lit("stored"))) for parent in parents]
 
     def times(*kinds: str) -> Column:
         return F.count_if(F.col("kind").isin(*kinds))

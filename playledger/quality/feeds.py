@@ -202,5 +202,7 @@ def rejected_play_items(
     store = open_store(spark, store_dir)
     with store.transaction() as changes:
         # Repeated pages are merged only here, so that nothing but rejects is shuffled.
-        changes.patch(REJECTED_PLAY_ITEMS, rejected.dropDuplicates(list(REJECTED_PLAY_ITEMS.key)))
+        key, known = list(REJECTED_PLAY_ITEMS.key), changes.read(REJECTED_PLAY_ITEMS)
+        fresh = rejected.dropDuplicates(key).join(known, key, "left_anti")
+        changes.append(REJECTED_PLAY_ITEMS, fresh)
     return store.read(REJECTED_PLAY_ITEMS).drop("payload_json")

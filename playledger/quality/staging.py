@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions import documents
-from playledger.functions.calendar import day_number, on_days, utc_date
+from playledger.functions.calendar import day_number, utc_date
 from playledger.functions.digests import set_digest
 from playledger.functions.documents import credited_ids, is_filled, null_members
 from playledger.operators.merge import last_per_key
-from playledger.operators.pruning import possible_matches
 from playledger.operators.skew import lookup_join, reusable
 from playledger.quality.constraints import DataQualityError
-from playledger.sources.catalog import open_store, read_table, read_tables
+from playledger.sources.catalog import open_store, open_tables, read_table, read_tables
 from playledger.sources.payloads import decoded, sightings
 from playledger.sources.scratch import measured
 from playledger.tables import (
@@ -146,11 +145,11 @@ def reconcile_staging_with_facts(spark: SparkSession, source: str) -> DataFrame:
     A play without a fact is 'pending' if it arrived after the last load and 'missed' otherwise.
     Facts are never updated, so a play that was fetched again can be 'context_differs'.
     """
-    staging, facts = read_tables(spark, source, STG_RECENTLY_PLAYED, FACT_PLAY)
-    span = staging.agg(day_number(F.min("played_at")), day_number(F.max("played_at"))).first()
-    last_load = facts.agg(F.max("ingested_at")).scalar()
-    nearby = possible_matches(facts.where(on_days("played_at", *span)), staging.select(*PLAY_KEY))
-    stored = nearby.select(*PLAY_KEY, F.struct(*CONTEXT).alias("fact"))
+    tables = open_tables(spark, source, STG_RECENTLY_PLAYED, FACT_PLAY)
+    staging = tables.read(STG_RECENTLY_PLAYED)
+    days = staging.agg(F.collect_set(day_number("played_at"))).first()[0]
+    last_load = tables.read(FACT_PLAY).agg(F.max("ingested_at")).scalar()
+    stored = tables.read(FACT_PLAY, days=days).select(*PLAY_KEY, F.struct(*CONTEXT).alias("fact"))
     fact = F.col("fact")
     status = (
         F.when(fact.isNotNull(), "context_differs")

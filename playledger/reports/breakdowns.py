@@ -20,14 +20,16 @@ def plays_by_context(spark: SparkSession, source: str) -> DataFrame:
     Null is a type and a context of its own: those are the plays that were started directly.
     """
     plays = read_table(spark, source, FACT_PLAY)
-    contexts = plays.groupBy(*CONTEXT).agg(
-        F.count("*").alias("total_plays"),
-        F.count_distinct("listener_id").alias("listeners"),
-        F.count_distinct("track_id").alias("tracks"),
+    contexts = reusable(
+        plays.groupBy(*CONTEXT).agg(
+            F.count("*").alias("total_plays"),
+            F.count_distinct("listener_id").alias("listeners"),
+            F.count_distinct("track_id").alias("tracks"),
+        )
     )
     order = [-F.col("total_plays"), F.col("context_uri").isNull(), "context_uri"]
     ranked = numbered(contexts, "type_rank", order, within=["context_type"])
-    types = reusable(plays.groupBy(F.col("context_type").alias("type")).count())
+    types = reusable(contexts.groupBy("context_type").sum("total_plays").toDF("type", "count"))
     return ranked.join(types, F.col("context_type").eqNullSafe(F.col("type"))).select(
         *contexts.columns,
         (F.col("total_plays") / F.col("count")).alias("type_share"),

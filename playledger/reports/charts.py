@@ -17,12 +17,12 @@ from playledger.reports.counts import (
     FOUR_WEEKS,
     artist_name_plays,
     artist_plays,
-    last_days,
     named_credits,
+    recent_plays,
     track_name_plays,
     track_plays,
 )
-from playledger.sources.catalog import read_tables
+from playledger.sources.catalog import open_tables, read_tables
 from playledger.tables import (
     BRIDGE_TRACK_ARTIST,
     DIM_ALBUM,
@@ -51,12 +51,11 @@ def top_tracks_in_period(
 ) -> DataFrame:
     """The most played track names of a period, by default the last four weeks of the history.
 
-    The period is the ``days`` UTC days that end on ``last_day``. Its bounds reach the scan, so
-    files that hold only other days are skipped.
+    The period is the ``days`` UTC days that end on ``last_day``. Only their folders are read.
     """
-    plays, tracks = read_tables(spark, source, FACT_PLAY, DIM_TRACK)
-    period = last_days(plays, days, last_day)
-    return most_played_tracks(plays.where(period.holds("played_at")), tracks, limit)
+    tables = open_tables(spark, source, FACT_PLAY, DIM_TRACK)
+    plays, _ = recent_plays(tables, days, last_day)
+    return most_played_tracks(plays, tables.read(DIM_TRACK), limit)
 
 
 def most_played_tracks(plays: DataFrame, tracks: DataFrame, limit: int) -> DataFrame:
@@ -144,12 +143,12 @@ def trending_tracks(
     The week ends on ``last_day``, by default the last UTC day with a play. Growth is in plays and
     not in percent, so a track cannot lead by going from one play to five.
     """
-    plays, tracks = read_tables(spark, source, FACT_PLAY, DIM_TRACK)
-    recent = last_days(plays, 7, last_day)
+    tables = open_tables(spark, source, FACT_PLAY, DIM_TRACK)
+    plays, five_weeks = recent_plays(tables, FOUR_WEEKS + 7, last_day)
+    tracks, recent = tables.read(DIM_TRACK), Period.of_days(7, five_weeks.last)
     earlier = recent.preceding(FOUR_WEEKS)
     growing = (
-        plays.where(Period(earlier.first, recent.last).holds("played_at"))
-        .groupBy("track_id")
+        plays.groupBy("track_id")
         .agg(
             F.count_if(recent.holds("played_at")).alias("recent_plays"),
             F.count_if(earlier.holds("played_at")).alias("earlier_plays"),

@@ -6,14 +6,15 @@ one per play, and the most played track is a key like any other.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import EPOCH, Period, utc_date
 from playledger.operators.skew import lookup_join
-from playledger.sources.sizes import is_broadcastable
+from playledger.sources.catalog import Tables
+from playledger.tables import FACT_PLAY
 
 FOUR_WEEKS = 28
 
@@ -31,9 +32,20 @@ def last_play_day(plays: DataFrame) -> date:
     return play_span(plays).last
 
 
-def last_days(plays: DataFrame, days: int, last_day: date | None = None) -> Period:
-    """The days up to ``last_day``. Without it, the times of all plays are read to find the last."""
-    return Period.of_days(days, last_day or last_play_day(plays))
+def last_days(plays: DataFrame, days: int) -> Period:
+    """The days up to the last one with a play."""
+    return Period.of_days(days, last_play_day(plays))
+
+
+def recent_plays(tables: Tables, days: int, last_day: date | None) -> tuple[DataFrame, Period]:
+    """The plays of the days up to ``last_day``, and those days; no other day's folder is read.
+
+    By default the last day is that of the last play, which day folders tell without being opened.
+    """
+    if last_day is None and (stored := tables.days(FACT_PLAY)):
+        last_day = EPOCH + timedelta(max(stored))
+    period = Period.of_days(days, last_day or last_play_day(tables.read(FACT_PLAY)))
+    return tables.read(FACT_PLAY, days=period.days), period
 
 
 def days_to_predict(plays: DataFrame, days: int, ahead: bool) -> Period:
@@ -52,14 +64,7 @@ def track_plays(plays: DataFrame, *by: Column | str) -> DataFrame:
 def join_plays(
     plays: DataFrame, dimension: DataFrame, *by: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """Rows of ``by`` and ``total_plays``, joined to a table of tracks and ready to be summed.
-
-    Within fine groups, counting first removes few rows. So it is left out where the table will be
-    broadcast, which neither shuffles the plays nor minds a hot track.
-    """
-    if by and is_broadcastable(dimension):
-        single = plays.select(*by, "track_id", F.lit(1).cast("bigint").alias("total_plays"))
-        return single.join(dimension, "track_id", how)
+    """Rows of ``by`` and ``total_plays``, joined to a table of tracks and ready to be summed."""
     return join_counts(track_plays(plays, *by), dimension, plays, how)
 
 
@@ -82,7 +87,8 @@ def artist_plays(plays: DataFrame, links: DataFrame, *by: str) -> DataFrame:
 
 def named_credits(links: DataFrame, artists: DataFrame) -> DataFrame:
     """The ``artist_name`` of each link to a known artist; two namesakes make two rows."""
-    return links.join(artists, "artist_id").select("track_id", "artist_name")
+    named = lookup_join(links, artists, "artist_id", spread_by=["track_id"])
+    return named.select("track_id", "artist_name")
 
 
 def lead_artists(links: DataFrame) -> DataFrame:

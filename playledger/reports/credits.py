@@ -19,7 +19,7 @@ def artist_role_plays(spark: SparkSession, source: str) -> DataFrame:
     over all artists it is the number of plays that have a known artist.
     """
     plays, links, artists = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, DIM_ARTIST)
-    known = links.join(artists, "artist_id", "left_semi")
+    known = lookup_join(links, artists, "artist_id", "left_semi", spread_by=["track_id"])
     per_track = track_plays(plays).join(known.groupBy("track_id").count(), "track_id")
     leads, total = F.col("artist_order").eqNullSafe(0), F.col("total_plays")
     roles = (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import Period, utc_date
+from playledger.operators.merge import upsert
 from playledger.reports.counts import FOUR_WEEKS
 from playledger.sources.catalog import open_store, read_table, read_tables
 from playledger.sources.store import Store
@@ -91,7 +92,7 @@ def summarise_days(store: Store, plays: DataFrame) -> None:
         _sketch("track_id").alias("track_sketch"),
     )
     with store.transaction() as changes:
-        changes.patch(DAILY_REACH, summaries)
+        changes.replace(DAILY_REACH, upsert(changes.read(DAILY_REACH), summaries, DAILY_REACH.key))
 
 
 def reach_in_period(store: Store, period: Period) -> DataFrame:

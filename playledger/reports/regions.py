@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from playledger.operators.skew import lookup_join, reusable
 from playledger.operators.windows import top_per_group
-from playledger.reports.counts import FOUR_WEEKS, artist_plays, last_days, residents, track_plays
+from playledger.reports.counts import FOUR_WEEKS, artist_plays, recent_plays, residents, track_plays
 from playledger.reports.rankings import preference_order
-from playledger.sources.catalog import read_tables
+from playledger.sources.catalog import open_tables, read_tables
 from playledger.tables import BRIDGE_TRACK_ARTIST, FACT_PLAY, LISTENERS
 
 
@@ -49,8 +49,8 @@ def regional_trend_comparison(
     last UTC day with a play. The state's plays include the listener's own, and tracks with equal
     plays share a state rank.
     """
-    plays, listeners = read_tables(spark, source, FACT_PLAY, LISTENERS)
-    recent = plays.where(last_days(plays, FOUR_WEEKS, last_day).holds("played_at"))
+    tables = open_tables(spark, source, FACT_PLAY, LISTENERS)
+    listeners, (recent, _) = tables.read(LISTENERS), recent_plays(tables, FOUR_WEEKS, last_day)
     personal = reusable(
         _with_state(track_plays(recent, "listener_id"), "track_id", listeners, recent)
     )

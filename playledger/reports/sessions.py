@@ -66,7 +66,7 @@ def track_skip_rates(spark: SparkSession, source: str) -> DataFrame:
     known.
     """
     plays, tracks = read_tables(spark, source, FACT_PLAY, DIM_TRACK)
-    followed = _with_next_start(plays).where(follows_closely("played_at", "next_at"))
+    followed = with_next_start(plays).where(follows_closely("played_at", "next_at"))
     lengths = tracks.where(F.col("duration_ms") > 0).select("track_id", "duration_ms")
     judged = lookup_join(followed, lengths, "track_id", spread_by=PLAY_KEY, skewed_like=plays)
     heard_micros = F.unix_micros("next_at") - F.unix_micros("played_at")
@@ -78,7 +78,7 @@ def track_skip_rates(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _with_next_start(plays: DataFrame) -> DataFrame:
+def with_next_start(plays: DataFrame) -> DataFrame:
     """Add ``next_at``, the listener's next later instant; plays at one instant all get the same.
 
     Going back in time, that is the last instant which has been left behind.

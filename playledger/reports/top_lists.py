@@ -11,7 +11,6 @@ from playledger.functions import documents
 from playledger.functions.calendar import micros, utc_date
 from playledger.functions.documents import parse
 from playledger.functions.evaluation import once
-from playledger.operators.pruning import possible_matches
 from playledger.operators.skew import lookup_join, reusable
 from playledger.operators.windows import OrderedGroups, top_per_group
 from playledger.reports.counts import FOUR_WEEKS
@@ -133,10 +132,7 @@ def top_tracks_versus_plays(spark: SparkSession, source: str) -> DataFrame:
     entries = entries.where(F.col("time_range") == SHORT_TERM)
     pair = ["listener_id", "track_id"]
     listed = reusable(entries.select(pair).distinct())
-    likely = possible_matches(plays, listed)
-    of_listed = lookup_join(
-        likely, listed, pair, "left_semi", spread_by=["played_at"], skewed_like=plays
-    )
+    of_listed = lookup_join(plays, listed, pair, "left_semi", spread_by=["played_at"])
     heard = of_listed.select(*pair, "played_at", F.unix_micros("played_at").alias("at"))
 
     def mark(days_before: int, sign: int) -> Column:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.functions.calendar import on_days
 from playledger.sources.files import Location
 from playledger.sources.page_files import READ_OPTIONS, read_page_files
 from playledger.sources.scratch import scratch_path
 from playledger.sources.store import Parts, Snapshot, Store
-from playledger.tables import LANDING, LISTENERS, Table
+from playledger.tables import LANDING, SUPPLIED_TABLES, Table
 
 # A backlog is worked off in micro-batches of this size, so a crash costs one step and not all.
 _BYTES_PER_BATCH = 256 * 1024**3
@@ -39,13 +40,17 @@ class TableFolder:
     def parts(self, table: Table) -> Parts:
         return Parts([self.location(table).qualified()])
 
-    def read(self, table: Table) -> DataFrame:
+    def days(self, table: Table) -> None:
+        """A plain folder does not tell which days it holds."""
+
+    def read(self, table: Table, days: Collection[int] | None = None) -> DataFrame:
         if not self.has(table):
             raise FileNotFoundError(f"{self.root} has no table {table.name}")
         path = self.location(table).path
         if path.endswith(".json"):
             return read_page_files(self.spark, table, path)
-        return self.spark.read.schema(table.schema).parquet(path)
+        rows = self.spark.read.schema(table.schema).parquet(path)
+        return rows if days is None else rows.where(on_days(table.day_of, days))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream that also picks up the files that land later."""
@@ -63,18 +68,19 @@ class TableFolder:
 Tables = Snapshot | TableFolder
 
 
-def open_tables(spark: SparkSession, source: str) -> Tables:
+def open_tables(spark: SparkSession, source: str, *needed: Table) -> Tables:
     """The tables at ``source``: one consistent version of a store, or else a plain folder."""
     snapshot = Store(spark, source).snapshot()
-    return snapshot if snapshot.version else TableFolder(spark, str(source))
+    tables = snapshot if snapshot.version else TableFolder(spark, str(source))
+    for table in needed:
+        if not tables.has(table):
+            raise FileNotFoundError(f"{source} has no table {table.name}")
+    return tables
 
 
 def read_tables(spark: SparkSession, source: str, *wanted: Table) -> list[DataFrame]:
     """Several tables of ``source``, all from the same version."""
-    tables = open_tables(spark, source)
-    for table in wanted:
-        if not tables.has(table):
-            raise FileNotFoundError(f"{source} has no table {table.name}")
+    tables = open_tables(spark, source, *wanted)
     return [tables.read(table) for table in wanted]
 
 
@@ -97,13 +103,13 @@ def seeded_store(
     """Open a store and start each of ``seeds`` that it lacks as the table in ``source``, if any.
 
     ``needs`` is a further seed, the job's input, which one of the two must have. The files of
-    ``source`` are referred to, not copied, and are never changed. No job maintains the listeners,
-    so those of ``source`` always come along and replace the store's.
+    ``source`` are referred to, not copied, and are never changed. No job maintains the listeners
+    and concerts, so those of ``source`` always come along and replace the store's.
     """
     store, given = open_store(spark, store_dir), open_tables(spark, source)
     with store.transaction() as changes:
         lacking = [table for table in (needs, *seeds) if table and not changes.has(table)]
-        for table in filter(given.has, [*lacking, LISTENERS]):
+        for table in filter(given.has, [*lacking, *SUPPLIED_TABLES]):
             changes.adopt(table, given.parts(table))
         if needs and not changes.has(needs):
             raise FileNotFoundError(f"neither {source} nor the store has a table {needs.name}")

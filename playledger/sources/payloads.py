@@ -24,10 +24,12 @@ def sightings(staging: DataFrame) -> DataFrame:
     """What each staged payload says was played, and whether it is ``usable``.
 
     ``sighting`` is the staged key. It orders the payloads, so that of several that describe one
-    track, album or artist the most recently played wins, whatever the order of the rows.
+    track, album or artist the most recently played wins, whatever the order of the rows. Where the
+    rows tell their ``last_fetch``, that decides between the payloads of one play.
     """
+    fetch = [F.col("last_fetch").alias("fetch")] if "last_fetch" in staging.columns else []
     return decoded(staging).select(
-        F.struct("played_at", "track_id", "listener_id").alias("sighting"),
+        F.struct("played_at", "track_id", "listener_id", *fetch).alias("sighting"),
         instant(F.col("item.played_at")).alias("played_at"),
         "item.track",
         "item.context",

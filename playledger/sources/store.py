@@ -9,29 +9,22 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.merge import last_per_key
+from playledger.functions.calendar import on_days, utc_date
+from playledger.operators.merge import INSERTED, KEPT, OUTCOME, last_per_key
 from playledger.session import PARQUET_SETTINGS, default_settings
 from playledger.sources.files import Location
 from playledger.sources.scratch import scratch_scope
 from playledger.tables import Table, schema_of
 
-REMOVED = "_removed"
-_PATCH_NO = "_patch_no"
-_PATCH_COLUMNS = {_PATCH_NO: "int", REMOVED: "boolean"}
-
-# This many patches are merged into one, which keeps reads cheap. The table itself is rewritten
-# only once they have grown to a share of it, so that writing stays in proportion to the changes.
-MAX_PATCHES = 8
-MAX_PATCH_SHARE = 0.1
-
 _PUBLISHING = threading.Lock()
 
 
@@ -41,21 +34,27 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Parts:
-    """The folders of one table. A row in a patch supersedes the earlier row with its key."""
+    """The folders of one table's rows, and those of the changes that streams have appended."""
 
     folders: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    changes: list[str] = field(default_factory=list)
 
     @property
     def all_folders(self) -> list[str]:
-        return self.folders + self.patches
+        return self.folders + self.changes
+
+
+def day_of_folder(folder: str) -> int | None:
+    """The number of the one day that a folder holds; ``None`` if it may hold any."""
+    column, _, day = folder.rpartition("/")[2].partition("=")
+    return int(np.datetime64(day, "D").astype(int)) if column == "day" else None
 
 
 @dataclass
 class Snapshot:
     """The tables of a store as one manifest names them.
 
-    ``progress`` holds the last micro-batch that each stream has published.
+    ``progress`` holds the counters that jobs publish with their rows, such as a stream's batch.
     """
 
     spark: SparkSession
@@ -70,29 +69,36 @@ class Snapshot:
         return self.tables.get(table.name, Parts())
 
     def read(
-        self, table: Table, bookkeeping: bool = False, among: DataFrame | None = None
+        self, table: Table, bookkeeping: bool = False, days: Collection[int] | None = None
     ) -> DataFrame:
-        """The rows of a table; none if it has not been written yet.
+        """The rows of a table, or of some of its numbered ``days``; none if it is not written yet.
 
-        ``among`` has some of the key columns and limits the rows to those that it mentions.
+        The folders of other days are not even listed.
         """
         parts = self.parts(table)
-        columns = {**table.columns, **(table.bookkeeping if bookkeeping else {})}
-
-        def layer(folders: list[str], stored: Mapping[str, str]) -> DataFrame:
-            rows = self._scan(table, folders, stored)
-            if among is None:
-                return rows
-            return rows.join(among, among.columns, "left_semi").select(*stored)
-
-        base = layer(parts.folders, columns)
-        if not parts.patches:
-            return base
-        changes = layer(parts.patches, columns | _PATCH_COLUMNS)
-        untouched = base.join(changes, list(table.key), "left_anti")
-        if len(parts.patches) > 1:
-            changes = last_per_key(changes, table.key, [_PATCH_NO])
-        return changes.where(~F.col(REMOVED)).select(*columns).unionByName(untouched)
+        stored = {**table.columns, **(table.bookkeeping if bookkeeping or parts.changes else {})}
+        if days is not None:
+            wanted = {None, *days}
+            folders = [folder for folder in parts.folders if day_of_folder(folder) in wanted]
+            return self._scan(table, folders, stored).where(on_days(table.day_of, days))
+        rows = self._scan(table, parts.all_folders, stored)
+        if not parts.changes:
+            return rows
+        return _one_per_key(table, rows).select(*(stored if bookkeeping else table.columns))
+
+    def days(self, table: Table) -> set[int] | None:
+        """The days that have rows; ``None`` unless the whole table lies in day folders."""
+        days = set(map(day_of_folder, self.parts(table).folders))
+        return None if None in days else days
+
+    def written_since(self, earlier: Snapshot, table: Table) -> DataFrame:
+        """The rows that the step from the version before to this one wrote, with their outcome."""
+        known = set(earlier.parts(table).folders)
+        folders = [folder for folder in self.parts(table).folders if folder not in known]
+        rows = self._scan(table, folders, {**table.columns, **table.bookkeeping, OUTCOME: "string"})
+        if not earlier.has(table):
+            return rows.withColumn(OUTCOME, F.lit(INSERTED))
+        return rows.where(~F.col(OUTCOME).eqNullSafe(KEPT)).fillna({OUTCOME: INSERTED})
 
     def _scan(self, table: Table, folders: list[str], columns: Mapping[str, str]) -> DataFrame:
         if not folders:
@@ -116,72 +122,56 @@ class Transaction(Snapshot):
         """Take over existing files as a table without copying them."""
         self.tables[table.name] = parts
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self.tables[table.name] = Parts(self._write(table, rows))
+    def replace(self, table: Table, rows: DataFrame, by_day: bool = True) -> None:
+        """Make ``rows`` the whole table; unless ``by_day``, in one folder whatever their days."""
+        self.tables[table.name] = Parts(self._write(table, rows, by_day))
+
+    def replace_days(self, table: Table, days: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows`` all that the numbered ``days`` hold, and leave the other days alone.
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in and leave the others alone."""
-        folders = self.parts(table).folders + self._write(table, rows)
-        newest = {folder.rsplit("/", 1)[1]: folder for folder in folders}
-        self.tables[table.name] = Parts(list(newest.values()))
+        Rows that were not in day folders yet move into them now.
+        """
+        folders, gone = self.parts(table).folders, {None, *days}
+        undated = [folder for folder in folders if day_of_folder(folder) is None]
+        if undated:
+            others = self._scan(table, undated, {**table.columns, **table.bookkeeping})
+            others = others.where(~on_days(table.day_of, days)).withColumn(OUTCOME, F.lit(KEPT))
+            rows = rows.unionByName(others, allowMissingColumns=True)
+        staying = [folder for folder in folders if day_of_folder(folder) not in gone]
+        self.tables[table.name] = Parts(staying + self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows with keys that the table has never had, and return them as written."""
         parts, added = self.parts(table), self._write(table, rows)
-        self.tables[table.name] = Parts(parts.folders + added, parts.patches)
+        self.tables[table.name] = Parts(parts.folders + added, parts.changes)
         return self._scan(table, added, table.columns)
 
-    def patch(self, table: Table, rows: DataFrame) -> None:
-        """Insert or supersede one row per key, at the cost of writing those rows only.
-
-        A row whose ``REMOVED`` column is true takes its key out of the table.
-        """
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-        parts = self.parts(table)
-        if parts == Parts():
-            self.replace(table, rows.where(~F.col(REMOVED)))
-            return
-        numbered = rows.withColumn(_PATCH_NO, F.lit(len(parts.patches)))
-        patches = parts.patches + self._write(table, numbered, extra=_PATCH_COLUMNS)
-        self.tables[table.name] = Parts(parts.folders, patches)
-        if len(patches) >= MAX_PATCHES:
-            self._merge_patches(table)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table, unchanged, as one folder without patches.
-
-        A sorted table is sorted across its files too, so that a range of it lies in few of them.
-        """
-        rows = self.read(table, bookkeeping=True)
-        ranges = dict.fromkeys([*table.sort_by, *table.key])
-        self.replace(table, rows.repartitionByRange(*ranges) if table.sort_by else rows)
-
-    def _merge_patches(self, table: Table) -> None:
-        parts = self.parts(table)
-        if self._size(parts.patches) >= MAX_PATCH_SHARE * self._size(parts.folders):
-            self.compact(table)
-            return
-        columns = {**table.columns, **table.bookkeeping, **_PATCH_COLUMNS}
-        latest = last_per_key(self._scan(table, parts.patches, columns), table.key, [_PATCH_NO])
-        merged = self._write(table, latest.withColumn(_PATCH_NO, F.lit(0)), extra=_PATCH_COLUMNS)
-        self.tables[table.name] = Parts(parts.folders, merged)
+    def append_changes(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows of any keys without reading the table, and return them as written."""
+        parts, added = self.parts(table), self._write(table, rows)
+        self.tables[table.name] = Parts(parts.folders, parts.changes + added)
+        return self._scan(table, added, table.columns)
 
-    def _size(self, folders: list[str]) -> int:
-        return sum(Location(self.spark, folder).size() for folder in folders)
+    def compact(self, table: Table, days: Collection[int] | None = None) -> None:
+        """Rewrite a table, or some of its days, unchanged and in as few folders as it takes."""
+        rows = self.read(table, True, days).withColumn(OUTCOME, F.lit(KEPT))
+        if days is None:
+            self.replace(table, rows)
+        else:
+            self.replace_days(table, days, rows)
 
-    def _write(self, table: Table, rows: DataFrame, extra: Iterable[str] = ()) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, by_day: bool = True) -> list[str]:
         folder = f"{self.root}/{table.area}/{table.name}/write=w{uuid4().hex}"
-        bookkeeping = [name for name in table.bookkeeping if name in rows.columns]
-        rows = rows.select(*table.columns, *bookkeeping, *extra)
-        if not table.partition_by:
-            ordered = rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows
-            ordered.write.parquet(folder)
-            return [folder]
-        ordered = rows.sortWithinPartitions(table.partition_by, *table.sort_by)
-        ordered.write.parquet(folder, partitionBy=table.partition_by)
-        return Location(self.spark, folder).paths(f"{table.partition_by}=*")
+        extra = [name for name in (*table.bookkeeping, OUTCOME) if name in rows.columns]
+        rows, partition = rows.select(*table.columns, *extra), table.partition_by
+        if table.day_of and by_day:
+            # Rebalancing gives a small day one file and splits a large one over many tasks.
+            partition = "day"
+            rows = rows.withColumn(partition, utc_date(table.day_of)).hint("rebalance", partition)
+        order = [name for name in (partition, *table.sort_by) if name]
+        ordered = rows.sortWithinPartitions(*order) if order else rows
+        ordered.write.parquet(folder, partitionBy=partition)
+        return Location(self.spark, folder).paths(f"{partition}=*") if partition else [folder]
 
 
 class Store:
@@ -192,14 +182,14 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root).qualified()
-        self._manifests = Location(spark, f"{self.root}/manifests")
+        self.manifests = Location(spark, f"{self.root}/manifests")
 
-    def snapshot(self) -> Snapshot:
-        """The newest published state; it stays readable whatever is published later."""
-        name = self._manifests.last_name("*.json")
-        if name is None:
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A published state, by default the newest; it stays readable whatever comes later."""
+        name = self.manifests.last_name("*.json") if version is None else _manifest_name(version)
+        if name is None or version == 0:
             return Snapshot(self.spark)
-        manifest = json.loads((self._manifests / name).read_text())
+        manifest = json.loads((self.manifests / name).read_text())
         tables = {table: Parts(**parts) for table, parts in manifest["tables"].items()}
         return Snapshot(self.spark, manifest["version"], tables, manifest["progress"])
 
@@ -240,9 +230,23 @@ class Store:
                 "tables": {name: asdict(parts) for name, parts in (latest.tables | tables).items()},
                 "progress": latest.progress | progress,
             }
-            if not (self._manifests / f"{version:012d}.json").create(json.dumps(manifest)):
+            if not (self.manifests / _manifest_name(version)).create(json.dumps(manifest)):
                 raise ConcurrentWriteError(f"another job published version {version} first")
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _one_per_key(table: Table, rows: DataFrame) -> DataFrame:
+    if not table.totals:
+        return last_per_key(rows, table.key, table.newest_by)
+    totals = [
+        F.call_function(how, name).cast(table.columns[name]).alias(name)
+        for name, how in table.totals.items()
+    ]
+    return rows.groupBy(*table.key).agg(*totals)
+
+
 def _changed(before: dict, after: dict) -> dict:
     return {name: value for name, value in after.items() if before.get(name) != value}

@@ -10,7 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.pruning import possible_matches
+from playledger.functions.calendar import day_number
+from playledger.operators.merge import INSERTED, KEPT, OUTCOME, UPDATED
 from playledger.plans.ingest import CONTENT, fetches_per_play
 from playledger.sources.catalog import seeded_store
 from playledger.sources.pages import (
@@ -21,8 +22,8 @@ from playledger.sources.pages import (
     is_failed,
     ranked_entries,
 )
-from playledger.sources.scratch import materialize
-from playledger.sources.store import Snapshot, Transaction
+from playledger.sources.scratch import materialize, materialize_measured
+from playledger.sources.store import Transaction
 from playledger.streaming.runner import Pace, arrivals, run_stream
 from playledger.tables import PLAY_KEY, PLAY_PAGES, STG_RECENTLY_PLAYED
 
@@ -55,19 +56,23 @@ def stream_ingest_top_tracks(
 
 
 def upsert_plays(changes: Transaction, pages: DataFrame) -> None:
-    changes.patch(STG_RECENTLY_PLAYED, restaged_plays(changes, pages))
+    restage(changes, fetched_plays(pages.where(~is_failed())))
 
 
-def restaged_plays(stored: Snapshot, pages: DataFrame) -> DataFrame:
-    """The staging rows that pages add or renew, the same in whatever order the pages arrive.
+def restage(changes: Transaction, plays: DataFrame) -> None:
+    """Rewrite the days of staging on which fetched plays fall, alike in any order of arrival.
 
     Each row remembers the fetches that gave it its origin and its content, and yields only to an
     earlier or a later one. A row that was staged otherwise remembers none and keeps its origin.
     """
     key = list(PLAY_KEY)
-    fetched = materialize(fetches_per_play(fetched_plays(pages.where(~is_failed()))))
-    staged = stored.read(STG_RECENTLY_PLAYED, bookkeeping=True, among=fetched.select(key))
-    both = fetched.join(staged.select(*key, F.struct("*").alias("old")), key, "left")
+    fetched, found = materialize_measured(
+        fetches_per_play(plays), days=F.collect_set(day_number("played_at"))
+    )
+    staged = changes.read(STG_RECENTLY_PLAYED, bookkeeping=True, days=found["days"])
+    both = fetched.join(staged.select(*key, F.struct("*").alias("old")), key, "full_outer")
+    is_untouched = F.col("last_fetch").isNull()
+    outcome = F.when(is_untouched, KEPT).when(F.col("old").isNull(), INSERTED).otherwise(UPDATED)
 
     brings_origin = F.col("old").isNull() | (F.col("first_fetch") < F.col("old.first_fetch"))
     new_origin = F.struct(
@@ -75,7 +80,7 @@ def restaged_plays(stored: Snapshot, pages: DataFrame) -> DataFrame:
     )
     old_origin = F.struct("old.batch_id", "old.ingested_at", "old.first_fetch")
 
-    is_outdated = F.col("last_fetch") < F.col("old.last_fetch")
+    is_outdated = is_untouched | (F.col("last_fetch") < F.col("old.last_fetch"))
     new_content = F.struct("content.*", "last_fetch")
     old_content = F.struct(*[f"old.{name}" for name in CONTENT], "old.last_fetch")
 
@@ -83,14 +88,17 @@ def restaged_plays(stored: Snapshot, pages: DataFrame) -> DataFrame:
         *key,
         F.when(brings_origin, new_origin).otherwise(old_origin).alias("origin"),
         F.when(is_outdated, old_content).otherwise(new_content).alias("content"),
+        outcome.alias(OUTCOME),
     )
-    return merged.select(*key, "origin.*", "content.*")
+    restaged = merged.select(*key, "origin.*", "content.*", OUTCOME)
+    changes.replace_days(STG_RECENTLY_PLAYED, found["days"], restaged)
 
 
 def append_new_lists(feed: TopListFeed, changes: Transaction, pages: DataFrame) -> None:
     """Append the entries of those pages that are not staged yet."""
     page = list(feed.pages.key)
-    staged = possible_matches(changes.read(feed.staging).select(page), pages.select(page))
+    arrived = materialize(pages.select(page).distinct())
+    staged = changes.read(feed.staging).select(page).join(arrived, page, "left_semi")
     readable = distinct_pages(pages.where(~is_failed()), feed.pages)
     fresh = readable.join(staged.distinct(), page, "left_anti")
     changes.append(feed.staging, ranked_entries(fresh, feed))

@@ -8,20 +8,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.pruning import possible_matches
+from playledger.functions.calendar import day_number
+from playledger.operators.merge import KEPT, OUTCOME, upsert
 from playledger.plans import star
-from playledger.plans.load import UNUSABLE_PAYLOADS, DecodedStaging, insert_facts, resolve_run_time
+from playledger.plans.load import UNUSABLE_PAYLOADS, DecodedStaging, resolve_run_time
+from playledger.quality.constraints import require_constraints
 from playledger.quality.volumes import row_counts
 from playledger.session import side_by_side
 from playledger.sources.catalog import seeded_store
-from playledger.sources.scratch import materialize
+from playledger.sources.pages import FETCH_ORDER, fetched_plays, is_failed
+from playledger.sources.scratch import materialize, materialize_measured
 from playledger.sources.store import Transaction
-from playledger.streaming.ingest import restaged_plays
-from playledger.streaming.runner import Pace, arrivals, run_stream
+from playledger.streaming.ingest import restage
+from playledger.streaming.runner import Pace, append_changes, arrivals, follow_table, run_stream
 from playledger.tables import (
     CATALOG_TABLES,
     DIM_TRACK,
     FACT_PLAY,
+    PLAY_KEY,
     PLAY_PAGES,
     STAR_TABLES,
     STG_RECENTLY_PLAYED,
@@ -42,7 +46,7 @@ def stream_load_warehouse(
     def apply(changes: Transaction, staged: DataFrame) -> None:
         load_arrivals(changes, staged, resolve_run_time(None, store_dir))
 
-    run_stream(arrivals(spark, source, STG_RECENTLY_PLAYED, pace), store, "load", apply, pace)
+    follow_table(source, STG_RECENTLY_PLAYED, store, "load", apply, pace)
     loaded = store.snapshot()
     return (
         loaded.read(DIM_TRACK)
@@ -62,17 +66,21 @@ def stream_refresh(
     """Carry landed play-history pages through staging into the star schema as they arrive.
 
     This is the daily refresh for those who cannot wait a day. Each micro-batch publishes staging
-    and the five warehouse tables together. It loads only the plays that it touched, so plays that
-    were staged before the stream still need one ``load_warehouse``. Returns each table's rows
-    before and after the stream.
+    and the five warehouse tables together. Plays that were staged before the stream still need one
+    ``load_warehouse``. Returns each table's rows before and after the stream.
+
+    Every usable fetch of a play is loaded, so the order in which pages land makes no difference.
+    The catalog follows the last fetch of the most recent play. A fact has the context of its first
+    fetch, and is corrected if that lands late; facts that a batch load stored never change.
     """
     tables = [STG_RECENTLY_PLAYED, *STAR_TABLES]
     store = seeded_store(spark, source, store_dir, tables)
     before = store.snapshot()
 
     def apply(changes: Transaction, pages: DataFrame) -> None:
-        staged = materialize(restaged_plays(changes, pages))
-        changes.patch(STG_RECENTLY_PLAYED, staged)
+        plays = materialize(fetched_plays(pages.where(~is_failed())))
+        restage(changes, plays)
+        staged = plays.withColumn("last_fetch", F.struct(*FETCH_ORDER))
         load_arrivals(changes, staged, resolve_run_time(None, store_dir))
 
     run_stream(arrivals(spark, source, PLAY_PAGES, pace), store, "refresh", apply, pace)
@@ -80,25 +88,40 @@ def stream_refresh(
 
 
 def load_arrivals(changes: Transaction, staged: DataFrame, run_time: datetime) -> None:
-    """Load some staged rows. One transaction holds it all, so no fact shows before its track."""
+    """Load some staged rows. One transaction holds it all, so no fact shows before its track.
+
+    The catalog is not read: its rows are appended as changes, of which the latest sighting counts.
+    """
+    if "last_fetch" not in staged.columns:
+        staged = staged.withColumn("last_fetch", F.lit(None).cast(FACT_PLAY.bookkeeping["fetch"]))
     staging = DecodedStaging.of(staged)
     writes = [
-        *(partial(_patch_catalog, changes, t, staging.usable, run_time) for t in CATALOG_TABLES),
-        partial(insert_facts, changes, staging, run_time),
+        partial(append_changes, changes, table, star.catalog_rows(table, staging.usable, run_time))
+        for table in CATALOG_TABLES
     ]
+    writes.append(partial(_store_facts, changes, staging, run_time))
     if staging.unusable_count:
-        writes.append(partial(changes.patch, UNUSABLE_PAYLOADS, staging.unusable))
-    side_by_side(changes.spark, writes)
-
-
-def _patch_catalog(
-    changes: Transaction, table: Table, usable: DataFrame, run_time: datetime
-) -> None:
-    """Write the arriving rows, except where a more recently played payload has arrived before."""
-    key = list(table.key)
-    arriving = star.catalog_rows(table, usable, run_time)
-    stored = changes.read(table, bookkeeping=True).select(*key, F.col("sighting").alias("stored"))
-    rivals = possible_matches(stored.where(F.col("stored").isNotNull()), arriving.select(key))
-    both = arriving.join(rivals, key, "left")
-    is_newest = F.col("stored").isNull() | (F.col("stored") <= F.col("sighting"))
-    changes.patch(table, both.where(is_newest))
+        writes.append(partial(append_changes, changes, UNUSABLE_PAYLOADS, staging.unusable))
+    require_constraints(dict(zip(STAR_TABLES, side_by_side(changes.spark, writes))))
+
+
+def _store_facts(changes: Transaction, staging: DecodedStaging, run_time: datetime) -> DataFrame:
+    """Append the absent plays and return them; correct the facts that came from a later fetch."""
+    stored = changes.read(FACT_PLAY, bookkeeping=True, days=staging.days).select(
+        *PLAY_KEY, F.struct("fetch").alias("stored")
+    )
+    is_absent, is_earlier = F.col("stored").isNull(), F.col("fetch") < F.col("stored.fetch")
+    plays, found = materialize_measured(
+        star.fact_rows(staging.usable, run_time)
+        .withColumn("fetch", F.col("sighting.fetch"))
+        .join(stored, list(PLAY_KEY), "left")
+        .where(is_absent | is_earlier),
+        days=F.collect_set(F.when(is_earlier, day_number("played_at"))),
+    )
+    if days := found["days"]:
+        facts = changes.read(FACT_PLAY, bookkeeping=True, days=days)
+        earlier = plays.where(is_earlier).select(facts.columns)
+        # To the streams that follow the facts, a corrected play is not a new one.
+        corrected = upsert(facts, earlier, PLAY_KEY, insert_only=["ingested_at"])
+        changes.replace_days(FACT_PLAY, days, corrected.withColumn(OUTCOME, F.lit(KEPT)))
+    return changes.append(FACT_PLAY, plays.where(is_absent))

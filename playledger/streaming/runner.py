@@ -7,16 +7,17 @@ arrive months late and must still count.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.operators.merge import OUTCOME, union_all
 from playledger.session import PARQUET_SETTINGS, default_settings
 from playledger.sources.catalog import TableFolder
 from playledger.sources.files import Location
-from playledger.sources.store import Store, Transaction
+from playledger.sources.store import Snapshot, Store, Transaction
 from playledger.tables import Table
 
 # State that never expires must not live on the executors' heaps.
@@ -27,6 +28,12 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream that follows a store takes this many of its versions in one micro-batch at most.
+_VERSIONS_PER_BATCH = 64
+
+# Readers of a table combine at most this many folders of changes with its rows.
+FOLD_EVERY = 100
+
 ApplyBatch = Callable[[Transaction, DataFrame], object]
 
 
@@ -36,6 +43,7 @@ class Pace:
 
     Attributes:
         files_per_batch: Most files in one micro-batch; by default its bytes are limited instead.
+            Of a store, each version counts as one file.
         interval: A time such as ``"5 minutes"``; the stream then keeps running and looks for new
             files that often.
     """
@@ -52,6 +60,48 @@ def arrivals(spark: SparkSession, source: str, table: Table, pace: Pace) -> Data
     return folder.stream(table, pace.files_per_batch)
 
 
+def publications(followed: Store, pace: Pace) -> DataFrame:
+    """The ``version`` of each manifest of a store, as a stream. No unpublished write has one."""
+    reader = followed.spark.readStream.schema("version bigint").options(
+        pathGlobFilter="*.json", maxFilesPerTrigger=pace.files_per_batch or _VERSIONS_PER_BATCH
+    )
+    return reader.json(followed.manifests.path)
+
+
+def published_steps(followed: Store, versions: DataFrame) -> Iterator[tuple[Snapshot, Snapshot]]:
+    """The store before and after each version in a micro-batch of :func:`publications`."""
+    for (version,) in sorted(versions.collect()):
+        yield followed.snapshot(version - 1), followed.snapshot(version)
+
+
+def follow_table(
+    source: str, table: Table, store: Store, name: str, apply: ApplyBatch, pace: Pace
+) -> None:
+    """Run a stream over the rows that land in a plain folder, or that a store's jobs publish."""
+    followed = Store(store.spark, source)
+    if not followed.snapshot().version:
+        run_stream(arrivals(store.spark, source, table, pace), store, name, apply, pace)
+        return
+
+    def apply_versions(changes: Transaction, versions: DataFrame) -> None:
+        written = [
+            after.written_since(before, table).drop(OUTCOME)
+            for before, after in published_steps(followed, versions)
+            if after.parts(table) != before.parts(table)
+        ]
+        if written:
+            apply(changes, union_all(written))
+
+    run_stream(publications(followed, pace), store, name, apply_versions, pace)
+
+
+def append_changes(changes: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    """Append a micro-batch's changes to a table, and now and then fold the earlier ones in."""
+    if len(changes.parts(table).changes) >= FOLD_EVERY:
+        changes.compact(table)
+    return changes.append_changes(table, rows)
+
+
 def run_stream(
     stream: DataFrame,
     store: Store,
@@ -86,7 +136,9 @@ def publish_batch(
     with store.transaction() as changes:
         if number > changes.progress.get(name, -1):
             apply(changes, batch)
-            changes.progress[name] = number
+            # A stream that follows its own store would otherwise wake itself for ever.
+            if changes.tables != changes.base.tables:
+                changes.progress[name] = number
         else:
             # Spark saves a batch's state only as its rows are consumed.
             batch.write.format("noop").mode("append").save()

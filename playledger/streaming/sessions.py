@@ -1,7 +1,8 @@
 """Listening sessions that late plays can still extend or join.
 
 Spark's session windows must either drop what is behind a watermark or emit every session on every
-trigger. Here the stored sessions are the state, and only those that change are written.
+trigger. Here the stored sessions are the state. They are kept by the day on which they end, and a
+micro-batch reads and rewrites only the days that its plays can reach.
 """
 
 from __future__ import annotations
@@ -9,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playledger.functions.calendar import day_number
 from playledger.reports.sessions import SESSION_GAP, follows_closely
 from playledger.sources.catalog import open_store
-from playledger.sources.scratch import materialize
-from playledger.sources.store import REMOVED, Transaction
-from playledger.streaming.runner import Pace, arrivals, run_stream
+from playledger.sources.scratch import materialize_measured, measured
+from playledger.sources.store import Transaction
+from playledger.streaming.runner import Pace, follow_table
 from playledger.tables import FACT_PLAY, MART, Table
 
 SESSIONS = Table(
@@ -26,8 +28,12 @@ SESSIONS = Table(
         "total_plays": "bigint",
     },
     key=("listener_id", "started_at"),
+    day_of="ended_at",
 )
 
+# The entry in a store's progress that holds the most midnights that any session has passed.
+_LONGEST = "longest_session_days"
+
 
 def stream_listening_sessions(
     spark: SparkSession, source: str, store_dir: str | None = None, pace: Pace = Pace()
@@ -38,44 +44,44 @@ def stream_listening_sessions(
     removed. Returns all stored sessions, open ones included.
     """
     store = open_store(spark, store_dir)
-    run_stream(arrivals(spark, source, FACT_PLAY, pace), store, SESSIONS.name, merge_plays, pace)
+    follow_table(source, FACT_PLAY, store, SESSIONS.name, merge_plays, pace)
     return store.read(SESSIONS)
 
 
 def merge_plays(changes: Transaction, plays: DataFrame) -> None:
-    """Merge new plays with their listeners' stored sessions, and remove the sessions absorbed.
+    """Merge new plays with the stored sessions of the days around them.
 
     Plays in one half hour of the clock are always in one session, so they are combined first. That
     leaves at most 48 spans per listener and day, however many plays the listener has.
     """
     half_hour = F.floor(F.unix_seconds("played_at") / SESSION_GAP.total_seconds())
-    arrived = materialize(
+    arrived, found = materialize_measured(
         plays.groupBy("listener_id", half_hour)
         .agg(
             F.min("played_at").alias("started_at"),
             F.max("played_at").alias("ended_at"),
             F.count("*").alias("total_plays"),
         )
-        .select(*SESSIONS.columns)
+        .select(*SESSIONS.columns),
+        days=F.collect_set(day_number("started_at")),
     )
-    stored = changes.read(SESSIONS, among=arrived.select("listener_id"))
-    spans = arrived.withColumn("new", F.lit(True)).union(stored.withColumn("new", F.lit(False)))
+    longest = changes.progress.get(_LONGEST, 0)
+    days = {day + later for day in found["days"] for later in range(-1, longest + 2)}
+    spans = arrived.union(changes.read(SESSIONS, days=days))
 
-    in_time = Window.partitionBy("listener_id").orderBy("started_at", "new")
+    in_time = Window.partitionBy("listener_id").orderBy("started_at")
     reached = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    changed = (
+    sessions, spanned = measured(
         spans.withColumn("opens", ~follows_closely(reached, "started_at"))
         .withColumn("session_no", F.count_if("opens").over(in_time))
         .groupBy("listener_id", "session_no")
         .agg(
-            F.min("started_at").alias("start"),
+            F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("total_plays").alias("total_plays"),
-            F.bool_or("new").alias("new"),
-            F.collect_list(F.when(~F.col("new"), F.col("started_at"))).alias("old_starts"),
-        )
-        .where("new")
+        ),
+        days=F.max(day_number("ended_at") - day_number("started_at")),
     )
-    starts = F.array_union(F.array("start"), "old_starts")
-    keys = changed.withColumn("started_at", F.explode(starts))
-    changes.patch(SESSIONS, keys.withColumn(REMOVED, F.col("started_at") != F.col("start")))
+    if days:
+        changes.replace_days(SESSIONS, days, sessions)
+        changes.progress[_LONGEST] = max(longest, spanned.get["days"])

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import utc_date
-from playledger.operators.pruning import possible_matches
 from playledger.operators.skew import reusable
 from playledger.operators.windows import top_overall
 from playledger.reports.counts import artist_name_plays, named_credits
 from playledger.sources.catalog import open_store, read_tables
 from playledger.sources.pages import fetched_plays, is_failed
-from playledger.sources.scratch import materialize
 from playledger.sources.store import Transaction
-from playledger.streaming.runner import Pace, arrivals, run_stream
+from playledger.streaming.runner import Pace, append_changes, arrivals, follow_table, run_stream
 from playledger.tables import (
     BRIDGE_TRACK_ARTIST,
     DIM_ARTIST,
@@ -41,6 +39,7 @@ ARTIST_TOTALS = Table(
     area=MART,
     columns={"artist_name": "string", "total_plays": "bigint"},
     key=("artist_name",),
+    totals={"total_plays": "sum"},
 )
 
 ARTIST_CHART = Table(
@@ -61,6 +60,7 @@ PREFERENCES = Table(
         "last_played_at": "timestamp",
     },
     key=("listener_id", "track_id"),
+    totals={"total_plays": "sum", "first_played_at": "min", "last_played_at": "max"},
 )
 
 
@@ -94,24 +94,20 @@ def stream_preference_base(
 ) -> DataFrame:
     """Keep each listener's play count and first and last play of every track current.
 
-    Each micro-batch writes only the pairs that it changed. No pair expires, and a late play never
-    moves the last play backwards.
+    Each micro-batch appends the totals of its own plays, which readers of the table add up. No pair
+    expires, and a late play never moves the last play backwards.
     """
-    pairs = (
-        arrivals(spark, source, FACT_PLAY, pace)
-        .groupBy(*PREFERENCES.key)
-        .agg(
+
+    def add_plays(changes: Transaction, plays: DataFrame) -> None:
+        pairs = plays.groupBy(*PREFERENCES.key).agg(
             F.count("*").alias("total_plays"),
             F.min("played_at").alias("first_played_at"),
             F.max("played_at").alias("last_played_at"),
         )
-    )
-
-    def store_pairs(changes: Transaction, changed_pairs: DataFrame) -> None:
-        changes.patch(PREFERENCES, changed_pairs)
+        append_changes(changes, PREFERENCES, pairs)
 
     store = open_store(spark, store_dir)
-    run_stream(pairs, store, PREFERENCES.name, store_pairs, pace, "update")
+    follow_table(source, FACT_PLAY, store, PREFERENCES.name, add_plays, pace)
     return store.read(PREFERENCES)
 
 
@@ -124,8 +120,8 @@ def stream_top_artists(
     """
     credits = reusable(named_credits(*read_tables(spark, source, BRIDGE_TRACK_ARTIST, DIM_ARTIST)))
     store = open_store(spark, store_dir)
-    plays = arrivals(spark, source, FACT_PLAY, pace)
-    run_stream(plays, store, ARTIST_CHART.name, partial(update_artist_chart, credits), pace)
+    update = partial(update_artist_chart, credits)
+    follow_table(source, FACT_PLAY, store, ARTIST_CHART.name, update, pace)
     return store.read(ARTIST_CHART).orderBy("artist_rank")
 
 
@@ -134,12 +130,8 @@ def update_artist_chart(credits: DataFrame, changes: Transaction, plays: DataFra
 
     Totals only grow, so the new chart comes from the old chart and the names that just gained.
     """
-    played_credits = possible_matches(credits, plays.select("track_id"))
-    gained = materialize(artist_name_plays(plays, played_credits))
-    stored = changes.read(ARTIST_TOTALS, among=gained.select("artist_name"))
-    raised = gained.unionByName(stored).groupBy("artist_name")
-    totals = raised.agg(F.sum("total_plays").alias("total_plays"))
-    changes.patch(ARTIST_TOTALS, totals)
+    gained = append_changes(changes, ARTIST_TOTALS, artist_name_plays(plays, credits))
+    totals = changes.read(ARTIST_TOTALS).join(gained, "artist_name", "left_semi")
 
     contenders = (
         totals.unionByName(changes.read(ARTIST_CHART).drop("artist_rank"))

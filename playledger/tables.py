@@ -31,7 +31,10 @@ class Table:
         optional: Columns that may be null; all others are required.
         bookkeeping: Further columns that jobs store for their own use and readers do not see.
         partition_by: Column that has one folder per value.
+        day_of: Instant by whose UTC day the rows are kept in folders.
         sort_by: Order of rows inside files, which lets Parquet statistics skip row groups.
+        newest_by: Of a key's row and the changes appended to it, the last in this order counts.
+        totals: Or else they are combined, each column by the aggregate function named here.
     """
 
     name: str
@@ -41,7 +44,10 @@ class Table:
     optional: tuple[str, ...] = ()
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    day_of: str | None = None
     sort_by: tuple[str, ...] = ()
+    newest_by: tuple[str, ...] = ()
+    totals: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def required(self) -> tuple[str, ...]:
@@ -126,6 +132,7 @@ STG_RECENTLY_PLAYED = Table(
     key=PLAY_KEY,
     optional=CONTEXT,
     bookkeeping={"first_fetch": _FETCH, "last_fetch": _FETCH},
+    day_of="played_at",
 )
 
 
@@ -149,8 +156,11 @@ def _top_list_snapshots(name: str, listed_id: str) -> Table:
 STG_TOP_TRACKS = _top_list_snapshots("stg_top_tracks", "track_id")
 STG_TOP_ARTISTS = _top_list_snapshots("stg_top_artists", "artist_id")
 
-# The staged play whose payload gave a catalog row its values; a later one supersedes it.
-_SIGHTING = {"sighting": "struct<played_at: timestamp, track_id: string, listener_id: bigint>"}
+# The play whose payload gave a catalog row its values, and its fetch if known. A later one wins.
+_SIGHTING = {
+    "sighting": "struct<played_at: timestamp, track_id: string, listener_id: bigint, "
+    f"fetch: {_FETCH}>"
+}
 
 DIM_ALBUM = Table(
     name="dim_album",
@@ -165,6 +175,7 @@ DIM_ALBUM = Table(
     key=("album_id",),
     optional=("release_date", "release_date_precision"),
     bookkeeping=_SIGHTING,
+    newest_by=("sighting",),
 )
 
 DIM_TRACK = Table(
@@ -184,6 +195,7 @@ DIM_TRACK = Table(
     key=("track_id",),
     optional=("album_id", "duration_ms", "explicit", "track_number", "disc_number", "is_local"),
     bookkeeping=_SIGHTING,
+    newest_by=("sighting",),
 )
 
 DIM_ARTIST = Table(
@@ -192,6 +204,7 @@ DIM_ARTIST = Table(
     columns={"artist_id": "string", "artist_name": "string", "last_seen_at": "timestamp"},
     key=("artist_id",),
     bookkeeping=_SIGHTING,
+    newest_by=("sighting",),
 )
 
 BRIDGE_TRACK_ARTIST = Table(
@@ -201,6 +214,7 @@ BRIDGE_TRACK_ARTIST = Table(
     key=("track_id", "artist_id"),
     optional=("artist_order",),
     bookkeeping=_SIGHTING,
+    newest_by=("sighting",),
 )
 
 FACT_PLAY = Table(
@@ -216,7 +230,9 @@ FACT_PLAY = Table(
     },
     key=PLAY_KEY,
     optional=CONTEXT,
-    sort_by=("played_at",),
+    bookkeeping={"fetch": _FETCH},
+    day_of="played_at",
+    sort_by=("track_id",),
 )
 
 LISTENERS = Table(
@@ -227,6 +243,22 @@ LISTENERS = Table(
     optional=("state_code", "time_zone"),
 )
 
+CONCERTS = Table(
+    name="concerts",
+    area=WAREHOUSE,
+    columns={
+        "concert_id": "bigint",
+        "artist_id": "string",
+        "state_code": "string",
+        "concert_date": "date",
+        "cancelled": "boolean",
+    },
+    key=("concert_id",),
+    optional=("state_code", "cancelled"),
+)
+
+# No job maintains these; they come from outside.
+SUPPLIED_TABLES = (LISTENERS, CONCERTS)
 LANDED_TABLES = (PLAY_PAGES, TOP_TRACK_PAGES, TOP_ARTIST_PAGES)
 STAGING_TABLES = (STG_RECENTLY_PLAYED, STG_TOP_TRACKS, STG_TOP_ARTISTS)
 CATALOG_TABLES = (DIM_ALBUM, DIM_TRACK, DIM_ARTIST, BRIDGE_TRACK_ARTIST)

@@ -28,3 +28,8 @@ def largest_share(frame):
     """The share of the rows that the busiest task of the last stage produces."""
     sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def days_read(frame):
+    """The days of the day folders that a plan opens."""
+    return sorted({day for file in frame.inputFiles() for day in re.findall(r"/day=(.*?)/", file)})

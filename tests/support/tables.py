@@ -19,7 +19,7 @@ INPUTS = {
         tables.STG_RECENTLY_PLAYED,
         tables.STG_TOP_TRACKS,
         *tables.STAR_TABLES,
-        tables.LISTENERS,
+        *tables.SUPPLIED_TABLES,
     )
 }
 

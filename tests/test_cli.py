@@ -59,4 +59,4 @@ def test_the_pace_of_a_stream_is_an_option(spark, given, store_dir):
     for day in (1, 2):
         source = given(fact_play=[play(f"2025-03-0{day}T10:00")])
     main(["stream_listening_sessions", source, "--store-dir", store_dir, "--files-per-batch", "1"])
-    assert Store(spark, store_dir).snapshot().progress == {"sessions": 1}
+    assert Store(spark, store_dir).snapshot().progress["sessions"] == 1

@@ -1,14 +1,11 @@
-"""Salted, tiled and pruned joins give what plain joins give."""
+"""Salted and tiled joins give what plain joins give."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.operators import pruning
-from playledger.operators.pruning import possible_matches
 from playledger.operators.skew import is_small, lookup_join, tiled_join
 from playledger.reports.counts import join_plays
 from playledger.sources.catalog import read_table
-from playledger.sources.sizes import is_broadcastable
 from playledger.tables import FACT_PLAY
 from tests.support.compare import values
 from tests.support.plans import largest_share
@@ -52,26 +49,6 @@ def test_the_matches_of_one_large_key_are_made_by_many_tasks(spark):
     assert largest_share(tiled) < 1 / 3
 
 
-def test_pruning_keeps_every_match_and_little_else(spark):
-    rows = spark.range(50_000).select("id", F.col("id").cast("string").alias("name"), F.lit(1))
-    keys = rows.where(F.col("id") % 50 == 0).select("id", "name")
-    kept = {row.id for row in possible_matches(rows, keys).collect()}
-    assert kept >= set(range(0, 50_000, 50))
-    assert len(kept) < 1010
-
-
-def test_an_overfull_filter_lets_rows_through_but_never_doubles_them(spark, monkeypatch):
-    monkeypatch.setattr(pruning, "_WORDS", 2)
-    rows = spark.range(3000)
-    assert values(possible_matches(rows, spark.range(1000))) == values(rows)
-
-
-def test_the_broadcast_check_follows_the_sessions_threshold(spark, sample):
-    assert is_broadcastable(read_table(spark, sample, FACT_PLAY))
-    assert not is_broadcastable(read_table(session_with(spark, AT_SCALE), sample, FACT_PLAY))
-    assert not is_broadcastable(spark.range(10**18).join(spark.range(10**18), "id"))
-
-
 def test_only_what_is_known_to_be_small_counts_as_small(spark, sample):
     assert is_small(read_table(spark, sample, FACT_PLAY))
     assert not is_small(read_table(session_with(spark, AT_SCALE), sample, FACT_PLAY))

@@ -2,18 +2,18 @@
 
 from datetime import date
 
-from playledger.functions.calendar import Period
+from playledger.functions.calendar import Period, on_days
+from playledger.operators.skew import ROWS_PER_TASK_SETTING
 from playledger.plans.layouts import (
     DASHBOARD_PLAYS,
+    LINK_BUCKETS,
     LINKS_BY_ARTIST,
-    PLAYS_BY_DAY,
     artist_catalog,
     artists_of_track,
     dashboard_extract,
     partition_facts_by_day,
     read_period,
     tracks_of_artist,
-    write_days,
 )
 from playledger.plans.maintenance import unused_folders
 from playledger.sources.catalog import read_table
@@ -21,43 +21,50 @@ from playledger.sources.store import Store
 from playledger.tables import BRIDGE_TRACK_ARTIST, FACT_PLAY
 from tests.support.compare import values
 from tests.support.plans import files_opened
-from tests.support.tables import play
+from tests.support.sessions import changed_settings
+from tests.support.tables import at, play
 
 TWO_DAYS = Period(date(2025, 3, 1), date(2025, 3, 2))
 DAYS = ["2025-02-28T23:59", "2025-03-01T00:00", "2025-03-02T23:59", "2025-03-03T00:00"]
 
 
+def write_days(store, plays, *days):
+    numbers = [TWO_DAYS.days[0] + day for day in days]
+    with store.transaction() as changes:
+        changes.replace_days(FACT_PLAY, numbers, plays.where(on_days("played_at", numbers)))
+
+
 def test_day_folders_hold_every_fact_unchanged(spark, awkward, store_dir):
     partition_facts_by_day(spark, awkward, store_dir)
-    stored = Store(spark, store_dir).read(PLAYS_BY_DAY)
+    stored = Store(spark, store_dir).read(FACT_PLAY)
     assert values(stored, *FACT_PLAY.columns) == values(read_table(spark, awkward, FACT_PLAY))
 
 
 def test_a_period_is_read_from_its_own_days_only(spark, given, store_dir):
     partition_facts_by_day(spark, given(fact_play=[play(day) for day in DAYS]), store_dir)
-    period = read_period(Store(spark, store_dir), PLAYS_BY_DAY, TWO_DAYS)
-    assert values(period, "play_date") == [(TWO_DAYS.first,), (TWO_DAYS.last,)]
+    period = Store(spark, store_dir).snapshot().read(FACT_PLAY, days=TWO_DAYS.days)
+    assert values(period, "played_at") == [(at(DAYS[1]),), (at(DAYS[2]),)]
     assert files_opened(period) == 2
 
 
 def test_writing_a_day_again_replaces_it_and_touches_no_other(spark, given, store_dir):
     source = given(fact_play=[*(play(day) for day in DAYS), play(DAYS[-1], "kept")])
     store, plays = Store(spark, store_dir), read_table(spark, source, FACT_PLAY)
-    write_days(store, plays)
-    before = store.snapshot().parts(PLAYS_BY_DAY).folders
-    write_days(store, plays.where("track_id = 'kept'"))
-    assert store.snapshot().parts(PLAYS_BY_DAY).folders[:3] == before[:3]
-    assert values(store.read(PLAYS_BY_DAY), "track_id") == [("kept",), *[("t1",)] * 3]
+    write_days(store, plays, -1, 0, 1, 2)
+    before = store.snapshot().parts(FACT_PLAY).folders
+    write_days(store, plays.where("track_id = 'kept'"), 2)
+    assert store.snapshot().parts(FACT_PLAY).folders[:3] == before[:3]
+    assert values(store.read(FACT_PLAY), "track_id") == [("kept",), *[("t1",)] * 3]
 
 
 def test_a_folder_is_unused_only_once_all_its_days_are_replaced(spark, given, tmp_path):
     plays = read_table(spark, given(fact_play=[play(day) for day in DAYS]), FACT_PLAY)
     store = Store(spark, str(tmp_path / "my störe"))
-    write_days(store, plays)
-    first_write = store.snapshot().parts(PLAYS_BY_DAY).folders[0].rpartition("/")[0]
-    write_days(store, plays.where(TWO_DAYS.holds("played_at")))
+    write_days(store, plays, -1, 0, 1, 2)
+    first_write = store.snapshot().parts(FACT_PLAY).folders[0].rpartition("/")[0]
+    write_days(store, plays, 0, 1)
     assert values(unused_folders(spark, store.root)) == []
-    write_days(store, plays.where(~TWO_DAYS.holds("played_at")))
+    write_days(store, plays, -1, 2)
     assert values(unused_folders(spark, store.root)) == [(first_write,)]
 
 
@@ -72,6 +79,9 @@ def test_the_extract_is_replaced_whole_and_read_by_period(spark, awkward, given,
 
 def test_credits_are_looked_up_in_one_file(spark, awkward, store_dir):
     artist_catalog(spark, awkward, store_dir)
+    assert Store(spark, store_dir).snapshot().progress[LINK_BUCKETS] == 1
+    with changed_settings(spark, {ROWS_PER_TASK_SETTING: "2"}):
+        artist_catalog(spark, awkward, store_dir)
     store, links = Store(spark, store_dir), values(read_table(spark, awkward, BRIDGE_TRACK_ARTIST))
     track_id, artist_id, _ = links[0]
     by_artist, by_track = tracks_of_artist(store, artist_id), artists_of_track(store, track_id)

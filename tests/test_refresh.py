@@ -8,13 +8,13 @@ import pytest
 from playledger.plans import refresh as refresh_module
 from playledger.plans.backfill import backfill_catalog
 from playledger.plans.bootstrap import bootstrap_tables
-from playledger.plans.load import TRIAL_RUN_TIME
+from playledger.plans.load import TRIAL_RUN_TIME, load_warehouse
 from playledger.plans.maintenance import compact_tables, expire_staged_plays
 from playledger.plans.recovery import RunKilled, StoreThatDiesAtFacts
 from playledger.plans.refresh import daily_refresh, refresh, with_retries
 from playledger.quality.constraints import DataQualityError
 from playledger.reports.charts import top_tracks
-from playledger.sources.store import Store
+from playledger.sources.store import Store, day_of_folder
 from playledger.tables import DECLARED_TABLES, DIM_ARTIST, DIM_TRACK, FACT_PLAY, STG_RECENTLY_PLAYED
 from tests.support.compare import values
 from tests.support.tables import at, dim_artist, dim_track, item, land, page, play, staged, track
@@ -113,14 +113,32 @@ def test_only_old_plays_that_are_facts_leave_staging(spark, given):
     assert values(left, "track_id") == [("just recent",), ("newest",), ("old but not loaded",)]
 
 
-def test_compaction_changes_no_row_and_leaves_one_folder_per_table(spark, awkward, store_dir):
+def test_expiry_does_not_let_a_late_play_roll_the_catalog_back(spark, given, store_dir):
+    def played(day, name, fetched):
+        fetched_play = item(f"{day}T10:00:00Z", track(name=name))
+        return page([fetched_play], name, fetched_at=at(f"{fetched}T12:00"))
+
+    pages = [
+        played("2025-03-01", "Superseded", fetched="2025-03-01"),
+        played("2025-03-02", "Current", fetched="2025-03-02"),
+        played("2025-01-01", "Late", fetched="2025-04-01"),
+    ]
+    daily_refresh(spark, given(play_pages=pages), store_dir)
+    left = expire_staged_plays(spark, store_dir, store_dir)
+    assert values(left, "batch_id") == [("Current",), ("Late",)]
+    load_warehouse(spark, store_dir, store_dir)
+    assert values(top_tracks(spark, store_dir)) == [("Current", 3)]
+
+
+def test_compaction_changes_no_row_and_leaves_one_folder_per_day(spark, awkward, store_dir):
     daily_refresh(spark, awkward, store_dir)
     before = Store(spark, store_dir).snapshot()
     compact_tables(spark, store_dir, store_dir)
     after = Store(spark, store_dir).snapshot()
     for table in filter(before.has, DECLARED_TABLES):
-        (folder,) = after.parts(table).all_folders
-        assert store_dir in folder
+        folders = after.parts(table).all_folders
+        assert len(folders) == len(set(map(day_of_folder, folders)))
+        assert all(store_dir in folder for folder in folders)
         assert values(after.read(table)) == values(before.read(table))
     compact_tables(spark, store_dir, store_dir)
     assert Store(spark, store_dir).snapshot().version == after.version

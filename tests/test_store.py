@@ -1,5 +1,6 @@
 """Tables change together or not at all, and nothing that was published is ever touched again."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.session import PARQUET_SETTINGS, side_by_side
-from playledger.sources import store as store_module
 from playledger.sources.catalog import read_table, seeded_store
 from playledger.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from playledger.sources.store import REMOVED, ConcurrentWriteError, Store
+from playledger.sources.store import ConcurrentWriteError, Store
+from playledger.streaming import runner
 from playledger.tables import FACT_PLAY, LISTENERS, MART, Table
 from tests.support.compare import values
 from tests.support.tables import play, write_tables
@@ -58,19 +59,18 @@ def test_a_snapshot_stays_as_it_was(store, scores):
     assert values(earlier.read(SCORES)) == [("a", 1)]
 
 
-@pytest.mark.parametrize("share", [0, 1000], ids=["table rewritten", "patches merged"])
-def test_patches_supersede_remove_and_restore_rows(store, scores, monkeypatch, share):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
-    monkeypatch.setattr(store_module, "MAX_PATCH_SHARE", share)
-    expected, bases = {}, set()
-    for patch in [{"a": 1, "b": 1}, {"a": 2}, {"b": -1, "c": 3}, {"b": 4}, {"a": -1}, {"d": -1}]:
+@pytest.mark.parametrize(
+    ("rule", "combine"), [({"newest_by": ("score",)}, max), ({"totals": {"score": "sum"}}, sum)]
+)
+def test_appended_changes_combine_by_the_tables_rule(store, scores, monkeypatch, rule, combine):
+    monkeypatch.setattr(runner, "FOLD_EVERY", 2)
+    table, seen = replace(SCORES, **rule), {}
+    for appended in [{"a": 2, "b": 1}, {"a": 1}, {"b": 4, "c": 3}, {"a": 5}]:
         with store.transaction() as changes:
-            changes.patch(SCORES, scores(**patch).withColumn(REMOVED, F.col("score") < 0))
-        expected = {name: score for name, score in (expected | patch).items() if score > 0}
-        assert values(store.read(SCORES)) == sorted(expected.items())
-        assert len(store.snapshot().parts(SCORES).patches) < 3
-        bases.update(store.snapshot().parts(SCORES).folders)
-    assert len(bases) == (1 if share else 2)
+            runner.append_changes(changes, table, scores(**appended))
+        seen |= {name: combine([seen.get(name, 0), score]) for name, score in appended.items()}
+        assert values(store.read(table)) == sorted(seen.items())
+        assert len(store.snapshot().parts(table).changes) <= 2
 
 
 def test_of_two_jobs_that_change_one_table_the_slower_fails(store, scores):
@@ -110,7 +110,7 @@ def test_times_are_written_with_statistics_in_a_session_that_did_not_ask(spark,
     session, (setting,) = spark.newSession(), PARQUET_SETTINGS
     session.conf.unset(setting)
     with Store(session, store_dir).transaction() as changes:
-        changes.replace(FACT_PLAY, read_table(session, sample, FACT_PLAY))
+        changes.replace(FACT_PLAY, read_table(session, sample, FACT_PLAY).limit(3))
     written = pq.read_metadata(next(Path(store_dir).rglob("*.parquet")))
     assert written.row_group(0).column(1).statistics.has_min_max
     assert session.conf.get(setting, None) is None

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from playledger.jobs import JOBS
 from playledger.plain_sql import plain_sql
-from playledger.plans import load
+from playledger.plans import load, star
 from playledger.plans.landing import scan_top_track_folders
 from playledger.reports.charts import top_tracks
 from playledger.sources.store import Store
@@ -19,7 +19,7 @@ from playledger.streaming.ingest import stream_ingest_top_tracks
 from playledger.streaming.load import stream_load_warehouse, stream_refresh
 from playledger.streaming.runner import Pace
 from playledger.streaming.sessions import SESSIONS, stream_listening_sessions
-from playledger.tables import BRIDGE_TRACK_ARTIST, DIM_ALBUM, DIM_ARTIST
+from playledger.tables import BRIDGE_TRACK_ARTIST, DIM_ALBUM, DIM_ARTIST, FACT_PLAY, STAR_TABLES
 from tests.support.ahead import running_ahead
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, values
@@ -33,6 +33,7 @@ STREAMED_TABLES = {
     "stream_listening_sessions": "fact_play",
     "stream_plays_per_day": "play_pages",
     "stream_preference_base": "fact_play",
+    "stream_refresh": "play_pages",
     "stream_top_artists": "fact_play",
 }
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -47,6 +48,13 @@ def deliveries(folder, streamed, parts):
     return [rows[part::parts] for part in range(parts)]
 
 
+def assert_final_state(result, folder, name):
+    """Compare with the job's SQL, apart from the counts from before this run of the stream."""
+    final = result.drop("rows_before")
+    statement = f"SELECT {', '.join(final.columns)} FROM ({plain_sql(JOBS[name])})"
+    assert_matches_sql(final, folder, statement)
+
+
 @pytest.fixture(scope="module")
 def streamed_in_parts(request, spark, tmp_path_factory):
     def check(name):
@@ -57,7 +65,7 @@ def streamed_in_parts(request, spark, tmp_path_factory):
             for rows in arriving:
                 land(folder, streamed, rows)
             result = JOBS[name](session, folder, f"{folder}/store", FILE_BY_FILE)
-            assert_matches_sql(result, folder, plain_sql(JOBS[name]))
+            assert_final_state(result, folder, name)
 
     with running_ahead(request, check) as wait_for:
         yield wait_for
@@ -90,7 +98,7 @@ def crashed(request, spark, tmp_path_factory):
         with pytest.raises(StreamingQueryException, match="made-up crash"):
             JOBS[name](session, folder, f"{folder}/store")
         result = JOBS[name](session, folder, f"{folder}/store")
-        assert_matches_sql(result, folder, plain_sql(JOBS[name]))
+        assert_final_state(result, folder, name)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(runner, "publish_batch", publish_or_die)
@@ -127,6 +135,32 @@ def test_the_streamed_catalog_equals_the_batch_merges(spark, tmp_path, store_dir
         assert_matches_sql(stored, tmp_path, statement)
 
 
+def test_the_streamed_warehouse_is_the_same_in_one_batch_or_three(spark, tmp_path):
+    for rows in deliveries(tmp_path, "play_pages", parts=3):
+        land(tmp_path, "play_pages", rows)
+
+    def stored(name, pace):
+        stream_refresh(spark, str(tmp_path), f"{tmp_path}/{name}", pace)
+        tables = map(Store(spark, f"{tmp_path}/{name}").read, STAR_TABLES)
+        return [values(rows.drop("last_seen_at", "ingested_at")) for rows in tables]
+
+    assert stored("whole", Pace()) == stored("cut", FILE_BY_FILE)
+
+
+def test_a_first_fetch_that_lands_late_corrects_the_context(spark, given, store_dir):
+    for day, context in [(3, "album"), (2, "playlist"), (4, "artist")]:
+        fetched = page([item(context={"type": context})], context, fetched_at=at(f"2025-03-0{day}"))
+        stream_refresh(spark, given(play_pages=[fetched]), store_dir)
+    assert values(Store(spark, store_dir).read(FACT_PLAY), "context_type") == [("playlist",)]
+
+
+def test_a_streamed_load_that_breaks_a_constraint_fails(spark, given, monkeypatch):
+    sound = star.fact_rows
+    monkeypatch.setattr(star, "fact_rows", lambda *given: sound(*given).replace("t1", "lost"))
+    with pytest.raises(StreamingQueryException, match="'unknown_keys': 1"):
+        stream_refresh(spark, given(play_pages=[page([item()])]))
+
+
 def test_pages_reach_the_charts_as_they_land(spark, given, store_dir):
     newer = item("2025-03-02T10:00:00Z", track(name="Newer"))
     stream_refresh(spark, given(play_pages=[page([newer])]), store_dir)
