@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from playledger.llm.arrays import as_binaries, as_lists, bounds_of, differs_from_previous, owners_of
+from playledger.llm.documents import KEY
 from playledger.llm.texts import portions
 from playledger.operators.skew import shuffle_partitions
 from playledger.sources.scratch import materialize
@@ -77,7 +78,9 @@ def matching_positions(
     def deliver(bucket: pa.Table) -> pa.Table:
         return _Entries.unpacked(bucket).per_document()
 
-    matches = docs.mapInArrow(send, _PACKED).groupBy("bucket").applyInArrow(match, _PACKED)
+    # In a fixed order, a task that is repeated after a loss settles and sends the same entries.
+    sent = docs.sortWithinPartitions(*KEY).mapInArrow(send, _PACKED)
+    matches = sent.groupBy("bucket").applyInArrow(match, _PACKED)
     per_document = "doc bigint, variant bigint, positions array<int>"
     return materialize(matches.groupBy("bucket").applyInArrow(deliver, per_document))
 
