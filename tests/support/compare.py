@@ -7,8 +7,6 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from tests.support.tables import INPUTS
-
 
 def records(frame):
     """A DataFrame's rows as dicts, with timestamps as aware instants."""
@@ -25,10 +23,9 @@ def run_sql(folder, statement):
     """Run a DuckDB statement over the tables in a folder and return an Arrow table."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in INPUTS:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
