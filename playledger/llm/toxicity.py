@@ -24,6 +24,10 @@ from playledger.sources.scratch import materialize, materialize_measured, scratc
 
 _STEM_LENGTHS = range(3, 9)
 
+# A stem is a term only where toxic words branch: no next letter has more than this share of them.
+# Otherwise one toxic word would condemn all words that begin with its first letters.
+_MOST_IN_ONE_BRANCH = 0.6
+
 # A term's weight is how far it moves the share of toxic documents from the usual one towards all,
 # at the cautious end of a confidence interval of this many standard deviations.
 _DEVIATIONS = 2.0
@@ -78,7 +82,8 @@ def fit_toxicity_model(
         sample = materialize(
             training_sample(docs, labels, label_column, max_rows, id_column, text_column)
         )
-        lexicon = Lexicon({**_learned_weights(sample, max_terms), **(given.weights if given else {})})
+        learned = _learned_weights(sample, max_terms)
+        lexicon = Lexicon({**learned, **given.weights} if given else learned)
         rows = sorted(sample.select(F.sqrt(lexicon_density("text", lexicon)), "label").collect())
     return ToxicityModel(lexicon, *_logistic_line(*np.array(rows).reshape(-1, 2).T))
 
@@ -90,7 +95,8 @@ def _learned_weights(sample: DataFrame, max_terms: int) -> dict[str, float]:
         chosen = rows.orderBy(F.desc("count"), "pattern").limit(max_terms)
         return dict(chosen.select("pattern", weight).collect())
 
-    terms = patterns.where(F.col("at_least") >= _LEAST_WEIGHT)
+    is_word = F.col("pattern").endswith(" ")
+    terms = patterns.where((F.col("at_least") >= _LEAST_WEIGHT) & (is_word | F.col("branches")))
     harmless = (
         patterns.where(F.col("at_most") < _LEAST_WEIGHT)
         .withColumn("stem", F.explode(_stems(F.col("pattern"))))
@@ -114,15 +120,18 @@ def _weighed_patterns(sample: DataFrame) -> DataFrame:
         usual=F.sum("toxic") / (F.sum("count") + 1),
     )
     whole = F.concat(F.lit(" "), "word", F.lit(" "))
+    sums = [F.sum(name).alias(name) for name in ("count", "toxic")]
     patterns = (
         words.withColumn("pattern", F.explode(F.array_append(_stems(whole), whole)))
+        .groupBy("pattern", F.left(whole, F.length("pattern") + 1))
+        .agg(*sums)
         .groupBy("pattern")
-        .agg(F.sum("count").alias("count"), F.sum("toxic").alias("toxic"))
+        .agg(*sums, (F.max("toxic") <= _MOST_IN_ONE_BRANCH * F.sum("toxic")).alias("branches"))
         .where("count > 1")
     )
     usual = found["usual"] or 0.0
     at_least, at_most = ((share - usual) / (1 - usual) for share in _wilson_interval())
-    return patterns.select("pattern", "count", at_least.alias("at_least"), at_most.alias("at_most"))
+    return patterns.withColumns({"at_least": at_least, "at_most": at_most})
 
 
 def _stems(pattern: Column) -> Column:

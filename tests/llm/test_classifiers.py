@@ -104,8 +104,9 @@ def test_a_match_at_the_end_of_a_long_text_counts(spark):
 
 def test_stems_and_their_exceptions_are_learned(spark):
     endings = "abcdefghjk"
-    texts = [f"the day was grum{endings[at % 10]}{endings[at // 10]}" for at in range(100)]
+    texts = [f"the day was grum{endings[at % 10]}{endings[at // 10]} dolt" for at in range(100)]
     texts += ["the day was grumpy"] * 12 + ["the day was fine"] * 300
     labels = spark.createDataFrame([(at, int(at < 100)) for at in range(len(texts))], LABELS)
     lexicon = fit_toxicity_model(documents(spark, enumerate(texts)), labels, "label").lexicon
     assert lexicon.density("grumzz") > 0 == lexicon.density("the day was grumpy")
+    assert lexicon.density("dolt") > 0 == lexicon.density("dolphin")
