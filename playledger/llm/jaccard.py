@@ -81,21 +81,33 @@ def similar_pairs(
     """All links of :func:`mark_near_duplicates`, as pairs of classes and the classes' members.
 
     Documents with equal sets are a class, named by its smallest id. The pairs have ``class_id``,
-    a greater ``other_id`` and their ``similarity``; the members ``doc_id`` and ``class_id``. A
-    group of near copies has as many links as the square of its size, so prefer the components.
+    a greater ``other_id`` and their ``similarity``. The members have ``doc_id``, ``class_id`` and
+    ``n_links``, the number of other documents that they link with. A group of near copies has as
+    many links as the square of its size, so prefer the components where they suffice.
     """
     documents = Documents(docs, id_column, text_column)
     join = _FragmentJoin(documents, _ratio(threshold), width, fragments)
-    pairs = join.all_links().select(
+    links, members = materialize(join.all_links()), materialize(join.per_document())
+    counted = lookup_join(members, _link_counts(links, members), "node", "left", spread_by=KEY)
+    pairs = links.select(
         documents.id_of(F.col("node.doc")).alias("class_id"),
         documents.id_of(F.col("target.doc")).alias("other_id"),
         "similarity",
     )
-    members = join.per_document().select(
+    return pairs, counted.select(
         documents.id_of(F.col("doc")).alias("doc_id"),
         documents.id_of(F.coalesce("node.doc", "doc")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
-    return pairs, members
+
+
+def _link_counts(links: DataFrame, members: DataFrame) -> DataFrame:
+    """For each node, the other documents of its own class and all those of the linked classes."""
+    sizes = members.dropna().groupBy(F.col("node").alias("target")).count()
+    ends = links.select("node", "target")
+    reached = ends.union(ends.select("target", "node")).union(sizes.select("target", "target"))
+    sized = lookup_join(reached, sizes, "target", spread_by=["node"])
+    return sized.groupBy("node").agg((F.sum("count") - 1).alias("n_links"))
 
 
 def _components(documents: Documents, threshold: float, width: int, fragments: int) -> DataFrame:

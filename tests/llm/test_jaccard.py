@@ -50,7 +50,8 @@ def test_a_tiny_vocabulary_loses_no_link_with_the_plans_for_large_data(spark, at
 def test_pairs_and_members_give_all_links(spark):
     texts = overlapping_texts(seed=7, count=200)
     pairs, members = similar_pairs(documents(spark, texts))
-    links, class_of = brute_force(texts)[1], dict(values(members))
+    links, class_of = brute_force(texts)[1], dict(values(members, "doc_id", "class_id"))
+    assert by_id(members, "n_links") == {at: (sum(at in pair for pair in links),) for at in texts}
     copies = {(class_of[doc_id], doc_id) for doc_id in texts if class_of[doc_id] != doc_id}
     assert all(links[pair] == 1 for pair in copies)
     between = {(*sorted(map(class_of.get, pair)), own) for pair, own in links.items() if own < 1}
