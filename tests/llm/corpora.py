@@ -4,6 +4,7 @@ import random
 import string
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.support.compare import records
@@ -54,8 +55,9 @@ def overlapping_texts(seed, count=120):
 
 
 def documents(spark, rows, partitions=3):
-    rows = list(rows.items() if isinstance(rows, dict) else rows)
-    return spark.createDataFrame(rows, "doc_id bigint, text string").repartition(partitions)
+    pairs = rows.items() if isinstance(rows, dict) else rows
+    listed = pa.array(list(pairs), pa.struct({"doc_id": pa.int64(), "text": pa.string()}))
+    return spark.createDataFrame(pa.Table.from_struct_array(listed)).repartition(partitions)
 
 
 def by_id(frame, *columns):

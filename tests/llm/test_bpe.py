@@ -15,7 +15,7 @@ BYTES = [bytes([byte]) for byte in range(256)]
 @pytest.fixture(scope="module")
 def encode():
     ranks = {token: rank for rank, token in enumerate(read_ranks())}
-    other = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    other = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: other.encode_ordinary(text or "")
 
 
@@ -24,7 +24,8 @@ def test_ids_equal_those_of_another_library_and_decode_to_the_text(spark, encode
     signs = " \n\t\r\x00\x1c\x85 ▁　's'LLé漢😀07.-_=<>|"
     texts = [*ODD_TEXTS, "<|endoftext|> <unk> it's", "=" * 5001, " ".join(prose(generator, 60_000))]
     texts += ["".join(generator.choices(signs, k=200)) for _ in range(200)]
-    texts += [b"".join(generator.choices(tokens, k=200)).decode(errors="ignore") for _ in range(200)]
+    jumbles = [b"".join(generator.choices(tokens, k=200)) for _ in range(200)]
+    texts += [jumble.decode(errors="ignore") for jumble in jumbles]
     codec = BytePairCodec(tokens)
     coded = tokenize(documents(spark, enumerate(texts)), codec)
     result = by_id(coded.withColumn("back", codec.decode("token_ids")), "token_ids", "back")

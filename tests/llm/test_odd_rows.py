@@ -16,6 +16,7 @@ from playledger.llm.substrings import remove_repeated_passages
 from playledger.llm.suffixes import remove_repeated_bytes
 from playledger.llm.toxicity import fit_toxicity_model, toxicity_score
 from tests.llm.corpora import documents, prose
+from tests.support.ahead import running_ahead
 from tests.support.compare import values
 
 ONE, OTHER = (" ".join(prose(random.Random(seed), 60)) for seed in (1, 2))
@@ -57,17 +58,21 @@ def with_more_columns(docs, added):
     return docs.withColumns(more | {"source": F.lit(None).cast("string")})
 
 
-@pytest.mark.parametrize("case", CASES)
-def test_repeated_rows_null_ids_and_clashing_names(spark, case):
-    operator, added, expected = CASES[case]
-    result = operator(with_more_columns(documents(spark, ROWS), added))
-    passed = F.array_distinct(F.array(*[f"`{name}`" for name in WORKING_NAMES]))
-    wanted = [(*row, value, ["given"]) for row, value in zip(ROWS, expected)]
-    found = values(result, "doc_id", "text", added, passed)
-    assert sorted(found, key=repr) == sorted(wanted, key=repr)
+@pytest.fixture(scope="module")
+def checked(request, spark):
+    def check(case, size):
+        operator, added, expected = CASES[case]
+        docs = with_more_columns(documents(spark.newSession(), ROWS[:size]), added)
+        passed = F.array_distinct(F.array(*[f"`{name}`" for name in WORKING_NAMES]))
+        found = values(operator(docs), "doc_id", "text", added, passed)
+        wanted = [(*row, value, ["given"]) for row, value in zip(ROWS[:size], expected)]
+        assert sorted(found, key=repr) == sorted(wanted, key=repr)
+
+    with running_ahead(request, check) as wait_for:
+        yield wait_for
 
 
+@pytest.mark.parametrize("size", [len(ROWS), 0], ids=["odd rows", "empty table"])
 @pytest.mark.parametrize("case", CASES)
-def test_an_empty_table_gives_an_empty_result(spark, case):
-    operator, added, _ = CASES[case]
-    assert values(operator(with_more_columns(documents(spark, []), added)), added) == []
+def test_every_row_gets_its_result_and_keeps_its_other_columns(checked, case, size):
+    checked(case=case, size=size)

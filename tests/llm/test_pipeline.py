@@ -40,4 +40,5 @@ def test_odd_tables_pass_through(spark, tmp_path, texts):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     result = records(run(spark, str(tmp_path)))
     assert bool(result) == bool(texts)
-    assert all(row["kept"] == "given" and row["n_tokens"] == len(row["token_ids"]) for row in result)
+    for row in result:
+        assert (row["kept"], row["n_tokens"]) == ("given", len(row["token_ids"]))
