@@ -29,8 +29,8 @@ def artist_region_affinity(spark: SparkSession, source: str) -> DataFrame:
 
     A sighting is one listener playing an artist in one week. Sightings are taken as a Poisson
     process per active listener and week. Its rate in a state has a gamma prior around the rate in
-    all states, which keeps small states from getting extreme answers. All weeks count, the older ones
-    less. The listener's own plays are no evidence, nor are those of listeners without a state.
+    all states, which keeps small states from getting extreme answers. All weeks count, the older
+    ones less. The listener's own plays are no evidence, nor are those of listeners without a state.
     """
     plays, links, listeners = read_tables(spark, source, FACT_PLAY, BRIDGE_TRACK_ARTIST, LISTENERS)
     span = play_span(plays)

@@ -48,10 +48,9 @@ def concert_chances(
         .agg(F.count("*").alias("past_concerts"), F.sum(F.pow(0.5, age / HALF_LIFE)).alias("here")),
         everyone=F.coalesce(F.sum("here"), F.lit(0.0)),
     )
-    fans = reusable(favourites(plays, links))
-    rows = fans = materialize(
-        lookup_join(fans, residents(listeners), "listener_id", spread_by=["artist_id"])
-    )
+    liked = reusable(favourites(plays, links))
+    homes = residents(listeners)
+    rows = fans = materialize(lookup_join(liked, homes, "listener_id", spread_by=["artist_id"]))
     evidence = {
         ("artist_id", "state_code"): stops,
         ("artist_id",): stops.groupBy("artist_id").agg(F.sum("here").alias("anywhere")),

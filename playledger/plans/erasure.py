@@ -45,7 +45,10 @@ def erase_closed_accounts(
     read = partial(given.read, bookkeeping=True) if isinstance(given, Snapshot) else given.read
 
     def rows_of_closed(stored: Tables) -> DataFrame:
-        named = (stored.read(t).select("listener_id", F.lit(t.name).alias("name")) for t in personal)
+        named = [
+            stored.read(table).select("listener_id", F.lit(table.name).alias("name"))
+            for table in personal
+        ]
         counted = union_all(named).groupBy("name", "listener_id").count()
         if accounts is None:
             return counted.join(given.read(LISTENERS), "listener_id", "left_anti")
@@ -55,7 +58,7 @@ def erase_closed_accounts(
         rows = read(table)
         if "listener_id" in table.columns:
             rows = lookup_join(rows, closed, "listener_id", "left_anti", spread_by=table.key)
-        changes.replace(table, rows, by_day=False)
+        changes.replace(table, rows, by_day=given.days(table) is not None)
 
     erased = materialize(rows_of_closed(given))
     closed = erased.select("listener_id").distinct()

@@ -142,9 +142,9 @@ def rebuild_warehouse(
 
     built = store.snapshot()
     credits = built.read(BRIDGE_TRACK_ARTIST).groupBy("track_id").count()
+    albums = built.read(DIM_ALBUM)
     tracks = (
-        built.read(DIM_TRACK)
-        .join(built.read(DIM_ALBUM), "album_id", "left")
+        lookup_join(built.read(DIM_TRACK), albums, "album_id", "left", spread_by=["track_id"])
         .join(credits, "track_id", "left")
         .select(
             "track_id",

@@ -184,10 +184,10 @@ def stale_artist_links(spark: SparkSession, source: str) -> DataFrame:
         "sighting", track["id"].alias("track_id"), credited_ids(track).alias("listed")
     )
     newest = last_per_key(credits.where(F.size("listed") > 0), ["track_id"], ["sighting"])
+    tracks = newest.join(facts.groupBy("track_id").count(), "track_id", "left")
     return (
-        links.join(newest, "track_id")
+        lookup_join(links, tracks, "track_id", spread_by=["artist_id"])
         .where(~F.array_contains("listed", F.col("artist_id")))
-        .join(facts.groupBy("track_id").count(), "track_id", "left")
         .select(*links.columns, F.coalesce("count", F.lit(0)).alias("credited_plays"))
     )
 

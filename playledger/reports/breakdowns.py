@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import utc_month
-from playledger.operators.skew import reusable
+from playledger.operators.skew import lookup_join, reusable
 from playledger.operators.windows import numbered
 from playledger.reports.counts import join_plays
 from playledger.sources.catalog import read_table, read_tables
@@ -45,7 +45,7 @@ def listening_rollup(spark: SparkSession, source: str) -> DataFrame:
     """
     plays, tracks, albums = read_tables(spark, source, FACT_PLAY, DIM_TRACK, DIM_ALBUM)
     decade = (F.floor(F.year("release_date") / 10) * 10).alias("decade")
-    dated = tracks.join(albums, "album_id", "left")
+    dated = lookup_join(tracks, albums, "album_id", "left", spread_by=["track_id"])
     traits = materialize(dated.select("track_id", "duration_ms", "explicit", decade))
     # The cube multiplies its input by eight, so it gets one row per listener and combination.
     per_listener = (

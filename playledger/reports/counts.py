@@ -71,9 +71,12 @@ def join_plays(
 def join_counts(
     counts: DataFrame, dimension: DataFrame, plays: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Join counts of ``plays`` to a table of tracks. Counted per listener, a hit is still hot."""
-    if "listener_id" not in counts.columns:
-        return counts.join(dimension, "track_id", how)
+    """Join counts of ``plays`` to a table of tracks.
+
+    Counted per listener, a hit is still a hot key. Otherwise only a track with many credits is.
+    """
+    if how == "inner" and "listener_id" not in counts.columns:
+        return lookup_join(dimension, counts, "track_id", spread_by=dimension.columns)
     return lookup_join(
         counts, dimension, "track_id", how, spread_by=["listener_id"], skewed_like=plays
     )

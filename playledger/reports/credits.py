@@ -54,9 +54,8 @@ def artist_collaborations(spark: SparkSession, source: str) -> DataFrame:
     links, plays = read_tables(spark, source, BRIDGE_TRACK_ARTIST, FACT_PLAY)
     joint = reusable(joint_credits(links).drop("first_artist"))
     first = joint.withColumnRenamed("artist_id", "artist_a")
-    second = joint.withColumnRenamed("artist_id", "artist_b").join(
-        track_plays(plays), "track_id", "left"
-    )
+    played = lookup_join(joint, track_plays(plays), "track_id", "left", spread_by=["artist_id"])
+    second = played.withColumnRenamed("artist_id", "artist_b")
     return (
         tiled_join(first, second, "track_id", spread_by="artist_a")
         .where(F.col("artist_a") < F.col("artist_b"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.calendar import Period, utc_date
 from playledger.operators.merge import upsert
+from playledger.operators.skew import lookup_join
 from playledger.reports.counts import FOUR_WEEKS
 from playledger.sources.catalog import open_store, read_table, read_tables
 from playledger.sources.store import Store
@@ -46,7 +47,7 @@ def approx_artist_reach(spark: SparkSession, source: str) -> DataFrame:
         F.count("*").alias("total_plays"), _sketch("listener_id").alias("listener_sketch")
     )
     return (
-        tracks.join(links, "track_id")
+        lookup_join(links, tracks, "track_id", spread_by=["artist_id"])
         .groupBy("artist_id")
         .agg(
             F.sum("total_plays").alias("total_plays"),

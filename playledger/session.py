@@ -58,7 +58,7 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session of its own with the settings of ``spark`` and some more, which no other job sees."""
+    """A new session with the settings of ``spark`` and some more, which no other job sees."""
     own = spark.newSession()
     fresh = own.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():

@@ -29,7 +29,6 @@ from playledger.tables import (
     PLAY_PAGES,
     STAR_TABLES,
     STG_RECENTLY_PLAYED,
-    Table,
 )
 
 

@@ -89,8 +89,8 @@ def test_a_failed_batch_has_fetched_items_but_processed_none(result):
 
 
 def test_a_null_member_is_present_and_not_missing(result):
-    payloads = ['{"track": {"id": 1, "id": null}}', '{"track": {"id": 1, "ID": 1}}', '{"track": {}}']
-    rows = [staged(text, track_id=text) for text in [*payloads, '{"track": null}']]
+    tracks = ['{"id": 1, "id": null}', '{"id": 1, "ID": 1}', "{}", "null"]
+    rows = [staged(f'{{"track": {text}}}', track_id=text) for text in tracks]
     assert result("payload_member_profile", stg_recently_played=rows) == [
         (LONG_AGO.date(), "ID", 1, 0, 2),
         (LONG_AGO.date(), "id", 2, 1, 1),

@@ -344,7 +344,7 @@ def test_cancelled_concerts_do_not_count_and_repeated_listings_count_once(spark,
         fact_play=[play(f"2025-03-01T1{n}:00") for n in range(3)],
         bridge_track_artist=[link("t1", "a1"), link("t1", "a2")],
         listeners=[{"listener_id": 1, "state_code": "S1"}],
-        concerts=[stop | {"concert_date": date(2025, n, 1), "cancelled": off} for n, off in listings],
+        concerts=[stop | {"concert_date": date(2025, n, 1), "cancelled": c} for n, c in listings],
     )
     (*_, toured, likely), (*_, never, unlikely) = values(concert_chances(spark, source))
     assert (toured, never) == (1, 0) and 0 < unlikely < likely < 1
