@@ -7,7 +7,8 @@ pre-tokens by a pattern, each pre-token is encoded alone, and decoding maps the
 pieces back to bytes. There are no special tokens: their spellings are ordinary text.
 
 A null text is encoded as the empty one, to no ids, and null ids decode to no bytes. Long texts
-are encoded whole. These are column functions: they treat every row alike and alone.
+are encoded whole. Each row is treated alone, so repeated rows get equal results, and an empty table
+gives no rows.
 """
 
 from __future__ import annotations

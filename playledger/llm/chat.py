@@ -48,7 +48,7 @@ def format_chats(
 
     A null role or text is empty. A record that is null, is no JSON or fits no layout stays, with
     a null ``layout`` and no turns. Long texts are kept whole, repeated rows are formatted alike,
-    and given columns with the names of the added ones are replaced.
+    and given columns with the names of the added ones are replaced. No rows give no rows.
     """
     given, index = GivenRows(records), LayoutIndex(layouts)
     record = given.column(record_column)

@@ -43,7 +43,7 @@ class Documents(GivenRows):
     A null text is empty. Rows that agree in id and text are one document, and each gets its
     result. Rows that agree in id only are different documents, ordered by a hash of their texts.
     Null ids come last. A column that an operator adds replaces a given one of the same name, and
-    all other columns pass through untouched.
+    all other columns pass through untouched. An empty table gives an empty result.
     """
 
     def __init__(self, docs: DataFrame, id_column: str, text_column: str) -> None:

@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.documents import KEY, Documents
-from playledger.llm.texts import SPACES
 from playledger.operators.skew import lookup_join
 from playledger.sources.scratch import materialize, materialize_alone
 
+_SPACES = " \t\n\x0b\x0c\r"
+
 
 def without_spaces(text: Column) -> Column:
     """The text with all ASCII white space deleted."""
-    return reduce(lambda rest, space: F.replace(rest, F.lit(space)), SPACES, text)
+    return reduce(lambda rest, space: F.replace(rest, F.lit(space)), _SPACES, text)
 
 
 def md5_bytes(content: Column) -> Column:
@@ -41,8 +42,8 @@ def mark_exact_duplicates(
     stays, in code points, and of those the smallest id.
 
     A null text counts as empty, and all empty texts are one group. Long texts are compared whole.
-    Repeated rows all count in ``group_size``, and just one of them is kept. Null ids and clashing
-    names: see :class:`Documents`.
+    Repeated rows all count in ``group_size``, and just one of them is kept. Null ids, clashing
+    names and empty tables: see :class:`Documents`.
     """
     documents = Documents(docs, id_column, text_column)
     return documents.result(

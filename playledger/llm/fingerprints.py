@@ -9,7 +9,8 @@ random projection of the multiset: two of them tell roughly how many paragraphs
 The width guards against accidents, not against someone who searches for a collision.
 
 A paragraph is a non-empty line. A null text has none, like the empty one, and gives all zeros.
-Long texts are read whole. These are column functions: they treat every row alike and alone.
+Long texts are read whole. Each row is treated alone, so repeated rows get equal results, and an
+empty table gives no rows.
 """
 
 from __future__ import annotations

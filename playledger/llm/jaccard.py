@@ -43,8 +43,8 @@ def mark_near_duplicates(
     ``threshold``. The component is the smallest id that links lead to, and that row is kept.
 
     A text that is null or has no words has an empty set and links with nothing. Long texts are
-    compared whole. Of repeated rows just one is kept. Null ids and clashing names: see
-    :class:`Documents`.
+    compared whole. Of repeated rows just one is kept. Null ids, clashing names and empty tables:
+    see :class:`Documents`.
     """
     documents = Documents(docs, id_column, text_column)
     return documents.result(

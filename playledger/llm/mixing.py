@@ -29,13 +29,13 @@ class Mix:
     """A mix of ``budget`` times all words, in which no document comes more than ``epochs`` times.
 
     ``weights`` maps sources to weights, and a source without one is left out. A sequence is
-    instead dealt round and round to the sources in the order of their code points, null last. A
+    instead dealt out, repeating, to the sources in the order of their code points, null last. A
     source's target is its share of the budget, at most ``epochs`` times its size; what exceeds
     that is shared among the others by weight. Documents are taken whole, and reruns agree.
 
     A null source is a source of its own. A text that is null or has no words has size 0 and may
     be in the mix without taking anything. A long text counts whole. Of rows that agree in id and
-    text, one takes part. Null ids and clashing names: see :class:`Documents`.
+    text, one takes part. Null ids, clashing names and empty tables: see :class:`Documents`.
     """
 
     def __init__(

@@ -80,7 +80,7 @@ def quality_score(text: Column | str, model: AdditiveModel) -> Column:
     """The chance, from 0 to 1, that a text is good. Nothing but the text goes into it.
 
     A null text scores as the empty one, whose features are all zero. Long texts are read whole.
-    This is a column function: it treats every row alike and alone.
+    Each row is scored alone, so repeated rows score alike and no other column can interfere.
     """
 
     def score(rows: pa.StructArray) -> pa.Array:

@@ -22,9 +22,6 @@ from playledger.llm.arrays import (
     runs_of,
 )
 
-# The characters between words.
-SPACES = " \t\n\x0b\x0c\r"
-
 # A task works on this much text at a time, or on one text if that is longer.
 _PORTION_BYTES = 1 << 18
 
@@ -72,6 +69,7 @@ class Texts:
         return Texts(self.padded + is_upper * np.uint8(32), self.bounds)
 
     def words(self) -> Words:
+        """The runs of bytes between ASCII white space."""
         in_word = (self.data != 0x20) & (self.data - np.uint8(0x09) > 0x0D - 0x09)
         starts, ends = runs_of(in_word, self.bounds)
         return Words(starts, ends, np.searchsorted(starts, self.bounds))

@@ -46,8 +46,8 @@ class ToxicityModel:
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
     """The chance, from 0 to 1, that a text is toxic. Nothing but the text goes into it.
 
-    A null or empty text scores as one without matches. Long texts are searched whole. This is a
-    column function: it treats every row alike and alone.
+    A null or empty text scores as one without matches. Long texts are searched whole. Each row is
+    scored alone, so repeated rows score alike and no other column can interfere.
     """
     log_odds = model.intercept + model.slope * F.sqrt(lexicon_density(text, model.lexicon))
     return 1 / (1 + F.exp(-log_odds))
