@@ -72,8 +72,8 @@ def similar_set_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1
 def _band_mates(sized: DataFrame, n_sets: int, threshold: Fraction) -> DataFrame:
     """The pairs of sets that agree in all minimum hashes of some band.
 
-    A band gets one more hash for each tenfold of sets, which keeps chance meetings per set from
-    growing with their number. There are as many bands as the miss rate then takes.
+    A band gets one more hash for each tenfold of sets, so chance meetings grow far more slowly
+    than the pairs of sets. There are as many bands as the miss rate then takes.
     """
     hashes = max(3, math.ceil(math.log10(max(n_sets, 1))))
     bands = math.ceil(-math.log(MISS_RATE) / threshold**hashes)
