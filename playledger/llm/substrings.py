@@ -52,7 +52,8 @@ def remove_repeated_passages(
     lacks the removed words and the space behind them and is otherwise untouched.
 
     A null text counts as empty, and a text of fewer words than a window stays whole. Long texts
-    are searched whole. Repeated rows, null ids, clashing names, empty tables: see :class:`Documents`.
+    are searched whole. Repeated rows, null ids, clashing names and empty tables: see
+    :class:`Documents`.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
