@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from playledger.llm.arrays import as_lists, as_structs, bounds_of
-from playledger.llm.documents import text_or_empty
+from playledger.llm.documents import GivenRows, text_or_empty
 from playledger.llm.texts import by_portion
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -81,9 +81,18 @@ class BytePairCodec:
 
 
 def tokenize(docs: DataFrame, codec: BytePairCodec, text_column: str = "text") -> DataFrame:
-    """Every row with its ``token_ids`` and ``n_tokens``, which replace columns of those names."""
-    encoded = docs.withColumn("token_ids", codec.encode(text_column))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Every row with its ``token_ids``, ``n_tokens`` and whether decoding them is ``lossless``.
+
+    It is unless the pattern skips some of the text. Given columns of these names are replaced.
+    """
+    given = GivenRows(docs)
+    text = text_or_empty(given.column(text_column))
+    return given.result(
+        given.renamed.withColumn("coded", codec.round_trip(text)),
+        token_ids="coded.ids",
+        n_tokens=F.size("coded.ids").cast("bigint"),
+        lossless=F.col("coded.decoded") == text.cast("binary"),
+    )
 
 
 def sentencepiece_model(tokens: Sequence[bytes]) -> bytes:

@@ -27,7 +27,7 @@ def test_ids_equal_those_of_another_library_and_decode_to_the_text(spark, encode
     jumbles = [b"".join(generator.choices(tokens, k=200)) for _ in range(200)]
     texts += [jumble.decode(errors="ignore") for jumble in jumbles]
     codec = BytePairCodec(tokens)
-    coded = tokenize(documents(spark, enumerate(texts)), codec)
+    coded = documents(spark, enumerate(texts)).withColumn("token_ids", codec.encode("text"))
     result = by_id(coded.withColumn("back", codec.decode("token_ids")), "token_ids", "back")
     assert result == {at: (encode(text), (text or "").encode()) for at, text in enumerate(texts)}
 
@@ -38,6 +38,11 @@ def test_the_lowest_rank_merges_first_and_a_whole_token_is_never_split(spark):
     assert values(coded, "doc_id", "token_ids") == [(1, [97, 256]), (2, [258, 97]), (3, [259])]
 
 
+def test_a_pattern_that_skips_characters_is_not_lossless(spark):
+    coded = tokenize(documents(spark, {1: "a", 2: "a b", 3: None}), BytePairCodec(BYTES, r"\w+"))
+    assert by_id(coded, "n_tokens", "lossless") == {1: (1, True), 2: (2, False), 3: (0, True)}
+
+
 def test_odd_ids_decode_to_nothing_or_null(spark):
     lists = [None, [], [104, 105], [256], [-1], [104, None]]
     rows = spark.createDataFrame(enumerate(lists), "at int, ids array<int>")
