@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with ``token_ids`` and ``n_tokens`` in place of its text; null gives no ids."""
+    """Every row with its token ids, checked by decoding, in place of its text; null has none."""
     return tokenize(docs, BytePairCodec(read_ranks())).drop("text")
 
 
