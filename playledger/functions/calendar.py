@@ -61,7 +61,10 @@ def on_days(instant: str, days: Collection[int]) -> Column:
     first, after = min(days), max(days) + 1
     start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (first, after))
     in_span = (F.col(instant) >= start) & (F.col(instant) < end)
-    return in_span if len(days) == after - first else in_span & day_number(instant).isin(*days)
+    if len(days) == after - first:
+        return in_span
+    listed = ", ".join(map(str, days))
+    return in_span & F.expr(f"floor(unix_seconds(`{instant}`) / {SECONDS_PER_DAY}) IN ({listed})")
 
 
 @dataclass(frozen=True)

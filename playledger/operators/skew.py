@@ -27,6 +27,9 @@ _BYTES_PER_ROW = 8
 # Up to this many tasks' worth of rows, in so many files, counting keys costs more than hot ones do.
 _SMALL_TASKS, _SMALL_FILES = 4, 64
 
+# The tasks that share the folders of such a small input.
+_SMALL_WRITERS = 8
+
 # The broadcast list of hot keys has at most this many rows. A key that does not make the list
 # holds less than one part in this many of the table.
 _MAX_HOT_KEYS = 10_000
@@ -63,6 +66,16 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value together for a folder of their own; a hot value is split.
+
+    Rebalancing would leave all folders of a small input to one task, one after the other.
+    """
+    if is_small(rows):
+        return rows.repartition(_SMALL_WRITERS, column)
+    return rows.hint("rebalance", column)
+
+
 def _salt(spread_by: Sequence[str], salts: Column) -> Column:
     """A number below ``salts`` that depends on the row alone, so a retried task repeats it."""
     return F.pmod(F.xxhash64(*spread_by), salts)
@@ -132,7 +145,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> D
         return side.withColumn(_SALT, tile).drop(_SALTS).repartition(partitions, key, _SALT)
 
     # Making the copies is work too, so a key's right rows are scattered first.
-    scattered = right.join(tiles, key).repartition(partitions, *right.columns)
+    sized = lookup_join(right, tiles, key, spread_by=right.columns)
+    scattered = sized.repartition(partitions, *right.columns)
     copied = in_tiles(scattered, _every_salt(F.col(_SALTS)))
-    tiled = in_tiles(left.join(tiles, key), _salt([spread_by], F.col(_SALTS)))
+    left = lookup_join(left, tiles, key, spread_by=[spread_by])
+    tiled = in_tiles(left, _salt([spread_by], F.col(_SALTS)))
     return tiled.join(copied, [key, _SALT]).drop(_SALT)

@@ -277,8 +277,9 @@ def insert_facts(changes: Transaction, staging: DecodedStaging, run_time: dateti
     marked = plays.join(known.withColumn("known", F.lit(True)), list(PLAY_KEY), "left")
     absent = F.col("known").isNull()
     marked, counts = measured(marked, inserted=F.count_if(absent), matched=F.count_if(~absent))
+    before = changes.parts(FACT_PLAY)
     written = changes.append(FACT_PLAY, marked.where(absent))
-    if not written.inputFiles():
+    if changes.parts(FACT_PLAY) == before:
         # Spark drops a plan that turns out empty on its way into day folders, counters and all.
         return TableLoad(inserted=0, matched=plays.count(), written=written)
     return TableLoad(written=written, **counts.get)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.calendar import on_days, utc_date
 from playledger.operators.merge import INSERTED, KEPT, OUTCOME, last_per_key
+from playledger.operators.skew import gathered_by
 from playledger.session import PARQUET_SETTINGS, default_settings
 from playledger.sources.files import Location
 from playledger.sources.scratch import scratch_scope
@@ -165,9 +166,8 @@ class Transaction(Snapshot):
         extra = [name for name in (*table.bookkeeping, OUTCOME) if name in rows.columns]
         rows, partition = rows.select(*table.columns, *extra), table.partition_by
         if table.day_of and by_day:
-            # Rebalancing gives a small day one file and splits a large one over many tasks.
             partition = "day"
-            rows = rows.withColumn(partition, utc_date(table.day_of)).hint("rebalance", partition)
+            rows = gathered_by(rows.withColumn(partition, utc_date(table.day_of)), partition)
         order = [name for name in (partition, *table.sort_by) if name]
         ordered = rows.sortWithinPartitions(*order) if order else rows
         ordered.write.parquet(folder, partitionBy=partition)
