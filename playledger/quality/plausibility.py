@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import SECONDS_PER_HOUR, utc_date, utc_hour
@@ -105,22 +105,27 @@ def implausible_listening(spark: SparkSession, source: str) -> DataFrame:
     'sleepless' measures the hours of the day with a play, 'looping' the plays of the day's most
     played track, and 'simultaneous' the most plays started at one instant. Nothing is removed.
     """
-    plays = read_table(spark, source, FACT_PLAY).withColumn("play_date", utc_date("played_at"))
-    day = ["listener_id", "play_date"]
-
-    def bursts(column: str, at_least: int) -> DataFrame:
-        alike = plays.groupBy(*day, column).count().where(F.col("count") >= at_least)
-        return alike.groupBy(day).agg(F.max("count").alias("measure"))
-
-    hours = plays.groupBy(day).agg(F.count_distinct(utc_hour("played_at")).alias("measure"))
-    signs = {
-        "sleepless": hours.where(F.col("measure") >= SLEEPLESS_HOURS),
-        "looping": bursts("track_id", LOOPED_PLAYS),
-        "simultaneous": bursts("played_at", SIMULTANEOUS_PLAYS),
-    }
-    return union_all(
-        days.select(*day, F.lit(sign).alias("sign"), "measure") for sign, days in signs.items()
+    plays = read_table(spark, source, FACT_PLAY).withColumns(
+        {"play_date": utc_date("played_at"), "hour": utc_hour("played_at")}
     )
+    day, within = ["listener_id", "play_date"], ["hour", "track_id", "played_at"]
+    # One scan counts each day's plays in all three ways.
+    counted = plays.groupingSets([[*day, own] for own in within], *day, *within).count()
+
+    def most_with_one(column: str) -> Column:
+        return F.max(F.when(F.col(column).isNotNull(), F.col("count")))
+
+    def sign(name: str, measure: Column, limit: int) -> Column:
+        reached = F.when(measure >= limit, measure)
+        return F.struct(F.lit(name).alias("sign"), reached.alias("measure"))
+
+    signs = F.array(
+        sign("sleepless", F.count("hour"), SLEEPLESS_HOURS),
+        sign("looping", most_with_one("track_id"), LOOPED_PLAYS),
+        sign("simultaneous", most_with_one("played_at"), SIMULTANEOUS_PLAYS),
+    )
+    measured = counted.groupBy(day).agg(signs.alias("signs")).select(*day, F.inline("signs"))
+    return measured.where(F.col("measure").isNotNull())
 
 
 def duplicate_releases(spark: SparkSession, source: str) -> DataFrame:
