@@ -34,7 +34,8 @@ def decided_prefixes(sequences: DataFrame, threshold: int) -> DataFrame:
     ``sequences`` has a document's ``symbols`` and the ``cuts`` at which they start; the last cut
     only ends the symbol before it. A null symbol is known to be unique, and no prefix reaches
     over it. Returns the prefixes at which suffixes came to rest: ``start``, ``end`` and whether
-    the prefix is ``repeated``. A suffix whose continuation came to rest first has no row.
+    the prefix is ``repeated``. A suffix of under four symbols has no row, nor has one whose
+    continuation came to rest first.
     """
     pairs, decided = _first_pairs(sequences), []
     is_short = F.col("end") - F.col("start") < threshold
@@ -50,16 +51,22 @@ def decided_prefixes(sequences: DataFrame, threshold: int) -> DataFrame:
 
 
 def _first_pairs(sequences: DataFrame) -> DataFrame:
+    """Pairs for four symbols. Two are named by their hash, which spares the largest sort."""
+
     def after(column: str, count: int) -> Column:
         return F.slice(column, count + 1, F.size(column))
 
-    pairs = F.arrays_zip(
-        F.col("cuts").alias("start"),
-        after("cuts", 2).alias("end"),
-        F.col("symbols").alias("head"),
-        after("symbols", 1).alias("tail"),
+    symbols = [after("symbols", count).alias(f"symbol{count}") for count in range(4)]
+    runs = F.arrays_zip(F.col("cuts").alias("start"), after("cuts", 4).alias("end"), *symbols)
+    return (
+        sequences.select(*KEY, F.inline(runs))
+        .dropna()
+        .select(
+            *_POSITION,
+            F.xxhash64("symbol0", "symbol1").alias("head"),
+            F.xxhash64("symbol2", "symbol3").alias("tail"),
+        )
     )
-    return sequences.select(*KEY, F.inline(pairs)).dropna()
 
 
 def _reranked(pairs: DataFrame, counted: Column) -> tuple[DataFrame, int]:

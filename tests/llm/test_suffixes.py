@@ -67,13 +67,13 @@ def test_a_very_long_text_is_searched_to_its_end(spark):
 
 
 def test_doubling_ranks_a_frequent_pair_alike_in_all_partitions(spark):
-    cuts = [0, 10, 20, 30, 40]
-    rows = [(doc, 0, cuts, [1, 2, 3, 4 + doc // 2, None]) for doc in range(41)]
+    cuts = list(range(0, 90, 10))
+    rows = [(doc, 0, cuts, [1, 2, 3, 4, 5, 6, 7, 8 + doc // 2, None]) for doc in range(41)]
     sequences = session_with(spark, SPLIT_EVERYWHERE).createDataFrame(
         rows, "doc bigint, variant bigint, cuts array<int>, symbols array<bigint>"
     )
-    expected = [(doc, 0, 40, True) for doc in range(40)] + [(40, 20, 40, False)]
-    assert values(decided_prefixes(sequences, 40), "doc", "start", "end", "repeated") == expected
+    expected = [(doc, 0, 80, True) for doc in range(40)] + [(40, 40, 80, False)]
+    assert values(decided_prefixes(sequences, 80), "doc", "start", "end", "repeated") == expected
 
 
 def test_the_job_equals_brute_force(spark, data_dir):
