@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.evaluation import once
 from playledger.llm.arrays import (
     as_lists,
     as_spans,
@@ -45,8 +46,8 @@ _GRAM = 8
 _WINDOWS_AT_ONCE = 1 << 14
 
 _SPANS = "array<struct<start: int, end: int>>"
-_PARSED = "n_bytes bigint, cuts array<int>, symbols array<bigint>"
-_SURVEYED = (
+_PARSED = "n_bytes bigint, cuts array<int>, symbols array<bigint>, may_repeat boolean"
+_FINDINGS = (
     f"repeats {_SPANS}, candidates array<struct<start: int, end: int, phrase: bigint, "
     "undecided: boolean>>"
 )
@@ -64,13 +65,13 @@ def remove_repeated_bytes(
     inside a character; ``make_valid_utf8(kept)`` makes a text of them.
 
     A null text counts as empty, and a text shorter than ``length`` stays whole. Long texts are
-    searched whole. Repeated rows, null ids and clashing names: see :class:`Documents`.
+    searched whole. Repeated rows, null ids, clashing names, empty tables: see :class:`Documents`.
     """
     if length < _GRAM:
         raise ValueError(f"the length must be {_GRAM} bytes or more")
     documents, search = Documents(docs, id_column, text_column), _SuffixSearch(length)
-    surveyed = materialize_alone(documents.spark, lambda: _survey(documents, search))
-    compared, found = materialize_measured(_windows_to_compare(surveyed), windows=F.sum("size"))
+    findings = materialize_alone(documents.spark, lambda: _findings(documents, search))
+    compared, found = materialize_measured(_windows_to_compare(findings), windows=F.sum("size"))
     ends = matching_positions(
         documents.texts.join(compared, KEY), search.window_keys, found["windows"] or 0
     )
@@ -78,20 +79,23 @@ def remove_repeated_bytes(
     result_type = ", ".join(f"{name} {kind}" for name, kind in _ADDED.items())
     known = {name: F.col(name) for name in ("repeats", "positions")}
     rows = (
-        documents.rows.join(surveyed.select(*KEY, "repeats"), KEY, "left")
+        documents.rows.join(findings.select(*KEY, "repeats"), KEY, "left")
         .join(ends, KEY, "left")
         .withColumn("cut", by_portion(search.cut, result_type, text=documents.text, **known))
     )
     return documents.result(rows, **{name: f"cut.{name}" for name in _ADDED})
 
 
-def _survey(documents: Documents, search: _SuffixSearch) -> DataFrame:
-    """Per document, the ``repeats`` that sorting proves, and the windows that may be repeated."""
+def _findings(documents: Documents, search: _SuffixSearch) -> DataFrame:
+    """For the documents that may have any: the ``repeats`` that sorting proves, and candidates."""
     texts, expected = documents.texts, documents.n_bytes // (2 * search.radius + 1)
     shared = matching_positions(texts, search.phrase_keys, expected)
     parse = by_portion(search.parse, _PARSED, text=F.col("text"), positions=F.col("positions"))
     parsed = materialize(
-        texts.join(shared, KEY, "left").select(*KEY, parse.alias("own")).select(*KEY, "own.*")
+        texts.join(shared, KEY, "left")
+        .select(*KEY, once(parse).alias("own"))
+        .where("own.may_repeat")
+        .select(*KEY, "own.*")
     )
     prefixes = (
         decided_prefixes(parsed, search.length)
@@ -99,13 +103,13 @@ def _survey(documents: Documents, search: _SuffixSearch) -> DataFrame:
         .agg(F.collect_list(F.struct("start", "end", "repeated")).alias("prefixes"))
     )
     fields = {name: F.col(name) for name in ("n_bytes", "cuts", "symbols", "prefixes")}
-    survey = by_portion(search.survey, _SURVEYED, **fields).alias("own")
-    return parsed.join(prefixes, KEY, "left").select(*KEY, survey).select(*KEY, "own.*")
+    found = by_portion(search.conclude, _FINDINGS, **fields).alias("own")
+    return parsed.join(prefixes, KEY, "left").select(*KEY, found).select(*KEY, "own.*")
 
 
-def _windows_to_compare(surveyed: DataFrame) -> DataFrame:
+def _windows_to_compare(findings: DataFrame) -> DataFrame:
     """Per document, the ranges in which undecided windows start, or windows that may equal one."""
-    candidates = surveyed.select(*KEY, F.inline("candidates"))
+    candidates = findings.select(*KEY, F.inline("candidates"))
     in_any_case = F.col("undecided") | F.col("phrase").isNull()
     phrases = materialize(candidates.where("undecided").select("phrase").dropna().distinct())
     alike = lookup_join(
@@ -140,19 +144,22 @@ class _SuffixSearch:
         yield Keyed(*located(phrases, bounds), texts.hashes(cuts[phrases], cuts[phrases + 1])[None])
 
     def parse(self, rows: pa.StructArray) -> pa.StructArray:
-        """The cuts of each text, and as its symbols the hashes of the phrases that it shares."""
+        """Each text's cuts, the hashes of the phrases that it shares, and whether to sort them."""
         texts = Texts.of(rows.field("text"))
         cuts, bounds = self._cuts(texts)
         shared = from_lists(rows.field("positions"), bounds)
         symbols = np.ma.masked_all(len(cuts), np.int64)
         symbols[shared] = texts.hashes(cuts[shared], cuts[shared + 1]).view(np.int64)
+        unique = np.flatnonzero(window_fits(bounds, 2) & symbols.mask)
+        possible = self._windows_without(cuts[unique], cuts[unique + 1], texts.bounds)
         return as_structs(
             n_bytes=np.diff(texts.bounds),
             cuts=as_lists(located(cuts, texts.bounds)[1].astype(np.int32), bounds),
             symbols=as_lists(pa.array(symbols), bounds),
+            may_repeat=np.diff(np.searchsorted(np.flatnonzero(possible), texts.bounds)) > 0,
         )
 
-    def survey(self, rows: pa.StructArray) -> pa.StructArray:
+    def conclude(self, rows: pa.StructArray) -> pa.StructArray:
         """Merge the repeated prefixes, and list the windows that hold no unique run of phrases."""
         bounds = bounds_of(rows.field("n_bytes").to_numpy())
         size, cuts = bounds[-1], from_lists(rows.field("cuts"), bounds)
@@ -162,15 +169,15 @@ class _SuffixSearch:
         starts, ends = from_spans(rows.field("prefixes"), bounds)
         repeated = rows.field("prefixes").flatten().field("repeated").to_numpy(zero_copy_only=False)
 
-        firsts, stops = self._windows_holding(cuts[phrases], cuts[phrases + 1])
-        possible = window_fits(bounds, self.length)
-        possible &= ~covered(firsts[is_unique], stops[is_unique], size)
-        possible &= ~covered(*self._windows_holding(starts[~repeated], ends[~repeated]), size)
+        unique = phrases[is_unique]
+        possible = self._windows_without(cuts[unique], cuts[unique + 1], bounds)
+        possible &= self._windows_without(starts[~repeated], ends[~repeated], bounds)
         repeats = runs_of(covered(starts[repeated], ends[repeated], size), bounds)
         settled = covered(repeats[0], repeats[1] - self.length + 1, size)
         undecided = np.flatnonzero(possible & ~settled)
 
         # Equal windows have the same first whole phrase, or none. Ranges end where it changes.
+        firsts, stops = self._windows_holding(cuts[phrases], cuts[phrases + 1])
         firsts[1:] = np.maximum(firsts[1:], stops[:-1])
         low, high = runs_of(possible, np.concatenate([firsts, stops]).clip(0, size))
         phrase = np.searchsorted(stops, low, side="right")
@@ -209,8 +216,7 @@ class _SuffixSearch:
 
     def _cuts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The positions whose hash is below all others within the radius, and their bounds."""
-        spread = texts.eight_bytes * np.uint64(0x9E3779B97F4A7C15)
-        hashes = np.ascontiguousarray(spread.view("<u4")[1::2])
+        hashes = (texts.eight_bytes * np.uint64(0x9E3779B97F4A7C15)).view("<u4")[1::2].copy()
         least, width = hashes, 1
         while width < self.radius:
             step = min(width, self.radius - width)
@@ -224,3 +230,10 @@ class _SuffixSearch:
     def _windows_holding(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """The ranges of windows that hold runs of phrases with all bytes that fix their cuts."""
         return ends + self.radius + _GRAM - self.length, starts - self.radius + 1
+
+    def _windows_without(
+        self, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """For each position, whether a window starts there that holds none of these runs."""
+        holding = covered(*self._windows_holding(starts, ends), bounds[-1])
+        return window_fits(bounds, self.length) & ~holding
