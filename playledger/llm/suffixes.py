@@ -71,10 +71,7 @@ def remove_repeated_bytes(
         raise ValueError(f"the length must be {_GRAM} bytes or more")
     documents, search = Documents(docs, id_column, text_column), _SuffixSearch(length)
     findings = materialize_alone(documents.spark, lambda: _findings(documents, search))
-    compared, found = materialize_measured(_windows_to_compare(findings), windows=F.sum("size"))
-    ends = matching_positions(
-        documents.texts.join(compared, KEY), search.window_keys, found["windows"] or 0
-    )
+    ends = _repeated_ends(documents, findings, search)
 
     result_type = ", ".join(f"{name} {kind}" for name, kind in _ADDED.items())
     known = {name: F.col(name) for name in ("repeats", "positions")}
@@ -107,6 +104,14 @@ def _findings(documents: Documents, search: _SuffixSearch) -> DataFrame:
     return parsed.join(prefixes, KEY, "left").select(*KEY, found).select(*KEY, "own.*")
 
 
+def _repeated_ends(documents: Documents, findings: DataFrame, search: _SuffixSearch) -> DataFrame:
+    """Compare windows. Their texts are set aside first, which frees the shuffle of all the rest."""
+    texts, found = materialize_measured(
+        documents.texts.join(_windows_to_compare(findings), KEY), windows=F.sum("size")
+    )
+    return matching_positions(texts, search.window_keys, found["windows"] or 0)
+
+
 def _windows_to_compare(findings: DataFrame) -> DataFrame:
     """Per document, the ranges in which undecided windows start, or windows that may equal one."""
     candidates = findings.select(*KEY, F.inline("candidates"))
