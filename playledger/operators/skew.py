@@ -40,7 +40,7 @@ _SAMPLES_PER_TASK = 16
 # Left rows of one key that meet the key's right rows in one place, in a many-to-many join.
 _TILE_ROWS = 256
 
-_SALT, _SALTS = "_salt", "_salts"
+_SALT, _SALTS, _TILES = "_salt", "_salts", "_tiles"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -139,15 +139,15 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> D
     partitions is fixed to keep Spark from merging tiles that merely look small.
     """
     partitions = shuffle_partitions(left.sparkSession)
-    tiles = left.groupBy(key).agg(F.ceil(F.count("*") / _TILE_ROWS).alias(_SALTS))
+    tiles = left.groupBy(key).agg(F.ceil(F.count("*") / _TILE_ROWS).alias(_TILES))
 
     def in_tiles(side: DataFrame, tile: Column) -> DataFrame:
-        return side.withColumn(_SALT, tile).drop(_SALTS).repartition(partitions, key, _SALT)
+        return side.withColumn(_SALT, tile).drop(_TILES).repartition(partitions, key, _SALT)
 
     # Making the copies is work too, so a key's right rows are scattered first.
     sized = lookup_join(right, tiles, key, spread_by=right.columns)
     scattered = sized.repartition(partitions, *right.columns)
-    copied = in_tiles(scattered, _every_salt(F.col(_SALTS)))
+    copied = in_tiles(scattered, _every_salt(F.col(_TILES)))
     left = lookup_join(left, tiles, key, spread_by=[spread_by])
-    tiled = in_tiles(left, _salt([spread_by], F.col(_SALTS)))
+    tiled = in_tiles(left, _salt([spread_by], F.col(_TILES)))
     return tiled.join(copied, [key, _SALT]).drop(_SALT)
