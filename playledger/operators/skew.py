@@ -6,6 +6,7 @@ aggregate on the join key does not. These joins salt their hot keys whatever the
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -24,8 +25,8 @@ PIECES_PER_TASK = 4
 # About what one play takes in Parquet; it turns file sizes into a cautious estimate of rows.
 _BYTES_PER_ROW = 8
 
-# Up to this many tasks' worth of rows, in so many files, counting keys costs more than hot ones do.
-_SMALL_TASKS, _SMALL_FILES = 4, 64
+# Up to this many tasks' worth of rows, in so many places, counting keys costs more than it saves.
+_SMALL_TASKS, _SMALL_PLACES = 4, 64
 
 # The tasks that share the folders of such a small input.
 _SMALL_WRITERS = 8
@@ -54,10 +55,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are too small for any key to overload a task."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(files) <= _SMALL_FILES:
+    spark, folders = rows.sparkSession, defaultdict(list)
+    for file in rows.inputFiles():
+        folders[file.rpartition("/")[0]].append(file)
+    # A folder of many files is measured at once, which can only make it look larger.
+    places = [
+        place
+        for folder, files in folders.items()
+        for place in (files if len(files) <= _SMALL_WRITERS else [folder])
+    ]
+    if not 0 < len(places) <= _SMALL_PLACES:
         return False
-    size = sum(Location(spark, unquote(file)).size() for file in files)
+    size = sum(Location(spark, unquote(place)).size() for place in places)
     return size <= _SMALL_TASKS * rows_per_task(spark) * _BYTES_PER_ROW
 
 
