@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from playledger.llm.documents import KEY, Documents
 from playledger.llm.shingles import shingle_sets
 from playledger.operators.graphs import connected_components
-from playledger.operators.skew import lookup_join, tiled_join
-from playledger.sources.scratch import materialize, materialize_alone
+from playledger.operators.skew import lookup_join, reusable, tiled_join
+from playledger.sources.scratch import materialize, materialize_alone, materialize_measured
 
 # An n-gram's place in the global order: the logarithm of its frequency, then this much of its hash.
 _HASH_BITS = 57
@@ -151,7 +151,7 @@ class _FragmentJoin:
     def per_document(self, per_node: DataFrame | None = None) -> DataFrame:
         """Each document's key and set ``size``; if it may link, its node and that node's row."""
         sets = self._sets.select("digest", "node")
-        sets = sets if per_node is None else materialize(sets.join(per_node, "node", "left"))
+        sets = sets if per_node is None else reusable(sets.join(per_node, "node", "left"))
         documents, alone = self._documents.drop("shared"), F.col("digest").isNull()
         linked = lookup_join(documents.where(~alone), sets, "digest", spread_by=KEY)
         return linked.unionByName(documents.where(alone), allowMissingColumns=True).drop("digest")
@@ -163,10 +163,13 @@ class _FragmentJoin:
     def components(self) -> DataFrame:
         """The nodes that may link, each with the smallest node that its links lead to."""
         postings, nodes = self._postings(), self._segmented.select("node")
-        to_pivots = materialize(self._links(_pairs_with_pivots(postings)))
-        so_far = materialize(connected_components(nodes, to_pivots).drop("size"))
+        so_far = connected_components(nodes, self._links(_pairs_with_pivots(postings))).drop("size")
         labelled = materialize(postings.drop("pivots").join(so_far, "node"))
-        across = materialize(self._links(_pairs_across_components(labelled)))
+        across, found = materialize_measured(
+            self._links(_pairs_across_components(labelled)), links=F.count("*")
+        )
+        if not found["links"]:
+            return so_far
         known = so_far.select("node", F.col("component").alias("target"))
         return connected_components(nodes, known.union(across.drop("similarity"))).drop("size")
 
