@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.operators.skew import lookup_join
+from playledger.sources.scratch import materialize
+
 # The columns that identify a document in intermediate tables, and order the documents.
 KEY = ["doc", "variant"]
 
@@ -66,7 +69,8 @@ class Documents(GivenRows):
         """One row of each document. Spark drops the repeats within a task before it shuffles."""
         if self._ids_suffice:
             return self.rows
-        return self.rows.withColumn("copy", self._copy).where("copy = 1").drop("copy")
+        copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(self._row_hash))
+        return self.rows.withColumn("copy", copy).where("copy = 1").drop("copy")
 
     @property
     def texts(self) -> DataFrame:
@@ -81,19 +85,32 @@ class Documents(GivenRows):
     def expected_words(self) -> int:
         return self.n_bytes // _BYTES_PER_WORD
 
-    @property
-    def is_first_copy(self) -> Column:
-        """True for exactly one of a document's rows, the same one in every run."""
-        return F.lit(True) if self._ids_suffice else self._copy == 1
+    def rows_with(self, *results: DataFrame) -> DataFrame:
+        """All rows, each beside its document's row in each of ``results``, or else nulls.
+
+        ``first_copy`` is true for exactly one of a document's rows, the same one in every run.
+        The rows of a document that is repeated very often are spread over many tasks.
+        """
+
+        def beside_results(rows: DataFrame) -> DataFrame:
+            return reduce(lambda so_far, more: so_far.join(more, KEY, "left"), results, rows)
+
+        if self._ids_suffice:
+            return beside_results(self.rows).withColumn("first_copy", F.lit(True))
+        # Only a serial number tells equal rows apart. Once written, no retry can change it.
+        copy = F.array(self._row_hash, F.monotonically_increasing_id())
+        rows = materialize(self.rows.withColumn("copy", copy))
+        firsts = beside_results(rows.groupBy(*KEY).agg(F.min("copy").alias("least_copy")))
+        joined = lookup_join(rows, firsts, KEY, spread_by=["copy"])
+        return joined.withColumn("first_copy", F.col("copy") == F.col("least_copy"))
 
     def id_of(self, doc: Column) -> Column:
         """The caller's id for a value of the ``doc`` column."""
         return doc if self._ids_suffice else F.nullif(doc, F.lit(_NO_ID))
 
     @property
-    def _copy(self) -> Column:
-        content = F.xxhash64(F.struct(*self._names).cast("string"))
-        return F.row_number().over(Window.partitionBy(*KEY).orderBy(content))
+    def _row_hash(self) -> Column:
+        return F.xxhash64(F.struct(*self._names).cast("string"))
 
     @cached_property
     def _ids_suffice(self) -> bool:

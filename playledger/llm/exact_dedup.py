@@ -47,10 +47,10 @@ def mark_exact_duplicates(
     """
     documents = Documents(docs, id_column, text_column)
     return documents.result(
-        _with_groups(documents.rows, documents, normalise, content_hash),
-        keep_id=documents.id_of(F.col("keeper.doc")),
-        group_size="group_size",
-        kept=(F.col("keeper") == F.struct(*KEY)) & documents.is_first_copy,
+        documents.rows_with(_copies(documents, normalise, content_hash)),
+        keep_id=documents.id_of(_keeper()["doc"]),
+        group_size=F.coalesce("group_size", F.lit(1)),
+        kept=(_keeper() == F.struct(*KEY)) & F.col("first_copy"),
     )
 
 
@@ -62,27 +62,28 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """The rows that :func:`mark_exact_duplicates` keeps, with their own columns only."""
     documents = Documents(docs, id_column, text_column)
-    grouped = _with_groups(documents.distinct_rows, documents, normalise, md5_bytes)
-    return documents.result(grouped.where(F.col("keeper") == F.struct(*KEY)))
+    grouped = documents.distinct_rows.join(_copies(documents, normalise, md5_bytes), KEY, "left")
+    return documents.result(grouped.where(_keeper() == F.struct(*KEY)))
 
 
-def _with_groups(
-    rows: DataFrame,
+def _keeper() -> Column:
+    """The key of the document that stays; one without copies stays itself."""
+    return F.coalesce("keeper", F.struct(*KEY))
+
+
+def _copies(
     documents: Documents,
     normalise: Callable[[Column], Column],
     content_hash: Callable[[Column], Column],
 ) -> DataFrame:
+    """The documents whose hash occurs in several rows, each with its group's keeper and size."""
     content = normalise(documents.text).cast("binary")
-    copies = materialize_alone(documents.spark, lambda: _copies(documents, content, content_hash))
-    alone = {"keeper": F.struct(*KEY), "group_size": F.lit(1)}
-    filled = {name: F.coalesce(name, value) for name, value in alone.items()}
-    return rows.join(copies, KEY, "left").withColumns(filled)
+    return materialize_alone(documents.spark, lambda: _compared(documents, content, content_hash))
 
 
-def _copies(
+def _compared(
     documents: Documents, content: Column, content_hash: Callable[[Column], Column]
 ) -> DataFrame:
-    """The documents whose hash occurs in several rows, each with its group's keeper and size."""
     hashed = materialize(documents.rows.select(*KEY, content_hash(content).alias("hash")))
     shared = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
     counted = hashed.groupBy(*KEY, "hash").agg(F.count("*").alias("rows"))

@@ -48,10 +48,10 @@ def mark_near_duplicates(
     """
     documents = Documents(docs, id_column, text_column)
     return documents.result(
-        documents.rows.join(_components(documents, threshold, width, fragments), KEY),
+        documents.rows_with(_components(documents, threshold, width, fragments)),
         n_shingles="size",
         component_id=documents.id_of(F.col("component.doc")),
-        kept=(F.col("component") == F.struct(*KEY)) & documents.is_first_copy,
+        kept=(F.col("component") == F.struct(*KEY)) & F.col("first_copy"),
     )
 
 

@@ -74,9 +74,9 @@ class Mix:
     def usage(self) -> DataFrame:
         """Every row with ``size``, its ``source_size`` and ``target``, and the words ``taken``."""
         uses = self._schedule.groupBy(*KEY).count()
-        taken = F.when(self._documents.is_first_copy, F.col("size") * F.col("count"))
+        taken = F.when(F.col("first_copy"), F.col("size") * F.col("count"))
         return self._documents.result(
-            self._documents.rows.join(self._sized, KEY).join(uses, KEY, "left"),
+            self._documents.rows_with(self._sized, uses),
             size="size",
             source_size="source_size",
             target="target",

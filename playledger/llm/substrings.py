@@ -64,7 +64,7 @@ def remove_repeated_passages(
 
     result_type = ", ".join(f"{name} {kind}" for name, kind in _ADDED.items())
     cut = by_portion(search.cut, result_type, text=documents.text, positions=F.col("positions"))
-    rows = documents.rows.join(repeats, KEY, "left").withColumn("cut", cut)
+    rows = documents.rows_with(repeats).withColumn("cut", cut)
     return documents.result(rows, **{name: f"cut.{name}" for name in _ADDED})
 
 

@@ -75,11 +75,8 @@ def remove_repeated_bytes(
 
     result_type = ", ".join(f"{name} {kind}" for name, kind in _ADDED.items())
     known = {name: F.col(name) for name in ("repeats", "positions")}
-    rows = (
-        documents.rows.join(findings.select(*KEY, "repeats"), KEY, "left")
-        .join(ends, KEY, "left")
-        .withColumn("cut", by_portion(search.cut, result_type, text=documents.text, **known))
-    )
+    cut = by_portion(search.cut, result_type, text=documents.text, **known)
+    rows = documents.rows_with(findings.select(*KEY, "repeats"), ends).withColumn("cut", cut)
     return documents.result(rows, **{name: f"cut.{name}" for name in _ADDED})
 
 
