@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from base64 import b64decode
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -41,7 +42,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
 
-# A task remembers the ids of this many pre-tokens of up to this length.
+# A task remembers the ids of about this many pre-tokens of up to this length.
 _REMEMBERED, _REMEMBERED_LENGTH = 200_000, 32
 
 
@@ -137,13 +138,15 @@ class _Coder:
         self._known: dict[str, bytes] = {}
 
     def encode(self, rows: pa.StructArray) -> pa.Array:
-        known, split = self._known.get, self._pattern.findall
-        packed = [
-            b"".join([known(pre_token) or self._ids_of(pre_token) for pre_token in split(text)])
-            for text in rows.field("text").to_pylist()
-        ]
-        ids = np.frombuffer(b"".join(packed), "<i4")
-        return as_lists(ids, bounds_of([len(own) // ids.itemsize for own in packed]))
+        """Look up each distinct pre-token of the portion once, and let Arrow repeat its ids."""
+        texts = rows.field("text").to_pylist()
+        # Unless told otherwise, the search gives up the interpreter lock for every match.
+        split = [self._pattern.findall(text, concurrent=False) for text in texts]
+        distinct = pa.array(split, pa.list_(pa.string())).flatten().dictionary_encode()
+        ids = self._ids_of(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = ids.take(distinct.indices)
+        bounds = bounds_of(ids.value_lengths().to_numpy())[bounds_of(list(map(len, split)))]
+        return as_lists(ids.flatten(), bounds)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         numbers = ids.flatten().fill_null(-1).to_numpy()
@@ -156,17 +159,26 @@ class _Coder:
         ids = self.encode(rows)
         return as_structs(ids=ids, decoded=self.decode(ids))
 
-    def _ids_of(self, pre_token: str) -> bytes:
-        """The ids of one pre-token, packed. One that is a token itself is never split."""
-        spelled = _spelled(pre_token.encode())
-        whole = self._processor.piece_to_id(spelled)
-        ids = [whole] if whole < len(self._tokens) else self._processor.encode(spelled)
-        packed = struct.pack(f"<{len(ids)}i", *ids)
-        if len(self._known) >= _REMEMBERED:
-            self._known.clear()
-        if len(pre_token) <= _REMEMBERED_LENGTH:
-            self._known[pre_token] = packed
-        return packed
+    def _ids_of(self, pre_tokens: list[str]) -> pa.ListArray:
+        """The ids of distinct pre-tokens, from memory where possible."""
+        known = self._known
+        if len(known) >= _REMEMBERED:
+            known.clear()
+        new = [pre_token for pre_token in pre_tokens if pre_token not in known]
+        known.update(zip(new, self._packed_ids(new)))
+        packed = [known[pre_token] for pre_token in pre_tokens]
+        for pre_token in new:
+            if len(pre_token) > _REMEMBERED_LENGTH:
+                del known[pre_token]
+        ids = np.frombuffer(b"".join(packed), np.intc)
+        return as_lists(ids, bounds_of(list(map(len, packed))) // ids.itemsize)
+
+    def _packed_ids(self, pre_tokens: list[str]) -> Iterator[bytes]:
+        """Encode each pre-token alone, all in one call. One that is a token is never split."""
+        spelled = [_spelled(pre_token.encode()) for pre_token in pre_tokens]
+        merged, unknown = self._processor.encode(spelled, num_threads=1), self._processor.unk_id()
+        for whole, ids in zip(self._processor.piece_to_id(spelled), merged):
+            yield array("i", ids if whole == unknown else [whole]).tobytes()
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:

@@ -43,6 +43,18 @@ def test_a_pattern_that_skips_characters_is_not_lossless(spark):
     assert by_id(coded, "n_tokens", "lossless") == {1: (1, True), 2: (2, False), 3: (0, True)}
 
 
+def test_a_task_with_only_empty_texts_gives_no_ids(spark):
+    coded = tokenize(documents(spark, {1: "", 2: None}, partitions=1), BytePairCodec(BYTES))
+    assert by_id(coded, "token_ids", "lossless") == {1: ([], True), 2: ([], True)}
+
+
+def test_more_distinct_words_than_a_task_remembers_get_the_right_ids(spark, encode):
+    generator = random.Random(2)
+    texts = {at: " ".join([*prose(generator, 10_000), "long" * 10]) for at in range(36)}
+    coded = tokenize(documents(spark, texts, partitions=1), BytePairCodec(read_ranks()))
+    assert by_id(coded, "token_ids") == {at: (encode(text),) for at, text in texts.items()}
+
+
 def test_odd_ids_decode_to_nothing_or_null(spark):
     lists = [None, [], [104, 105], [256], [-1], [104, None]]
     rows = spark.createDataFrame(enumerate(lists), "at int, ids array<int>")
