@@ -130,6 +130,27 @@ def test_a_hundred_tastes_that_differ_only_in_little_known_artists(spark, given)
     ]
 
 
+def with_libraries(given, libraries):
+    """Tables in which listener ``n`` plays each artist as often as library ``n`` names them."""
+    plays = [
+        play(LONG_AGO + timedelta(minutes=minute), artist, listener)
+        for listener, artists in enumerate(libraries)
+        for minute, artist in enumerate(artists)
+    ]
+    links = [link(name, name) for name in set().union(*libraries)]
+    return given(fact_play=plays, bridge_track_artist=links)
+
+
+def test_weak_company_of_many_artists_outweighs_close_company_of_one(spark, given):
+    own = ["a", "b", "c", "d"]
+    close = [[artist, f"{artist}{n}"] for artist in own for n in range(30)]
+    weak = [[artist, "shared"] for artist in own]
+    source = with_libraries(given, [own, *close * 3, *weak * 2])
+    best = recommend_artists(spark, source, limit=1, held_out_days=0).where("listener_id = 0")
+    score = pytest.approx(4 * (2 / 95 - 8 / 748), abs=1e-6)
+    assert values(best, "artist_id", "score") == [("shared", score)]
+
+
 @pytest.mark.parametrize(
     ("model", "arguments", "outcome"),
     [
