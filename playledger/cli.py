@@ -41,7 +41,6 @@ _ARGUMENTS = {
     "days": {"type": int, "help": "length of the period (%(default)s)"},
     "ahead": {"action": "store_true", "help": "predict the coming days instead of a backtest"},
     "held_out_days": {"type": int, "help": "last days to keep from the model (%(default)s)"},
-    "window": {"type": int, "help": "places within which artists are company (%(default)s)"},
     "segments": {"type": int, "help": "number of segments (%(default)s)"},
     "accounts": {"type": int, "nargs": "+", "help": "listeners to erase; by default the unlisted"},
     "files_per_batch": {"type": int, "help": "most files in one micro-batch"},

@@ -151,6 +151,30 @@ def test_weak_company_of_many_artists_outweighs_close_company_of_one(spark, give
     assert values(best, "artist_id", "score") == [("shared", score)]
 
 
+def test_artists_at_opposite_ends_of_large_libraries_are_company(spark, given):
+    between = [[f"other{listener}-{n}" for n in range(20)] for listener in range(3)]
+    large = [["often"] * 3 + others * 2 + ["seldom"] for others in between]
+    source = with_libraries(given, [["often"], ["seldom"], *large])
+    best = recommend_artists(spark, source, limit=1, held_out_days=0).where("listener_id < 2")
+    score = pytest.approx(3 / 63 - 63 / 1386, abs=1e-6)
+    assert values(best) == [(0, 1, "seldom", score), (1, 1, "often", score)]
+
+
+def test_lists_hold_the_highest_scores_of_the_whole_matrix(spark, large_sample):
+    past = heard_artists(large_sample, HISTORY)
+    places = {artist: n for n, artist in enumerate(set().union(*past.values()))}
+    heard = np.array([[artist in own for artist in places] for own in past.values()], float)
+    met = heard.T @ heard
+    np.fill_diagonal(met, 0)
+    excess = np.maximum(met / met.sum(1, keepdims=True) - met.sum(0) / met.sum(), 0)
+    scores = dict(zip(past, heard @ excess.round(7) * (1 - heard)))
+    rows = values(recommend_artists(spark, large_sample))
+    assert len(rows) == 10 * len(past)
+    for listener, rank, artist, score in rows:
+        assert score == pytest.approx(scores[listener][places[artist]], abs=1e-6)
+        assert score == pytest.approx(np.sort(scores[listener])[-rank], abs=1e-6)
+
+
 @pytest.mark.parametrize(
     ("model", "arguments", "outcome"),
     [
