@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import ahocorasick
 
@@ -68,16 +69,35 @@ class Lexicon:
 
     def density(self, text: str) -> float:
         """The weight of the matches per word."""
-        if not self.weights:
-            return 0.0
         words = folded_words(text)
+        return sum(weight for _, weight in self._matches(words)) / (len(words) + _PRIOR_WORDS)
+
+    def contexts(self, text: str, lengths: Iterable[int]) -> set[str]:
+        """As patterns, the runs of so many words that hold the first word of a weighted match."""
+        words = folded_words(text)
+        starts = {start for start, weight in self._matches(words) if weight}
+        if not starts:
+            return set()
+        spaces = accumulate((len(word) + 1 for word in words), initial=0)
+        matched = [at for at, space in enumerate(spaces) if space in starts]
+        return {
+            f" {' '.join(words[first : first + length])} "
+            for length in lengths
+            for at in matched
+            for first in range(max(at - length + 1, 0), min(at, len(words) - length) + 1)
+        }
+
+    def _matches(self, words: list[str]) -> Iterator[tuple[int, float]]:
+        """The start and the weight of each match that is not inside a longer one."""
+        if not self.weights:
+            return
         found = self._automaton.iter(f" {' '.join(words)} ")
-        spans = sorted((end - length, -length, weight) for end, (length, weight) in found)
-        total, reached = 0.0, -1
+        spans = sorted((end + 1 - length, -length, weight) for end, (length, weight) in found)
+        reached = 0
         for start, shortness, weight in spans:
             if start - shortness > reached:
-                total, reached = total + weight, start - shortness
-        return total / (len(words) + _PRIOR_WORDS)
+                reached = start - shortness
+                yield start, weight
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:

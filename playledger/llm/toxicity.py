@@ -2,8 +2,8 @@
 
 Spark counts in how many toxic and clean documents each word and each beginning of a word occurs.
 Those that lean clearly to the toxic ones become terms, weighted by how clearly. Words that begin
-like a term but clearly do not lean that way become exceptions. A text's score is a logistic
-function of the weight that it matches per word.
+like a term, and phrases of two or three words around a term, become exceptions if they clearly do
+not lean that way. A text's score is a logistic function of the weight that it matches per word.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from playledger.llm.texts import by_portion
 from playledger.sources.scratch import materialize, materialize_measured, scratch_scope
 
 _STEM_LENGTHS = range(3, 9)
+_PHRASE_LENGTHS = (2, 3)
 
 # A stem is a term only where toxic words branch: no next letter has more than this share of them.
 # Otherwise one toxic word would condemn all words that begin with its first letters.
@@ -72,8 +73,9 @@ def fit_toxicity_model(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
-    """Learn up to ``max_terms`` terms and as many exceptions from ``max_rows`` labelled documents.
+    """Learn terms and their exceptions from ``max_rows`` labelled documents.
 
+    Up to ``max_terms`` terms and as many harmless words are kept, and every harmless phrase.
     The terms and exception phrases of a ``given`` lexicon are added and take precedence. The
     held-out fold is never read. Without toxic examples, no text scores as toxic. For odd labels
     and repeated ids, see :func:`training_sample`.
@@ -89,24 +91,27 @@ def fit_toxicity_model(
 
 
 def _learned_weights(sample: DataFrame, max_terms: int) -> dict[str, float]:
-    patterns = materialize(_weighed_patterns(sample))
+    counted, usual = _counted_patterns(sample)
+    patterns = materialize(_weighed(counted, usual))
 
     def most_frequent(rows: DataFrame, weight: Column) -> dict[str, float]:
         chosen = rows.orderBy(F.desc("count"), "pattern").limit(max_terms)
         return dict(chosen.select("pattern", weight).collect())
 
-    is_word = F.col("pattern").endswith(" ")
+    is_word, is_harmless = F.col("pattern").endswith(" "), F.col("at_most") < _LEAST_WEIGHT
     terms = patterns.where((F.col("at_least") >= _LEAST_WEIGHT) & (is_word | F.col("branches")))
     harmless = (
-        patterns.where(F.col("at_most") < _LEAST_WEIGHT)
+        patterns.where(is_harmless)
         .withColumn("stem", F.explode(_stems(F.col("pattern"))))
         .join(terms.select(F.col("pattern").alias("stem")), "stem", "left_semi")
     )
-    return most_frequent(terms, F.col("at_least")) | most_frequent(harmless, F.lit(0.0))
+    weights = most_frequent(terms, F.col("at_least")) | most_frequent(harmless, F.lit(0.0))
+    phrases = _weighed(_counted_phrases(sample, Lexicon(weights)), usual).where(is_harmless)
+    return weights | dict(phrases.select("pattern", F.lit(0.0)).collect())
 
 
-def _weighed_patterns(sample: DataFrame) -> DataFrame:
-    """Words and stems with their ``count`` and the weight they have ``at_least``, ``at_most``."""
+def _counted_patterns(sample: DataFrame) -> tuple[DataFrame, float]:
+    """Words and stems with their ``count`` and ``toxic`` count, and the usual toxic share."""
 
     def distinct_words(rows: pa.StructArray) -> pa.Array:
         words = [list(set(folded_words(text))) for text in rows.field("text").to_pylist()]
@@ -129,7 +134,27 @@ def _weighed_patterns(sample: DataFrame) -> DataFrame:
         .agg(*sums, (F.max("toxic") <= _MOST_IN_ONE_BRANCH * F.sum("toxic")).alias("branches"))
         .where("count > 1")
     )
-    usual = found["usual"] or 0.0
+    return patterns, found["usual"] or 0.0
+
+
+def _counted_phrases(sample: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The phrases around the lexicon's terms, with their ``count`` and ``toxic`` count of texts."""
+
+    def distinct_phrases(rows: pa.StructArray) -> pa.Array:
+        texts = rows.field("text").to_pylist()
+        phrases = [list(lexicon.contexts(text, _PHRASE_LENGTHS)) for text in texts]
+        return pa.array(phrases, pa.list_(pa.string()))
+
+    listed = by_portion(distinct_phrases, "array<string>", text=F.col("text"))
+    return (
+        sample.select("label", F.explode(listed).alias("pattern"))
+        .groupBy("pattern")
+        .agg(F.count("*").alias("count"), F.sum("label").alias("toxic"))
+    )
+
+
+def _weighed(patterns: DataFrame, usual: float) -> DataFrame:
+    """Add the weight that each counted pattern has ``at_least`` and ``at_most``."""
     at_least, at_most = ((share - usual) / (1 - usual) for share in _wilson_interval())
     return patterns.withColumns({"at_least": at_least, "at_most": at_most})
 

@@ -110,3 +110,25 @@ def test_stems_and_their_exceptions_are_learned(spark):
     lexicon = fit_toxicity_model(documents(spark, enumerate(texts)), labels, "label").lexicon
     assert lexicon.density("grumzz") > 0 == lexicon.density("the day was grumpy")
     assert lexicon.density("dolt") > 0 == lexicon.density("dolphin")
+
+
+def learned_lexicon(spark, toxic, clean):
+    texts = [*toxic, *clean, *["the day was fine"] * 2000]
+    labels = spark.createDataFrame([(at, int(at < len(toxic))) for at in range(len(texts))], LABELS)
+    return fit_toxicity_model(documents(spark, enumerate(texts)), labels, "label").lexicon
+
+
+def test_harmless_phrases_around_a_term_are_learned(spark):
+    toxic = ["the trash", "trash day", "was trash"] * 100
+    lexicon = learned_lexicon(spark, toxic, ["trash can", "empty trash", "the trash day"] * 20)
+    for harmless in ("a TR4SH can", "empty trash", "the trash day"):
+        assert lexicon.density(harmless) == 0
+    assert lexicon.density("the trash") == lexicon.density("trash day") > 0
+    assert lexicon.density("trash trash can") == lexicon.density("trash a b") > 0
+
+
+def test_a_phrase_is_excused_by_many_documents_and_not_by_repeats_in_one(spark):
+    toxic = [f"grum{first}{second}" for first in "abcdefghjk" for second in "abcdefghjk"]
+    clean = ["grumpy cat"] * 20 + ["grumpy dog " * 50] * 2
+    lexicon = learned_lexicon(spark, toxic + ["grumpy"] * 20, clean)
+    assert lexicon.density("grumpy dog") > 0 == lexicon.density("grumpy cat")
