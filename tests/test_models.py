@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from playledger.models import company
 from playledger.models.affinity import artist_region_affinity
 from playledger.models.concerts import concert_chances
 from playledger.models.forecast import forecast_daily_plays
@@ -18,6 +19,7 @@ from playledger.models.segments import SHARES, listener_segments
 from tests.support.compare import records, roughly, run_sql, sql_rows, values
 from tests.support.sessions import AT_SCALE, session_with
 from tests.support.tables import LONG_AGO, at, link, page, play, track, write_tables
+from tests.support.work import watched_work
 
 HISTORY = "played_at::DATE <= (SELECT max(played_at)::DATE - 28 FROM fact_play)"
 
@@ -160,6 +162,26 @@ def test_artists_at_opposite_ends_of_large_libraries_are_company(spark, given):
     assert values(best) == [(0, 1, "seldom", score), (1, 1, "often", score)]
 
 
+def test_pairs_of_artists_are_never_shuffled_as_rows(spark, given):
+    dice = np.random.default_rng(0)
+    libraries = [[f"a{n}" for n in dice.choice(1200, 30)] for _ in range(240)]
+    source = with_libraries(given, libraries)
+    with watched_work(spark) as work:
+        assert len(values(recommend_artists(spark, source, held_out_days=0))) == 2400
+    assert 0 < work.shuffled_rows < 20 * sum(map(len, libraries))
+
+
+def test_the_size_of_the_blocks_changes_no_recommendation(spark, given, monkeypatch):
+    dice = np.random.default_rng(0)
+    libraries = [[f"a{n}" for n in dice.choice(50, dice.integers(1, 9))] for _ in range(40)]
+    source = with_libraries(given, libraries)
+    whole = values(recommend_artists(spark, source, held_out_days=0))
+    monkeypatch.setattr(company, "_ARTISTS_PER_BLOCK", 13)
+    monkeypatch.setattr(company, "_ENTRIES_PER_BLOCK", 60)
+    monkeypatch.setattr(company, "_LISTENERS_AT_ONCE", 4)
+    assert values(recommend_artists(spark, source, held_out_days=0)) == whole
+
+
 def test_lists_hold_the_highest_scores_of_the_whole_matrix(spark, large_sample):
     past = heard_artists(large_sample, HISTORY)
     places = {artist: n for n, artist in enumerate(set().union(*past.values()))}
