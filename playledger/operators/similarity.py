@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.digests import set_digest
-from playledger.operators.skew import lookup_join, reusable, tiled_join
+from playledger.operators.skew import lookup_join, reusable, rows_per_task, tasks_for, tiled_join
 from playledger.operators.windows import numbered, top_per_group
 from playledger.sources.scratch import materialize, materialize_measured
 
@@ -23,6 +23,9 @@ COMMON_ABOVE = 200
 # The chance of missing a pair that is exactly at the threshold; more similar ones are safer.
 MISS_RATE = 0.001
 
+# Each member sets one bit of these 64-bit words, which outline its set.
+_OUTLINE = [f"outline{word}" for word in range(4)]
+
 _PAIR = ["owner_a", "size_a", "owner_b", "size_b"]
 
 
@@ -70,32 +73,65 @@ def similar_set_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1
 
 
 def _band_mates(sized: DataFrame, n_sets: int, threshold: Fraction) -> DataFrame:
-    """The pairs of sets that agree in all minimum hashes of some band.
+    """The pairs of sets that agree in all minimum hashes of some band and may be similar enough.
 
     A band gets one more hash for each tenfold of sets, so chance meetings grow far more slowly
-    than the pairs of sets. There are as many bands as the miss rate then takes.
+    than the pairs of sets. There are as many bands as the miss rate then takes. Members that most
+    sets have still crowd some buckets, so an upper bound on the overlap rules pairs out within the
+    join, before they are shuffled. It never rules out a similar pair.
     """
     hashes = max(3, math.ceil(math.log10(max(n_sets, 1))))
     bands = math.ceil(-math.log(MISS_RATE) / threshold**hashes)
-    least = [F.min(F.xxhash64("band", F.lit(row), "member")) for row in range(hashes)]
-    buckets = materialize(
-        sized.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("owner", "size", "band")
-        .agg(F.xxhash64(*least).alias("member"))
-        .drop("band")
-    )
+    buckets = materialize(_buckets(sized, n_sets, bands, hashes))
     crowded = buckets.groupBy("member").count().where("count > 1")
-    met = materialize(lookup_join(buckets, crowded, "member", "left_semi", spread_by=["owner"]))
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    mates = materialize(lookup_join(buckets, crowded, "member", "left_semi", spread_by=["owner"]))
+    met = materialize(mates.join(_outlines(sized), "owner"))
+    # A bit in which two outlines differ takes a member that only one of the sets has.
+    apart = sum(F.expr(f"bit_count({word}_a ^ {word}_b)") for word in _OUTLINE)
+    size_sum = F.col("size_a") + F.col("size_b")
+    at_most = F.least("size_a", "size_b", F.shiftright(size_sum - apart, 1))
     return (
         tiled_join(_side(met, "a"), _side(met, "b"), "member", spread_by="owner_a")
         .where(F.col("owner_a") < F.col("owner_b"))
-        .where(smaller * threshold.denominator >= larger * threshold.numerator)
+        .where(at_most * threshold.denominator >= (size_sum - at_most) * threshold.numerator)
         .select(_PAIR)
         .distinct()
     )
 
 
+def _buckets(sized: DataFrame, n_sets: int, bands: int, hashes: int) -> DataFrame:
+    """For each ``owner`` and band, a digest of the minimum hashes as ``member``.
+
+    A set is brought together before its rows are repeated for every band, so the repeats are never
+    shuffled. Only a set that is too much for one task is hashed where its rows lie.
+    """
+    spark = sized.sparkSession
+    least = [F.min(F.xxhash64("band", F.lit(row), "member")) for row in range(hashes)]
+
+    def digests(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+            .groupBy("owner", "band")
+            .agg(F.xxhash64(*least).alias("member"))
+            .drop("band")
+        )
+
+    is_huge = F.col("size") > rows_per_task(spark)
+    gathered = sized.where(~is_huge).repartition(tasks_for(spark, n_sets * bands), "owner")
+    return digests(gathered).union(digests(sized.where(is_huge)))
+
+
+def _outlines(sized: DataFrame) -> DataFrame:
+    """Each ``owner`` with the ``size`` and the outline of its set."""
+    sets_bit = F.expr("shiftleft(1L, int(bit % 64))")
+    words = [
+        F.bit_or(F.when(F.shiftright("bit", 6) == word, sets_bit).otherwise(0)).alias(name)
+        for word, name in enumerate(_OUTLINE)
+    ]
+    bit = F.pmod(F.xxhash64("member"), F.lit(64 * len(_OUTLINE)))
+    return sized.withColumn("bit", bit).groupBy("owner", "size").agg(*words)
+
+
 def nearest_sets(
     members: DataFrame, limit: int, min_shared: int = 1, common_above: int = COMMON_ABOVE
 ) -> DataFrame:

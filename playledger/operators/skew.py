@@ -53,6 +53,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """So many tasks that none gets more than its share of ``rows``, however many there are.
+
+    A share below the default is met only as far as the shuffle partitions go.
+    """
+    wanted = min(rows // rows_per_task(spark) + 1, shuffle_partitions(spark))
+    return max(wanted, rows // max(rows_per_task(spark), DEFAULT_ROWS_PER_TASK) + 1)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are too small for any key to overload a task."""
     spark, folders = rows.sparkSession, defaultdict(list)

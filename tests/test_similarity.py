@@ -8,6 +8,7 @@ import pytest
 
 from playledger.operators.similarity import nearest_sets, similar_set_pairs
 from tests.support.compare import values
+from tests.support.work import watched_work
 
 
 def random_sets(seed):
@@ -53,3 +54,14 @@ def test_nearest_sets_whichever_members_count_as_common(spark, common_above):
         expected += [(*pair, position) for position, pair in enumerate(best, start=1)]
     found = nearest_sets(members(spark, sets), limit=3, min_shared=2, common_above=common_above)
     assert values(found) == sorted(expected)
+
+
+def test_members_that_every_set_has_do_not_get_all_pairs_shuffled(spark):
+    def shuffled_rows(n_sets):
+        sets = [{-1, -2, 3 * n, 3 * n + 1, 3 * n + 2} for n in range(n_sets)]
+        rows = members(spark, [*sets, sets[0] | {-3}])
+        with watched_work(spark) as work:
+            assert values(similar_set_pairs(rows, Fraction(1, 2))) == [(0, n_sets, 5, 5 / 6)]
+        return work.shuffled_rows
+
+    assert shuffled_rows(800) < 5 * shuffled_rows(200)
