@@ -7,7 +7,7 @@ keeps plans short and limits what a lost executor can cost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators.skew import lookup_join, rows_per_task, shuffle_partitions
@@ -21,8 +21,12 @@ from playledger.sources.scratch import (
 
 _STEPS_PER_PASS = 7
 
+# An edge is only a few numbers, so a task takes this many times its usual share of rows.
+_SHARES_PER_TASK = 4
+
 # All steps have one known plan. Planning it anew after each shuffle would only cost time, and
-# without a step's number in its class name the generated code is compiled once.
+# without a step's number in its class name the generated code is compiled once. No table of nodes
+# is broadcast, as it would pass through the driver.
 _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -42,21 +46,24 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
 
 
 def _scores(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    spark, edges = edges.sparkSession, materialize(edges)
-    paths = scratch_path(spark, "nodes"), scratch_path(spark, "flows")
+    spark = edges.sparkSession
+    paths = [scratch_path(spark, purpose) for purpose in ("edges", "nodes")]
     nodes, totals = materialize_measured(
-        _nodes(edges), paths[0], widest=F.max("shards"), edges=F.sum("degree"), **_totals()
+        _nodes(materialize(edges, paths[0])),
+        paths[1],
+        widest=F.max("shards"),
+        edges=F.sum("degree"),
+        **_totals(),
     )
     if not totals["nodes"]:
         return nodes.select("node", "score")
 
     # Without hubs, the scores leave one step partitioned just as the next one needs them.
     key = ["id", "shard"] if totals["widest"] > 1 else ["id"]
-    materialize(_flows(edges, nodes, damping), paths[1])
-    needed = 1 + 8 * (totals["nodes"] + totals["edges"]) // rows_per_task(spark)
-    partitions = {"spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark)))}
-    loop = session_like(spark, _LOOP_SETTINGS | partitions)
-    nodes, flows = map(loop.read.parquet, paths)
+    tasks = _tasks_per_step(spark, totals["nodes"] + totals["edges"])
+    loop = session_like(spark, _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(tasks)})
+    edges, nodes = map(loop.read.parquet, paths)
+    flows = materialize(_flows(edges, nodes, damping))
     flows = flows.repartition(*key).sortWithinPartitions(*key).persist()
     try:
         scores = _settle(nodes, totals, flows, key, damping, tolerance)
@@ -65,6 +72,16 @@ def _scores(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     return nodes.select("id", "node").join(scores, "id").drop("id")
 
 
+def _tasks_per_step(spark: SparkSession, rows: int) -> int:
+    """One wave of tasks, or more if that would leave each with too many edges.
+
+    Every task of every step reports the metrics of the whole pass to the driver, so tasks are few.
+    """
+    share = rows_per_task(spark)
+    wave = min(1 + 8 * rows // share, spark.sparkContext.defaultParallelism)
+    return min(max(wave, 1 + rows // (_SHARES_PER_TASK * share)), shuffle_partitions(spark))
+
+
 def _nodes(edges: DataFrame) -> DataFrame:
     """Each node with its ``id``, its ``outflow``, the ``shards`` of its edges and a first score."""
     weight, nothing = F.col("weight"), F.lit(0)

@@ -11,11 +11,13 @@ from playledger.operators import graphs
 from playledger.operators import page_rank as page_rank_module
 from playledger.operators.graphs import connected_components, hops_through_groups
 from playledger.operators.page_rank import page_rank
+from playledger.operators.skew import ROWS_PER_TASK_SETTING
 from playledger.reports.sessions import track_flow_rank
 from playledger.sources.scratch import scratch_path, scratch_scope
 from tests.support.compare import sql_rows, values
 from tests.support.sessions import AT_SCALE, session_with
 from tests.support.tables import play
+from tests.support.work import watched_work
 
 
 def test_components_of_a_long_chain_a_hub_and_lone_nodes(spark):
@@ -113,3 +115,17 @@ def test_track_flow_rank_is_within_a_percent_of_the_limit(spark, request, tables
 def test_without_transitions_all_tracks_score_alike(spark, given):
     plays = [play("2025-03-01T10:00", "t1"), play("2025-03-01T10:01", "t2", listener_id=2)]
     assert values(track_flow_rank(spark, given(fact_play=plays))) == [("t1", 0.5), ("t2", 0.5)]
+
+
+def test_page_rank_reports_no_more_to_the_driver_while_the_edges_fit_one_wave(spark):
+    settings = {ROWS_PER_TASK_SETTING: "1000", "spark.sql.shuffle.partitions": "64"}
+
+    def sent_to_driver(nodes):
+        ring = session_with(spark, settings).range(nodes)
+        edges = ring.selectExpr("id AS node", f"(id + 1) % {nodes} AS target", "1 AS weight")
+        with watched_work(spark) as work:
+            scores = page_rank(edges)
+        assert values(scores, "score") == [(pytest.approx(1 / nodes),)] * nodes
+        return work.sent_to_driver
+
+    assert sent_to_driver(3000) < 1.5 * sent_to_driver(300)
