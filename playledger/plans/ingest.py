@@ -7,11 +7,15 @@ one. Each ingest is published all or nothing, and running it again changes no ro
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.merge import upsert
+from playledger.functions.calendar import utc_month
+from playledger.operators.merge import KEPT, OUTCOME, upsert
+from playledger.operators.sieve import without_keys
+from playledger.session import default_settings
 from playledger.sources.catalog import read_table, seeded_store
 from playledger.sources.pages import (
     FETCH_ORDER,
@@ -21,6 +25,7 @@ from playledger.sources.pages import (
     fetched_plays,
     pages_of_sound_batches,
     ranked_entries,
+    sound_pages,
 )
 from playledger.sources.scratch import measured
 from playledger.sources.store import Store
@@ -32,6 +37,11 @@ log = logging.getLogger(__name__)
 ORIGIN = ("batch_id", "ingested_at")
 CONTENT = (*CONTEXT, "payload_json")
 
+_MONTH_KEY = ("listener_id", "month", "played_at", "track_id")
+
+# Spark would shuffle both sides of a join anew if they are partitioned by only a part of its key.
+_MERGE_SETTINGS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def ingest_recently_played(
     spark: SparkSession, source: str, store_dir: str | None = None
@@ -75,32 +85,48 @@ def _ingest_top_lists(
 
 
 def stage_plays(store: Store, pages: DataFrame) -> int:
-    """Upsert plays by key and return the number of items processed, repeats included."""
-    fetched = fetches_per_play(fetched_plays(pages_of_sound_batches(pages, PLAY_PAGES)))
+    """Upsert plays by key and return the number of items processed, repeats included.
+
+    Payloads are by far the widest column. A fetched one is shuffled once: repeated pages are
+    dropped, fetches combined and staging merged without moving it again. A staged one is either
+    overwritten or copied as it is, so it stays out of the merge.
+    """
+    items = _by_listener_month(fetched_plays(sound_pages(pages, PLAY_PAGES)))
+    fetched = fetches_per_play(items.dropDuplicates([*_MONTH_KEY, *FETCH_ORDER]), _MONTH_KEY)
     incoming = fetched.select(
-        *PLAY_KEY,
+        *_MONTH_KEY,
         "first_fetch.batch_id",
         F.col("first_fetch.fetched_at").alias("ingested_at"),
         "content.*",
         "last_fetch",
         "fetches",
     )
-    with store.transaction() as changes:
-        staged = changes.read(STG_RECENTLY_PLAYED, bookkeeping=True)
-        merged, counts = measured(
-            upsert(staged, incoming, PLAY_KEY, insert_only=ORIGIN), processed=F.sum("fetches")
-        )
+    with store.transaction() as changes, default_settings(store.spark, _MERGE_SETTINGS):
+        staged = changes.read(STG_RECENTLY_PLAYED, bookkeeping=True).drop("first_fetch")
+        origins = _by_listener_month(staged.select(*PLAY_KEY, *ORIGIN))
+        merged = upsert(origins, incoming, _MONTH_KEY, insert_only=ORIGIN)
+        touched, counts = measured(merged.where(F.col(OUTCOME) != KEPT), processed=F.sum("fetches"))
         # The load that follows reads all of staging, so the payloads are not shuffled into days.
-        changes.replace(STG_RECENTLY_PLAYED, merged, by_day=False)
-    processed = counts.get["processed"] or 0
+        changes.replace(STG_RECENTLY_PLAYED, touched, by_day=False)
+        processed = counts.get["processed"] or 0
+        kept = without_keys(staged, changes.read(STG_RECENTLY_PLAYED).select(*PLAY_KEY), processed)
+        changes.carry_over(STG_RECENTLY_PLAYED, kept)
     log.info("%s: %d rows processed", STG_RECENTLY_PLAYED.name, processed)
     return processed
 
 
-def fetches_per_play(plays: DataFrame) -> DataFrame:
+def _by_listener_month(plays: DataFrame) -> DataFrame:
+    """Keep each month of a listener's plays together.
+
+    Their payloads are much alike, so side by side they compress far better than scattered by key.
+    """
+    return plays.withColumn("month", utc_month("played_at")).repartition("listener_id", "month")
+
+
+def fetches_per_play(plays: DataFrame, key: Sequence[str] = PLAY_KEY) -> DataFrame:
     """One row per play: its first and last fetch, their number, and the content of the last."""
     fetch = F.struct(*FETCH_ORDER)
-    return plays.groupBy(*PLAY_KEY).agg(
+    return plays.groupBy(*key).agg(
         F.min(fetch).alias("first_fetch"),
         F.max(fetch).alias("last_fetch"),
         F.max_by(F.struct(*CONTENT), fetch).alias("content"),

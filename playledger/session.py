@@ -57,6 +57,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec that the session has chosen, or else one that packs ids and JSON tightly."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A new session with the settings of ``spark`` and some more, which no other job sees."""
     own = spark.newSession()

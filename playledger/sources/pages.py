@@ -71,11 +71,15 @@ def pages_of_sound_batches(
     pages: DataFrame, table: Table, done: DataFrame | None = None
 ) -> DataFrame:
     """One copy of each page whose batch has no failed page and no row in ``done``."""
+    return distinct_pages(sound_pages(pages, table, done), table)
+
+
+def sound_pages(pages: DataFrame, table: Table, done: DataFrame | None = None) -> DataFrame:
+    """Like :func:`pages_of_sound_batches`, but with every copy of a page that landed again."""
     failed = pages.where(is_failed()).select("batch_id")
     unwanted = failed if done is None else failed.union(done.select("batch_id"))
     skipped = reusable(unwanted.distinct())
-    others = lookup_join(pages, skipped, "batch_id", "left_anti", spread_by=table.key)
-    return distinct_pages(others, table)
+    return lookup_join(pages, skipped, "batch_id", "left_anti", spread_by=table.key)
 
 
 def page_items(pages: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from playledger.session import PARQUET_SETTINGS, default_settings, is_local
+from playledger.session import PARQUET_SETTINGS, default_settings, parquet_codec, is_local
 from playledger.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -71,7 +71,7 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = path or scratch_path(spark, "rows")
     with default_settings(spark, _WRITE_SETTINGS):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=parquet_codec(spark))
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playledger.functions.calendar import on_days, utc_date
 from playledger.operators.merge import INSERTED, KEPT, OUTCOME, last_per_key
 from playledger.operators.skew import gathered_by
-from playledger.session import PARQUET_SETTINGS, default_settings
+from playledger.session import PARQUET_SETTINGS, default_settings, parquet_codec
 from playledger.sources.files import Location
 from playledger.sources.scratch import scratch_scope
 from playledger.tables import Table, schema_of
@@ -147,6 +147,12 @@ class Transaction(Snapshot):
         self.tables[table.name] = Parts(parts.folders + added, parts.changes)
         return self._scan(table, added, table.columns)
 
+    def carry_over(self, table: Table, rows: DataFrame) -> None:
+        """Put unchanged rows back into a replaced table, in one folder whatever their days."""
+        parts, kept = self.parts(table), rows.withColumn(OUTCOME, F.lit(KEPT))
+        added = self._write(table, kept, by_day=False)
+        self.tables[table.name] = Parts(parts.folders + added, parts.changes)
+
     def append_changes(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows of any keys without reading the table, and return them as written."""
         parts, added = self.parts(table), self._write(table, rows)
@@ -170,7 +176,7 @@ class Transaction(Snapshot):
             rows = gathered_by(rows.withColumn(partition, utc_date(table.day_of)), partition)
         order = [name for name in (partition, *table.sort_by) if name]
         ordered = rows.sortWithinPartitions(*order) if order else rows
-        ordered.write.parquet(folder, partitionBy=partition)
+        ordered.write.parquet(folder, partitionBy=partition, compression=parquet_codec(self.spark))
         return Location(self.spark, folder).paths(f"{partition}=*") if partition else [folder]
 
 

@@ -3,6 +3,7 @@
 import json
 import logging
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -20,7 +21,9 @@ from playledger.sources.pages import TOP_TRACKS_FEED
 from playledger.sources.store import Store
 from playledger.tables import PLAY_PAGES, TOP_TRACK_PAGES
 from tests.support.compare import records, values
+from tests.support.sessions import changed_settings
 from tests.support.tables import LONG_AGO, at, item, page, staged, track
+from tests.support.work import watched_work
 
 TORN = '{"items": [{"played_at": "2025-03-01T10:00:00Z", "track": {"id": "torn"}}, {"pla'
 
@@ -117,3 +120,18 @@ def test_top_lists_land_in_one_folder_per_time_range(spark, given, tmp_path):
 
 def test_an_empty_landing_folder_gives_no_plays(spark, tmp_path):
     assert plays_in_pages(read_page_files(spark, PLAY_PAGES, str(tmp_path))).isEmpty()
+
+
+def test_fetched_payloads_are_shuffled_once_and_staged_ones_stay(spark, given, at_scale):
+    notes = [Random(n).randbytes(10_000).hex() for n in range(150)]
+    items = [item(played=track(f"t{n}"), note=note) for n, note in enumerate(notes)]
+    source = given(
+        play_pages=[page([items[n]], f"b{n}") for n in range(100)],
+        stg_recently_played=[staged(items[n], track_id=f"t{n}") for n in range(50, 150)],
+    )
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        with watched_work(spark) as work:
+            staging = ingest_recently_played(spark, source)
+    origins = [(f"t{n}", f"b{n}" if n < 50 else "staged") for n in range(150)]
+    assert values(staging, "track_id", "batch_id") == sorted(origins)
+    assert 0 < work.shuffled_bytes < 1.3 * sum(map(len, notes[:100]))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playledger.operators.sieve import sieved, without_keys
 from playledger.operators.skew import is_small, lookup_join, tiled_join
 from playledger.reports.counts import join_plays
 from playledger.sources.catalog import read_table
@@ -53,3 +54,18 @@ def test_only_what_is_known_to_be_small_counts_as_small(spark, sample):
     assert is_small(read_table(spark, sample, FACT_PLAY))
     assert not is_small(read_table(session_with(spark, AT_SCALE), sample, FACT_PLAY))
     assert not is_small(spark.range(1))
+
+
+@pytest.mark.parametrize(("announced", "most"), [(1000, 3000), (0, 20_000)])
+def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark, announced, most):
+    passed = values(sieved(spark.range(20_000), spark.range(0, 20_000, 20), announced))
+    assert {(n,) for n in range(0, 20_000, 20)} <= set(passed)
+    assert len(set(passed)) == len(passed) <= most
+
+
+@pytest.mark.parametrize("announced", [0, 500])
+def test_a_sieved_anti_join_keeps_null_keys_repeats_and_chance_matches(spark, announced):
+    rows = spark.range(6000).selectExpr("id", "id % 3000 AS a", "nullif(id % 3, 1) AS b")
+    keys = rows.where("a < 500").select("a", "b")
+    plain = rows.join(keys, ["a", "b"], "left_anti")
+    assert values(without_keys(rows, keys, announced), "id") == values(plain, "id")
