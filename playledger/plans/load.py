@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.calendar import day_number
 from playledger.operators.merge import INSERTED, OUTCOME, UPDATED, upsert
+from playledger.operators.sieve import sieved
 from playledger.operators.skew import lookup_join, reusable
 from playledger.plans import star
 from playledger.quality.constraints import require_constraints
@@ -65,6 +66,7 @@ class DecodedStaging:
 
     usable: DataFrame
     unusable: DataFrame
+    usable_count: int
     unusable_count: int
     days: list[int]
 
@@ -73,12 +75,15 @@ class DecodedStaging:
         usable = F.col("usable")
         day = F.when(usable, day_number("played_at"))
         rows, found = materialize_measured(
-            sightings(staging), unusable=F.count_if(~usable), days=F.collect_set(day)
+            sightings(staging),
+            usable=F.count_if(usable),
+            unusable=F.count_if(~usable),
+            days=F.collect_set(day),
         )
         unusable = rows.where(~usable).select(
             "sighting.*", F.col("unusable_payload").alias("payload_json")
         )
-        return cls(rows.where(usable), unusable, found["unusable"], found["days"])
+        return cls(rows.where(usable), unusable, found["usable"], found["unusable"], found["days"])
 
 
 @dataclass(frozen=True)
@@ -270,10 +275,12 @@ def insert_facts(changes: Transaction, staging: DecodedStaging, run_time: dateti
     """Append the plays that are absent.
 
     The fact table dwarfs staging. Only its keys are read, and only on the days of staged plays: one
-    that comes six months late costs one more day.
+    that comes six months late costs one more day. Only the keys that may be staged are shuffled.
     """
     plays = star.fact_rows(staging.usable, run_time)
-    known = changes.read(FACT_PLAY, days=staging.days).select(*PLAY_KEY)
+    stored = changes.read(FACT_PLAY, days=staging.days).select(*PLAY_KEY)
+    staged_keys = star.play_mentions(staging.usable).select(*PLAY_KEY)
+    known = sieved(stored, staged_keys, staging.usable_count)
     marked = plays.join(known.withColumn("known", F.lit(True)), list(PLAY_KEY), "left")
     absent = F.col("known").isNull()
     marked, counts = measured(marked, inserted=F.count_if(absent), matched=F.count_if(~absent))

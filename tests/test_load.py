@@ -19,7 +19,9 @@ from playledger.tables import (
     STAR_TABLES,
 )
 from tests.support.compare import assert_matches_sql, values
+from tests.support.sessions import session_with
 from tests.support.tables import LONG_AGO, at, dim_track, item, link, play, staged, track
+from tests.support.work import watched_work
 
 ALBUM = {"id": "al1", "name": "LP", "release_date": "1999-02-28", "release_date_precision": "day"}
 FULL_TRACK = track(album=ALBUM, artists=[{"id": "a1", "name": "A"}])
@@ -137,3 +139,14 @@ def test_a_rebuilt_warehouse_is_sound_and_is_not_rebuilt_over(spark, awkward, st
     assert foreign_key_audit(spark, store_dir).isEmpty()
     with pytest.raises(ValueError, match="holds a warehouse already"):
         rebuild_warehouse(spark, awkward, store_dir)
+
+
+def test_facts_that_are_not_staged_are_not_shuffled(spark, given):
+    source = given(
+        fact_play=[play("2025-03-01T10:00", f"t{n}") for n in range(5000)],
+        stg_recently_played=[staged(item(played=track(t)), track_id=t) for t in ("t1", "new")],
+    )
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with watched_work(spark) as work:
+        assert ("fact_play", 5000, 1, 1, 5001) in values(load_warehouse(session, source))
+    assert 0 < work.shuffled_rows < 500
