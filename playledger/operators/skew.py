@@ -112,18 +112,26 @@ def lookup_join(
     *,
     spread_by: Sequence[str],
     skewed_like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, splitting the hot keys over many tasks.
 
     ``how`` is an inner join or one of the left joins. ``spread_by`` names columns that vary
     among the rows of one key. A sample only decides which keys are salted; every row is joined.
     If ``rows`` are costly to compute, the sample can be taken from ``skewed_like`` instead.
+    With ``tasks``, the result has at least that many partitions, which Spark does not merge.
     """
+
+    def joined(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *columns), right.repartition(tasks, *columns)
+        return left.join(right, columns, how)
+
     key = [on] if isinstance(on, str) else list(on)
     sampled = rows if skewed_like is None else skewed_like
-    hot = None if is_small(rows) else _hot_keys(sampled, key)
+    hot = None if is_small(rows) else _hot_keys(sampled, key, tasks)
     if hot is None:
-        return rows.join(lookup, key, how)
+        return joined(rows, lookup, key)
     # Null can be a hot key too: it matches nothing, but a left join has to carry its rows.
     hot_key = [f"_hot_{name}" for name in key]
     listed = F.broadcast(hot.toDF(*hot_key, _SALTS))
@@ -134,15 +142,16 @@ def lookup_join(
 
     salts = F.coalesce(_SALTS, F.lit(1))
     left, right = salted(rows, _salt(spread_by, salts)), salted(lookup, _every_salt(salts))
-    return left.join(right, [*key, _SALT], how).drop(_SALT)
+    return joined(left, right, [*key, _SALT]).drop(_SALT)
 
 
-def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, key: list[str], partitions: int | None = None) -> DataFrame | None:
     """The keys that are too much for one task, each with its number of salts."""
     limit = rows_per_task(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_TASK / limit)
     tasks = F.col("count") / (fraction * limit)
-    salts = F.least(F.ceil(tasks), F.lit(shuffle_partitions(rows.sparkSession))) * PIECES_PER_TASK
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
+    salts = F.least(F.ceil(tasks), F.lit(partitions)) * PIECES_PER_TASK
     counted = rows.select(*key).sample(fraction, seed=0).groupBy(*key).count()
     hottest = counted.where(tasks > 1).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
     hot, found = materialize_measured(hottest.select(*key, salts.alias(_SALTS)), keys=F.count("*"))

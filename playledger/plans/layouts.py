@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.calendar import Period, utc_date, utc_month
-from playledger.operators.skew import lookup_join, reusable, rows_per_task
+from playledger.operators.skew import is_small, lookup_join, reusable, rows_per_task, tasks_for
 from playledger.session import side_by_side
 from playledger.sources.catalog import open_store, read_tables, seeded_store
 from playledger.sources.store import Store, Transaction
@@ -129,7 +129,9 @@ def dashboard_extract(spark: SparkSession, source: str, store_dir: str | None =
     shown = described.select(
         "track_id", "track_name", "duration_ms", "album_name", "release_date", "artist_names"
     )
-    wide = lookup_join(plays, reusable(shown), "track_id", "left", spread_by=PLAY_KEY)
+    # Spark would size the tasks by the narrow plays, but each has to sort its wide rows.
+    tasks = None if is_small(plays) else tasks_for(spark, plays.count())
+    wide = lookup_join(plays, reusable(shown), "track_id", "left", spread_by=PLAY_KEY, tasks=tasks)
     extract = wide.withColumns(
         {
             "play_date": utc_date("played_at"),

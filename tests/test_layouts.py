@@ -1,6 +1,10 @@
 """Derived layouts hold the same rows and let a reader open only the files that matter."""
 
 from datetime import date
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from playledger.functions.calendar import Period, on_days
 from playledger.operators.skew import ROWS_PER_TASK_SETTING
@@ -21,8 +25,8 @@ from playledger.sources.store import Store
 from playledger.tables import BRIDGE_TRACK_ARTIST, FACT_PLAY
 from tests.support.compare import values
 from tests.support.plans import files_opened
-from tests.support.sessions import changed_settings
-from tests.support.tables import at, play
+from tests.support.sessions import changed_settings, session_with
+from tests.support.tables import at, dim_track, play
 
 TWO_DAYS = Period(date(2025, 3, 1), date(2025, 3, 2))
 DAYS = ["2025-02-28T23:59", "2025-03-01T00:00", "2025-03-02T23:59", "2025-03-03T00:00"]
@@ -89,3 +93,20 @@ def test_credits_are_looked_up_in_one_file(spark, awkward, store_dir):
     assert values(by_track) == [row for row in links if row[0] == track_id]
     assert (files_opened(by_artist), files_opened(by_track)) == (1, 1)
     assert files_opened(store.read(LINKS_BY_ARTIST)) > 5
+
+
+@pytest.mark.parametrize("broadcast_up_to", ["-1", "10m"])
+def test_no_task_sorts_much_more_than_its_share_of_the_extract(
+    spark, given, store_dir, broadcast_up_to
+):
+    plays = [play(DAYS[1], f"t{n % 500 if n % 3 else 0}", n) for n in range(6000)]
+    source = given(fact_play=plays, dim_track=[dim_track(f"t{n}") for n in range(400)])
+    settings = {
+        ROWS_PER_TASK_SETTING: "300",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.autoBroadcastJoinThreshold": broadcast_up_to,
+    }
+    dashboard_extract(session_with(spark, settings), source, store_dir)
+    written = [pq.read_metadata(file).num_rows for file in Path(store_dir).rglob("*.parquet")]
+    assert sum(written) == len(plays)
+    assert max(written) < 3 * 300
