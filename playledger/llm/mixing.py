@@ -5,25 +5,32 @@ virtual finish time is the words of its queue up to and including it, divided by
 target. Sorted by that time, the sources are interleaved in the right proportions in every stretch
 of the mix, and the mix is cut where the budget is used up.
 
-Only ids and sizes are sorted. The running sums are cut into slices, so a source with a third of
-all documents is summed by many tasks, and so is the whole mix.
+The schedule is made without the texts. Its running sums are cut into slices, so a source with a
+third of all documents is summed by many tasks, and so is the whole mix. The texts then go straight
+to their stretch of the mix and meet their positions there, so one shuffle both joins and sorts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.llm.documents import KEY, Documents
 from playledger.llm.texts import word_count
-from playledger.operators.skew import lookup_join
+from playledger.operators.skew import PIECES_PER_TASK, lookup_join, shuffle_partitions
 from playledger.operators.windows import OrderedGroups, numbered
 from playledger.sources.scratch import materialize, materialize_alone, materialize_measured
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+# The broadcast list of runs has at most this many rows. Sources that do not fit are joined by key.
+_MAX_RUNS = 500_000
+
+# About so many runs are compared with a document to find its own.
+_RUNS_PER_BIN = 16
+
 
 class Mix:
     """A mix of ``budget`` times all words, in which no document comes more than ``epochs`` times.
@@ -52,24 +59,31 @@ class Mix:
         if epochs < 1 or budget < 0:
             raise ValueError("a mix needs at least one epoch and a budget that is not negative")
         self._documents = documents = Documents(docs, id_column, text_column)
+        self._epochs, self._seed = epochs, seed
         # Wrapped in a struct, a null name joins like any other.
         source = F.struct(documents.column(source_column).cast("string").alias("name"))
+        self._sourced = documents.distinct_rows.withColumn("source", source)
         sizes = materialize(
-            documents.distinct_rows.select(
-                *KEY, source.alias("source"), word_count(documents.text).alias("size")
-            )
+            self._sourced.select(*KEY, "source", word_count(documents.text).alias("size"))
         )
-        targets, total = _targets(sizes, weights, budget, epochs)
-        self._sized = materialize(lookup_join(sizes, targets, "source", spread_by=KEY))
+        self._targets, total = _targets(sizes, weights, budget, epochs)
+        self._sized = materialize(lookup_join(sizes, self._targets, "source", spread_by=KEY))
         self._schedule = materialize_alone(
             documents.spark, lambda: _schedule(self._sized, total, epochs, seed)
         )
 
     def rows(self, position_column: str | None = None) -> DataFrame:
         """The mix in its order, one row per use of a document; if wanted, numbered from 1."""
-        used = self._documents.distinct_rows.join(self._schedule, KEY).orderBy("position")
-        added = {position_column: "position"} if position_column else {}
-        return self._documents.result(used, **added)
+        stretches = shuffle_partitions(self._documents.spark) * PIECES_PER_TASK
+        length = self._schedule.count() // stretches + 1
+        places = self._schedule.withColumn("stretch", F.floor(F.col("position") / length))
+        sent = self._with_stretches(places, stretches)
+        both = sent.unionByName(places, allowMissingColumns=True).repartitionByRange("stretch")
+        # Unlike a join, a window works within these ranges, and so does the sort behind it.
+        place = F.max("position").over(Window.partitionBy("stretch", *KEY, "epoch"))
+        used = both.withColumn("place", place).where("position IS NULL AND place IS NOT NULL")
+        added = {position_column: "place"} if position_column else {}
+        return self._documents.result(used.orderBy("stretch", "place"), **added)
 
     def usage(self) -> DataFrame:
         """Every row with ``size``, its ``source_size`` and ``target``, and the words ``taken``."""
@@ -83,6 +97,40 @@ class Mix:
             taken=F.coalesce(taken, F.lit(0)),
         )
 
+    def _with_stretches(self, places: DataFrame, stretches: int) -> DataFrame:
+        """Each document once per use, with the ``epoch`` and ``stretch`` that ``places`` name."""
+        bins = stretches // _RUNS_PER_BIN + 1
+        fitting = _MAX_RUNS // (stretches + self._epochs * bins)
+        if self._targets.count() <= fitting:
+            return self._by_runs(places, bins)
+        by_size = self._targets.orderBy(F.desc("source_size"), "source")
+        largest = F.broadcast(by_size.limit(fitting).select("source"))
+        direct = self._by_runs(places.join(largest, "source", "left_semi"), bins)
+        others = self._sourced.join(largest, "source", "left_anti")
+        their_places = places.join(largest, "source", "left_anti").select(*KEY, "epoch", "stretch")
+        return direct.unionByName(others.join(their_places, KEY))
+
+    def _by_runs(self, places: DataFrame, bins: int) -> DataFrame:
+        """Tell the documents their stretches where they lie, without a shuffle.
+
+        The mix keeps the order of each queue, so a stretch holds one unbroken run of it, which its
+        first and last draw describe. Runs are cut at ``bins`` of draws to be looked up by them.
+        """
+        draw, cell = _draw(self._seed), ["source", "epoch", "bin"]
+        drawn = {"draw": draw, "bin": F.floor((draw / 2.0**64 + 0.5) * bins)}
+        runs = (
+            places.withColumns(drawn)
+            .groupBy(*cell, "stretch")
+            .agg(F.min("draw").alias("first"), F.max("draw").alias("last"))
+        )
+        return (
+            self._sourced.withColumn("epoch", _every_epoch(self._epochs))
+            .withColumns(drawn)
+            .join(F.broadcast(runs), cell)
+            .where(F.col("draw").between(F.col("first"), F.col("last")))
+            .drop(*drawn, "first", "last")
+        )
+
 
 def _targets(
     sizes: DataFrame, weights: Weights, budget: float, epochs: int
@@ -127,12 +175,21 @@ def _schedule(sized: DataFrame, budget: int, epochs: int, seed: int) -> DataFram
     """The uses of documents that fit into ``budget`` words, by ``position`` from 1."""
     size = F.col("size")
     queued = sized.where("target > 0").select(
-        *KEY, "source", "size", "target", F.explode(F.lit(list(range(epochs)))).alias("epoch")
+        *KEY, "source", "size", "target", _every_epoch(epochs).alias("epoch")
     )
-    shuffled: list[Column | str] = ["epoch", F.xxhash64(F.lit(seed), "epoch", *KEY), *KEY]
+    shuffled: list[Column | str] = ["epoch", _draw(seed), *KEY]
     queues = OrderedGroups.spread(queued, ["source"], shuffled).running(sums={"sent": size}).rows
     finish = (F.col("sent") / F.col("target")).alias("finish")
-    timed = materialize(queues.select(*KEY, "epoch", "size", finish))
+    timed = materialize(queues.select(*KEY, "source", "epoch", "size", finish))
     mixed = OrderedGroups.spread(timed, [], ["finish", *shuffled])
     counted = mixed.running(sums={"total": size, "position": F.lit(1)}).rows
-    return counted.where(F.col("total") <= budget).select(*KEY, "epoch", "position")
+    return counted.where(F.col("total") <= budget).select(*KEY, "source", "epoch", "position")
+
+
+def _every_epoch(epochs: int) -> Column:
+    return F.explode(F.lit(list(range(epochs))))
+
+
+def _draw(seed: int) -> Column:
+    """The number that gives a document its turn in one epoch of its queue."""
+    return F.xxhash64(F.lit(seed), "epoch", *KEY)

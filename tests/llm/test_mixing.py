@@ -3,9 +3,11 @@ from collections import Counter
 
 import pytest
 
+from playledger.llm import mixing
 from playledger.llm.jobs import source_mix
 from playledger.llm.mixing import Mix
 from tests.support.compare import records, values
+from tests.support.work import watched_work
 
 SCHEMA = "doc_id bigint, source string, text string"
 
@@ -78,3 +80,30 @@ def test_odd_texts_have_their_size_and_a_repeated_row_takes_part_once(spark):
         (3, 2, 0),
         (3, 2, 4),
     ]
+
+
+@pytest.mark.parametrize("budget", [0.25, 1.5])
+def test_a_text_is_shuffled_only_once_for_each_use(spark, at_scale, budget):
+    # Made-up texts of random digits, which no shuffle can compress.
+    generator = random.Random(1)
+    given = [(at, "aab"[at % 3], generator.randbytes(4_000).hex()) for at in range(300)]
+    mix = Mix(spark.createDataFrame(given, SCHEMA), (3, 1), budget, epochs=2)
+    with watched_work(spark) as work:
+        rows = records(mix.rows())
+    assert len(rows) == budget * len(given)
+    assert work.shuffled_bytes < 1.2 * sum(len(row["text"]) for row in rows)
+
+
+def test_the_mix_is_the_same_however_many_sources_are_joined_by_key(spark, at_scale, monkeypatch):
+    docs = corpus(spark, {"a": 300, None: 200, "": 50} | {f"small {at}": 2 for at in range(20)})
+    odd = [(1, "b", "same id"), (None, None, "no id"), (None, "a", None)] * 2
+    mix = Mix(docs.union(spark.createDataFrame(odd, SCHEMA)), (3, 1, 2, 0), 2.5, 4, seed=7)
+    rows, taken = records(mix.rows("position")), Counter()
+    assert [row["position"] for row in rows] == list(range(1, len(rows) + 1))
+    for row in rows:
+        taken[row["doc_id"], row["text"]] += len((row["text"] or "").split())
+    usage = values(mix.usage().where("taken > 0"), "doc_id", "text", "taken")
+    assert +taken == {(doc_id, text): words for doc_id, text, words in usage}
+    for most_runs in (100, 0):
+        monkeypatch.setattr(mixing, "_MAX_RUNS", most_runs)
+        assert records(mix.rows("position")) == rows
